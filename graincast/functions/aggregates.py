@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graincast.functions.numeric import TOLERANCE
@@ -10,6 +12,11 @@ from graincast.functions.numeric import TOLERANCE
 MIN_PAIRS = 3
 
 
+def aggregate_to_rows(rows: DataFrame, structs: Iterable[Column]) -> DataFrame:
+    """One row per struct of whole-table aggregates, from a single pass and even without input."""
+    return rows.agg(F.array(*structs).alias("results")).select(F.inline("results"))
+
+
 def varies(value: Column) -> Column:
     """Whether the group's values span more than summation noise."""
     return F.max(value) - F.min(value) >= TOLERANCE

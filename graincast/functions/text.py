@@ -55,4 +55,5 @@ def read_day(text: Column, date_format: str | None = None) -> Column:
 def read_number(text: Column) -> Column:
     """Read a finite decimal number with optional sign, point, exponent and surrounding spaces."""
     number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder keeps a finite number and turns an overflow into NaN, without parsing twice.
+    return F.nanvl(number % float("inf"), F.lit(None))

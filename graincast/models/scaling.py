@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from graincast.errors import NotEnoughDataError
+from graincast.functions.aggregates import aggregate_to_rows
 from graincast.functions.numeric import TOLERANCE
 from graincast.operators.ordering import exact_quantiles, number_rows
 from graincast.sources.literals import literal_table
@@ -100,19 +101,22 @@ def measure_moments(training: DataFrame, features: Sequence[str], label: str) ->
     return Moments(n_rows, scales, float(means[-1]), covariance / np.outer(divisors, divisors))
 
 
-def feature_statistics(training: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """One row per feature with its missing count, median, mean and scale."""
-    n_rows, *n_present = training.agg(F.count("*"), *map(F.count, features)).first()
-    scales = measure_moments(training, features, label).scales if any(n_present) else ()
-    learned = {scale.name: (scale.median, scale.mean, scale.scale) for scale in scales}
-    return literal_table(
-        training.sparkSession,
-        [
-            (name, n_rows, n_rows - present, *learned.get(name, (None, None, None)))
-            for name, present in zip(features, n_present, strict=True)
-        ],
-        "feature string, n_rows bigint, n_missing bigint, "
-        "median_value double, mean_value double, scale_value double",
+def feature_statistics(training: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per feature with its missing count and its :class:`FeatureScale`, if it has values."""
+    medians = exact_medians(training, features)
+
+    def describe(name: str) -> Column:
+        median = f"{medians[name]!r}D" if name in medians else "double(NULL)"
+        imputed = f"coalesce(`{name}`, {median})"
+        return F.expr(f"""struct(
+            '{name}' AS feature, count(*) AS n_rows, count(*) - count(`{name}`) AS n_missing,
+            {median} AS median_value, avg({imputed}) AS mean_value,
+            stddev_pop({imputed}) AS scale_value
+        )""")
+
+    deviation = F.col("scale_value")
+    return aggregate_to_rows(training, map(describe, features)).withColumn(
+        "scale_value", F.when(deviation < TOLERANCE, 1.0).otherwise(deviation)
     )
 
 
@@ -126,7 +130,7 @@ def approximate_medians(training: DataFrame, features: Sequence[str]) -> DataFra
         )
         for name in features
     )
-    return training.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    return aggregate_to_rows(training, estimates)
 
 
 def design_matrix(

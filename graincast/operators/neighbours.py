@@ -134,7 +134,7 @@ def _searches(on_curve: DataFrame, n_wanted: int) -> DataFrame:
     blocks = f"sequence((row_no - {span}) DIV {BLOCK_SIZE}, (row_no + {span}) DIV {BLOCK_SIZE})"
     around = Window.partitionBy("block").orderBy("row_no").rowsBetween(-span, span)
     distances = F.transform("companions", lambda other: haversine_km(F.col("point"), other))
-    level = F.greatest(F.floor(-F.log2("reach")), F.lit(0)).cast("int")
+    level = F.floor(F.log2(2 / F.col("reach"))).cast("int")
     return (
         on_curve.withColumn("block", F.explode(F.expr(blocks)))
         .withColumn("companions", F.collect_list("point").over(around))

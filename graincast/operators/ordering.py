@@ -66,7 +66,8 @@ def exact_quantiles(
     """
     values = rows.select(F.col(group).alias("group"), F.col(value).cast("double").alias("value"))
     values = values.where("value IS NOT NULL")
-    magnitude = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BUCKETS_PER_LOG_UNIT)
+    log_step = F.floor(F.log(F.abs("value")) * _BUCKETS_PER_LOG_UNIT)
+    magnitude = F.signum("value") * F.exp(log_step / _BUCKETS_PER_LOG_UNIT)
     histograms = {
         key: _rank_buckets(key, counts, first_rank=0)
         for key, counts in _count_buckets(values, "group", magnitude).items()

@@ -51,10 +51,17 @@ def append_template_tail(forecast: DataFrame, template: DataFrame, n_skipped: in
     )
 
 
-def last_known_prices(weekly: DataFrame, up_to: date, weeks: Sequence[date]) -> DataFrame:
-    """The forecast that needs no model: each county's latest price up to a week, held constant."""
-    known = weekly.where(F.isnotnull("price") & (F.col("week_start") <= up_to))
-    latest = known.groupBy("county").agg(F.max_by("price", "week_start").alias("prediction"))
+def last_known_prices(
+    traded: DataFrame, released: DataFrame, up_to: date, weeks: Sequence[date]
+) -> DataFrame:
+    """The forecast that needs no model: each county's latest price up to a week, held constant.
+
+    Where a week has both, the released price counts and the mean of the trades does not.
+    """
+    prices = stack_tagged("is_released", {False: traded, True: released})
+    known = prices.where(F.isnotnull("price") & (F.col("week_start") <= up_to))
+    recency = F.date_add("week_start", F.col("is_released").cast("int"))
+    latest = known.groupBy("county").agg(F.max_by("price", recency).alias("prediction"))
     return for_each_week(latest, weeks)
 
 

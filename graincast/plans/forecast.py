@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graincast.errors import NotEnoughDataError
 from graincast.models.forecaster import Forecaster
-from graincast.operators.cleaning import PROXY, TARGET, stack
+from graincast.operators.cleaning import PROXY, TARGET, keep_requested, stack, stack_feeds
 from graincast.operators.panels import NO_PROXY_ROW, main_panel, starter_panel
-from graincast.operators.releases import append_releases
+from graincast.operators.releases import append_releases, conform_releases
 from graincast.operators.submission import append_template_tail, fill_template, last_known_prices
-from graincast.operators.weekly import has_rows
+from graincast.operators.weekly import has_rows, weekly_prices
 from graincast.plans.feeds import Counties, Feeds
-from graincast.plans.releases import load_releases, run_release_upsert
+from graincast.plans.releases import load_releases
 from graincast.session import run_concurrently
 from graincast.settings import DEFAULT_SETTINGS, ForecastSettings, require_monday
 from graincast.sources.filesystem import PathLike, join_path
-from graincast.sources.inputs import Source, read_feed, read_releases, read_template
+from graincast.sources.inputs import Source, read_counties, read_feed, read_releases, read_template
 from graincast.sources.publishing import publish_csv, publish_table
 
 logger = logging.getLogger(__name__)
@@ -159,15 +159,11 @@ def run_last_price(
 ) -> DataFrame:
     """Publish the fallback that needs no model: each county's last price up to ``release_week``."""
     template = read_template(spark, template)
-    weekly = run_release_upsert(
-        spark,
-        target=target,
-        counties=counties,
-        releases=releases,
-        output_dir=output_dir,
-        rules=settings.rules,
-    )
-    forecast = last_known_prices(weekly, require_monday(release_week), settings.weeks)
+    counties = read_counties(spark, counties)
+    trades = stack_feeds(target=read_feed(spark, target, TARGET))
+    traded = weekly_prices(trades, counties, settings.rules)
+    released = keep_requested(conform_releases(read_releases(spark, releases)), counties)
+    forecast = last_known_prices(traded, released, require_monday(release_week), settings.weeks)
     return _publish(fill_template(template, forecast), output_dir, settings)
 
 

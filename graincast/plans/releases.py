@@ -50,8 +50,8 @@ def run_release_upsert(
 ) -> DataFrame:
     """Merge released prices into the stored ``weekly_target`` table, and return the table.
 
-    The first run starts the table from the weekly means of the trades. A release then replaces the
-    price of a known week, which is kept as ``previous_price``, or inserts a new week.
+    The first run starts the table from the weekly means of the trades, and later runs only merge.
+    A release replaces a traded week's price, which is kept as ``previous_price``, or adds a week.
     """
     trades = stack_feeds(target=read_feed(spark, target, TARGET))
     counties = read_counties(spark, counties)
@@ -64,7 +64,9 @@ def run_release_upsert(
         table.replace(weekly_prices(trades, counties, rules).withColumns(unmerged), _TRADE_HISTORY)
 
     known = table.read().selectExpr(
-        *COUNTY_WEEK, "price AS previous_price", "'updated' AS merge_action"
+        *COUNTY_WEEK,
+        "IF(merge_action = 'kept', price, previous_price) AS previous_price",
+        "IF(merge_action = 'kept', 'updated', merge_action) AS merge_action",
     )
     table.upsert(released.join(known, COUNTY_WEEK, "left").fillna({"merge_action": "inserted"}))
     return table.read()

@@ -26,8 +26,8 @@ from graincast.sources.scratch import materialize, scratch_folder
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, mean and scale that impute and standardise each price feature."""
-    training = materialize(_featured_training_rows(spark, data_dir).select(*PRICE_FEATURES, LABEL))
-    return scaling.feature_statistics(training, PRICE_FEATURES, LABEL)
+    training = materialize(_featured_training_rows(spark, data_dir).select(*PRICE_FEATURES))
+    return scaling.feature_statistics(training, PRICE_FEATURES)
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from graincast.operators.weekly import (
     with_prices,
 )
 from graincast.settings import DEFAULT_RULES, FeedRules
-from graincast.sources.stored_tables import KeyedTable
+from graincast.sources.stored_tables import BatchTable, KeyedTable
 from graincast.streaming.runner import LiveTable, StreamRun
 
 BAG_SIZE_KG = 90
@@ -119,7 +119,7 @@ def start_weekly_close(
         .groupBy(*COUNTY_WEEK, "due_at")
         .agg(F.avg("price").alias("avg_price_per_kg"), F.count("*").alias("n_trades"))
     )
-    published = keep_requested(closed, counties).select(
+    releases = closed.select(
         week_label(F.col("week_start")).alias("week_label"),
         "county",
         (F.col("avg_price_per_kg") * BAG_SIZE_KG).alias("avg_price_per_bag"),
@@ -127,13 +127,18 @@ def start_weekly_close(
         "avg_price_per_kg",
         "n_trades",
     )
-    late = keep_requested(parse_rows(trades, rules).where(~is_on_time), counties)
+    published = BatchTable(trades.sparkSession, run.path("closed_weeks"), releases.schema)
 
-    def read() -> DataFrame:
-        return trades.sparkSession.read.schema(published.schema).parquet(run.path("closed_weeks"))
+    def publish(weeks: DataFrame, batch: int) -> None:
+        # Inside the stream, Spark would push the county filter down and hide rows from the clock.
+        published.write(keep_requested(weeks, counties), batch)
 
-    queries = (run.append_to("closed_weeks", published), run.append_to("late_trades", late))
-    return LiveTable(read, queries)
+    late = keep_requested(parse_rows(trades, rules).where(~is_on_time), counties)
+    queries = (
+        run.for_each_batch("closed_weeks", releases, publish, output_mode="append"),
+        run.append_to("late_trades", late),
+    )
+    return LiveTable(published.read, queries)
 
 
 def _due_at(rows: DataFrame, time: Column) -> DataFrame:

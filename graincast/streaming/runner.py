@@ -71,11 +71,15 @@ class StreamRun:
         return join_path(self.output_dir, *names)
 
     def for_each_batch(
-        self, name: str, changes: DataFrame, handle: Callable[[DataFrame, int], object]
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], object],
+        output_mode: str = "update",
     ) -> StreamingQuery:
         """Pass each batch's new or changed rows, and the batch's number, to ``handle``."""
-        writer = changes.writeStream.outputMode("update").foreachBatch(handle)
-        return self._start(changes.sparkSession, name, writer)
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
+        return self._start(rows.sparkSession, name, writer)
 
     def append_to(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append every final row exactly once to the Parquet table ``name``."""
