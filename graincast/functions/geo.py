@@ -13,9 +13,9 @@ def haversine_km(a: Column, b: Column) -> Column:
     lat_a, lat_b = F.radians(a["latitude"]), F.radians(b["latitude"])
     north = F.sin((lat_b - lat_a) / 2)
     east = F.sin((F.radians(b["longitude"]) - F.radians(a["longitude"])) / 2)
-    haversine = F.abs(north * north + F.cos(lat_a) * F.cos(lat_b) * (east * east))
+    haversine = F.abs(north**2 + F.cos(lat_a) * F.cos(lat_b) * east**2)
     # Rounding can push opposite points just above 1, where the arcsine is NaN.
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.pi() / 2)
 
 
 def unit_vector(point: Column) -> list[Column]:
@@ -23,8 +23,3 @@ def unit_vector(point: Column) -> list[Column]:
     latitude, longitude = F.radians(point["latitude"]), F.radians(point["longitude"])
     ring = F.cos(latitude)
     return [ring * F.cos(longitude), ring * F.sin(longitude), F.sin(latitude)]
-
-
-def chord_length(km: Column) -> Column:
-    """The straight-line distance through the unit sphere between points ``km`` apart."""
-    return 2 * F.sin(km / (2 * EARTH_RADIUS_KM))

@@ -28,13 +28,6 @@ def weeks_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.datediff(later, earlier) / 7).cast("int")
 
 
-def weeks_from_to(first: Column, last: Column) -> Column:
-    """The array of all Mondays from ``first`` to ``last``; empty if ``last`` comes first."""
-    day_numbers = F.sequence(F.unix_date(first), F.unix_date(last), F.lit(7))
-    mondays = F.transform(day_numbers, F.date_from_unix_date)
-    return F.when(first <= last, mondays).otherwise(F.array())
-
-
 def iso_year(week: Column) -> Column:
     """The ISO year of a week, which is the year of its Thursday."""
     return F.year(F.date_add(week, 3))

@@ -1,6 +1,6 @@
 """Rolling a model forward by feeding each prediction back in.
 
-A series' state is its three latest values ``l1``, ``l2``, ``l3``, newest first. A step predicts from
+A series' state is its three latest values ``l1`` to ``l3``, newest first. A step predicts from
 the state, which then becomes ``(prediction, l1, l2)``. The steps are a fold inside one expression,
 so the plan has the same size for any horizon and the series need no shuffle.
 """

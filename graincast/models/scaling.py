@@ -16,9 +16,8 @@ from graincast.errors import NotEnoughDataError
 from graincast.functions.aggregates import aggregate_to_rows
 from graincast.functions.numeric import TOLERANCE
 from graincast.operators.ordering import exact_quantiles, number_rows
-from graincast.sources.literals import literal_table
 
-NO_TRAINING_ROW = "There is no training row: no week has both a label and three earlier proxy prices."
+NO_TRAINING_ROW = "There is no training row: no week has a label and three earlier proxy prices."
 
 # The rank error of an estimated median is at most the inverse of this.
 MEDIAN_ACCURACY = 5000
@@ -102,7 +101,7 @@ def measure_moments(training: DataFrame, features: Sequence[str], label: str) ->
 
 
 def feature_statistics(training: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per feature with its missing count and its :class:`FeatureScale`, if it has values."""
+    """One row per feature with its missing count and, if it has values, median, mean and scale."""
     medians = exact_medians(training, features)
 
     def describe(name: str) -> Column:
@@ -155,7 +154,7 @@ def design_matrix(
 
 
 def _input_vector(numbers: Sequence[str]) -> Column:
-    """Build the vector from its JSON form: MLlib's encoders would put every county in the schema."""
+    """Build the vector from its JSON form. MLlib's encoders put every county in the schema."""
     n_numbers = len(numbers)
     indicator = F.col("county_index") + n_numbers
     sparse = F.struct(

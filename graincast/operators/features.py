@@ -76,7 +76,7 @@ def with_seed(series: DataFrame, value: str, keys: Sequence[str] = COUNTY) -> Da
 
 
 def seeds_of(seeded: DataFrame, keys: Sequence[str] = COUNTY) -> DataFrame:
-    """One row per series of :func:`with_seed`: ``last_week`` and the state ``l1``, ``l2``, ``l3``."""
+    """One row per series of :func:`with_seed`: ``last_week`` and the state ``l1`` to ``l3``."""
     return seeded.where("seed IS NOT NULL").selectExpr(
         *keys, "week_start AS last_week", "seed[0] AS l1", "seed[1] AS l2", "seed[2] AS l3"
     )

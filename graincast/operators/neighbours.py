@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graincast.functions.geo import chord_length, haversine_km, unit_vector
+from graincast.functions.geo import haversine_km, unit_vector
 from graincast.operators.ordering import number_rows
 from graincast.sources.scratch import materialize
 
@@ -41,15 +41,10 @@ def nearest_neighbours(centroids: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame
     return ranked.selectExpr("county", "pos + 1 AS neighbour_rank", "col.neighbour", "col.km")
 
 
-def neighbour_lists(centroids: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
-    """One row per county, with the names of its nearest ``neighbours`` in rank order."""
-    return _nearest(centroids, k).selectExpr("county", "nearest.neighbour AS neighbours")
-
-
 def nearest_wide(centroids: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
     """One row per county with ``nearest_1`` to ``nearest_k``, null where there are too few."""
-    names = (F.get("neighbours", index).alias(f"nearest_{index + 1}") for index in range(k))
-    return neighbour_lists(centroids, k).select("county", *names)
+    names = (F.get("nearest.neighbour", rank).alias(f"nearest_{rank + 1}") for rank in range(k))
+    return _nearest(centroids, k).select("county", *names)
 
 
 def territory_distances(centroids: DataFrame) -> DataFrame:
@@ -106,6 +101,11 @@ def _point() -> Column:
     return F.struct("latitude", "longitude")
 
 
+def _squared_chord(other: Column) -> Column:
+    """The squared straight-line distance from the row's own position to another."""
+    return sum((other[axis] - F.col(axis)) ** 2 for axis in _AXES)
+
+
 def _grid_index(coordinate: Column, level: Column | int) -> Column:
     """Which of 2^level equal slices of [-1, 1] holds the coordinate."""
     return F.floor((coordinate + 1) * F.pow(2.0, level - 1))
@@ -133,14 +133,14 @@ def _searches(on_curve: DataFrame, n_wanted: int) -> DataFrame:
     # Rows near the edge of a block are copied into the next one, to complete its windows.
     blocks = f"sequence((row_no - {span}) DIV {BLOCK_SIZE}, (row_no + {span}) DIV {BLOCK_SIZE})"
     around = Window.partitionBy("block").orderBy("row_no").rowsBetween(-span, span)
-    distances = F.transform("companions", lambda other: haversine_km(F.col("point"), other))
+    distances = F.transform("companions", _squared_chord)
+    farthest_wanted = F.array_max(F.slice(F.sort_array(distances), 1, n_wanted))
     level = F.floor(F.log2(2 / F.col("reach"))).cast("int")
     return (
         on_curve.withColumn("block", F.explode(F.expr(blocks)))
-        .withColumn("companions", F.collect_list("point").over(around))
+        .withColumn("companions", F.collect_list(F.struct(*_AXES)).over(around))
         .where(f"place = 1 AND block = row_no DIV {BLOCK_SIZE}")
-        .withColumn("radius", F.array_max(F.slice(F.sort_array(distances), 1, n_wanted)))
-        .withColumn("reach", chord_length(F.col("radius")) + _REACH_MARGIN)
+        .withColumn("reach", F.sqrt(farthest_wanted) + _REACH_MARGIN)
         .select("point", *_AXES, "reach", level.alias("level"))
     )
 
@@ -148,30 +148,30 @@ def _searches(on_curve: DataFrame, n_wanted: int) -> DataFrame:
 def _closest_candidates(searches: DataFrame, on_curve: DataFrame, n_wanted: int) -> DataFrame:
     """Per searched point, the array ``closest`` of its nearest candidates, nearest first."""
     level, reach = F.col("level"), F.col("reach")
-    cell = F.array(level, *_AXES).alias("cell")
 
     probes = searches
     for axis in _AXES:
         touched = (_grid_index(F.col(axis) + side * reach, level) for side in (-1, 1))
-        probes = probes.withColumn(axis, F.explode(F.sequence(*touched)))
+        probes = probes.withColumn(f"cell_{axis}", F.explode(F.sequence(*touched)))
+    probes = probes.withColumn("cell", F.array(level, *(f"cell_{axis}" for axis in _AXES)))
 
     levels_in_use = [row.level for row in searches.select("level").distinct().collect()]
-    residents = (
-        on_curve.withColumn("level", F.explode(F.lit(levels_in_use).cast("array<int>")))
-        .withColumns({axis: _grid_index(F.col(axis), level) for axis in _AXES})
-        .select(
-            cell,
-            F.expr(f"row_no DIV {BLOCK_SIZE} AS block"),
-            F.col("county").alias("neighbour"),
-            F.col("point").alias("neighbour_point"),
-        )
+    levels = F.explode(F.lit(levels_in_use).cast("array<int>"))
+    residents = on_curve.withColumn("level", levels).select(
+        F.array(level, *(_grid_index(F.col(axis), level) for axis in _AXES)).alias("cell"),
+        F.expr(f"row_no DIV {BLOCK_SIZE} AS block"),
+        F.struct("county", "point", *_AXES).alias("other"),
     )
 
     nearest_first = Window.partitionBy("point").orderBy("km", "neighbour")
     return (
-        _join_by_block(probes.select(cell, "point", "reach"), residents, "cell")
-        .withColumn("km", haversine_km(F.col("point"), F.col("neighbour_point")))
-        .where(chord_length(F.col("km")) <= reach)
+        _join_by_block(probes, residents, "cell")
+        .where(_squared_chord(F.col("other")) <= reach**2)
+        .select(
+            "point",
+            haversine_km(F.col("point"), F.col("other.point")).alias("km"),
+            F.col("other.county").alias("neighbour"),
+        )
         .withColumn("rank", F.row_number().over(nearest_first))
         .where(F.col("rank") <= n_wanted)
         .groupBy("point")

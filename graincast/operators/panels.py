@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graincast.errors import NotEnoughDataError
 from graincast.operators.cleaning import PROXY, parse_market_rows
 from graincast.operators.series import (
     Calendar,
@@ -28,29 +27,13 @@ PANEL_SCHEMA = (
     "county string, week_start date, proxy_price double, proxy_smooth double, target_price double"
 )
 
-# The names under which reports tell the main panel and the baseline panel apart.
-MAIN = "script"
-STARTER = "starter"
-PROFILES = (MAIN, STARTER)
 
-NO_PROXY_ROW = "No proxy row has the wanted commodity, a requested county and a readable date."
-
-
-def main_panel(
-    totals: DataFrame, counties: DataFrame, calendar: Calendar | None = None
-) -> DataFrame:
+def main_panel(totals: DataFrame, counties: DataFrame, calendar: Calendar) -> DataFrame:
     """The main panel: one calendar for all counties, a centred smoother, every target week kept.
 
-    A target week outside the calendar has no proxy price and takes the smoothed price of the nearest
-    week inside, so the model also learns from trades made after the proxy ends. By default the
-    calendar spans the proxy's weeks; ``totals`` is then read twice and should be a stored table.
-
-    Raises:
-        NotEnoughDataError: If there is no proxy row.
+    A target week outside the calendar has no proxy price. It takes the smoothed price of the
+    nearest week inside, so the model also learns from trades made after the proxy ends.
     """
-    calendar = calendar or calendar_of(totals.where(has_rows(PROXY)))
-    if calendar is None:
-        raise NotEnoughDataError(NO_PROXY_ROW)
     on_calendar = F.col("week_start").between(*calendar)
     prices = with_prices(totals).select(*COUNTY_WEEK, "proxy_price", "target_price")
     return (
@@ -77,13 +60,6 @@ def starter_panel(totals: DataFrame) -> DataFrame:
     )
 
 
-def panel_of(profile: str, totals: DataFrame, counties: DataFrame) -> DataFrame:
-    """The panel that one of :data:`PROFILES` names."""
-    if profile not in PROFILES:
-        raise ValueError(f"Unknown profile {profile!r}; choose from {PROFILES}.")
-    return main_panel(totals, counties) if profile == MAIN else starter_panel(totals)
-
-
 def market_panel(proxy: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
     """A gap-free weekly series for every market of the raw proxy feed, with both smoothers."""
     weeks = weekly_means(parse_market_rows(proxy, rules), COUNTY_MARKET).selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graincast.functions.text import read_number, read_timestamp
-from graincast.operators.cleaning import TARGET, flag_listed
+from graincast.operators.cleaning import TARGET, flag_listed, stack
 
 FILE_KEY = ["feed", "file_name"]
 DELIVERY_SCHEMA = "file_id bigint, feed string, file_name string, received_at timestamp_ntz"
@@ -32,6 +32,7 @@ TARGET_PRICE_HEADER = "WholeSale"
 PROXY_PRICE_HEADER = "Wholesale"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_ALL_THE_REST = 2**31 - 2
 # Possessive repeats never backtrack, so a match takes linear time and no stack however long it is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf"(?:{_QUOTED}|[^,\r\n]++|,|\r(?!\n))++"
@@ -47,48 +48,56 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 def split_records(deliveries: DataFrame) -> DataFrame:
     """One row per data record, or one with a null ``record_no`` for a file without any.
 
-    Besides the delivery's other columns, a row has the file's ``status`` (``empty``,
-    ``missing_columns`` or ``loaded``) and ``missing_columns``, the ``record`` as written,
-    ``is_ragged``, ``is_loaded``, and the record's values as the text columns of a raw feed.
+    Besides the delivery's other columns, a row has its file's ``status`` (``empty``,
+    ``missing_columns`` or ``loaded``) and ``missing_columns``, its text as ``ragged_record`` if it
+    has another number of fields than the header, and its values as the columns of a raw feed.
     """
     price_header = F.when(F.col("feed") == TARGET, TARGET_PRICE_HEADER)
     required = {
         **{name: F.lit(header) for name, header in REQUIRED_HEADERS.items()},
         "wholesale": price_header.otherwise(PROXY_PRICE_HEADER),
     }
-    wanted = F.array(*required.values())
+    places = {f"{name}_at": _place_in_header(header) for name, header in required.items()}
+    missing = (F.when(F.col(f"{name}_at") < 0, header) for name, header in required.items())
     status = (
-        F.when(F.col("header_line") == "", "empty")
+        F.when(F.col("header") == F.array(F.lit("")), "empty")
         .when(F.col("missing_columns") != "", "missing_columns")
         .otherwise("loaded")
     )
     files = (
         deliveries.withColumn("csv_text", _without_mark(F.col("csv_text")))
-        .withColumn("header_line", F.regexp_extract("csv_text", _RECORD, 0))
-        .withColumn("header", F.transform(_fields(F.col("header_line")), _unquote))
-        .withColumn("places", F.transform(wanted, lambda name: F.array_position("header", name)))
-        .withColumn("n_fields", F.size("header"))
-        .withColumn("missing_columns", F.array_join(F.array_except(wanted, "header"), ","))
+        .withColumn("header", F.regexp_extract("csv_text", _RECORD, 0))
+        .withColumn("header", _fields(F.col("header")))
+        .withColumns({**places, "n_fields": F.size("header")})
+        .withColumn("missing_columns", F.concat_ws(",", *missing))
         .withColumn("status", status)
     )
 
-    after_header = F.slice(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0), 2, 2**31 - 2)
-    values = {
-        name: _unquote(F.get("fields", F.col("places")[index].cast("int") - 1))
-        for index, name in enumerate(required)
-    }
+    after_header = F.slice(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0), 2, _ALL_THE_REST)
+    is_ragged = F.size("fields") != F.col("n_fields")
     return (
-        files.select("*", F.posexplode_outer(after_header).alias("record_no", "record"))
-        .withColumns({"record_no": F.col("record_no") + 1, "fields": _fields(F.col("record"))})
-        .withColumns({**values, "is_ragged": F.array_size("fields") != F.col("n_fields")})
-        .withColumn("is_loaded", F.expr("status = 'loaded' AND is_ragged IS FALSE"))
-        .drop("csv_text", "header_line", "header", "places", "n_fields", "fields")
+        files.select("*", F.posexplode_outer(after_header).alias("place", "record"))
+        .withColumn("fields", _fields(F.col("record")))
+        .withColumns({name: F.get("fields", f"{name}_at") for name in required})
+        .select(
+            *deliveries.drop("csv_text").columns,
+            "status",
+            "missing_columns",
+            (F.col("place") + 1).alias("record_no"),
+            F.when(is_ragged, F.col("record")).alias("ragged_record"),
+            *(_unquote(F.col(name)).alias(name) for name in required),
+        )
     )
 
 
+def is_loaded() -> Column:
+    """Whether a row of :func:`split_records` is a whole record of a file with a complete header."""
+    return F.expr("status = 'loaded' AND record_no IS NOT NULL AND ragged_record IS NULL")
+
+
 def typed_records(records: DataFrame) -> DataFrame:
     """The loaded rows of :func:`split_records`, with their date and price read."""
-    return records.where("is_loaded").select(
+    return records.where(is_loaded()).select(
         "file_id",
         "record_no",
         "feed",
@@ -101,15 +110,12 @@ def typed_records(records: DataFrame) -> DataFrame:
 
 def rejects(records: DataFrame) -> DataFrame:
     """One row per rejected file, and per ragged record of a loaded file, with the reason."""
-    in_loaded_file = F.col("status") == "loaded"
-    stands_for_file = F.coalesce("record_no", F.lit(1)) == 1
-    is_reject = F.when(in_loaded_file, F.col("is_ragged")).otherwise(stands_for_file)
-    return records.where(is_reject).select(
-        "file_id",
-        *FILE_KEY,
-        F.when(in_loaded_file, F.col("record_no")).alias("record_no"),
-        F.when(in_loaded_file, "ragged_record").otherwise(F.col("status")).alias("reason"),
-        F.when(in_loaded_file, F.col("record")).otherwise(F.col("missing_columns")).alias("detail"),
+    files = records.where("status != 'loaded' AND coalesce(record_no, 1) = 1")
+    ragged = records.where("status = 'loaded' AND ragged_record IS NOT NULL")
+    source = ["file_id", *FILE_KEY]
+    return stack(
+        files.selectExpr(*source, "status AS reason", "missing_columns AS detail"),
+        ragged.selectExpr(*source, "record_no", "'ragged' AS reason", "ragged_record AS detail"),
     )
 
 
@@ -122,9 +128,9 @@ def audit_deliveries(deliveries: DataFrame) -> DataFrame:
         .groupBy("file_id", "status", "missing_columns")
         .agg(
             F.count("record_no").alias("n_records"),
-            F.count_if("is_ragged").alias("n_ragged"),
-            F.count_if(F.col("is_loaded") & bad_date).alias("n_bad_dates"),
-            F.count_if(F.col("is_loaded") & bad_price).alias("n_bad_prices"),
+            F.count("ragged_record").alias("n_ragged"),
+            F.count_if(is_loaded() & bad_date).alias("n_bad_dates"),
+            F.count_if(is_loaded() & bad_price).alias("n_bad_prices"),
         )
     )
     latest_ids = latest_deliveries(deliveries).select("file_id")
@@ -141,6 +147,12 @@ def _without_mark(text: Column) -> Column:
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def _place_in_header(name: Column) -> Column:
+    """The index of a name, bare or quoted, among the header's fields; -1 if it is absent."""
+    spellings = (name, F.concat(F.lit('"'), name, F.lit('"')))
+    return F.greatest(*(F.array_position("header", text) for text in spellings)).cast("int") - 1
+
+
 def _fields(record: Column) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))

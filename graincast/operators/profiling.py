@@ -175,7 +175,12 @@ def gap_runs(weekly: DataFrame, counties: DataFrame) -> DataFrame:
     )
     n_weeks = weeks_between("gap_start", "gap_end") + 1
     return runs.select(
-        "feed", "county", "gap_start", "gap_end", n_weeks.alias("n_weeks"), gap_kind.alias("gap_kind")
+        "feed",
+        "county",
+        "gap_start",
+        "gap_end",
+        n_weeks.alias("n_weeks"),
+        gap_kind.alias("gap_kind"),
     )
 
 

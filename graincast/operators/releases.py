@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graincast.functions.numeric import is_finite
 from graincast.functions.text import strip
 from graincast.functions.weeks import read_week_label
-from graincast.operators.cleaning import flag_listed, keep_requested
-from graincast.operators.weekly import COUNTY_WEEK, add_totals
+from graincast.operators.cleaning import flag_listed
+from graincast.operators.weekly import COUNTY_WEEK
 from graincast.settings import WHITE_MAIZE
 
 # How far a kilo price may be from the bag price over the bag size.
@@ -62,28 +60,8 @@ def conform_releases(releases: DataFrame, commodity: str = WHITE_MAIZE) -> DataF
     )
 
 
-def append_releases(
-    totals: DataFrame, released: DataFrame, counties: DataFrame, up_to: date | None = None
-) -> DataFrame:
-    """Add each released price of a requested county to paired totals, as one more trade.
-
-    ``up_to`` leaves out the releases of later weeks.
-    """
-    if up_to is not None:
-        released = released.where(F.col("week_start") <= up_to)
-    trades = keep_requested(released, counties).selectExpr(
-        *COUNTY_WEEK,
-        "0L AS proxy_rows",
-        "0L AS proxy_priced",
-        "1L AS target_rows",
-        "1L AS target_priced",
-        "price AS target_sum",
-    )
-    return add_totals(totals, trades)
-
-
 def audit_releases(releases: DataFrame, counties: DataFrame) -> DataFrame:
-    """Per week label: what became of its rows, how many contradict their bag price, who is absent."""
+    """Per week label: what became of its rows, how many are inconsistent, and who is absent."""
     bag, size, kilo = map(F.col, ["avg_price_per_bag", "bag_size_kg", "avg_price_per_kg"])
     is_comparable = is_finite(bag) & is_finite(kilo) & (size > 0)
     is_at_odds = F.abs(kilo - F.try_divide(bag, size)) > BAG_PRICE_TOLERANCE

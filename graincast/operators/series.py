@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from graincast.functions.weeks import add_weeks, weeks_from_to
+from graincast.functions.weeks import add_weeks
 
 
 class Calendar(NamedTuple):
@@ -132,18 +132,20 @@ def _close_gaps(
 
     The absent weeks arise after the shuffle, so no calendar is joined or moved over the network.
     """
-    next_week = F.lead("week_start").over(in_week_order(keys))
+    day = F.unix_date("week_start")
+    next_day = F.unix_date(F.lead("week_start").over(in_week_order(keys)))
     with_gaps = series.withColumns(
         {
             **{name: fill_both_ways(name, keys) for name in fill},
-            "_gap_first": F.greatest(add_weeks("week_start", 1), first),
-            "_gap_last": F.least(add_weeks(next_week, -1), last),
+            "_from": F.greatest(day + 7, F.unix_date(first)),
+            "_to": F.least(next_day - 7, F.unix_date(last)),
         }
     )
-    gap = weeks_from_to(F.col("_gap_first"), F.col("_gap_last"))
-    rows = with_gaps.withColumn("_week", F.explode(F.array_prepend(gap, F.col("week_start"))))
+    gap = F.expr("IF(_from <= _to, sequence(_from, _to, 7), array())")
+    rows = with_gaps.withColumn("_day", F.explode(F.concat(F.array(day), gap)))
 
-    is_original = F.col("_week") == F.col("week_start")
+    is_original = F.col("_day") == day
     unfilled = set(series.columns) - {*keys, "week_start", *fill}
     blanked = {name: F.when(is_original, F.col(name)) for name in unfilled}
-    return rows.withColumns({**blanked, "week_start": F.col("_week")}).select(*series.columns)
+    week = F.date_from_unix_date("_day")
+    return rows.withColumns({**blanked, "week_start": week}).select(*series.columns)

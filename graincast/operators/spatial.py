@@ -1,7 +1,7 @@
 """Using the same week's prices of neighbouring counties, to fill gaps and as features.
 
-``prices`` holds ``county``, ``week_start`` and ``price``. ``neighbours`` holds each county's
-``neighbours`` in rank order. Both are read repeatedly, so they should be stored tables.
+``prices`` holds ``county``, ``week_start`` and ``price``. ``nearest`` holds ``county`` and then one
+column per neighbour, closest first. Both are read repeatedly, so they should be stored tables.
 """
 
 from __future__ import annotations
@@ -14,18 +14,17 @@ from pyspark.sql import functions as F
 from graincast.operators.cleaning import keep_requested, stack
 from graincast.operators.series import calendar_of, on_shared_calendar
 from graincast.operators.weekly import COUNTY_WEEK
-from graincast.sources.scratch import materialize
+from graincast.sources.filesystem import join_path
+from graincast.sources.scratch import scratch_folder
 
 
-def fill_from_neighbours(
-    prices: DataFrame, neighbours: DataFrame, counties: DataFrame
-) -> DataFrame:
-    """Per week that ``counties`` span: each one's own price, else its best priced neighbour's."""
+def fill_from_neighbours(prices: DataFrame, nearest: DataFrame, counties: DataFrame) -> DataFrame:
+    """Per week that ``counties`` span: a county's price, else its closest priced neighbour's."""
     own = keep_requested(prices, counties)
-    borrowed = _best_offers(_gaps(own, counties, neighbours), _own_offers(prices))
+    borrowed = _best_offers(_gaps(own, counties, nearest), _observed(prices))
     donor = F.col("origin_county")
     fill_kind = F.when(donor == F.col("county"), "own").when(donor.isNotNull(), "neighbour")
-    return stack(_own_offers(own), borrowed).select(
+    return stack(_observed(own), borrowed).select(
         *COUNTY_WEEK,
         "proxy_price",
         donor.alias("donor"),
@@ -33,74 +32,81 @@ def fill_from_neighbours(
     )
 
 
-def neighbour_features(prices: DataFrame, neighbours: DataFrame, counties: DataFrame) -> DataFrame:
+def neighbour_features(prices: DataFrame, nearest: DataFrame, counties: DataFrame) -> DataFrame:
     """Beside each priced week of ``counties``: the neighbours' mean price and the ratio to it."""
     own = keep_requested(prices, counties).where("price IS NOT NULL")
-    return (
-        _with_offers(own.join(neighbours, "county", "left"), _own_offers(prices))
-        .groupBy(*COUNTY_WEEK)
-        .agg(
-            F.max("price").alias("proxy_price"),
-            F.count("proxy_price").cast("int").alias("n_neighbours"),
-            F.avg("proxy_price").alias("neighbour_mean"),
-        )
-        .withColumn("price_ratio", F.try_divide("proxy_price", "neighbour_mean"))
+    ranks = nearest.drop("county").columns
+    offered = _with_offers(own.join(nearest, "county", "left"), ranks, _observed(prices))
+    around = [F.col(f"{rank}_offer.proxy_price") for rank in ranks]
+    n_priced = sum(price.isNotNull().cast("int") for price in around)
+    mean = F.try_divide(sum(map(F.zeroifnull, around)), n_priced)
+    return offered.select(
+        *COUNTY_WEEK,
+        F.col("price").alias("proxy_price"),
+        n_priced.alias("n_neighbours"),
+        mean.alias("neighbour_mean"),
+        F.try_divide("price", mean).alias("price_ratio"),
     )
 
 
-def spread_prices(prices: DataFrame, neighbours: DataFrame) -> DataFrame:
+def spread_prices(prices: DataFrame, nearest: DataFrame) -> DataFrame:
     """Pass each week's prices from neighbour to neighbour until no further gap can be closed.
 
     ``fill_round`` is the number of links that a price travelled from its ``origin_county``. Each
-    hop joins only the gaps that are still open with the prices that the previous hop delivered, so
-    the work shrinks as it goes.
+    hop joins only the gaps that are still open with the prices that the previous hop delivered, and
+    is written out, so the work shrinks and the plan stays the same size however many hops it takes.
     """
-    arrived = _own_offers(prices)
-    gaps = _gaps(prices, neighbours.select("county"), neighbours)
-    held = []
-    for hop in count():
-        held.append(arrived.withColumn("fill_round", F.lit(hop)))
-        offered = materialize(_best_offers(gaps, arrived))
-        gaps = offered.where("proxy_price IS NULL").select(*COUNTY_WEEK, "neighbours")
-        arrived = offered.where("proxy_price IS NOT NULL").drop("neighbours")
+    spark = prices.sparkSession
+    folder = scratch_folder(spark)
+    prices = keep_requested(prices, nearest)
+    observed = arrived = _observed(prices)
+    gaps = _gaps(prices, nearest.select("county"), nearest)
+    for hop in count(1):
+        path = join_path(folder, f"hop-{hop}")
+        offered = _best_offers(gaps, arrived)
+        offered.write.parquet(path)
+        reader = spark.read.schema(offered.schema)
+        gaps = reader.parquet(path).where("proxy_price IS NULL").select(*gaps.columns)
+        arrived = reader.parquet(path).where("proxy_price IS NOT NULL")
         if arrived.isEmpty():
             break
-    return stack(*held)
+    passed_on = reader.parquet(join_path(folder, "hop-*")).where("proxy_price IS NOT NULL")
+    return stack(observed, passed_on.select(*observed.columns))
 
 
-def _own_offers(prices: DataFrame) -> DataFrame:
-    priced = prices.where("price IS NOT NULL")
-    return priced.selectExpr(*COUNTY_WEEK, "price AS proxy_price", "county AS origin_county")
+def _observed(prices: DataFrame) -> DataFrame:
+    return prices.where("price IS NOT NULL").selectExpr(
+        *COUNTY_WEEK, "price AS proxy_price", "county AS origin_county", "0 AS fill_round"
+    )
 
 
-def _gaps(prices: DataFrame, counties: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _gaps(prices: DataFrame, counties: DataFrame, nearest: DataFrame) -> DataFrame:
     """The weeks within the span of ``prices`` in which a county has none, with its neighbours."""
     calendar = calendar_of(prices)
     weeks = on_shared_calendar(prices, counties, calendar) if calendar else prices
-    return weeks.where("price IS NULL").select(*COUNTY_WEEK).join(neighbours, "county", "left")
+    return weeks.where("price IS NULL").select(*COUNTY_WEEK).join(nearest, "county", "left")
 
 
-def _with_offers(weeks: DataFrame, offers: DataFrame) -> DataFrame:
-    """One row per county, week and neighbour, with that neighbour's offer if it has one.
+def _with_offers(weeks: DataFrame, ranks: list[str], offers: DataFrame) -> DataFrame:
+    """For each neighbour column in ``ranks``, add that neighbour's offer as ``<rank>_offer``.
 
     The week is part of the join key, which spreads a county that is everyone's neighbour. A county
-    without neighbours keeps its own name as the key, because null keys would all meet in one task.
+    without that neighbour uses its own name as the key, because null keys would crowd together.
     """
-    asked = weeks.select("*", F.posexplode_outer("neighbours").alias("rank", "neighbour"))
-    offers = offers.withColumnsRenamed({"county": "offered_by", "week_start": "offered_for"})
-    is_match = F.expr(
-        "coalesce(neighbour, county) = offered_by AND week_start = offered_for "
-        "AND neighbour IS NOT NULL"
-    )
-    return asked.join(offers, is_match, "left")
+    offer = F.struct("proxy_price", "origin_county", F.expr("fill_round + 1 AS fill_round"))
+    for rank in ranks:
+        side = offers.select(*COUNTY_WEEK, offer).toDF("offered_by", "offered_for", f"{rank}_offer")
+        is_match = F.expr(
+            f"{rank} IS NOT NULL AND coalesce({rank}, county) = offered_by "
+            "AND week_start = offered_for"
+        )
+        weeks = weeks.join(side, is_match, "left").drop("offered_by", "offered_for")
+    return weeks
 
 
 def _best_offers(gaps: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each gap with the offer of its best-ranked neighbour that has one, or with nulls."""
-    offer = F.when(F.isnotnull("proxy_price"), F.struct("rank", "proxy_price", "origin_county"))
-    return (
-        _with_offers(gaps, offers)
-        .groupBy(*COUNTY_WEEK)
-        .agg(F.first("neighbours").alias("neighbours"), F.min(offer).alias("best"))
-        .select(*COUNTY_WEEK, "neighbours", "best.proxy_price", "best.origin_county")
-    )
+    """Each gap with the offer of its closest neighbour that has one, or with nulls."""
+    ranks = gaps.drop(*COUNTY_WEEK).columns
+    best = F.coalesce(*(f"{rank}_offer" for rank in ranks))
+    offered = _with_offers(gaps, ranks, offers).withColumn("best", best)
+    return offered.select(*gaps.columns, "best.*")

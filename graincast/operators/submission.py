@@ -35,7 +35,7 @@ def as_submission(forecast: DataFrame) -> DataFrame:
 
 
 def fill_template(template: DataFrame, forecast: DataFrame) -> DataFrame:
-    """One row per template id, with the prediction of that id or 0. Other predictions are dropped."""
+    """One row per template id, with its prediction or 0. Other predictions are dropped."""
     return template.select("id").join(as_submission(forecast), "id", "left").fillna(0.0)
 
 
@@ -105,7 +105,9 @@ def score_submission(
     scopes = F.explode(F.array(week_label(F.col("week_start")), F.lit(ALL_WEEKS))).alias("scope")
     actual = released.where(F.col("week_start").isin(*weeks)).withColumn("id", forecast_id())
     errors = actual.join(submission, "id").select(
-        scopes, F.expr("price - target_mae AS mae_error"), F.expr("price - target_rmse AS rmse_error")
+        scopes,
+        F.expr("price - target_mae AS mae_error"),
+        F.expr("price - target_rmse AS rmse_error"),
     )
     every_scope = for_each_week(submission.sparkSession.range(1), weeks).select(scopes)
     return (

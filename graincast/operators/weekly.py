@@ -28,6 +28,8 @@ PAIRED_TOTALS_SCHEMA = (
     "target_rows bigint, target_priced bigint, target_sum double"
 )
 
+_TOTALS = {"rows": "count(week_start)", "priced": "count(price)", "sum": "sum(price)"}
+
 
 def weekly_means(parsed: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Per key and week: the mean ``price``, ``n_rows``, ``n_priced`` and any ``extra`` aggregates.
@@ -52,16 +54,14 @@ def weekly_prices(
 
 def pair_feeds(parsed: DataFrame, keys: Sequence[str] = COUNTY_WEEK, *extra: Column) -> DataFrame:
     """Paired totals of parsed rows per ``keys``, with any ``extra`` aggregates."""
-    totals = [
-        F.expr(f"{aggregate} FILTER (WHERE feed = '{feed}') AS {feed}_{name}")
+    # Each feed's scan knows its own name, so these tests fold into constants there.
+    sided = parsed.selectExpr("*", *(f"feed = '{feed}' AS is_{feed}" for feed in FEEDS))
+    totals = (
+        F.expr(f"{aggregate} FILTER (WHERE is_{feed}) AS {feed}_{name}")
         for feed in FEEDS
-        for name, aggregate in [
-            ("rows", "count(week_start)"),
-            ("priced", "count(price)"),
-            ("sum", "sum(price)"),
-        ]
-    ]
-    return parsed.groupBy(*keys).agg(*totals, *extra).where("proxy_rows + target_rows > 0")
+        for name, aggregate in _TOTALS.items()
+    )
+    return sided.groupBy(*keys).agg(*totals, *extra).where("proxy_rows + target_rows > 0")
 
 
 def paired_totals(
@@ -72,13 +72,9 @@ def paired_totals(
 
 
 def add_totals(*totals: DataFrame) -> DataFrame:
-    """Add up paired totals per county and week.
-
-    The rows are shuffled by county alone, so a panel built from them needs no further shuffle.
-    """
-    names = [f"{feed}_{name}" for feed in FEEDS for name in ("rows", "priced", "sum")]
-    by_week = stack(*totals).repartition("county").groupBy(*COUNTY_WEEK)
-    return by_week.agg(*(F.sum(name).alias(name) for name in names))
+    """Add up paired totals per county and week."""
+    names = [f"{feed}_{name}" for feed in FEEDS for name in _TOTALS]
+    return stack(*totals).groupBy(*COUNTY_WEEK).agg(*(F.sum(name).alias(name) for name in names))
 
 
 def has_rows(feed: str) -> Column:

@@ -67,7 +67,8 @@ def quoted_centroids(
 ) -> DataFrame:
     """A scratch table of the centroids of the requested counties that have a dated proxy row."""
     dated_rows = parse_rows(proxy, rules).groupBy("county").agg(F.count("week_start").alias("n"))
-    return materialize(keep_requested(keep_requested(centroids, counties), dated_rows.where("n > 0")))
+    quoted = keep_requested(dated_rows.where("n > 0"), counties)
+    return materialize(keep_requested(centroids, quoted))
 
 
 def run_neighbours(

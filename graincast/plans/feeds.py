@@ -1,4 +1,4 @@
-"""The first steps of most jobs: open both feeds, set undated rows aside and reduce them to weeks."""
+"""The first steps of most jobs: open both feeds, set undated rows aside, reduce them to weeks."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graincast.errors import InputError
 from graincast.operators.cleaning import PROXY, TARGET, stack_feeds, undated_rows
+from graincast.operators.history import History
 from graincast.operators.weekly import paired_totals
 from graincast.session import run_concurrently
 from graincast.settings import DEFAULT_RULES, FeedRules
@@ -47,6 +48,10 @@ class Feeds:
         """Scan the feeds once into a scratch table of paired weekly totals."""
         return materialize(paired_totals(self.raw, self.counties, self.rules))
 
+    def history(self) -> History:
+        """Scan the feeds once into their weekly history."""
+        return History.of(self.stored_totals(), self.counties)
+
     def quarantine(self, output_dir: PathLike) -> DataFrame:
         """Publish the rows lost only for their date as ``quarantine/feed_rows``.
 
@@ -62,9 +67,8 @@ class Feeds:
             )
         return undated
 
-    def checked_totals(self, output_dir: PathLike) -> DataFrame:
-        """:meth:`stored_totals`, with :meth:`quarantine` running alongside."""
-        totals, _ = run_concurrently(
-            self.raw.sparkSession, self.stored_totals, lambda: self.quarantine(output_dir)
-        )
-        return totals
+    def checked_history(self, output_dir: PathLike) -> History:
+        """:meth:`history`, with :meth:`quarantine` running alongside."""
+        spark = self.raw.sparkSession
+        history, _ = run_concurrently(spark, self.history, lambda: self.quarantine(output_dir))
+        return history

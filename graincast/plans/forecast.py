@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graincast.errors import NotEnoughDataError
 from graincast.models.forecaster import Forecaster
-from graincast.operators.cleaning import PROXY, TARGET, keep_requested, stack, stack_feeds
-from graincast.operators.panels import NO_PROXY_ROW, main_panel, starter_panel
-from graincast.operators.releases import append_releases, conform_releases
+from graincast.operators.cleaning import TARGET, keep_requested, stack, stack_feeds
+from graincast.operators.history import STARTER, History
+from graincast.operators.releases import conform_releases
 from graincast.operators.submission import append_template_tail, fill_template, last_known_prices
-from graincast.operators.weekly import has_rows, weekly_prices
+from graincast.operators.weekly import weekly_prices
 from graincast.plans.feeds import Counties, Feeds
 from graincast.plans.releases import load_releases
 from graincast.session import run_concurrently
@@ -68,8 +68,7 @@ def run_forecast(
     """
     feeds = Feeds.open(spark, proxy, target, counties, settings.rules)
     template = read_template(spark, template)
-    panel = main_panel(feeds.checked_totals(output_dir), feeds.counties)
-    return _forecast_and_publish(panel, template, output_dir, settings)
+    return _forecast_and_publish(feeds.checked_history(output_dir), template, output_dir, settings)
 
 
 def run_refresh(
@@ -93,18 +92,18 @@ def run_refresh(
     """
     require_monday(release_week)
     target, releases = read_feed(spark, target, TARGET), read_releases(spark, releases)
-    history = target if map_releases else stack(target, releases)
-    feeds = Feeds.open(spark, proxy, history, counties, settings.rules)
+    trades = target if map_releases else stack(target, releases)
+    feeds = Feeds.open(spark, proxy, trades, counties, settings.rules)
     template = read_template(spark, template)
 
-    totals, released = run_concurrently(
+    history, released = run_concurrently(
         spark,
-        lambda: feeds.checked_totals(output_dir),
+        lambda: feeds.checked_history(output_dir),
         lambda: load_releases(spark, releases, output_dir),
     )
     if map_releases:
-        totals = append_releases(totals, released, feeds.counties, up_to=release_week)
-    return _forecast_and_publish(main_panel(totals, feeds.counties), template, output_dir, settings)
+        history = history.with_releases(released, up_to=release_week)
+    return _forecast_and_publish(history, template, output_dir, settings)
 
 
 def run_starter(
@@ -120,14 +119,11 @@ def run_starter(
     """Run the baseline: its panel, model, training errors, two-step forecast and submission.
 
     The submission takes the template to begin with the forecast weeks of all requested counties,
-    and appends the rest of it to the predictions. Stops for the same reasons as :func:`run_forecast`.
+    and appends its other rows to the predictions. It stops where :func:`run_forecast` does.
     """
     feeds = Feeds.open(spark, proxy, target, counties, settings.rules)
     template = read_template(spark, template)
-    totals = feeds.checked_totals(output_dir)
-    if totals.where(has_rows(PROXY)).isEmpty():
-        raise NotEnoughDataError(NO_PROXY_ROW)
-    forecaster = Forecaster.fit(starter_panel(totals), settings.penalty)
+    forecaster = Forecaster.fit(feeds.checked_history(output_dir).panel(STARTER), settings.penalty)
     forecast = _forecast(forecaster, settings)
 
     def submit() -> DataFrame:
@@ -168,9 +164,9 @@ def run_last_price(
 
 
 def _forecast_and_publish(
-    panel: DataFrame, template: DataFrame, output_dir: PathLike, settings: ForecastSettings
+    history: History, template: DataFrame, output_dir: PathLike, settings: ForecastSettings
 ) -> DataFrame:
-    forecast = _forecast(Forecaster.fit(panel, settings.penalty), settings)
+    forecast = _forecast(Forecaster.fit(history.panel(), settings.penalty), settings)
     return _publish(fill_template(template, forecast), output_dir, settings)
 
 

@@ -21,6 +21,7 @@ from graincast.operators.weekly import (
 )
 from graincast.settings import DEFAULT_RULES, FeedRules
 from graincast.sources.filesystem import PathLike, join_path
+from graincast.sources.scratch import materialize
 from graincast.sources.stored_tables import BatchTable, KeyedTable
 
 _STORED_WEEK_SCHEMA = (
@@ -56,41 +57,43 @@ class WeeklyPriceStore:
 
     def merge(self, raw: DataFrame, batch: object) -> None:
         """Merge a batch of stacked raw feed rows, unless a batch of that name is already in."""
-        if self._table.has_batch(batch):
-            return
+        if not self._table.has_batch(batch):
+            self._merge_weeks(self._reduce(raw), batch)
+
+    def backfill(self, raw: DataFrame) -> None:
+        """Merge a history, scanned once, in one batch per year of ``received_at``, oldest first.
+
+        Years that an earlier call finished are skipped, so rows that are received afterwards must
+        come through :meth:`merge` under batch names of their own.
+        """
+        weeks = self._reduce(raw.withColumn("year", F.year("received_at")), "year")
+        for (year,) in sorted(weeks.select("year").distinct().collect()):
+            if not self._table.has_batch(batch := f"received in {year}"):
+                self._merge_weeks(weeks.where(F.col("year") == year), batch)
+
+    def _reduce(self, raw: DataFrame, *split_by: str) -> DataFrame:
         weeks = weekly_means(
             parse_rows(raw, self._rules),
-            ["feed", "county"],
+            ["feed", "county", *split_by],
             F.lit(1).alias("n_batches"),
             F.max("received_at").alias("last_received_at"),
             F.sum("price").alias("price_sum"),
         )
-        stored = self._table.read().select(*FEED_COUNTY_WEEK, F.struct("*").alias("old"))
-        added = (
-            f"coalesce({name}, 0) + coalesce(old.{name}, 0) AS {name}"
-            for name in ("n_rows", "n_priced", "n_batches", "price_sum")
-        )
+        return materialize(keep_requested(weeks.drop("price"), self._counties))
+
+    def _merge_weeks(self, weeks: DataFrame, batch: object) -> None:
+        known = self._table.read(matching=weeks.select(*FEED_COUNTY_WEEK))
         merged = (
-            keep_requested(weeks, self._counties)
-            .join(stored, FEED_COUNTY_WEEK, "left")
-            .selectExpr(
-                *FEED_COUNTY_WEEK,
-                *added,
-                "greatest(last_received_at, old.last_received_at) AS last_received_at",
+            stack(known, weeks)
+            .groupBy(*FEED_COUNTY_WEEK)
+            .agg(
+                *(F.sum(name).alias(name) for name in ("n_rows", "n_priced", "price_sum")),
+                F.sum("n_batches").cast("int").alias("n_batches"),
+                F.max("last_received_at").alias("last_received_at"),
             )
         )
         self._table.upsert(merged.withColumn("price", F.try_divide("price_sum", "n_priced")), batch)
 
-    def backfill(self, raw: DataFrame) -> None:
-        """Merge a history in one batch per year of ``received_at``, oldest first.
-
-        Years that an earlier call finished are skipped, so rows that are received afterwards must
-        come through :meth:`merge` under batch names of their own.
-        """
-        year = F.year("received_at")
-        for (received_in,) in sorted(raw.select(year).distinct().collect()):
-            self.merge(raw.where(year == received_in), f"received in {received_in}")
-
 
 class PanelStore:
     """A stored main panel that numbered batches of raw rows are merged into.
@@ -132,20 +135,20 @@ class PanelStore:
 
         totals = paired_totals(raw, self._counties, self._rules)
         self._totals.write(totals.withColumn("batch_no", F.lit(batch_no)), batch_no)
-        changes = self._changes.write(_changed_rows(self.read(), self._rebuild(batch_no)), batch_no)
+        changes = self._changes.write(self._find_changes(batch_no), batch_no)
         self._panel.upsert(changes, batch_no)
         return changes
 
-    def _rebuild(self, batch_no: int) -> DataFrame:
+    def _find_changes(self, batch_no: int) -> DataFrame:
         totals, is_new = self._totals.read(), F.col("batch_no") == batch_no
+        counties, stored = self._counties, self.read()
         calendar = calendar_of(totals.where(has_rows(PROXY)))
         if calendar is None:
-            return self.read()
-        counties = self._counties
+            return _changed_rows(stored, stored)
         if batch_no != 0 and calendar == calendar_of(totals.where(has_rows(PROXY) & ~is_new)):
             counties = totals.where(is_new).select("county").distinct()
-            totals = keep_requested(totals, counties)
-        return main_panel(add_totals(totals), counties, calendar)
+            totals, stored = keep_requested(totals, counties), self._panel.read(matching=counties)
+        return _changed_rows(stored, main_panel(add_totals(totals), counties, calendar))
 
 
 def _changed_rows(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from graincast.operators.price_files import (
 from graincast.session import run_concurrently
 from graincast.sources.filesystem import PathLike, join_path
 from graincast.sources.inputs import Source, read_deliveries
+from graincast.sources.scratch import materialize
 from graincast.sources.stored_tables import BatchTable
 
 
@@ -45,7 +46,7 @@ def run_ingest(spark: SparkSession, *, deliveries: Source, output_dir: PathLike)
     unseen = deliveries.join(seen, "file_id", "left_anti")
     if not unseen.isEmpty():
         batch = ledger.count_batches()
-        parsed = split_records(_of_latest(unseen, stack(seen, unseen)))
+        parsed = materialize(split_records(_of_latest(unseen, stack(seen, unseen))))
         run_concurrently(
             spark,
             lambda: records.write(typed_records(parsed), batch),

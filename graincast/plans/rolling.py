@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from graincast.functions.weeks import forecast_id
 from graincast.models.forecaster import Forecaster
-from graincast.operators.panels import main_panel
-from graincast.operators.releases import append_releases, conform_releases
+from graincast.operators.releases import conform_releases
 from graincast.operators.weekly import COUNTY_WEEK
 from graincast.plans.feeds import Counties, Feeds
 from graincast.session import map_concurrently, run_concurrently
@@ -24,7 +23,7 @@ from graincast.sources.stored_tables import BatchTable, KeyedTable
 
 logger = logging.getLogger(__name__)
 
-# A week's release comes out during the next week, so the first week worth forecasting is the second.
+# A week's release comes out during the next week, so the forecast begins with the week after that.
 WEEKS_AHEAD = (2, 3)
 
 RUN_SCHEMA = "release_week date, county string, week_start date, id string, prediction double"
@@ -56,7 +55,7 @@ def run_rolling_refresh(
     """Make one forecast per release week, from the releases up to that week, and return them all.
 
     Each is stored under its week in ``<output_dir>/runs``. A week that is already there is skipped
-    unless it is in ``rerun``, so a stopped job goes on where it left off. The feeds are scanned once
+    unless it is in ``rerun``, so a stopped job goes on where it left off. The feeds are read once
     for all runs.
     """
     feeds = Feeds.open(spark, proxy, target, counties, rules)
@@ -65,15 +64,14 @@ def run_rolling_refresh(
     weeks = sorted({require_monday(week) for week in release_weeks})
 
     if pending := [week for week in weeks if week in rerun or not runs.has_batch(week)]:
-        totals, released = run_concurrently(
-            spark, feeds.stored_totals, lambda: materialize(conform_releases(releases))
+        history, released = run_concurrently(
+            spark, feeds.history, lambda: materialize(conform_releases(releases))
         )
 
         def refresh(week: date) -> None:
             with scratch_scope():
-                history = append_releases(totals, released, feeds.counties, up_to=week)
-                forecaster = Forecaster.fit(main_panel(history, feeds.counties), penalty)
-                forecast = forecaster.forecast_weeks(weeks_to_forecast(week))
+                panel = history.with_releases(released, up_to=week).panel()
+                forecast = Forecaster.fit(panel, penalty).forecast_weeks(weeks_to_forecast(week))
                 labels = {"release_week": F.lit(week), "id": forecast_id()}
                 runs.write(forecast.withColumns(labels), week)
             logger.info("Stored the forecast of release week %s", week)

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from graincast.operators.cleaning import PROXY, TARGET, stack_feeds
-from graincast.operators.panels import main_panel
+from graincast.operators.history import History
 from graincast.plans.feeds import Feeds
 from graincast.sources import inputs
 from graincast.sources.filesystem import PathLike, join_path
@@ -69,6 +69,10 @@ class DataFolder:
         """Both raw feeds with the requested counties."""
         return Feeds(self.raw, self.counties)
 
+    def history(self) -> History:
+        """Scan the feeds into their weekly history."""
+        return self.feeds.history()
+
     def main_panel(self) -> DataFrame:
         """Scan the feeds and build the main panel."""
-        return main_panel(self.feeds.stored_totals(), self.counties)
+        return self.history().panel()

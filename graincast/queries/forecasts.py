@@ -11,7 +11,7 @@ from graincast.models import alternatives
 from graincast.models.boosted import boosted_forecast
 from graincast.models.forecaster import Forecaster
 from graincast.operators.panels import market_panel, starter_panel
-from graincast.operators.releases import append_releases, conform_releases
+from graincast.operators.releases import conform_releases
 from graincast.operators.series import Calendar
 from graincast.operators.weekly import paired_totals
 from graincast.plans import backtest
@@ -79,22 +79,20 @@ def forecast_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the releases up to the season's first release week moved each county's forecast."""
     data = DataFolder(spark, data_dir)
     released = conform_releases(data.releases)
-    before = data.feeds.stored_totals()
-    after = append_releases(before, released, data.counties, up_to=RELEASE_WEEKS[0])
-    return backtest.compare_forecasts(before, after, data.counties, FORECAST_WEEKS)
+    before = data.history()
+    after = before.with_releases(released, up_to=RELEASE_WEEKS[0])
+    return backtest.compare_forecasts(before, after, FORECAST_WEEKS)
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast with an 80 percent band, from the errors of each step on held-out weeks."""
-    data = DataFolder(spark, data_dir)
-    totals = data.feeds.stored_totals()
-    return backtest.forecast_with_intervals(totals, data.counties, HOLDOUT, max(FORECAST_WEEKS))
+    history = DataFolder(spark, data_dir).history()
+    return backtest.forecast_with_intervals(history, HOLDOUT, max(FORECAST_WEEKS))
 
 
 def backtest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the main and the baseline forecast in each held-out week."""
-    data = DataFolder(spark, data_dir)
-    return backtest.compare_profiles(data.feeds.stored_totals(), data.counties, HOLDOUT)
+    return backtest.compare_profiles(DataFolder(spark, data_dir).history(), HOLDOUT)
 
 
 def backtest_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +102,9 @@ def backtest_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counties ranked by how badly the held-out forecast missed them."""
-    data = DataFolder(spark, data_dir)
-    return backtest.rank_counties(data.feeds.stored_totals(), data.counties, HOLDOUT)
+    return backtest.rank_counties(DataFolder(spark, data_dir).history(), HOLDOUT)
 
 
 def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out scores of a grid of penalties, with the best one marked."""
-    data = DataFolder(spark, data_dir)
-    totals = data.feeds.stored_totals()
-    return backtest.search_penalties(totals, data.counties, HOLDOUT, PENALTY_GRID)
+    return backtest.search_penalties(DataFolder(spark, data_dir).history(), HOLDOUT, PENALTY_GRID)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from graincast.operators import neighbours, spatial
-from graincast.operators.cleaning import keep_requested, parse_rows
+from graincast.operators.cleaning import parse_rows
 from graincast.operators.weekly import weekly_means
 from graincast.plans.exploration import quoted_centroids
 from graincast.queries.folder import DataFolder
@@ -39,17 +39,15 @@ def neighbour_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_fill_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly proxy prices, passed from neighbour to neighbour until no more gaps close."""
-    data = DataFolder(spark, data_dir)
-    weekly, nearest = _prices_and_neighbours(spark, data)
-    return spatial.spread_prices(keep_requested(weekly, data.centroids), nearest)
+    return spatial.spread_prices(*_prices_and_neighbours(spark, DataFolder(spark, data_dir)))
 
 
 def _prices_and_neighbours(spark: SparkSession, data: DataFolder) -> list[DataFrame]:
-    """Scratch tables of all counties' weekly proxy prices and of their neighbour lists."""
+    """Scratch tables of all counties' weekly proxy prices and of their nearest counties."""
     weekly = weekly_means(parse_rows(data.proxy), ["county"])
     centroids = data.centroids
     return run_concurrently(
         spark,
         lambda: materialize(weekly.select("county", "week_start", "price")),
-        lambda: materialize(neighbours.neighbour_lists(centroids)),
+        lambda: materialize(neighbours.nearest_wide(centroids)),
     )

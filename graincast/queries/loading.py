@@ -21,7 +21,7 @@ def ingest_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every delivered file: whether it is loaded, what it lacks and how many records are bad."""
+    """For every delivered file: whether it is loaded, what it lacks and its bad records."""
     return audit_deliveries(DataFolder(spark, data_dir).deliveries)
 
 

@@ -61,8 +61,7 @@ def predict_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-sample scores of the main and the baseline model."""
-    data = DataFolder(spark, data_dir)
-    return in_sample_scores(data.feeds.stored_totals(), data.counties)
+    return in_sample_scores(DataFolder(spark, data_dir).history())
 
 
 def fit_full_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:

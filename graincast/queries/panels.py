@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from graincast.operators import features, panels
 from graincast.operators.cleaning import stack_feeds, stack_tagged
+from graincast.operators.history import PROFILES
 from graincast.operators.weekly import paired_totals, weekly_prices
 from graincast.plans.exploration import export_panel
 from graincast.plans.incremental import PanelStore
@@ -86,8 +87,5 @@ def export_sorted_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _from_each_panel(data: DataFolder, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    totals = data.feeds.stored_totals()
-    return stack_tagged(
-        "profile",
-        {name: extract(panels.panel_of(name, totals, data.counties)) for name in panels.PROFILES},
-    )
+    history = data.history()
+    return stack_tagged("profile", {name: extract(history.panel(name)) for name in PROFILES})

@@ -78,7 +78,7 @@ def lagged_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weekly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's estimated spread of raw prices: a check on the level that outliers cannot move."""
+    """Each week's estimated spread of raw prices: a level check that outliers cannot move."""
     return profiling.approximate_weekly_quantiles(DataFolder(spark, data_dir).raw)
 
 

@@ -7,7 +7,8 @@ WITH observed AS (
 ), spine AS (
     SELECT
         county, market,
-        unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+        unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE
+            AS week_start
     FROM observed
     GROUP BY county, market
 ), filled AS (

@@ -4,4 +4,5 @@ SELECT
     avg_price_per_kg AS price, published_at
 FROM parsed_releases
 WHERE is_usable
-QUALIFY row_number() OVER (PARTITION BY county, week_start ORDER BY published_at DESC, price DESC) = 1
+WINDOW versions AS (PARTITION BY county, week_start ORDER BY published_at DESC, price DESC)
+QUALIFY row_number() OVER versions = 1

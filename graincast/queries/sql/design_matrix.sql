@@ -1,7 +1,7 @@
 -- Every panel row's standardised inputs and the place of its county.
 WITH cells AS (
     FROM (SELECT county, week_start, COLUMNS('proxy_smooth|smooth_lag[123]') FROM build_features)
-    UNPIVOT INCLUDE NULLS (cell FOR feature IN (proxy_smooth, smooth_lag1, smooth_lag2, smooth_lag3))
+    UNPIVOT INCLUDE NULLS (cell FOR feature IN (COLUMNS('smooth')))
 ), standardised AS (
     SELECT *, (coalesce(cell, median_value) - mean_value) / scale_value AS z
     FROM cells JOIN feature_statistics USING (feature)

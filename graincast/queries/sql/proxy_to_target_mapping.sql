@@ -13,7 +13,8 @@ WITH lines AS (
 )
 SELECT
     county, coalesce(n, 0) AS n,
-    CASE WHEN has_line THEN 'own' WHEN EXISTS (FROM pooled) THEN 'pooled' ELSE 'none' END AS fit_kind,
+    CASE WHEN has_line THEN 'own' WHEN EXISTS (FROM pooled) THEN 'pooled' ELSE 'none' END
+        AS fit_kind,
     CASE WHEN has_line THEN a ELSE (SELECT a FROM pooled) END AS intercept,
     CASE WHEN has_line THEN b ELSE (SELECT b FROM pooled) END AS slope
 FROM requested_counties LEFT JOIN lines USING (county)

@@ -62,8 +62,7 @@ def stream_refresh_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast as refitted and republished after the latest releases."""
     data, run = _open(spark, data_dir)
     stream = _release_stream(spark, data)
-    totals = data.feeds.stored_totals()
-    return releases.start_refresh_forecast(stream, totals, data.counties, run).wait()
+    return releases.start_refresh_forecast(stream, data.history(), run).wait()
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[DataFolder, StreamRun]:

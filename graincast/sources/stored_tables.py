@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,23 +89,31 @@ class KeyedTable:
         """The data folders in use. The table never deletes the others; its owner may."""
         return [self._data_path(folder) for folder in self._latest_commit().folders]
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        folders = self.live_folders()
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those that agree with a row of ``matching``.
+
+        ``matching`` holds some or all key columns. It is applied to the scans, so looking up a
+        small batch does not shuffle the table.
+        """
+        folders, names = self.live_folders(), self._schema.names
         if not folders:
             return literal_table(self._spark, [], self._schema)
-        base = self._spark.read.schema(self._schema).parquet(folders[0])
-        if len(folders) == 1:
-            return base
-        versioned = StructType(list(self._schema)).add("_version", "long")
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))
-        changes = (
-            self._spark.read.schema(versioned)
-            .parquet(*folders[1:])
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-        )
-        return self._overlay(base, changes)
+
+        def scan(*paths: str) -> DataFrame:
+            versioned = StructType(list(self._schema)).add("_version", "long")
+            rows = self._spark.read.schema(versioned).parquet(*paths)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        base, change_sets = scan(folders[0]), folders[1:]
+        if not change_sets:
+            return base.select(*names)
+        changes = latest = scan(*change_sets)
+        if len(change_sets) > 1:
+            values = (name for name in names if name not in self._key)
+            newest = (F.max_by(name, "_version").alias(name) for name in values)
+            latest = changes.groupBy(*self._key).agg(*newest)
+        untouched = base.join(changes, self._key, "left_anti")
+        return untouched.select(*names).unionByName(latest.select(*names))
 
     def replace(self, rows: DataFrame, batch: object | None = None) -> None:
         """Make ``rows``, which must be unique on the key, the whole table."""
@@ -122,11 +130,6 @@ class KeyedTable:
         written = self._commit(latest, rows, batch).folders[-1]
         return self._spark.read.schema(self._schema).parquet(self._data_path(written))
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        names = self._schema.names
-        untouched = base.join(changes, self._key, "left_anti")
-        return untouched.select(*names).unionByName(changes.select(*names))
-
     def _commit(self, previous: _Commit, rows: DataFrame, batch: object | None) -> _Commit:
         folder = uuid.uuid4().hex
         batches = previous.batches if batch is None else [*previous.batches, str(batch)]

@@ -10,6 +10,7 @@ from graincast.operators.price_files import (
     DELIVERY_SCHEMA,
     FILE_KEY,
     REJECT_SCHEMA,
+    is_loaded,
     latest_deliveries,
     rejects,
     split_records,
@@ -17,6 +18,7 @@ from graincast.operators.price_files import (
 from graincast.operators.weekly import FEED_COUNTY_WEEK, WEEKLY_PRICE_SCHEMA, weekly_means
 from graincast.session import run_concurrently
 from graincast.settings import DEFAULT_RULES, FeedRules
+from graincast.sources.scratch import materialize, scratch_scope
 from graincast.sources.stored_tables import BatchTable, KeyedTable
 from graincast.streaming.runner import LiveTable, StreamRun
 
@@ -40,10 +42,11 @@ def start_file_ingest(
     quarantine = BatchTable(spark, run.path("quarantine", "files"), REJECT_SCHEMA)
     weekly = KeyedTable(spark, run.path("file_prices"), WEEKLY_PRICE_SCHEMA, FEED_COUNTY_WEEK)
 
+    @scratch_scope()
     def load(landed: DataFrame, batch: int) -> None:
-        records = split_records(landed)
+        records = materialize(split_records(landed))
         by_file = weekly_means(
-            parse_rows(records.where("is_loaded"), rules),
+            parse_rows(records.where(is_loaded()), rules),
             ["file_id", *FILE_KEY, "county"],
             F.sum("price").alias("price_sum"),
         )

@@ -47,7 +47,7 @@ _SEED_SCHEMA = "county string, last_week date, l1 double, l2 double, l3 double"
 def start_weekly_prices(
     raw: DataFrame, counties: DataFrame, run: StreamRun, rules: FeedRules = DEFAULT_RULES
 ) -> LiveTable:
-    """Keep the weekly prices current. There is no watermark: a row revises its week however late."""
+    """Keep the weekly prices current. There is no watermark: any late row revises its week."""
     name = "weekly_prices"
     table = KeyedTable(raw.sparkSession, run.path(name), WEEKLY_PRICE_SCHEMA, FEED_COUNTY_WEEK)
     weeks = weekly_prices(raw, counties, rules)
@@ -87,8 +87,8 @@ def start_seed_state(
 
     def update(changed_weeks: DataFrame, _: int) -> None:
         touched = weeks.upsert(changed_weeks).select("county").distinct()
-        states = seed_state(starter_panel(keep_requested(weeks.read(), touched)))
-        seeds.upsert(states.subtract(keep_requested(seeds.read(), touched)))
+        states = seed_state(starter_panel(weeks.read(matching=touched)))
+        seeds.upsert(states.subtract(seeds.read(matching=touched)))
 
     query = run.for_each_batch("seed_state", paired_totals(raw, counties, rules), update)
     return LiveTable(seeds.read, (query,))
@@ -99,7 +99,7 @@ def start_weekly_close(
 ) -> LiveTable:
     """Publish each week of trades once, when it closes, in the layout of a weekly release.
 
-    ``trades`` must arrive in the order of ``received_at``, which is the job's clock. A trade received
+    ``trades`` must arrive in the order of ``received_at``, which is the clock. A trade received
     after its week closed goes to the table ``late_trades``. Only open weeks are held as state.
     """
     closes_at = F.date_add("week_start", DAYS_UNTIL_CLOSE).cast("timestamp_ntz")
@@ -146,6 +146,6 @@ def _due_at(rows: DataFrame, time: Column) -> DataFrame:
 
 
 def _as_instant(time: Column) -> Column:
-    """Take a time without zone as UTC. Watermarks need instants, and a cast would follow the zone."""
+    """Take a time without zone as UTC. Watermarks need instants, and a cast follows the zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, time))

@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from graincast.functions.aggregates import error_scores
 from graincast.functions.weeks import forecast_id
 from graincast.models.forecaster import Forecaster
-from graincast.operators.panels import main_panel
-from graincast.operators.releases import (
-    append_releases,
-    current_prices,
-    release_versions,
-    unusable_releases,
-)
+from graincast.operators.history import History
+from graincast.operators.releases import current_prices, release_versions, unusable_releases
 from graincast.operators.weekly import COUNTY_WEEK
 from graincast.plans.rolling import weeks_to_forecast
 from graincast.settings import DEFAULT_PENALTY, Penalty
@@ -53,31 +48,28 @@ def start_forecast_scores(releases: DataFrame, forecast: DataFrame, run: StreamR
     def update(changed_prices: DataFrame, _: int) -> None:
         pairs = changed_prices.join(forecast, COUNTY_WEEK, "left")
         changed = errors.upsert(pairs.withColumn("error", F.expr("price - prediction")))
+        # The calendar bounds the number of weeks, and a shuffle by week alone would be skewed.
         weeks = F.broadcast(changed.select("week_start").distinct())
-        affected = errors.read().where("error IS NOT NULL").join(weeks, "week_start", "left_semi")
+        affected = errors.read(matching=weeks).where("error IS NOT NULL")
         scores.upsert(affected.groupBy("week_start").agg(*error_scores(F.col("error"))))
 
-    query = run.for_each_batch("forecast_scores", current_prices(release_versions(releases)), update)
+    prices = current_prices(release_versions(releases))
+    query = run.for_each_batch("forecast_scores", prices, update)
     return LiveTable(scores.read, (query,))
 
 
 def start_refresh_forecast(
-    releases: DataFrame,
-    totals: DataFrame,
-    counties: DataFrame,
-    run: StreamRun,
-    penalty: Penalty = DEFAULT_PENALTY,
+    releases: DataFrame, history: History, run: StreamRun, penalty: Penalty = DEFAULT_PENALTY
 ) -> LiveTable:
-    """After each batch of releases, refit on the stored ``totals`` and replace the forecast."""
+    """After each batch, add all releases so far to ``history``, refit and replace the forecast."""
     spark = releases.sparkSession
-    history = KeyedTable(spark, run.path("release_history"), _PRICE_SCHEMA, COUNTY_WEEK)
+    released = KeyedTable(spark, run.path("release_history"), _PRICE_SCHEMA, COUNTY_WEEK)
     published = KeyedTable(spark, run.path("forecast"), _FORECAST_SCHEMA, COUNTY_WEEK)
 
     def refresh(changed_prices: DataFrame, _: int) -> None:
-        history.upsert(changed_prices)
+        released.upsert(changed_prices)
         with scratch_scope():
-            panel = main_panel(append_releases(totals, history.read(), counties), counties)
-            forecaster = Forecaster.fit(panel, penalty)
+            forecaster = Forecaster.fit(history.with_releases(released.read()).panel(), penalty)
             forecast = forecaster.forecast_weeks(weeks_to_forecast(forecaster.origin))
             labels = {"origin_week": F.lit(forecaster.origin), "id": forecast_id()}
             published.replace(forecast.withColumns(labels))

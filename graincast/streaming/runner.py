@@ -11,9 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from graincast.sources.filesystem import PathLike, join_path
 from graincast.sources.inputs import require_path, schema_of
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_stream(
     spark: SparkSession,
@@ -21,7 +18,7 @@ def read_stream(
     columns: Mapping[str, str],
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder, or a single file, with declared ``columns``."""
+    """Stream the Parquet files that land in a folder, or one file, with declared ``columns``."""
     location = require_path(spark, path, "stream")
     # Spark insists on a folder unless the path is a pattern, so a file is given as a pattern.
     pattern = location.parent / f"{{{location.name}}}" if location.is_file() else location
@@ -79,21 +76,13 @@ class StreamRun:
     ) -> StreamingQuery:
         """Pass each batch's new or changed rows, and the batch's number, to ``handle``."""
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
-        return self._start(rows.sparkSession, name, writer)
+        return self._start(name, writer)
 
     def append_to(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append every final row exactly once to the Parquet table ``name``."""
         writer = rows.writeStream.format("parquet").option("path", self.path(name))
-        return self._start(rows.sparkSession, name, writer)
+        return self._start(name, writer)
 
-    def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", self.path("checkpoints", name))
-        if spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        # Weeks stay open to late rows for ever, so state must not be confined to the heap.
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoints", name))

@@ -160,7 +160,7 @@ def _deliveries():
         ("proxy", "header only.csv", f"{header}\n"),
         ("proxy", "lost columns.csv", "County,date,Wholesale\nAlder,2025-01-06,40\nAlder\n"),
         ("target", "plain.csv", f"{header}\n{record}\n"),
-        ("survey", "plain.csv", f"{header}\n{record}\n"),
+        ("auction", "plain.csv", f"{header}\n{record}\n"),
         (
             "target",
             "quoted.csv",
@@ -190,7 +190,8 @@ def _centroids(rng):
     for county in REQUESTED[:-2] + UNREQUESTED + ["Silent"]:
         longitude = (rng.uniform(179, 181) + 180) % 360 - 180
         rows.append((county, rng.uniform(-1, 1), longitude, rng.choice(["East", "east", "West"])))
-    return [*rows, ("Twin", *rows[1][1:]), ("Antipode", 0.0, 0.0, "Far"), ("Pole", 90.0, 0.0, "Far")]
+    far_off = [("Antipode", 0.0, 0.0, "Far"), ("Pole", 90.0, 0.0, "Far")]
+    return [*rows, ("Twin", *rows[1][1:]), *far_off]
 
 
 def _template():

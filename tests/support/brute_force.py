@@ -160,7 +160,7 @@ def load_files(deliveries):
     records, audit = [], []
     for file in deliveries:
         text = file.csv_text.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
-        header, *lines = [line for line in csv.reader(io.StringIO(text, newline="")) if line] or [[]]
+        header, *lines = list(filter(None, csv.reader(io.StringIO(text, newline="")))) or [[]]
         price_name = "WholeSale" if file.feed == "target" else "Wholesale"
         required = ["Date", "County", "Commodity_Classification", price_name]
         missing = [name for name in required if name not in header]

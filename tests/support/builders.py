@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from graincast.operators.cleaning import stack_feeds
-from graincast.operators.weekly import paired_totals
+from graincast.plans.feeds import Feeds
 from graincast.sources.inputs import read_counties
 from graincast.sources.literals import literal_table
 
@@ -40,9 +40,8 @@ def raw_feeds(spark, proxy=(), target=()):
     return stack_feeds(proxy=raw_feed(spark, proxy), target=raw_feed(spark, target))
 
 
-def totals_and_counties(spark, names, proxy=(), target=()):
-    counties = read_counties(spark, names)
-    return paired_totals(raw_feeds(spark, proxy, target), counties), counties
+def history_of(spark, names, proxy=(), target=()):
+    return Feeds(raw_feeds(spark, proxy, target), read_counties(spark, names)).history()
 
 
 def fail_once(monkeypatch, owner, name, when=lambda *args: True, after=False):

@@ -77,7 +77,8 @@ def test_neighbour_price_features(spark, tables):
             keys = [(name, week) for name in neighbours(tables).get(county, [])]
             around = [prices[key] for key in keys if key in prices]
             mean = sum(around) / len(around) if around else None
-            expected.append((county, week, price, len(around), mean, price / mean if mean else None))
+            ratio = price / mean if mean else None
+            expected.append((county, week, price, len(around), mean, ratio))
     assert_same_rows(geography.neighbour_price_features(spark, tables.folder), expected)
 
 

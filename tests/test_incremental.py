@@ -3,11 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from graincast.operators.panels import main_panel
 from graincast.plans.incremental import PanelStore, WeeklyPriceStore
 from graincast.sources.inputs import read_counties
 from graincast.sources.stored_tables import KeyedTable
-from tests.support.builders import fail_once, maize, raw_feeds, totals_and_counties, week
+from tests.support.builders import fail_once, history_of, maize, raw_feeds, week
 from tests.support.tables import assert_same_rows
 
 
@@ -36,7 +35,8 @@ def test_the_stored_panel_follows_late_rows_and_new_weeks(spark, tmp_path, monke
     names = ["A", "B"]
     store = PanelStore(spark, tmp_path, read_counties(spark, names))
     trades = maize("A", [35], 5)
-    quotes = [maize("A", [30, ..., ..., 36]) + maize("B", [50]), maize("A", [33], 2), maize("A", [39], 4)]
+    first_quotes = maize("A", [30, ..., ..., 36]) + maize("B", [50])
+    quotes = [first_quotes, maize("A", [33], 2), maize("A", [39], 4)]
 
     def changed(batch_no):
         changes = store.update(raw_feeds(spark, quotes[batch_no - 1]), batch_no)
@@ -57,4 +57,4 @@ def test_the_stored_panel_follows_late_rows_and_new_weeks(spark, tmp_path, monke
     new_week = [(county, week(4), "inserted") for county in names]
     assert changed(3) == sorted([*new_week, ("A", week(3), "updated"), ("A", week(5), "updated")])
     all_quotes = [row for batch in quotes for row in batch]
-    assert_same_rows(store.read(), main_panel(*totals_and_counties(spark, names, all_quotes, trades)))
+    assert_same_rows(store.read(), history_of(spark, names, all_quotes, trades).panel())

@@ -34,7 +34,8 @@ def write_csv(path, header, rows):
 
 
 def read_csv_files(folder):
-    return [list(csv.reader(file.read_text().splitlines())) for file in sorted(folder.glob("*.csv"))]
+    files = sorted(folder.glob("*.csv"))
+    return [list(csv.reader(file.read_text().splitlines())) for file in files]
 
 
 @pytest.fixture
@@ -60,7 +61,7 @@ def paths(tmp_path):
         "counties": COUNTIES,
         "output_dir": tmp_path / "out",
     }
-    return lambda *without: {name: value for name, value in arguments.items() if name not in without}
+    return lambda *without: {name: arguments[name] for name in arguments if name not in without}
 
 
 def test_the_command_line_turns_csv_feeds_into_a_csv_submission(spark, paths, tmp_path):
@@ -119,7 +120,7 @@ def test_the_starter_job_cuts_a_csv_template_by_position(spark, paths, tmp_path)
     assert_same_rows(two_steps, [("Alder", week(7)), ("Birch", week(7))])
 
 
-def test_a_stopped_rolling_refresh_goes_on_with_the_unfinished_week(spark, paths, tmp_path, monkeypatch):
+def test_a_stopped_rolling_refresh_resumes(spark, paths, tmp_path, monkeypatch):
     def run(**options):
         return rolling.run_rolling_refresh(spark, **paths("template"), **options)
 
@@ -157,7 +158,9 @@ def test_merging_the_same_releases_again_changes_nothing(spark, paths):
 def test_the_fallback_follows_new_trades_when_it_is_run_again(spark, paths):
     def last_prices(trades):
         arguments = paths("proxy", "target") | {"target": raw_feed(spark, trades)}
-        submission = forecast.run_last_price(spark, **arguments, release_week=week(8), settings=SETTINGS)
+        submission = forecast.run_last_price(
+            spark, **arguments, release_week=week(8), settings=SETTINGS
+        )
         return {row.id: row.target_mae for row in submission.collect() if row.id.endswith("12")}
 
     expected = {"Alder_Week_12": 40, "Birch_Week_12": 44, "Silent_Week_12": 0}
@@ -179,7 +182,8 @@ def test_scoring_rejects_a_faulty_file(spark, paths, tmp_path, rows, message):
 
 
 def test_each_metric_is_scored_on_its_own_column(spark, paths, tmp_path):
-    submission = write_csv(tmp_path / "submission.csv", SUBMISSION_HEADER, [("Alder_Week_10", 43, 39)])
+    rows = [("Alder_Week_10", 43, 39)]
+    submission = write_csv(tmp_path / "submission.csv", SUBMISSION_HEADER, rows)
     scores = run_scoring(
         spark, submission=submission, releases=paths()["releases"], weeks=[week(8), week(9)]
     )
@@ -205,13 +209,13 @@ def test_the_profile_job_publishes_all_its_tables(spark, awkward, tmp_path):
 
 
 @pytest.mark.parametrize(("single_file", "n_files"), [(False, 3), (True, 1)])
-def test_exported_files_hold_the_rows_in_order(spark, many_partitions, tmp_path, single_file, n_files):
+def test_exported_files_are_in_row_order(spark, many_partitions, tmp_path, single_file, n_files):
     keys = [(county, week(number)) for county in "abCD" for number in range(9, 0, -1)]
     panel = literal_table(spark, [(*key, 1, 2, None) for key in keys], PANEL_SCHEMA)
     export_panel(panel, tmp_path / "panel", single_file)
     files = read_csv_files(tmp_path / "panel")
     assert [file[0] for file in files] == [["row_no", *panel.columns]] * n_files
-    numbered = [[str(place), county, str(monday)] for place, (county, monday) in enumerate(sorted(keys), 1)]
+    numbered = [[str(place), *map(str, key)] for place, key in enumerate(sorted(keys), start=1)]
     assert [row[:3] for file in files for row in file[1:]] == numbered
 
 
@@ -226,9 +230,13 @@ def test_a_folder_of_files_is_loaded_once_despite_stops_and_reruns(spark, tmp_pa
         deliveries = read_delivery_folder(spark, inbox, "proxy")
         return run_ingest(spark, deliveries=deliveries, output_dir=tmp_path / "out")
 
-    deliver("a.csv", "Wholesale", [*maize("Alder", [30]), ("ragged",)], at=1000)
+    deliver("a.csv", "Wholesale", [*maize("Alder", [30]), ("too short",)], at=1000)
     deliver("b.csv", "WholeSale", maize("Alder", [99, 98]), at=1000)
-    fail_once(monkeypatch, BatchTable, "write", when=lambda _, rows, batch: "received_at" in rows.columns)
+
+    def is_ledger_entry(table, rows, batch):
+        return "received_at" in rows.columns
+
+    fail_once(monkeypatch, BatchTable, "write", when=is_ledger_entry)
     with pytest.raises(RuntimeError):
         ingest()
 
@@ -240,5 +248,5 @@ def test_a_folder_of_files_is_loaded_once_despite_stops_and_reruns(spark, tmp_pa
     assert sorted(row.price for row in records.collect()) == [30, 42]
     assert_same_rows(
         quarantine.select("file_name", "record_no", "reason", "detail"),
-        [("a.csv", 2, "ragged_record", "ragged"), ("b.csv", None, "missing_columns", "Wholesale")],
+        [("a.csv", 2, "ragged", "too short"), ("b.csv", None, "missing_columns", "Wholesale")],
     )

@@ -40,7 +40,7 @@ def test_predict_panel(spark, tables):
 
 def test_training_errors(spark, tables):
     expected = [
-        (profile, *scores(lag_model(tables, profile).residuals)) for profile in ("script", "starter")
+        (name, *scores(lag_model(tables, name).residuals)) for name in ("script", "starter")
     ]
     assert_same_rows(models.training_errors(spark, tables.folder), expected, TOLERANCE)
 

@@ -22,7 +22,7 @@ from graincast.settings import DEFAULT_PENALTY, Penalty
 from graincast.sources.literals import literal_table
 from graincast.sources.scratch import materialize
 from tests.support.brute_force import DenseModel
-from tests.support.builders import maize, totals_and_counties, week
+from tests.support.builders import history_of, maize, week
 from tests.support.tables import assert_same_rows
 
 TRAINING_SCHEMA = "county string, a double, b double, y double"
@@ -141,12 +141,11 @@ def test_without_training_rows_a_fit_stops_and_the_scores_are_empty(spark):
     with pytest.raises(NotEnoughDataError, match="no training row"):
         fit_pooled_model(literal_table(spark, [], TRAINING_SCHEMA), ["a", "b"], "y")
 
-    totals, counties = totals_and_counties(spark, ["A"], maize("A", [30, 31]), maize("A", [33]))
-    totals = materialize(totals)
+    history = history_of(spark, ["A"], maize("A", [30, 31]), maize("A", [33]))
     unscored = (0, None, None, None)
-    in_sample = backtest.in_sample_scores(totals, counties)
+    in_sample = backtest.in_sample_scores(history)
     assert_same_rows(in_sample, [("script", *unscored), ("starter", *unscored)])
-    search = backtest.search_penalties(totals, counties, Calendar(week(0), week(2)), [Penalty()])
+    search = backtest.search_penalties(history, Calendar(week(0), week(2)), [Penalty()])
     assert_same_rows(search, [(0.05, 0.2, *unscored, False)])
 
 
@@ -165,12 +164,14 @@ def test_the_recursion_uses_the_newest_value_twice_and_feeds_predictions_back(sp
 
 
 @pytest.mark.parametrize(
-    ("weight", "outcome"), [(0, (True, 1.0, 4)), (1, (False, None, None)), (-9, (False, None, None))]
+    ("weight", "outcome"),
+    [(0, (True, 1.0, 4)), (1, (False, None, None)), (-9, (False, None, None))],
 )
 def test_a_forecast_that_drifts_or_explodes_never_settles(spark, weight, outcome):
     seeds = literal_table(spark, [("A", week(0), 1, 1, 1)], SEED_SCHEMA)
     row = recursion.settle(seeds, recursion.linear_step(1, [weight, 0, 0, 0])).first()
-    assert (row.first_prediction, row.settled, row.long_run_price, row.n_steps) == (1 + weight, *outcome)
+    assert row.first_prediction == 1 + weight
+    assert (row.settled, row.long_run_price, row.n_steps) == outcome
 
 
 def test_boosted_trees_beat_the_last_price_and_the_recent_mean_on_held_out_weeks(spark):
@@ -179,8 +180,9 @@ def test_boosted_trees_beat_the_last_price_and_the_recent_mean_on_held_out_weeks
     levels = rng.uniform(30, 60, (n_counties, 1))
     proxy = levels + 6 * np.sin(np.arange(n_weeks + 2) / 6 + rng.uniform(0, 7, (n_counties, 1)))
     target = proxy + 2 + rng.normal(0, 1.5, proxy.shape)
+    traded = np.where(rng.random(target.shape) < 0.1, None, target)
     rows = [
-        (f"{county}", week(number), price, price, None if rng.random() < 0.1 else target[county, number])
+        (str(county), week(number), price, price, traded[county, number])
         for (county, number), price in np.ndenumerate(proxy[:, :n_weeks])
     ]
     forecast = boosted_forecast(literal_table(spark, rows, PANEL_SCHEMA)).collect()

@@ -90,9 +90,9 @@ def test_a_territory_cut_into_tiles_has_every_pair_once(spark, monkeypatch):
 
 
 def test_prices_spread_along_links_and_never_against_them(spark):
-    links = [("A", ["B"]), ("B", ["C", "A"]), ("C", ["D"]), ("D", ["E"]), ("E", ["F"]), ("F", ["E"])]
+    links = [tuple("ABE"), tuple("BAC"), tuple("CDB"), tuple("DEF"), ("E", "F", None)]
     spread = spatial.spread_prices(
         literal_table(spark, [("D", week(0), 40)], "county string, week_start date, price double"),
-        literal_table(spark, links, "county string, neighbours array<string>"),
+        literal_table(spark, links, "county string, nearest_1 string, nearest_2 string"),
     )
     assert_same_rows(spread, [(name, week(0), 40.0, "D", hop) for hop, name in enumerate("DCBA")])

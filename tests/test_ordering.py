@@ -19,7 +19,8 @@ def test_row_numbers_follow_the_order_across_partitions(spark, many_partitions):
 
 def test_row_numbers_have_no_gaps_when_all_rows_tie(spark, many_partitions):
     rows = spark.range(50).selectExpr("id DIV 1000 AS value")
-    assert [row.row_no for row in ordering.number_rows(rows, ["value"]).collect()] == [*range(1, 51)]
+    numbered = ordering.number_rows(rows, ["value"]).collect()
+    assert [row.row_no for row in numbered] == list(range(1, 51))
     assert ordering.number_rows(rows.limit(0), ["value"]).collect() == []
 
 

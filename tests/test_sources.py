@@ -104,11 +104,12 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_upserts_keep_the_latest_row_per_key_through_compaction(spark, tmp_path, prices, monkeypatch):
+def test_the_latest_upsert_of_a_key_wins_through_compaction(spark, tmp_path, prices, monkeypatch):
     monkeypatch.setattr(stored_tables, "MAX_CHANGE_SETS", 2)
     table = KeyedTable(spark, tmp_path, SCHEMA, ["name"])
     expected = {}
-    for number, changes in enumerate([{"a": 1, "b": 2}, {"b": None}, {"b": 4, "c": 5}, {"a": 6}, {}]):
+    batches = [{"a": 1, "b": 2}, {"b": 3, "c": 5}, {"b": None}, {"a": 6}, {}]
+    for number, changes in enumerate(batches):
         assert dict(table.read().collect()) == expected
         table.upsert(prices(**changes), batch=number)
         expected |= changes
@@ -134,4 +135,5 @@ def test_writing_a_batch_again_replaces_only_its_rows(spark, tmp_path, prices):
     for batch, rows in [(0, prices(a=1)), (1, prices(b=2)), (1, prices(c=3))]:
         table.write(rows, batch)
     assert sorted(table.read().collect()) == [("a", 1), ("c", 3)]
-    assert sorted(spark.read.parquet(str(tmp_path / "table")).collect()) == [("a", 1, 0), ("c", 3, 1)]
+    plain = spark.read.parquet(str(tmp_path / "table"))
+    assert sorted(plain.collect()) == [("a", 1, 0), ("c", 3, 1)]

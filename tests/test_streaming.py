@@ -17,13 +17,12 @@ from graincast.sources.inputs import (
     read_counties,
 )
 from graincast.sources.literals import literal_table
-from graincast.sources.scratch import materialize
 from graincast.sources.stored_tables import BatchTable, KeyedTable
 from graincast.streaming import deliveries, feeds, releases
 from graincast.streaming.runner import StreamRun, read_stream
 from tests.support.awkward_data import FEED_SCHEMA, RELEASE_SCHEMA, REQUESTED
 from tests.support.brute_force import weekly_file_prices
-from tests.support.builders import fail_once, maize, totals_and_counties, week
+from tests.support.builders import fail_once, history_of, maize, week
 from tests.support.tables import assert_same_rows
 
 
@@ -113,10 +112,10 @@ def test_a_resent_file_withdraws_its_earlier_records(spark, awkward, tmp_path, r
     result = after_a_crash(lambda: deliveries.start_file_ingest(inbox.stream, counties, run))
     assert_same_rows(result, weekly_file_prices(awkward.sql("FROM price_files"), REQUESTED))
     reasons = spark.read.parquet(run.path("quarantine", "files")).groupBy("reason").count()
-    assert dict(reasons.collect()) == {"empty": 2, "missing_columns": 3, "ragged_record": 4}
+    assert dict(reasons.collect()) == {"empty": 2, "missing_columns": 3, "ragged": 4}
 
 
-def test_a_week_is_published_once_when_the_clock_reaches_its_close(spark, tmp_path, run, after_a_crash):
+def test_a_week_is_published_once_when_it_closes(spark, tmp_path, run, after_a_crash):
     def trade(day, price, received_at, county="Alder", commodity="White_Maize"):
         return county, None, commodity, day, price, datetime.fromisoformat(received_at)
 
@@ -144,17 +143,18 @@ def test_a_week_is_published_once_when_the_clock_reaches_its_close(spark, tmp_pa
     assert [row.price for row in spark.read.parquet(run.path("late_trades")).collect()] == [99]
 
 
-def release(label, county, price, day):
-    return label, county, None, None, float(price), datetime(2025, 4, day)
+def release(week_number, county, price, day):
+    return f"2025-{week_number:02}", county, None, None, float(price), datetime(2025, 4, day)
 
 
 def test_a_correction_replaces_the_earlier_price_in_the_scores(spark, tmp_path, run, after_a_crash):
     predictions = [("A", week(0), 10), ("B", week(0), 20), ("A", week(1), 30), ("A", week(3), 1)]
-    forecast = literal_table(spark, predictions, "county string, week_start date, prediction double")
+    schema = "county string, week_start date, prediction double"
+    forecast = literal_table(spark, predictions, schema)
     inbox = Inbox(spark, tmp_path / "releases", RELEASE_COLUMNS)
-    first = [release("2025-02", "A", 99, 1), release("2025-02", "B", 27, 5), release("2025-03", "A", 32, 1)]
-    inbox.deliver_rows(RELEASE_SCHEMA, *first, release("2025-04", "A", 5, 1))
-    inbox.deliver_rows(RELEASE_SCHEMA, release("2025-02", "A", 11, 2), release("2025-02", "B", 99, 4))
+    first = [release(2, "A", 99, day=1), release(2, "B", 27, day=5), release(3, "A", 32, day=1)]
+    inbox.deliver_rows(RELEASE_SCHEMA, *first, release(4, "A", 5, day=1))
+    inbox.deliver_rows(RELEASE_SCHEMA, release(2, "A", 11, day=2), release(2, "B", 99, day=4))
 
     result = after_a_crash(lambda: releases.start_forecast_scores(inbox.stream, forecast, run))
     assert_same_rows(result, [(week(0), 2, 4.0, 5.0, 4.5), (week(1), 1, 2.0, 2.0, 2.0)])
@@ -162,13 +162,13 @@ def test_a_correction_replaces_the_earlier_price_in_the_scores(spark, tmp_path,
 
 def test_a_running_job_republishes_the_forecast_after_each_release(spark, tmp_path):
     prices = maize("A", [30, 31, 33, 32, 35, 36])
-    totals, counties = totals_and_counties(spark, ["A"], prices, prices)
+    history = history_of(spark, ["A"], prices, prices)
     inbox = Inbox(spark, tmp_path / "releases", RELEASE_COLUMNS)
     run = StreamRun(tmp_path / "out", interval="100 milliseconds")
-    live = releases.start_refresh_forecast(inbox.stream, materialize(totals), counties, run)
+    live = releases.start_refresh_forecast(inbox.stream, history, run)
     try:
         for number in (10, 12):
-            inbox.deliver_rows(RELEASE_SCHEMA, release(f"2025-{number}", "A", 37, 1))
+            inbox.deliver_rows(RELEASE_SCHEMA, release(number, "A", 37, day=1))
             live.queries[0].processAllAvailable()
             expected = [f"A_Week_{number + 2}", f"A_Week_{number + 3}"]
             assert sorted(row.id for row in live.read().collect()) == expected
