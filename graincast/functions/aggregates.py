@@ -1,4 +1,4 @@
-"""Aggregate expressions for correlation and forecast errors. All combine before the shuffle."""
+"""Aggregates for counts, correlation and forecast errors. All combine before the shuffle."""
 
 from __future__ import annotations
 
@@ -11,12 +11,22 @@ from graincast.functions.numeric import TOLERANCE
 
 MIN_PAIRS = 3
 
+# Distinct counts use sketches of 2^14 buckets, whose standard error is 0.8 percent.
+DISTINCT_SKETCH_BITS = 14
+
 
 def aggregate_to_rows(rows: DataFrame, structs: Iterable[Column]) -> DataFrame:
     """One row per struct of whole-table aggregates, from a single pass and even without input."""
     return rows.agg(F.array(*structs).alias("results")).select(F.inline("results"))
 
 
+def estimate_distinct(*keys: str) -> Column:
+    """An estimate of the number of distinct keys that neither repeats nor row order can change."""
+    sketch = F.hll_sketch_agg(F.xxhash64(*keys), DISTINCT_SKETCH_BITS)
+    # A sketch that was never merged uses a running estimate, which depends on the order of rows.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def varies(value: Column) -> Column:
     """Whether the group's values span more than summation noise."""
     return F.max(value) - F.min(value) >= TOLERANCE

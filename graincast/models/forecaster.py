@@ -22,6 +22,7 @@ from graincast.operators.features import (
     seeds_of,
     with_seed,
 )
+from graincast.session import run_concurrently
 from graincast.settings import DEFAULT_PENALTY, Penalty
 from graincast.sources.scratch import materialize
 
@@ -63,8 +64,11 @@ class Forecaster:
         seeded = with_seed(model_inputs(panel), "proxy_smooth")
         rows = materialize(seeded.where(is_trainable() | F.isnotnull("seed")))
         training, seeds = rows.where(is_trainable()).drop("seed"), seeds_of(rows)
-        models = fit_pooled_models(training, MODEL_FEATURES, LABEL, penalties)
-        (origin,) = rows.agg(F.max("week_start")).first()
+        models, (origin,) = run_concurrently(
+            rows.sparkSession,
+            lambda: fit_pooled_models(training, MODEL_FEATURES, LABEL, penalties),
+            rows.agg(F.max("week_start")).first,
+        )
         return [cls(model, training, seeds, origin) for model in models]
 
     def forecast_until(self, last_week: date) -> DataFrame:

@@ -15,15 +15,16 @@ an aggregate over a table of county means. No county's row or weight ever leaves
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graincast.models.linear import PriceModel
-from graincast.models.scaling import Moments, measure_moments
+from graincast.models.scaling import Moments, measure_moments, moment_terms, training_medians
 from graincast.models.solver import elastic_net_weights
-from graincast.session import map_concurrently
+from graincast.session import map_concurrently, run_concurrently
 from graincast.settings import DEFAULT_PENALTY, Penalty
 from graincast.sources.literals import literal_table
 from graincast.sources.scratch import materialize
@@ -51,25 +52,29 @@ def fit_pooled_models(
     training: DataFrame, features: Sequence[str], label: str, penalties: Sequence[Penalty]
 ) -> list[PriceModel]:
     """One :func:`fit_pooled_model` per penalty, all from the same passes over the training rows."""
-    moments = measure_moments(training, features, label)
-    county_means = materialize(_county_means(training, label, moments))
+    spark = training.sparkSession
+    medians = training_medians(training, features)
+    means = ", ".join(f"avg({term})" for term in moment_terms(medians, label))
+    by_county = training.groupBy("county").agg(
+        F.count("*").alias("n_rows"), F.expr(f"array(1D, {means}) AS means")
+    )
+    moments, county_means = run_concurrently(
+        spark, lambda: measure_moments(training, medians, label), lambda: materialize(by_county)
+    )
 
     def fit(penalty: Penalty) -> PriceModel:
-        coefficients = _minimise(county_means, _second_moments(moments), penalty)
-        weight = F.expr(f"sign(pull) * greatest(abs(pull) - {penalty.l1!r}D, 0) / stiffness + 0")
-        county_weights = _with_pull(county_means, coefficients, penalty).select(
-            "county", weight.alias("county_weight")
-        )
-        return _model(moments, coefficients, county_weights)
+        counties = _CountyEffects(county_means, moments, penalty)
+        coefficients = _minimise(_second_moments(moments), counties, penalty)
+        return _model(moments, coefficients, counties.weights(coefficients))
 
-    return map_concurrently(training.sparkSession, fit, penalties)
+    return map_concurrently(spark, fit, penalties)
 
 
 def fit_without_counties(
     training: DataFrame, features: Sequence[str], label: str, penalty: Penalty = DEFAULT_PENALTY
 ) -> PriceModel:
     """Like :func:`fit_pooled_model`, but with no county indicators."""
-    moments = measure_moments(training, features, label)
+    moments = measure_moments(training, training_medians(training, features), label)
     no_weights = literal_table(training.sparkSession, [], "county string, county_weight double")
     return _model(moments, _solve(_second_moments(moments), penalty), no_weights)
 
@@ -89,53 +94,56 @@ def _second_moments(moments: Moments) -> np.ndarray:
     return matrix
 
 
-def _county_means(training: DataFrame, label: str, moments: Moments) -> DataFrame:
-    means = F.array(
-        F.lit(1.0),
-        *(F.avg(scale.standardise()) for scale in moments.scales),
-        F.avg(label) - moments.label_mean,
-    )
-    share = F.count("*") / moments.n_rows
-    return training.groupBy("county").agg(share.alias("share"), means.alias("means"))
-
-
 def _residual_factors(coefficients: np.ndarray) -> np.ndarray:
     return np.append(-coefficients, 1)
 
 
-def _with_pull(county_means: DataFrame, coefficients: np.ndarray, penalty: Penalty) -> DataFrame:
-    factors = ", ".join(f"{factor!r}D" for factor in _residual_factors(coefficients).tolist())
-    products = f"zip_with(means, array({factors}), (mean, factor) -> mean * factor)"
-    return county_means.selectExpr(
-        "*",
-        f"share * aggregate({products}, 0D, (total, term) -> total + term) AS pull",
-        f"share + {penalty.l2!r}D AS stiffness",
-    )
+@dataclass(frozen=True)
+class _CountyEffects:
+    """The counties' best weights for given shared coefficients, from each county's mean terms."""
 
+    county_means: DataFrame
+    moments: Moments
+    penalty: Penalty
 
-def _explained_by_counties(
-    county_means: DataFrame, coefficients: np.ndarray, penalty: Penalty
-) -> np.ndarray:
-    """The part of the second moments that the non-zero county weights take over.
+    def weights(self, coefficients: np.ndarray) -> DataFrame:
+        """Every training county with its ``county_weight``."""
+        return self._with_pull(coefficients).selectExpr(
+            "county", "(pull - greatest(-l1, least(pull, l1))) / (share + l2) AS county_weight"
+        )
 
-    Such a county lowers the objective by half the square of ``gain . residual factors``, so the
-    part is the sum of the outer products of these ``gain`` vectors.
-    """
-    size = len(coefficients) + 1
-    threshold = f"IF(place = {size - 1}, sign(pull) * {penalty.l1!r}D, 0)"
-    gain = f"transform(means, (mean, place) -> (share * mean - {threshold}) / sqrt(stiffness))"
-    cells = (
-        _with_pull(county_means, coefficients, penalty)
-        .where(F.abs("pull") > penalty.l1)
-        .selectExpr(f"{gain} AS gain")
-        .selectExpr("posexplode(flatten(transform(gain, a -> transform(gain, b -> a * b))))")
-        .groupBy("pos")
-        .sum("col")
-    )
-    explained = np.zeros((size, size))
-    for position, total in cells.collect():
-        explained.flat[position] = total
-    return explained
+    def explained(self, coefficients: np.ndarray) -> np.ndarray:
+        """The part of the second moments that the non-zero county weights take over.
+
+        Such a county lowers the objective by half the square of ``gain . residual factors``, so the
+        part is the sum of the outer products of these ``gain`` vectors.
+        """
+        size = len(coefficients) + 1
+        threshold = f"IF(place = {size - 1}, sign(pull) * l1, 0)"
+        gain = f"transform(means, (mean, place) -> (share * mean - {threshold}) / sqrt(share + l2))"
+        cells = (
+            self._with_pull(coefficients)
+            .where("abs(pull) > l1")
+            .selectExpr(f"{gain} AS gain")
+            .selectExpr("posexplode(flatten(transform(gain, a -> transform(gain, b -> a * b))))")
+        )
+        total = np.zeros((size, size))
+        for position, value in cells.groupBy("pos").sum("col").collect():
+            total.flat[position] = value
+        standardise = self.moments.standardising_map()
+        return standardise @ total @ standardise.T
+
+    def _with_pull(self, coefficients: np.ndarray) -> DataFrame:
+        factors = _residual_factors(coefficients) @ self.moments.standardising_map()
+        literals = ", ".join(f"{factor!r}D" for factor in factors.tolist())
+        products = f"zip_with(means, array({literals}), (mean, factor) -> mean * factor)"
+        return self.county_means.selectExpr(
+            "*",
+            f"{self.penalty.l1}D AS l1",
+            f"{self.penalty.l2}D AS l2",
+            f"n_rows / {self.moments.n_rows} AS share",
+            f"share * aggregate({products}, 0D, (total, term) -> total + term) AS pull",
+        )
 
 
 def _solve(second_moments: np.ndarray, penalty: Penalty) -> np.ndarray:
@@ -153,13 +161,13 @@ def _objective(second_moments: np.ndarray, coefficients: np.ndarray, penalty: Pe
     return squares / 2 + penalty.l1 * np.abs(weights).sum()
 
 
-def _minimise(county_means: DataFrame, second_moments: np.ndarray, penalty: Penalty) -> np.ndarray:
+def _minimise(second_moments: np.ndarray, counties: _CountyEffects, penalty: Penalty) -> np.ndarray:
     """Newton's method from the fit without counties, halving a step that does not descend."""
     noise = _OBJECTIVE_TOLERANCE * (1 + second_moments[-1, -1])
     best = trial = _solve(second_moments, penalty)
     lowest = np.inf
     for _ in range(_MAX_PASSES):
-        piece = second_moments - _explained_by_counties(county_means, trial, penalty)
+        piece = second_moments - counties.explained(trial)
         objective = _objective(piece, trial, penalty)
         if objective > lowest + noise:
             trial = (best + trial) / 2

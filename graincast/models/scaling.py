@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -53,6 +53,14 @@ class Moments:
     label_mean: float
     covariance: np.ndarray
 
+    def standardising_map(self) -> np.ndarray:
+        """The matrix that takes (1, :func:`moment_terms`) to (1, standardised, centred label)."""
+        offsets = [scale.mean - scale.median for scale in self.scales] + [self.label_mean]
+        divisors = np.array([scale.scale for scale in self.scales] + [1])
+        matrix = np.diag([1, *(1 / divisors)])
+        matrix[1:, 0] -= offsets / divisors
+        return matrix
+
 
 def exact_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """The exact median of each feature that has any value."""
@@ -61,23 +69,30 @@ def exact_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
     return {features[index]: found[index][0] for index in sorted(found)}
 
 
-def measure_moments(training: DataFrame, features: Sequence[str], label: str) -> Moments:
-    """Learn the features' scales and covariances. ``training`` is read several times.
+def training_medians(training: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    """:func:`exact_medians` for a fit. Raises :class:`NotEnoughDataError` if there are none."""
+    if medians := exact_medians(training, features):
+        return medians
+    raise NotEnoughDataError(NO_TRAINING_ROW)
 
-    The scale is the population standard deviation after imputation, or 1 for a constant feature.
 
-    Raises:
-        NotEnoughDataError: If there is no training row.
+def moment_terms(medians: Mapping[str, float], label: str) -> list[str]:
+    """SQL for each imputed feature as measured from its median, and then for the label.
+
+    From there a null is 0, and sums of squares lose no precision to a high price level.
     """
-    medians = exact_medians(training, features)
-    if not medians:
-        raise NotEnoughDataError(NO_TRAINING_ROW)
+    features = (f"coalesce(`{name}` - {median!r}D, 0)" for name, median in medians.items())
+    return [*features, f"`{label}`"]
 
-    # Measured from its median, a null is 0 and sums of squares lose no precision to a high level.
-    terms = [f"coalesce(`{name}` - {median!r}D, 0)" for name, median in medians.items()]
-    terms.append(f"`{label}`")
+
+def measure_moments(training: DataFrame, medians: Mapping[str, float], label: str) -> Moments:
+    """Learn the scales and covariances of the features that have ``medians``, in one pass.
+
+    The scale is the population standard deviation after imputation, or 1 for a constant feature.
+    """
+    terms = moment_terms(medians, label)
     upper = np.triu_indices(len(terms))
-    n_rows, *averages = (
+    n_rows, *sums = (
         training.selectExpr(*(f"{term} AS t{index}" for index, term in enumerate(terms)))
         .selectExpr(
             "count(*)",
@@ -86,7 +101,7 @@ def measure_moments(training: DataFrame, features: Sequence[str], label: str) ->
         )
         .first()
     )
-    means, products = np.split(np.array(averages) / n_rows, [len(terms)])
+    means, products = np.split(np.array(sums) / n_rows, [len(terms)])
     covariance = np.zeros((len(terms), len(terms)))
     covariance[upper] = covariance.T[upper] = products
     covariance -= np.outer(means, means)
@@ -141,7 +156,7 @@ def design_matrix(
     among the ``n_indicators`` training counties, or null. ``features`` is the sparse MLlib vector
     of the numbers followed by the indicators.
     """
-    scales = measure_moments(training, features, label).scales
+    scales = measure_moments(training, training_medians(training, features), label).scales
     trained = number_rows(training.select("county").distinct(), ["county"])
     indexes = trained.selectExpr("county", "int(row_no - 1) AS county_index")
     numbers = {f"z{index}": scale.standardise() for index, scale in enumerate(scales)}

@@ -68,7 +68,11 @@ def parse_market_rows(raw: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataF
 
 
 def keep_requested(rows: DataFrame, counties: DataFrame) -> DataFrame:
-    """The rows whose county is one of ``counties``."""
+    """The rows whose county is one of ``counties``.
+
+    The list grows with the data, so there is no broadcast hint. Spark broadcasts it while it is
+    under the size threshold. Beyond that it shuffles, and splits a hot county's partition.
+    """
     return rows.join(counties, "county", "left_semi").select(*rows.columns)
 
 

@@ -7,12 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graincast.functions.aggregates import estimate_distinct
 from graincast.functions.text import strip
 from graincast.functions.weeks import add_weeks, weeks_between
 from graincast.operators.cleaning import (
     FEEDS,
     flag_listed,
     is_commodity,
+    keep_requested,
     parse_market_rows,
     parse_rows,
     parsed_columns,
@@ -26,8 +28,6 @@ from graincast.sources.literals import literal_table
 
 # A quantile sketch's rank error is at most the inverse of this.
 QUANTILE_ACCURACY = 1000
-# Distinct counts use sketches of 2^14 buckets, whose standard error is 0.8 percent.
-DISTINCT_SKETCH_BITS = 14
 
 _PREVIEW_COLUMNS = ("received_at", "county", "price_date", "wholesale", "commodity_classification")
 
@@ -91,15 +91,34 @@ def county_series(raw: DataFrame, county: str, rules: FeedRules = DEFAULT_RULES)
     """One county's mean, lowest and highest price per feed and week."""
     # Every spelling that strips to the name contains it, and this test reaches the file scan.
     candidates = raw.where(F.col("county").contains(county))
-    weeks = weekly_means(
-        parse_rows(candidates, rules).where(F.col("county") == county),
-        ["feed"],
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-    )
+    weeks = _weekly_ranges(parse_rows(candidates, rules).where(F.col("county") == county))
     return weeks.select("feed", "week_start", "n_rows", "price", "min_price", "max_price")
 
 
+def suspect_weeks(
+    raw: DataFrame,
+    counties: DataFrame,
+    factor: float = 3.0,
+    n_around: int = 4,
+    rules: FeedRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The weeks with a raw price that is more than ``factor`` times above or below the usual one.
+
+    A weekly mean takes in every readable price, so one slipped decimal point distorts it and all
+    that is filled from it. ``usual_price`` is the median over the week and the ``n_around`` priced
+    weeks on either side. A week's extremes tell enough, so raw rows are never shuffled.
+    """
+    around = in_week_order(["feed", "county"]).rowsBetween(-n_around, n_around)
+    usual = F.col("usual_price")
+    return (
+        keep_requested(_weekly_ranges(parse_rows(raw, rules)), counties)
+        .where("n_priced > 0")
+        .withColumn("usual_price", F.percentile("price", 0.5).over(around))
+        .where((F.col("max_price") > usual * factor) | (F.col("min_price") < usual / factor))
+        .drop("n_rows")
+    )
+
+
 def county_spellings(
     raw: DataFrame, counties: DataFrame, centroids: DataFrame, rules: FeedRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -222,8 +241,10 @@ def approximate_cardinality(proxy: DataFrame) -> DataFrame:
         "approx_series": ["county", "market"],
         "approx_series_weeks": ["county", "market", "week_start"],
     }
-    estimates = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*keys), DISTINCT_SKETCH_BITS)).alias(name)
-        for name, keys in grains.items()
-    )
+    estimates = (estimate_distinct(*keys).alias(name) for name, keys in grains.items())
     return rows.groupBy("commodity_classification").agg(F.count("*").alias("n_rows"), *estimates)
+
+
+def _weekly_ranges(parsed: DataFrame) -> DataFrame:
+    extremes = F.min("price").alias("min_price"), F.max("price").alias("max_price")
+    return weekly_means(parsed, ["feed", "county"], *extremes)

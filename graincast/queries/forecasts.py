@@ -16,7 +16,7 @@ from graincast.operators.series import Calendar
 from graincast.operators.weekly import paired_totals
 from graincast.plans import backtest
 from graincast.queries.folder import DataFolder
-from graincast.queries.jobs import RELEASE_WEEKS
+from graincast.queries.jobs import RELEASE_WEEKS, rolling_refresh_job
 from graincast.settings import FORECAST_WEEKS, Penalty
 
 # The last nine weeks of trades, as many as lie between the last trade and the last forecast week.
@@ -100,6 +100,17 @@ def backtest_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.replay_cutoffs(DataFolder(spark, data_dir).feeds, CUTOFFS)
 
 
+def two_week_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of the last price and of each kind of model in the first two held-out weeks."""
+    return backtest.compare_two_week_models(DataFolder(spark, data_dir).history(), HOLDOUT.first)
+
+
+def rolling_refresh_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each of the season's weekly forecasts did against the prices released after it."""
+    released = conform_releases(DataFolder(spark, data_dir).releases)
+    return backtest.score_runs(rolling_refresh_job(spark, data_dir), released)
+
+
 def county_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counties ranked by how badly the held-out forecast missed them."""
     return backtest.rank_counties(DataFolder(spark, data_dir).history(), HOLDOUT)

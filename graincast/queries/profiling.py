@@ -53,6 +53,12 @@ def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.gap_runs(materialize(weekly), data.counties)
 
 
+def suspect_price_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks whose mean includes a price far from the county's usual one at the time."""
+    data = DataFolder(spark, data_dir)
+    return profiling.suspect_weeks(data.raw, data.counties)
+
+
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's usual price by calendar month, against its overall level."""
     data = DataFolder(spark, data_dir)

@@ -1,10 +1,12 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from graincast.queries.catalogue import all_queries
 from graincast.session import start_session
 from tests.support.awkward_data import write_awkward_folder
 from tests.support.tables import Tables
@@ -20,9 +22,10 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = start_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             # Clocks here change at midnight, which would expose any use of the session's zone.
@@ -37,17 +40,29 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Keep Spark from merging small shuffles or broadcasting, as large data would."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
+def configure(spark):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def apply(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in earlier.items():
         spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep Spark from merging small shuffles or broadcasting, as large data would."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +84,21 @@ def tables(request, awkward):
     """The data folder on which every query is checked."""
     name = request.config.getoption("--data-folder", None)
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / name) if name else awkward
+
+
+@pytest.fixture(scope="session")
+def query(request, spark, tables):
+    """A function that gives the rows of a named query on ``tables``.
+
+    On small data a query mostly waits for Spark's planner, so those that the selected tests are
+    named after are run side by side, before the first of these tests.
+    """
+    queries = all_queries()
+    titles = " ".join(item.name for item in request.session.items if "query" in item.fixturenames)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        results = {
+            name: pool.submit(lambda run: run(spark, tables.folder).collect(), queries[name])
+            for name in queries
+            if name in titles
+        }
+    return lambda name: results[name].result()

@@ -3,7 +3,6 @@
 from functools import cache
 from itertools import count
 
-from graincast.queries import geography, jobs
 from graincast.queries.statements import statement
 from tests.support.brute_force import distance_km, grouped, nearest
 from tests.support.tables import assert_same_rows
@@ -31,22 +30,22 @@ def quoted_centroids(tables):
     return [row for row in tables.sql("FROM county_centroids") if row.county in quoted]
 
 
-def test_nearest_counties(spark, tables):
+def test_nearest_counties(query, tables):
     expected = [
         (county, rank, name, km)
         for county, others in nearest(tables.sql("FROM county_centroids")).items()
         for rank, (km, name) in enumerate(others, start=1)
     ]
-    assert_same_rows(geography.nearest_counties(spark, tables.folder), expected)
+    assert_same_rows(query("nearest_counties"), expected)
 
 
-def test_neighbour_job(spark, tables):
+def test_neighbour_job(query, tables):
     found = nearest(quoted_centroids(tables))
     expected = [(county, *(name for _, name in others)) for county, others in found.items()]
-    assert_same_rows(jobs.neighbour_job(spark, tables.folder), expected)
+    assert_same_rows(query("neighbour_job"), expected)
 
 
-def test_distance_matrix(spark, tables):
+def test_distance_matrix(query, tables):
     territories = grouped(quoted_centroids(tables), lambda row: row.territory)
     expected = [
         (territory, a.county, b.county, distance_km(a, b))
@@ -54,10 +53,10 @@ def test_distance_matrix(spark, tables):
         for a in members
         for b in members
     ]
-    assert_same_rows(geography.distance_matrix(spark, tables.folder), expected)
+    assert_same_rows(query("distance_matrix"), expected)
 
 
-def test_neighbour_gap_fill(spark, tables):
+def test_neighbour_gap_fill(query, tables):
     prices = proxy_prices(tables)
     expected = []
     for county, week, *_ in tables.rows("fill_proxy_gaps"):
@@ -65,10 +64,10 @@ def test_neighbour_gap_fill(spark, tables):
         donor = next((name for name in donors if (name, week) in prices), None)
         kind = {county: "own", None: "none"}.get(donor, "neighbour")
         expected.append((county, week, prices.get((donor, week)), donor, kind))
-    assert_same_rows(geography.neighbour_gap_fill(spark, tables.folder), expected)
+    assert_same_rows(query("neighbour_gap_fill"), expected)
 
 
-def test_neighbour_price_features(spark, tables):
+def test_neighbour_price_features(query, tables):
     prices = proxy_prices(tables)
     requested = {row.county for row in tables.sql("FROM requested_counties")}
     expected = []
@@ -79,10 +78,10 @@ def test_neighbour_price_features(spark, tables):
             mean = sum(around) / len(around) if around else None
             ratio = price / mean if mean else None
             expected.append((county, week, price, len(around), mean, ratio))
-    assert_same_rows(geography.neighbour_price_features(spark, tables.folder), expected)
+    assert_same_rows(query("neighbour_price_features"), expected)
 
 
-def test_neighbour_fill_rounds(spark, tables):
+def test_neighbour_fill_rounds(query, tables):
     links = neighbours(tables)
     located = [(*key, price) for key, price in proxy_prices(tables).items() if key[0] in links]
     expected = []
@@ -99,4 +98,4 @@ def test_neighbour_fill_rounds(spark, tables):
                 break
             held |= arrived
         expected += [(county, week, *holding) for county, holding in held.items()]
-    assert_same_rows(geography.neighbour_fill_rounds(spark, tables.folder), expected)
+    assert_same_rows(query("neighbour_fill_rounds"), expected)

@@ -1,8 +1,9 @@
 """The results of the whole batch and streaming jobs agree with single-machine versions."""
 
 from datetime import date
+from functools import cache
 
-from graincast.queries import jobs, loading, streams
+from graincast.queries import jobs
 from tests.support.brute_force import (
     WEEK,
     forecast_id,
@@ -30,39 +31,54 @@ def filled_template(tables):
     return [(name, predicted.get(name, 0.0), predicted.get(name, 0.0)) for name in ids]
 
 
-def test_forecast_job(spark, tables):
-    assert_same_rows(jobs.forecast_job(spark, tables.folder), filled_template(tables), TOLERANCE)
+def test_forecast_job(query, tables):
+    assert_same_rows(query("forecast_job"), filled_template(tables), TOLERANCE)
 
 
 def test_forecast_job_on_the_sample(spark, sample, many_partitions):
     assert_same_rows(jobs.forecast_job(spark, sample.folder), filled_template(sample), TOLERANCE)
 
 
-def test_refresh_job(spark, tables):
+def test_refresh_job(query, tables):
     expected = filled_template(tables.with_releases_as_trades("2025-11-10"))
-    assert_same_rows(jobs.refresh_job(spark, tables.folder), expected, TOLERANCE)
+    assert_same_rows(query("refresh_job"), expected, TOLERANCE)
 
 
-def test_starter_job(spark, tables):
+def test_starter_job(query, tables):
     n_skipped = 2 * len(tables.sql("FROM requested_counties"))
     tail = tables.sql("FROM forecast_template ORDER BY row_order, id")[n_skipped:]
     predicted = predictions_by_id(tables, "starter")
     expected = [("forecast", name, price, price) for name, price in predicted.items()]
     expected += [("template", row.id, row.target_rmse, row.target_mae) for row in tail]
-    assert_same_rows(jobs.starter_job(spark, tables.folder), expected, TOLERANCE)
+    assert_same_rows(query("starter_job"), expected, TOLERANCE)
 
 
-def test_rolling_refresh_job(spark, tables):
+@cache
+def rolling_runs(tables):
     expected = []
     for release_week in (date(2025, 11, 10) + later * WEEK for later in range(6)):
         known = tables.with_releases_as_trades(release_week)
         for step in recursive_forecast(known, release_week + 3 * WEEK):
             if step.week_start >= release_week + 2 * WEEK:
                 expected.append((release_week, *step[:2], forecast_id(step), step.prediction))
-    assert_same_rows(jobs.rolling_refresh_job(spark, tables.folder), expected, TOLERANCE)
+    return expected
 
 
-def test_score_submission(spark, tables):
+def test_rolling_refresh_job(query, tables):
+    assert_same_rows(query("rolling_refresh_job"), rolling_runs(tables), TOLERANCE)
+
+
+def test_rolling_refresh_scores(query, tables):
+    released = {row[:2]: row.price for row in tables.rows("conform_releases")}
+    paired = [run for run in rolling_runs(tables) if run[1:3] in released]
+    expected = [
+        (*weeks, *scores([released[run[1:3]] - run[-1] for run in runs]))
+        for weeks, runs in grouped(paired, lambda run: (run[0], run[2])).items()
+    ]
+    assert_same_rows(query("rolling_refresh_scores"), expected, TOLERANCE)
+
+
+def test_score_submission(query, tables):
     predicted = {name: price for name, price, _ in filled_template(tables)}
     errors = {week: [] for week in WEEKS}
     for row in tables.rows("conform_releases"):
@@ -71,36 +87,36 @@ def test_score_submission(spark, tables):
     first, second = errors.values()
     scopes = {"2025-48": first, "2025-49": second, "all": first + second}
     expected = [(scope, *scores(found)) for scope, found in scopes.items()]
-    assert_same_rows(jobs.score_submission(spark, tables.folder), expected, TOLERANCE)
+    assert_same_rows(query("score_submission"), expected, TOLERANCE)
 
 
-def test_ingest_price_files(spark, tables):
+def test_ingest_price_files(query, tables):
     records, _ = load_files(tables.sql("FROM price_files"))
-    assert_same_rows(loading.ingest_price_files(spark, tables.folder), records)
+    assert_same_rows(query("ingest_price_files"), records)
 
 
-def test_price_file_audit(spark, tables):
+def test_price_file_audit(query, tables):
     _, audit = load_files(tables.sql("FROM price_files"))
-    assert_same_rows(loading.price_file_audit(spark, tables.folder), audit)
+    assert_same_rows(query("price_file_audit"), audit)
 
 
-def test_stream_file_ingest(spark, tables):
+def test_stream_file_ingest(query, tables):
     counties = {row.county for row in tables.sql("FROM requested_counties")}
     expected = weekly_file_prices(tables.sql("FROM price_files"), counties)
-    assert_same_rows(streams.stream_file_ingest(spark, tables.folder), expected)
+    assert_same_rows(query("stream_file_ingest"), expected)
 
 
-def test_stream_forecast_scores(spark, tables):
+def test_stream_forecast_scores(query, tables):
     released = {row[:2]: row.price for row in tables.rows("conform_releases")}
     paired = [step for step in recursive_forecast(tables, WEEKS[-1]) if step[:2] in released]
     expected = [
         (week, *scores([released[step[:2]] - step.prediction for step in steps]))
         for week, steps in grouped(paired, lambda step: step.week_start).items()
     ]
-    assert_same_rows(streams.stream_forecast_scores(spark, tables.folder), expected, TOLERANCE)
+    assert_same_rows(query("stream_forecast_scores"), expected, TOLERANCE)
 
 
-def test_stream_refresh_forecast(spark, tables):
+def test_stream_refresh_forecast(query, tables):
     known = tables.with_releases_as_trades()
     origin = seeds(known)[0].origin_week
     expected = [
@@ -108,4 +124,4 @@ def test_stream_refresh_forecast(spark, tables):
         for step in recursive_forecast(known, origin + 3 * WEEK)
         if step.step_no > 1
     ]
-    assert_same_rows(streams.stream_refresh_forecast(spark, tables.folder), expected, TOLERANCE)
+    assert_same_rows(query("stream_refresh_forecast"), expected, TOLERANCE)

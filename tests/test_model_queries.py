@@ -3,7 +3,6 @@
 import numpy as np
 
 from graincast.operators.features import ALL_FEATURES
-from graincast.queries import models
 from tests.support.brute_force import LAG_INPUTS, DenseModel, grouped, lag_model, scores, values
 from tests.support.tables import assert_same_rows
 
@@ -14,7 +13,7 @@ def is_training(row):
     return None not in values(row, [*LAG_INPUTS[1:], "target_price"])
 
 
-def test_fit_price_model(spark, tables):
+def test_fit_price_model(query, tables):
     model = lag_model(tables)
     numeric = np.column_stack([model.weights, model.medians, model.means, model.scales]).tolist()
     expected = [
@@ -22,10 +21,10 @@ def test_fit_price_model(spark, tables):
         *(("numeric", name, *row) for name, row in zip(LAG_INPUTS, numeric, strict=True)),
         *(("county", *item, None, None, None) for item in model.county_weights.items()),
     ]
-    assert_same_rows(models.fit_price_model(spark, tables.folder), expected, TOLERANCE)
+    assert_same_rows(query("fit_price_model"), expected, TOLERANCE)
 
 
-def test_predict_panel(spark, tables):
+def test_predict_panel(query, tables):
     model = lag_model(tables)
     expected = [
         (
@@ -35,17 +34,17 @@ def test_predict_panel(spark, tables):
         )
         for row in tables.rows("build_features")
     ]
-    assert_same_rows(models.predict_panel(spark, tables.folder), expected, TOLERANCE)
+    assert_same_rows(query("predict_panel"), expected, TOLERANCE)
 
 
-def test_training_errors(spark, tables):
+def test_training_errors(query, tables):
     expected = [
         (name, *scores(lag_model(tables, name).residuals)) for name in ("script", "starter")
     ]
-    assert_same_rows(models.training_errors(spark, tables.folder), expected, TOLERANCE)
+    assert_same_rows(query("training_errors"), expected, TOLERANCE)
 
 
-def test_fit_full_feature_model(spark, tables):
+def test_fit_full_feature_model(query, tables):
     rows = list(filter(is_training, tables.rows("build_features")))
     inputs = [values(row, ALL_FEATURES) for row in rows]
     model = DenseModel(inputs, [row.county for row in rows], [row.target_price for row in rows])
@@ -54,10 +53,10 @@ def test_fit_full_feature_model(spark, tables):
         for row, residual in zip(rows, model.residuals.tolist(), strict=True)
     ]
     assert len(ALL_FEATURES) == 17
-    assert_same_rows(models.fit_full_feature_model(spark, tables.folder), expected, TOLERANCE)
+    assert_same_rows(query("fit_full_feature_model"), expected, TOLERANCE)
 
 
-def test_fit_county_models(spark, tables):
+def test_fit_county_models(query, tables):
     training = filter(is_training, tables.rows("build_features"))
     expected = []
     for county, rows in grouped(training, lambda row: row.county).items():
@@ -65,4 +64,4 @@ def test_fit_county_models(spark, tables):
         model = DenseModel(inputs, [], [row.target_price for row in rows])
         n, _, rmse, _ = scores(model.residuals)
         expected.append((county, n, model.intercept, *model.weights.tolist(), rmse))
-    assert_same_rows(models.fit_county_models(spark, tables.folder), expected, TOLERANCE)
+    assert_same_rows(query("fit_county_models"), expected, TOLERANCE)

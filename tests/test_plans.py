@@ -54,6 +54,27 @@ def test_raw_rows_are_reduced_before_they_meet_a_large_county_list(data, explain
     assert "BroadcastExchange" not in operators
 
 
+def test_the_rows_of_a_hot_county_are_split_among_tasks(spark, explain, many_partitions, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    raw = spark.range(30_000, numPartitions=6).selectExpr(
+        "'proxy' AS feed",
+        "string(IF(id % 3 = 0, 0, id % 10)) AS county",
+        "'White_Maize' AS commodity_classification",
+        "'2025-01-06' AS price_date",
+        "string(rand(1)) AS wholesale",
+    )
+    rows = cleaning.clean_rows(raw, spark.range(10).selectExpr("string(id) AS county"))
+    rows.collect()
+    assert "SortMergeJoin(skew=true)" in explain(rows)[1]
+
+
 def test_the_panel_and_all_its_features_take_one_shuffle(history, explain, many_partitions):
     operators, _ = explain(features.with_features(history.panel()))
     assert operators.count("Exchange") == 1

@@ -3,7 +3,6 @@
 import pytest
 
 from graincast.queries.catalogue import all_queries
-from graincast.queries.panels import panel_update
 from graincast.queries.statements import statement_names
 from tests.support.tables import assert_same_rows
 
@@ -11,10 +10,10 @@ QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", [name for name in statement_names() if name in QUERIES])
-def test_query_returns_the_rows_of_its_statement(spark, tables, name):
+def test_query_returns_the_rows_of_its_statement(query, tables, name):
     expected = tables.rows(name)
-    result = QUERIES[name](spark, tables.folder)
-    assert tuple(result.columns) == expected[0]._fields
+    result = query(name)
+    assert tuple(result[0].asDict()) == expected[0]._fields
     assert_same_rows(result, expected)
 
 
@@ -23,7 +22,7 @@ def test_query_returns_the_rows_of_its_statement_on_the_sample(spark, sample, na
     assert_same_rows(QUERIES[name](spark, sample.folder), sample.rows(name))
 
 
-def test_panel_update_reports_the_difference_between_two_full_builds(spark, tables):
+def test_panel_update_reports_the_difference_between_two_full_builds(query, tables):
     def moved(old, new):
         return old != new and (old is None or new is None or abs(new - old) > 1e-9)
 
@@ -36,4 +35,4 @@ def test_panel_update_reports_the_difference_between_two_full_builds(spark, tabl
             expected.append((*key, "inserted", *prices, None, None, None))
         elif any(map(moved, stored[key], prices)):
             expected.append((*key, "updated", *prices, *stored[key]))
-    assert_same_rows(panel_update(spark, tables.folder), expected)
+    assert_same_rows(query("panel_update"), expected)
