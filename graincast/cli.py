@@ -77,11 +77,11 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     feeds = "proxy target output_dir"
-    model = (_feed_options, _penalty_options, _week_options)
-    command("forecast", _forecast, f"{feeds} template", *model, _file_options)
-    command("starter", _starter, f"{feeds} template", *model, _file_options)
+    options = (_feed_options, _penalty_options, _week_options, _submission_options)
+    command("forecast", _forecast, f"{feeds} template", *options)
+    command("starter", _starter, f"{feeds} template", *options)
 
-    refresh = command("refresh", _refresh, f"{feeds} template releases", *model, _file_options)
+    refresh = command("refresh", _refresh, f"{feeds} template releases", *options)
     refresh.add_argument("--stack-unmapped", action="store_true", help="leave releases unmapped")
     fallback = command(
         "last-price",
@@ -89,7 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
         "target template releases output_dir",
         _feed_options,
         _week_options,
-        _file_options,
+        _submission_options,
     )
     for sub in (refresh, fallback):
         sub.add_argument("--release-week", type=iso_week, required=True, metavar="YYYY-WW")
@@ -125,7 +125,6 @@ def _feed_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--commodity", default=WHITE_MAIZE, help="default: %(default)s")
     parser.add_argument("--date-format", help="a Spark datetime pattern, if dates are not ISO")
     parser.add_argument("--plausible-dates", type=date.fromisoformat, nargs=2, metavar="DAY")
-    parser.add_argument("--strict-dates", action="store_true", help="stop on a malformed date")
     parser.add_argument("--no-strip", action="store_true", help="take county names as written")
 
 
@@ -140,7 +139,8 @@ def _week_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _file_options(parser: argparse.ArgumentParser) -> None:
+def _submission_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--strict-dates", action="store_true", help="stop on a malformed date")
     parser.add_argument("--single-file", action="store_true", help="write just one CSV file")
 
 
@@ -157,7 +157,6 @@ def _rules(args: argparse.Namespace) -> FeedRules:
         strip_counties=not args.no_strip,
         date_format=args.date_format,
         plausible_dates=args.plausible_dates and tuple(args.plausible_dates),
-        strict_dates=args.strict_dates,
     )
 
 
@@ -166,7 +165,13 @@ def _penalty(args: argparse.Namespace) -> Penalty:
 
 
 def _settings(args: argparse.Namespace) -> ForecastSettings:
-    return ForecastSettings(tuple(args.weeks), _rules(args), _penalty(args), args.single_file)
+    return ForecastSettings(
+        weeks=tuple(args.weeks),
+        rules=_rules(args),
+        penalty=_penalty(args),
+        strict_dates=args.strict_dates,
+        single_file=args.single_file,
+    )
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

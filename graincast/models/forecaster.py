@@ -59,11 +59,18 @@ class Forecaster:
         return cls.fit_each(panel, [penalty])[0]
 
     @classmethod
-    def fit_each(cls, panel: DataFrame, penalties: Sequence[Penalty]) -> list[Forecaster]:
-        """Fit once per penalty, computing the panel only once."""
+    def fit_each(
+        cls,
+        panel: DataFrame,
+        penalties: Sequence[Penalty],
+        earlier_training: DataFrame | None = None,
+    ) -> list[Forecaster]:
+        """Fit once per penalty, on the panel and any training rows from before it begins."""
         seeded = with_seed(model_inputs(panel), "proxy_smooth")
         rows = materialize(seeded.where(is_trainable() | F.isnotnull("seed")))
         training, seeds = rows.where(is_trainable()).drop("seed"), seeds_of(rows)
+        if earlier_training is not None:
+            training = training.unionByName(earlier_training)
         models, (origin,) = run_concurrently(
             rows.sparkSession,
             lambda: fit_pooled_models(training, MODEL_FEATURES, LABEL, penalties),

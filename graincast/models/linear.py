@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from graincast.errors import InputError
 from graincast.models.scaling import FeatureScale
-from graincast.operators.cleaning import stack
+from graincast.operators.tables import stack
 from graincast.sources.filesystem import PathLike
 from graincast.sources.literals import literal_table
 from graincast.sources.publishing import is_published, publish_table

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graincast.errors import NotEnoughDataError
-from graincast.functions.aggregates import aggregate_to_rows
+from graincast.errors import InputError, NotEnoughDataError
 from graincast.functions.numeric import TOLERANCE
 from graincast.operators.ordering import exact_quantiles, number_rows
+from graincast.operators.tables import aggregate_to_rows
 
 NO_TRAINING_ROW = "There is no training row: no week has a label and three earlier proxy prices."
 
@@ -101,6 +101,8 @@ def measure_moments(training: DataFrame, medians: Mapping[str, float], label: st
         )
         .first()
     )
+    if not np.isfinite(sums).all():
+        raise InputError("Some prices are so large that their squares overflow.")
     means, products = np.split(np.array(sums) / n_rows, [len(terms)])
     covariance = np.zeros((len(terms), len(terms)))
     covariance[upper] = covariance.T[upper] = products

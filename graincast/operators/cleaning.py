@@ -6,13 +6,12 @@ quotes, which reach further back and explain the target.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graincast.functions.text import contains_pattern, read_day, read_number, read_timestamp, strip
 from graincast.functions.weeks import week_of
+from graincast.operators.tables import flag_listed, stack_tagged
 from graincast.settings import DEFAULT_RULES, FeedRules
 
 PROXY = "proxy"
@@ -20,16 +19,6 @@ TARGET = "target"
 FEEDS = (PROXY, TARGET)
 
 
-def stack(*tables: DataFrame) -> DataFrame:
-    """All rows of all tables, matched by column name. A column that a table lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
-def stack_tagged(tag: str, tables: dict[object, DataFrame]) -> DataFrame:
-    """Stack the tables, with each one's key in the leading column ``tag``."""
-    return stack(*(rows.select(F.lit(key).alias(tag), "*") for key, rows in tables.items()))
-
-
 def stack_feeds(**feeds: DataFrame) -> DataFrame:
     """Stack raw feeds, passed as ``proxy=`` and ``target=``, under a ``feed`` column."""
     return stack_tagged("feed", feeds)
@@ -76,13 +65,6 @@ def keep_requested(rows: DataFrame, counties: DataFrame) -> DataFrame:
     return rows.join(counties, "county", "left_semi").select(*rows.columns)
 
 
-def flag_listed(rows: DataFrame, name: Column, names: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether ``name`` is in ``names``, one column of unique values."""
-    listed = F.col("_listed")
-    joined = rows.join(names.toDF("_listed"), name == listed, "left")
-    return joined.withColumn(flag, listed.isNotNull()).drop("_listed")
-
-
 def clean_rows(raw: DataFrame, counties: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
     """The typed rows of the wanted commodity and counties that have a readable date."""
     rows = keep_requested(parse_rows(raw, rules), counties).where("week_start IS NOT NULL")

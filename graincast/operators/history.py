@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graincast.errors import NotEnoughDataError
-from graincast.operators.cleaning import PROXY, keep_requested, stack
+from graincast.operators.cleaning import PROXY, keep_requested
 from graincast.operators.panels import main_panel, starter_panel
 from graincast.operators.series import Calendar, calendar_of
+from graincast.operators.tables import stack
 from graincast.operators.weekly import COUNTY_WEEK, add_totals, has_rows
 from graincast.settings import require_monday
 

@@ -164,8 +164,9 @@ def _closest_candidates(searches: DataFrame, on_curve: DataFrame, n_wanted: int)
     )
 
     nearest_first = Window.partitionBy("point").orderBy("km", "neighbour")
+    # Spark's size estimates overlook exploded rows, so neither side may be broadcast on them.
     return (
-        _join_by_block(probes, residents, "cell")
+        _join_by_block(probes, residents.hint("merge"), "cell")
         .where(_squared_chord(F.col("other")) <= reach**2)
         .select(
             "point",

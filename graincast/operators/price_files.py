@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graincast.functions.text import read_number, read_timestamp
-from graincast.operators.cleaning import TARGET, flag_listed, stack
+from graincast.operators.cleaning import TARGET
+from graincast.operators.tables import flag_listed, stack
 
 FILE_KEY = ["feed", "file_name"]
 DELIVERY_SCHEMA = "file_id bigint, feed string, file_name string, received_at timestamp_ntz"

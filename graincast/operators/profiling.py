@@ -12,16 +12,15 @@ from graincast.functions.text import strip
 from graincast.functions.weeks import add_weeks, weeks_between
 from graincast.operators.cleaning import (
     FEEDS,
-    flag_listed,
     is_commodity,
     keep_requested,
     parse_market_rows,
     parse_rows,
     parsed_columns,
-    stack,
     stack_feeds,
 )
 from graincast.operators.series import in_week_order
+from graincast.operators.tables import flag_listed, stack
 from graincast.operators.weekly import weekly_means
 from graincast.settings import DEFAULT_RULES, FeedRules
 from graincast.sources.literals import literal_table

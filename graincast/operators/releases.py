@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graincast.functions.numeric import is_finite
 from graincast.functions.text import strip
 from graincast.functions.weeks import read_week_label
-from graincast.operators.cleaning import flag_listed
+from graincast.operators.tables import flag_listed
 from graincast.operators.weekly import COUNTY_WEEK
 from graincast.settings import WHITE_MAIZE
 

@@ -11,8 +11,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graincast.operators.cleaning import keep_requested, stack
+from graincast.operators.cleaning import keep_requested
 from graincast.operators.series import calendar_of, on_shared_calendar
+from graincast.operators.tables import stack
 from graincast.operators.weekly import COUNTY_WEEK
 from graincast.sources.filesystem import join_path
 from graincast.sources.scratch import scratch_folder

@@ -12,19 +12,14 @@ from graincast.errors import InputError
 from graincast.functions.aggregates import error_scores
 from graincast.functions.numeric import is_finite
 from graincast.functions.weeks import ID_SEPARATOR, forecast_id, week_label
-from graincast.operators.cleaning import stack, stack_tagged
 from graincast.operators.ordering import number_rows
+from graincast.operators.tables import for_each_week, stack, stack_tagged
 
 ALL_WEEKS = "all"
 
 _ID_PARTS = rf"(?s)\A(.*){ID_SEPARATOR}(\d\d?)\z"
 
 
-def for_each_week(rows: DataFrame, weeks: Sequence[date]) -> DataFrame:
-    """Repeat every row for each of a few weeks, given as ``week_start``."""
-    return rows.withColumn("week_start", F.explode(F.lit(list(weeks))))
-
-
 def as_submission(forecast: DataFrame) -> DataFrame:
     """Give each prediction its id and enter it for both metrics."""
     return forecast.select(

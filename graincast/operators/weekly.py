@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graincast.operators.cleaning import FEEDS, keep_requested, parse_rows, stack
+from graincast.operators.cleaning import FEEDS, keep_requested, parse_rows
+from graincast.operators.tables import stack
 from graincast.settings import DEFAULT_RULES, FeedRules
 
 COUNTY_WEEK = ["county", "week_start"]

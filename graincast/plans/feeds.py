@@ -23,7 +23,7 @@ Counties = Source | Sequence[str]
 
 @dataclass(frozen=True)
 class Feeds:
-    """Both raw feeds, stacked, with the counties to keep and the rules to read them by."""
+    """Stacked raw feeds, with the counties to keep and the rules to read them by."""
 
     raw: DataFrame
     counties: DataFrame
@@ -52,23 +52,24 @@ class Feeds:
         """Scan the feeds once into their weekly history."""
         return History.of(self.stored_totals(), self.counties)
 
-    def quarantine(self, output_dir: PathLike) -> DataFrame:
+    def quarantine(self, output_dir: PathLike, strict: bool = False) -> DataFrame:
         """Publish the rows lost only for their date as ``quarantine/feed_rows``.
 
         Raises:
-            InputError: If the rules are strict and a date is malformed rather than absent.
+            InputError: If ``strict`` is set and a date is malformed rather than absent.
         """
         path = join_path(output_dir, "quarantine", "feed_rows")
         undated = publish_table(undated_rows(self.raw, self.counties, self.rules), path)
-        if self.rules.strict_dates and (row := undated.where("outcome = 'bad_date'").first()):
+        if strict and (row := undated.where("outcome = 'bad_date'").first()):
             raise InputError(
                 f"The {row.feed} feed has the malformed date {row.price_date!r}. "
                 f"All such rows are in {path}."
             )
         return undated
 
-    def checked_history(self, output_dir: PathLike) -> History:
+    def checked_history(self, output_dir: PathLike, strict: bool = False) -> History:
         """:meth:`history`, with :meth:`quarantine` running alongside."""
-        spark = self.raw.sparkSession
-        history, _ = run_concurrently(spark, self.history, lambda: self.quarantine(output_dir))
+        history, _ = run_concurrently(
+            self.raw.sparkSession, self.history, lambda: self.quarantine(output_dir, strict)
+        )
         return history

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graincast.errors import NotEnoughDataError
 from graincast.models.forecaster import Forecaster
-from graincast.operators.cleaning import TARGET, keep_requested, stack, stack_feeds
+from graincast.operators.cleaning import TARGET, keep_requested, stack_feeds
 from graincast.operators.history import STARTER, History
 from graincast.operators.releases import conform_releases
 from graincast.operators.submission import append_template_tail, fill_template, last_known_prices
+from graincast.operators.tables import stack
 from graincast.operators.weekly import weekly_prices
 from graincast.plans.feeds import Counties, Feeds
 from graincast.plans.releases import load_releases
@@ -68,7 +69,8 @@ def run_forecast(
     """
     feeds = Feeds.open(spark, proxy, target, counties, settings.rules)
     template = read_template(spark, template)
-    return _forecast_and_publish(feeds.checked_history(output_dir), template, output_dir, settings)
+    history = feeds.checked_history(output_dir, settings.strict_dates)
+    return _forecast_and_publish(history, template, output_dir, settings)
 
 
 def run_refresh(
@@ -98,7 +100,7 @@ def run_refresh(
 
     history, released = run_concurrently(
         spark,
-        lambda: feeds.checked_history(output_dir),
+        lambda: feeds.checked_history(output_dir, settings.strict_dates),
         lambda: load_releases(spark, releases, output_dir),
     )
     if map_releases:
@@ -123,7 +125,8 @@ def run_starter(
     """
     feeds = Feeds.open(spark, proxy, target, counties, settings.rules)
     template = read_template(spark, template)
-    forecaster = Forecaster.fit(feeds.checked_history(output_dir).panel(STARTER), settings.penalty)
+    history = feeds.checked_history(output_dir, settings.strict_dates)
+    forecaster = Forecaster.fit(history.panel(STARTER), settings.penalty)
     forecast = _forecast(forecaster, settings)
 
     def submit() -> DataFrame:
@@ -159,6 +162,8 @@ def run_last_price(
     trades = stack_feeds(target=read_feed(spark, target, TARGET))
     traded = weekly_prices(trades, counties, settings.rules)
     released = keep_requested(conform_releases(read_releases(spark, releases)), counties)
+    if settings.strict_dates:
+        Feeds(trades, counties, settings.rules).quarantine(output_dir, strict=True)
     forecast = last_known_prices(traded, released, require_monday(release_week), settings.weeks)
     return _publish(fill_template(template, forecast), output_dir, settings)
 

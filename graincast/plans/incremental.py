@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graincast.functions.numeric import differs
-from graincast.operators.cleaning import PROXY, keep_requested, parse_rows, stack
+from graincast.operators.cleaning import PROXY, keep_requested, parse_rows
 from graincast.operators.panels import PANEL_PRICES, PANEL_SCHEMA, main_panel
 from graincast.operators.series import calendar_of
+from graincast.operators.tables import stack
 from graincast.operators.weekly import (
     COUNTY_WEEK,
     FEED_COUNTY_WEEK,

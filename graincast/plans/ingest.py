@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graincast.operators.cleaning import stack
 from graincast.operators.price_files import (
     DELIVERY_SCHEMA,
     RECORD_SCHEMA,
@@ -16,6 +15,7 @@ from graincast.operators.price_files import (
     split_records,
     typed_records,
 )
+from graincast.operators.tables import stack
 from graincast.session import run_concurrently
 from graincast.sources.filesystem import PathLike, join_path
 from graincast.sources.inputs import Source, read_deliveries

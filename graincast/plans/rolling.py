@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graincast.functions.weeks import forecast_id
-from graincast.models.forecaster import Forecaster
+from graincast.models.refitting import SettledPast
 from graincast.operators.releases import conform_releases
+from graincast.operators.series import calendar_of
 from graincast.operators.weekly import COUNTY_WEEK
 from graincast.plans.feeds import Counties, Feeds
 from graincast.session import map_concurrently, run_concurrently
@@ -67,11 +68,13 @@ def run_rolling_refresh(
         history, released = run_concurrently(
             spark, feeds.history, lambda: materialize(conform_releases(releases))
         )
+        released_weeks = calendar_of(released)
+        past = SettledPast.of(history, released_weeks.first if released_weeks else pending[0])
 
         def refresh(week: date) -> None:
             with scratch_scope():
-                panel = history.with_releases(released, up_to=week).panel()
-                forecast = Forecaster.fit(panel, penalty).forecast_weeks(weeks_to_forecast(week))
+                forecaster = past.refit(history.with_releases(released, up_to=week), penalty)
+                forecast = forecaster.forecast_weeks(weeks_to_forecast(week))
                 labels = {"release_week": F.lit(week), "id": forecast_id()}
                 runs.write(forecast.withColumns(labels), week)
             logger.info("Stored the forecast of release week %s", week)

@@ -25,10 +25,13 @@ def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_deliveries(DataFolder(spark, data_dir).deliveries)
 
 
-def clean_price_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed white maize rows of the requested counties, with undated rows quarantined."""
+def clean_price_feeds(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The typed white maize rows of the requested counties, with undated rows quarantined.
+
+    With ``strict``, a malformed date among them is an error.
+    """
     data = DataFolder(spark, data_dir)
-    data.feeds.quarantine(scratch_folder(spark))
+    data.feeds.quarantine(scratch_folder(spark), strict)
     return cleaning.clean_rows(data.raw, data.counties)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graincast.operators import features, panels
-from graincast.operators.cleaning import stack_feeds, stack_tagged
+from graincast.operators.cleaning import stack_feeds
 from graincast.operators.history import PROFILES
+from graincast.operators.tables import stack_tagged
 from graincast.operators.weekly import paired_totals, weekly_prices
 from graincast.plans.exploration import export_panel
 from graincast.plans.incremental import PanelStore

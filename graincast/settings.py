@@ -28,14 +28,12 @@ class FeedRules:
         date_format: A Spark datetime pattern, for feeds that do not use ISO dates.
         plausible_dates: First and last acceptable day. A date outside counts as malformed, which
             keeps one mistyped year from stretching the calendar of every county.
-        strict_dates: Whether a job stops on a malformed date, after quarantining it.
     """
 
     commodity: str = WHITE_MAIZE
     strip_counties: bool = True
     date_format: str | None = None
     plausible_dates: tuple[date, date] | None = None
-    strict_dates: bool = False
 
 
 @dataclass(frozen=True)
@@ -76,6 +74,7 @@ class ForecastSettings:
         weeks: The Mondays of the weeks to publish.
         rules: How the feeds are read.
         penalty: The elastic net's penalty.
+        strict_dates: Whether the job stops on a malformed date, after quarantining it.
         single_file: Whether the submission is written as one CSV file. One task then writes it
             all, so this suits small submissions only.
     """
@@ -83,6 +82,7 @@ class ForecastSettings:
     weeks: tuple[date, ...] = FORECAST_WEEKS
     rules: FeedRules = DEFAULT_RULES
     penalty: Penalty = DEFAULT_PENALTY
+    strict_dates: bool = False
     single_file: bool = False
 
     def __post_init__(self) -> None:

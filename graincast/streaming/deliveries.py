@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graincast.operators.cleaning import flag_listed, keep_requested, parse_rows
+from graincast.operators.cleaning import keep_requested, parse_rows
 from graincast.operators.price_files import (
     DELIVERY_SCHEMA,
     FILE_KEY,
@@ -15,6 +15,7 @@ from graincast.operators.price_files import (
     rejects,
     split_records,
 )
+from graincast.operators.tables import flag_listed
 from graincast.operators.weekly import FEED_COUNTY_WEEK, WEEKLY_PRICE_SCHEMA, weekly_means
 from graincast.session import run_concurrently
 from graincast.settings import DEFAULT_RULES, FeedRules

@@ -14,10 +14,10 @@ from graincast.operators.cleaning import (
     keep_requested,
     parse_rows,
     parsed_columns,
-    stack,
 )
 from graincast.operators.features import seed_state
 from graincast.operators.panels import COUNTY, starter_panel
+from graincast.operators.tables import stack
 from graincast.operators.weekly import (
     COUNTY_WEEK,
     FEED_COUNTY_WEEK,
@@ -99,8 +99,9 @@ def start_weekly_close(
 ) -> LiveTable:
     """Publish each week of trades once, when it closes, in the layout of a weekly release.
 
-    ``trades`` must arrive in the order of ``received_at``, which is the clock. A trade received
-    after its week closed goes to the table ``late_trades``. Only open weeks are held as state.
+    The clock is ``received_at``, and a trade received after its week closed goes to the table
+    ``late_trades``. Only open weeks are held as state, so batches must come in the order of the
+    clock: Spark drops a punctual trade that is delivered after its week was published.
     """
     closes_at = F.date_add("week_start", DAYS_UNTIL_CLOSE).cast("timestamp_ntz")
     is_on_time = F.col("received_at") < closes_at

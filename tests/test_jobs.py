@@ -13,7 +13,7 @@ from graincast.plans import forecast, rolling
 from graincast.plans.exploration import export_panel, run_feed_profile
 from graincast.plans.ingest import run_ingest
 from graincast.plans.releases import run_release_upsert, run_scoring
-from graincast.settings import FeedRules, ForecastSettings
+from graincast.settings import ForecastSettings
 from graincast.sources.inputs import read_delivery_folder
 from graincast.sources.literals import literal_table
 from graincast.sources.stored_tables import BatchTable
@@ -100,7 +100,7 @@ def test_a_job_without_proxy_rows_stops(spark, paths, job):
 @pytest.mark.parametrize(
     ("change", "error", "message"),
     [
-        ({"rules": FeedRules(strict_dates=True)}, InputError, "malformed date 'soon'"),
+        ({"strict_dates": True}, InputError, "malformed date 'soon'"),
         ({"weeks": (week(5), week(6))}, NotEnoughDataError, "no week to forecast"),
     ],
 )

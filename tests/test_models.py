@@ -14,7 +14,9 @@ from graincast.models.boosted import boosted_forecast
 from graincast.models.linear import PriceModel
 from graincast.models.per_county import fit_county_models
 from graincast.models.pooled import fit_pooled_model, fit_pooled_models
+from graincast.models.refitting import SettledPast
 from graincast.models.solver import elastic_net_weights
+from graincast.operators.features import seed_state, training_rows
 from graincast.operators.panels import PANEL_SCHEMA
 from graincast.operators.series import Calendar
 from graincast.plans import backtest
@@ -149,6 +151,21 @@ def test_without_training_rows_a_fit_stops_and_the_scores_are_empty(spark):
     assert_same_rows(search, [(0.05, 0.2, *unscored, False)])
 
 
+@pytest.mark.parametrize("since", [-6, 6])
+def test_a_refit_of_the_recent_weeks_equals_a_fit_of_the_whole_panel(spark, since):
+    quotes = maize("A", [30, 31, ..., 35, 33, 36, 39, 38]) + maize("B", [50, 47, 48, 44], 2)
+    trades = maize("A", [34, 36, ..., 41, 40, ..., 43], 3) + maize("B", [49, 45, 46], 4)
+    prices = [("A", week(number), 40 + number) for number in range(since, 13, 2)]
+    released = literal_table(spark, prices, "county string, week_start date, price double")
+    history = history_of(spark, ["A", "B", "Silent"], quotes, trades)
+    extended = history.with_releases(released)
+
+    refitted = SettledPast.of(history, week(since)).refit(extended)
+    assert_same_rows(refitted.training, training_rows(extended.panel()))
+    assert_same_rows(refitted.seeds, seed_state(extended.panel()))
+    assert refitted.origin == week(12)
+
+
 def test_the_recursion_uses_the_newest_value_twice_and_feeds_predictions_back(spark):
     seeds = literal_table(spark, [("A", week(0), 30, 20, 10), ("B", week(3), 1, 1, 1)], SEED_SCHEMA)
     step = recursion.linear_step(1, [0.25, 0.25, 0.25, 0.125])
