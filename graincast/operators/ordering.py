@@ -104,6 +104,7 @@ def _split_buckets(values: DataFrame, buckets: list[_Bucket]) -> dict[_Bucket, l
         [(index, b.group, b.low, b.high, b.size) for index, b in enumerate(buckets)],
         f"range int, group {group_type}, low double, high double, size bigint",
     )
+    # There are at most two ranges per group and quantile.
     inside = values.join(F.broadcast(ranges), "group").where("value BETWEEN low AND high")
     equal_part = F.floor(F.expr("(value - low) / (high - low)") * BUCKETS_PER_RANGE)
     part = F.when(F.col("size") <= BUCKETS_PER_RANGE, F.col("value")).otherwise(equal_part)

@@ -169,6 +169,7 @@ def gap_runs(weekly: DataFrame, counties: DataFrame) -> DataFrame:
     A run is the space between two priced weeks, so the missing weeks are never listed one by one.
     ``weekly`` is read twice.
     """
+    # One row per feed, so this is safe to broadcast.
     spans = weekly.groupBy("feed").agg(
         F.min("week_start").alias("first_week"), F.max("week_start").alias("last_week")
     )

@@ -31,7 +31,8 @@ def as_submission(forecast: DataFrame) -> DataFrame:
 
 def fill_template(template: DataFrame, forecast: DataFrame) -> DataFrame:
     """One row per template id, with its prediction or 0. Other predictions are dropped."""
-    return template.select("id").join(as_submission(forecast), "id", "left").fillna(0.0)
+    filled = template.select("id", "row_order").join(as_submission(forecast), "id", "left")
+    return filled.fillna(0.0, ["target_rmse", "target_mae"])
 
 
 def append_template_tail(forecast: DataFrame, template: DataFrame, n_skipped: int) -> DataFrame:
@@ -41,9 +42,8 @@ def append_template_tail(forecast: DataFrame, template: DataFrame, n_skipped: in
     """
     predicted = as_submission(forecast)
     tail = number_rows(template, ["row_order", "id"]).where(F.col("row_no") > n_skipped)
-    return stack_tagged(
-        "row_source", {"forecast": predicted, "template": tail.select(*predicted.columns)}
-    )
+    tail = tail.select(*predicted.columns, "row_order")
+    return stack_tagged("row_source", {"forecast": predicted, "template": tail})
 
 
 def last_known_prices(

@@ -133,7 +133,7 @@ def run_starter(
         n_predicted = len(settings.weeks) * feeds.counties.count()
         submission = append_template_tail(forecast, template, n_predicted)
         _publish(submission, output_dir, settings)
-        return submission
+        return submission.drop("row_order")
 
     submission, two_steps, errors = run_concurrently(
         spark,
@@ -185,6 +185,8 @@ def _forecast(forecaster: Forecaster, settings: ForecastSettings) -> DataFrame:
 
 
 def _publish(submission: DataFrame, output_dir: PathLike, settings: ForecastSettings) -> DataFrame:
+    if settings.single_file:
+        submission = submission.repartition(1).sortWithinPartitions("row_order", "id")
     headed = submission.select(*SUBMISSION_HEADER).toDF(*SUBMISSION_HEADER.values())
     published = publish_csv(headed, submission_path(output_dir), settings.single_file)
     return published.toDF(*SUBMISSION_HEADER)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from graincast.operators import cleaning, weekly
 from graincast.operators.price_files import audit_deliveries
 from graincast.operators.releases import audit_releases
+from graincast.operators.tables import stack
 from graincast.plans.incremental import WeeklyPriceStore
 from graincast.plans.ingest import run_ingest
 from graincast.plans.releases import load_releases, run_release_upsert
@@ -70,7 +71,7 @@ def release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_release_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades and releases in one table, unchanged, with the columns of both."""
     data = DataFolder(spark, data_dir)
-    return cleaning.stack(data.target, data.releases)
+    return stack(data.target, data.releases)
 
 
 def release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

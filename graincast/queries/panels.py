@@ -60,6 +60,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's last three smoothed proxy prices in each panel, and the panel's last week."""
     seeds = materialize(_from_each_panel(DataFolder(spark, data_dir), features.seed_state))
+    # One row per profile, so this is safe to broadcast.
     origins = seeds.groupBy("profile").agg(F.max("last_week").alias("origin_week"))
     return seeds.join(F.broadcast(origins), "profile").select(
         "profile", "county", "last_week", "origin_week", "l1", "l2", "l3"

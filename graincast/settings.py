@@ -75,8 +75,8 @@ class ForecastSettings:
         rules: How the feeds are read.
         penalty: The elastic net's penalty.
         strict_dates: Whether the job stops on a malformed date, after quarantining it.
-        single_file: Whether the submission is written as one CSV file. One task then writes it
-            all, so this suits small submissions only.
+        single_file: Whether the submission is written as one CSV file, in the template's order.
+            One task then writes it all, so this suits small submissions only.
     """
 
     weeks: tuple[date, ...] = FORECAST_WEEKS

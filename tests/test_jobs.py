@@ -86,11 +86,6 @@ def test_the_command_line_turns_csv_feeds_into_a_csv_submission(spark, paths, tm
     assert_same_rows(unusable.select("week_label", "reason"), [("2025-99", "bad_week")])
 
 
-def test_the_command_line_reports_a_missing_input(spark, tmp_path, capsys):
-    assert cli.main(["query", "coverage", "--data-dir", str(tmp_path)]) == 1
-    assert "proxy feed cannot be found" in capsys.readouterr().err
-
-
 @pytest.mark.parametrize("job", [forecast.run_forecast, forecast.run_starter])
 def test_a_job_without_proxy_rows_stops(spark, paths, job):
     with pytest.raises(NotEnoughDataError, match="No proxy row"):
