@@ -64,7 +64,7 @@ def run_forecast(
     Returns the submission as it was published.
 
     Raises:
-        InputError: If an input or column is missing, or strict rules meet a malformed date.
+        InputError: If an input or column is missing, or a date is malformed in strict mode.
         NotEnoughDataError: If there is no proxy row, training row or week left to forecast.
     """
     feeds = Feeds.open(spark, proxy, target, counties, settings.rules)

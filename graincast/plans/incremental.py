@@ -22,7 +22,7 @@ from graincast.operators.weekly import (
 )
 from graincast.settings import DEFAULT_RULES, FeedRules
 from graincast.sources.filesystem import PathLike, join_path
-from graincast.sources.scratch import materialize
+from graincast.sources.scratch import materialize, scratch_scope
 from graincast.sources.stored_tables import BatchTable, KeyedTable
 
 _STORED_WEEK_SCHEMA = (
@@ -56,21 +56,24 @@ class WeeklyPriceStore:
         """The weekly prices, with how many batches brought rows for each week and when last."""
         return self._table.read().drop("price_sum")
 
+    @scratch_scope()
     def merge(self, raw: DataFrame, batch: object) -> None:
         """Merge a batch of stacked raw feed rows, unless a batch of that name is already in."""
         if not self._table.has_batch(batch):
             self._merge_weeks(self._reduce(raw), batch)
 
+    @scratch_scope()
     def backfill(self, raw: DataFrame) -> None:
         """Merge a history, scanned once, in one batch per year of ``received_at``, oldest first.
 
         Years that an earlier call finished are skipped, so rows that are received afterwards must
         come through :meth:`merge` under batch names of their own.
         """
-        weeks = self._reduce(raw.withColumn("year", F.year("received_at")), "year")
-        for (year,) in sorted(weeks.select("year").distinct().collect()):
-            if not self._table.has_batch(batch := f"received in {year}"):
-                self._merge_weeks(weeks.where(F.col("year") == year), batch)
+        name = F.concat(F.lit("received in "), F.year("received_at"))
+        pending = raw.withColumn("batch", name).where(~name.isin(self._table.batches()))
+        weeks = self._reduce(pending, "batch")
+        for (batch,) in sorted(weeks.select("batch").distinct().collect()):
+            self._merge_weeks(weeks.where(F.col("batch") == batch), batch)
 
     def _reduce(self, raw: DataFrame, *split_by: str) -> DataFrame:
         weeks = weekly_means(

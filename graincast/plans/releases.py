@@ -63,7 +63,7 @@ def run_release_upsert(
         unmerged = {"previous_price": F.lit(None).cast("double"), "merge_action": F.lit("kept")}
         table.replace(weekly_prices(trades, counties, rules).withColumns(unmerged), _TRADE_HISTORY)
 
-    known = table.read().selectExpr(
+    known = table.read(matching=released.select(*COUNTY_WEEK)).selectExpr(
         *COUNTY_WEEK,
         "IF(merge_action = 'kept', price, previous_price) AS previous_price",
         "IF(merge_action = 'kept', 'updated', merge_action) AS merge_action",

@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Weekly rows compress well and then expand into calendars, so even small shuffles need cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One forecast compiles more classes than the default cache holds.

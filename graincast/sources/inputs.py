@@ -113,13 +113,16 @@ def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     return require_columns(_open(spark, source, "deliveries"), DELIVERY_COLUMNS, "deliveries")
 
 
-def read_delivery_folder(spark: SparkSession, folder: PathLike, feed: str) -> DataFrame:
-    """The CSV files of one feed under ``folder``, as a table of deliveries.
+def read_delivery_folder(
+    spark: SparkSession, folder: PathLike, feed: str, as_stream: bool = False
+) -> DataFrame:
+    """The CSV files of one feed under ``folder``, as a table or a stream of deliveries.
 
-    A file that is changed, or lands again in another subfolder, is a new delivery of that name.
+    A file that lands again in another subfolder is a new delivery of that name. So is one that is
+    changed in place, except in a stream. Spark does not see files of zero bytes.
     """
     require_path(spark, folder, "delivery folder")
-    files = spark.read.text(
+    files = (spark.readStream if as_stream else spark.read).text(
         os.fspath(folder), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True
     )
     changed_at = F.col("_metadata.file_modification_time")

@@ -81,9 +81,13 @@ class KeyedTable:
         self._schema = _as_struct(schema)
         self._key = list(key)
 
+    def batches(self) -> list[str]:
+        """The batch names under which writes were committed, oldest first."""
+        return self._latest_commit().batches
+
     def has_batch(self, batch: object) -> bool:
         """Whether a write under this batch name was committed."""
-        return str(batch) in self._latest_commit().batches
+        return str(batch) in self.batches()
 
     def live_folders(self) -> list[str]:
         """The data folders in use. The table never deletes the others; its owner may."""

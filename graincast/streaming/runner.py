@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from graincast.sources.filesystem import PathLike, join_path
 from graincast.sources.inputs import require_path, schema_of
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 
 def read_stream(
     spark: SparkSession,
@@ -58,10 +62,14 @@ class StreamRun:
         output_dir: The job's own folder, on storage that all executors share.
         interval: How often to look for input, such as ``"1 minute"``. Without it, the job works
             through the input that is there and then ends, which suits a scheduler.
+        state_partitions: How many parts the job's state has. Spark fixes this at the first start
+            and never adapts it. By default it is the session's number of shuffle partitions if
+            that was set, and otherwise the number of cores.
     """
 
     output_dir: PathLike
     interval: str | None = None
+    state_partitions: int | None = None
 
     def path(self, *names: str) -> str:
         """The path of one of the job's tables."""
@@ -76,13 +84,25 @@ class StreamRun:
     ) -> StreamingQuery:
         """Pass each batch's new or changed rows, and the batch's number, to ``handle``."""
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
-        return self._start(name, writer)
+        return self._start(rows.sparkSession, name, writer)
 
     def append_to(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append every final row exactly once to the Parquet table ``name``."""
         writer = rows.writeStream.format("parquet").option("path", self.path(name))
-        return self._start(name, writer)
+        return self._start(rows.sparkSession, name, writer)
 
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoints", name))
+        writer = writer.trigger(**trigger)
+        # A query copies the session's settings as it starts, so the session gets its own back.
+        with _starting:
+            configured = spark.conf.get(_PARTITIONS_SETTING, None)
+            default = configured or spark.sparkContext.defaultParallelism
+            spark.conf.set(_PARTITIONS_SETTING, self.state_partitions or default)
+            try:
+                return writer.start(checkpointLocation=self.path("checkpoints", name))
+            finally:
+                if configured:
+                    spark.conf.set(_PARTITIONS_SETTING, configured)
+                else:
+                    spark.conf.unset(_PARTITIONS_SETTING)

@@ -12,9 +12,11 @@ from pyspark.errors import StreamingQueryException
 from graincast.operators.cleaning import stack_feeds
 from graincast.sources.inputs import (
     DELIVERY_COLUMNS,
+    FEED_COLUMNS,
     RECEIVED_FEED_COLUMNS,
     RELEASE_COLUMNS,
     read_counties,
+    read_delivery_folder,
 )
 from graincast.sources.literals import literal_table
 from graincast.sources.stored_tables import BatchTable, KeyedTable
@@ -94,6 +96,16 @@ def test_feed_streams(spark, awkward, shuffled, run, after_a_crash, start, state
     assert_same_rows(result, awkward.rows(statement))
 
 
+def test_state_partitions_apply_to_the_job_and_not_to_the_session(spark, awkward, tmp_path):
+    trades = read_stream(spark, awkward.path / "target_prices.parquet", FEED_COLUMNS)
+    run = StreamRun(tmp_path, state_partitions=1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    live = feeds.start_weekly_prices(stack_feeds(target=trades), read_counties(spark, ["A"]), run)
+    live.wait()
+    assert live.queries[0].lastProgress.stateOperators[0].numShufflePartitions == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_release_upsert(spark, awkward, shuffled, run, after_a_crash):
     stream = shuffled("weekly_releases", RELEASE_COLUMNS)
     result = after_a_crash(lambda: releases.start_release_upsert(stream, run))
@@ -115,6 +127,16 @@ def test_a_resent_file_withdraws_its_earlier_records(spark, awkward, tmp_path, r
     assert dict(reasons.collect()) == {"empty": 2, "missing_columns": 3, "ragged": 4}
 
 
+def test_csv_files_can_be_streamed_from_their_folder(spark, tmp_path, run):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lines = ["County,WholeSale,Date,Commodity_Classification", "A,40,2025-01-08,White_Maize"]
+    (inbox / "trades.csv").write_text("\n".join(lines))
+    files = read_delivery_folder(spark, inbox, "target", as_stream=True)
+    result = deliveries.start_file_ingest(files, read_counties(spark, ["A"]), run).wait()
+    assert_same_rows(result, [("target", "A", week(0), 40.0, 1, 1)])
+
+
 def test_a_week_is_published_once_when_it_closes(spark, tmp_path, run, after_a_crash):
     def trade(day, price, received_at, county="Alder", commodity="White_Maize"):
         return county, None, commodity, day, price, datetime.fromisoformat(received_at)
