@@ -28,6 +28,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "row
     """Sort the rows and add ``name``, their place in the whole order, from 1 and without gaps.
 
     Each range partition numbers its own rows, and is then shifted by the sizes of those before it.
+    A task that is retried must find the same sort values, so store floating-point sums first.
     """
     ordered = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _PLACE_BITS).cast("int")
@@ -63,6 +64,7 @@ def exact_quantiles(
     buckets, and counts again within just the bucket that holds a wanted rank, until the value of
     that rank is known. Only histograms of bounded size leave the executors, and each pass narrows
     the search some thousandfold. Nulls are skipped, and a group without values is left out.
+    Every pass must see the same values, so ``rows`` should come from a stored table.
     """
     values = rows.select(F.col(group).alias("group"), F.col(value).cast("double").alias("value"))
     values = values.where("value IS NOT NULL")

@@ -52,7 +52,8 @@ def backward_fill(value: Column | str, keys: Sequence[str]) -> Column:
     This runs backwards through the series, because a frame that looks ahead takes quadratic time.
     """
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("week_start"))
-    return F.last(value, True).over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
+    from_the_end = newest_first.rowsBetween(Window.unboundedPreceding, 0)
+    return F.last(value, ignorenulls=True).over(from_the_end)
 
 
 def fill_both_ways(value: Column | str, keys: Sequence[str]) -> Column:

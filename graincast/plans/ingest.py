@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graincast.operators.price_files import (
     DELIVERY_SCHEMA,
@@ -29,6 +30,11 @@ class Ingested(NamedTuple):
     records: DataFrame
     quarantine: DataFrame
 
+    def as_feed(self, feed: str) -> DataFrame:
+        """One feed's records, in the form in which the other jobs take a feed."""
+        rows = self.records.where(F.col("feed") == feed).drop("feed")
+        return rows.withColumnsRenamed({"observed_at": "price_date", "price": "wholesale"})
+
 
 def run_ingest(spark: SparkSession, *, deliveries: Source, output_dir: PathLike) -> Ingested:
     """Load the deliveries that no earlier run has seen, setting bad files and records aside.

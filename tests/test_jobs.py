@@ -9,8 +9,10 @@ import pytest
 from graincast import cli
 from graincast.errors import InputError, NotEnoughDataError
 from graincast.operators.panels import PANEL_SCHEMA
+from graincast.operators.weekly import weekly_prices
 from graincast.plans import forecast, rolling
 from graincast.plans.exploration import export_panel, run_feed_profile
+from graincast.plans.feeds import Feeds
 from graincast.plans.ingest import run_ingest
 from graincast.plans.releases import run_release_upsert, run_scoring
 from graincast.settings import ForecastSettings
@@ -239,9 +241,11 @@ def test_a_folder_of_files_is_loaded_once_despite_stops_and_reruns(spark, tmp_pa
     assert sorted(row.price for row in ingest().records.collect()) == [30, 40, 41]
     deliver("c.csv", "Wholesale", maize("Birch", [42]), at=3000)
     ingest()
-    records, quarantine = ingest()
-    assert sorted(row.price for row in records.collect()) == [30, 42]
+    ingested = ingest()
+    feeds = Feeds.open(spark, ingested.as_feed("proxy"), ingested.as_feed("target"), COUNTIES)
+    loaded = [("proxy", "Alder", week(0), 30.0, 1, 1), ("proxy", "Birch", week(0), 42.0, 1, 1)]
+    assert_same_rows(weekly_prices(feeds.raw, feeds.counties), loaded)
     assert_same_rows(
-        quarantine.select("file_name", "record_no", "reason", "detail"),
+        ingested.quarantine.select("file_name", "record_no", "reason", "detail"),
         [("a.csv", 2, "ragged", "too short"), ("b.csv", None, "missing_columns", "Wholesale")],
     )
