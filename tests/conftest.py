@@ -28,6 +28,9 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # With one class loader, local tasks reuse the code that planning already compiled.
+            "spark.sql.artifact.isolation.enabled": "false",
             # Clocks here change at midnight, which would expose any use of the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",
         },
