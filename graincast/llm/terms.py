@@ -23,7 +23,9 @@ STEM_LENGTHS = range(2, 11)
 # A term marks a class if it is this many times as frequent there as elsewhere.
 MIN_ODDS_RATIO = 20
 # Further uses of a term in one text are no new evidence.
-_USES_PER_TEXT = 3
+_USES_PER_TEXT = 5
+# A shorter stem risks fitting harmless words, so each letter dropped must gain this factor.
+_GAIN_PER_LETTER = 1.03
 
 
 class TermHits(NamedTuple):
@@ -91,10 +93,11 @@ def marking_terms(examples: DataFrame, max_terms: int) -> list[str]:
     def surprise(found: Column, share: float) -> Column:
         return F.coalesce(found * F.log(found / (F.col("uses") * share)), F.lit(0))
 
-    evidence = F.round(surprise(inside, base) + surprise(outside, 1 - base), 6)
-    is_specific = inside * (1 - base) >= MIN_ODDS_RATIO * outside * base
-    marking = totals.where(is_specific & (F.col("texts") > 1.5) & (evidence > math.log(tested)))
-    strongest = marking.orderBy(-evidence, -F.length("term"), "term").limit(max_terms)
+    evidence = surprise(inside, base) + surprise(outside, 1 - base)
+    surplus = inside - outside * (MIN_ODDS_RATIO * base / (1 - base))
+    strength = F.round(surplus * F.pow(F.lit(_GAIN_PER_LETTER), F.length("term")), 6)
+    marking = totals.where((strength > 0) & (F.col("texts") > 1.5) & (evidence > math.log(tested)))
+    strongest = marking.orderBy(-strength, "term").limit(max_terms)
     return [row.term for row in strongest.collect()]
 
 

@@ -35,6 +35,9 @@ _MINED_VOTERS = 6
 _RATE_WORDS = 100
 _LASSO, _RIDGE, _DESCENT_STEPS = 0.05, 0.01, 1500
 
+# The training sample is drawn evenly from these strata, so rare kinds of document are in it.
+_NO_VOTES, _OVERRULED, _LIKELY_TOXIC, _KNOWN_CLEAN, _KNOWN_TOXIC = range(5)
+
 
 @dataclass(frozen=True)
 class TermFeatures:
@@ -119,15 +122,17 @@ def fit_toxicity_classifier(
     voters = Voters({**lexicons, **mined}, patterns)
 
     ballot = map_texts("text", lambda texts: pa.array(voters.vote(texts)), "bigint")
-    ballots = materialize(docs.select("doc_id", ballot.alias("votes")))
-    label_model, strata = _weigh_votes(ballots, seeds, voters)
+    ballots = docs.select("doc_id", ballot.alias("votes")).join(seeds, "doc_id", "left")
+    label_model, strata = _weigh_votes(materialize(ballots), voters)
 
     def posterior(texts: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(voters.unpack(voters.vote(texts))))
 
     sample = labelled_sample(docs, strata, readable("text"), sample_per_class)
-    sample = sample.withColumnRenamed("value", "text")
-    sample = materialize(sample.withColumn("chance", map_texts("text", posterior, "double")))
+    stratum = F.col("label")
+    known = F.when(stratum == _KNOWN_TOXIC, 1.0).when(stratum == _KNOWN_CLEAN, 0.0)
+    chance = F.coalesce(known, map_texts("text", posterior, "double"))
+    sample = materialize(sample.withColumnRenamed("value", "text").withColumn("chance", chance))
     discovered = marking_terms(one_per_wording(sample), max_terms)
     features = TermFeatures(list(dict.fromkeys(voters.terms + discovered)), len(voters.terms))
     return ToxicityClassifier(voters, label_model, features, *_fit_logistic(sample, features))
@@ -156,21 +161,25 @@ def _mine_lexicons(
     return {f"mined_{number}": chosen[number::voters] for number in range(voters)}
 
 
-def _weigh_votes(
-    ballots: DataFrame, seeds: DataFrame, voters: Voters
-) -> tuple[LabelModel, DataFrame]:
-    """The label model, and each document's stratum: no votes, overruled votes, or toxic."""
-    tally = ballots.join(seeds, "doc_id", "left").groupBy("votes", "label").count().toArrow()
+def _weigh_votes(ballots: DataFrame, voters: Voters) -> tuple[LabelModel, DataFrame]:
+    """The label model, and each document's ``doc_id`` with its stratum as ``label``."""
+    tally = ballots.groupBy("votes", "label").count().toArrow()
     tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes, known = tally["votes"].to_numpy(), tally["label"].cast(pa.float64()).to_numpy()
     model = fit_label_model(voters.unpack(votes), tally["count"].to_numpy(), known)
 
     seen = np.unique(votes)
-    stratum = np.where(model.posterior(voters.unpack(seen)) >= 0.5, 2, seen > 0)
-    rows = zip(seen.tolist(), stratum.tolist(), strict=True)
+    rows = zip(seen.tolist(), model.posterior(voters.unpack(seen)).tolist(), strict=True)
     # There are at most 2 ** MAX_VOTERS patterns of votes.
-    strata = F.broadcast(literal_table(ballots.sparkSession, rows, "votes bigint, label int"))
-    return model, ballots.join(strata, "votes")
+    chances = F.broadcast(literal_table(ballots.sparkSession, rows, "votes bigint, chance double"))
+    stratum = (
+        F.when(F.col("label") == 1, _KNOWN_TOXIC)
+        .when(F.col("votes") == 0, _NO_VOTES)
+        .when(F.col("label") == 0, _KNOWN_CLEAN)
+        .when(F.col("chance") >= 0.5, _LIKELY_TOXIC)
+        .otherwise(_OVERRULED)
+    )
+    return model, ballots.join(chances, "votes").select("doc_id", stratum.alias("label"))
 
 
 def _fit_logistic(sample: DataFrame, features: TermFeatures) -> tuple[np.ndarray, float]:
