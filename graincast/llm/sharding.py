@@ -32,6 +32,7 @@ MAX_HISTOGRAM_CELLS = 2**16
 RUN_BYTES, MIN_RUNS = 2**25, 1024
 
 _COORDINATE_BITS, _GROUP_BITS, _ID_BITS = 16, 22, 24
+_TIE_BITS = _GROUP_BITS + _ID_BITS
 
 
 def record_size() -> Column:
@@ -132,7 +133,7 @@ class KdTree:
             if low != high:
                 share = (point["values"][axis] / 2 - low / 2) / (high / 2 - low / 2)
                 coordinate = F.coalesce(F.floor(share * (2**_COORDINATE_BITS - 1)), coordinate)
-            keys.append(F.shiftleft(coordinate, _GROUP_BITS + _ID_BITS) + point["tie"])
+            keys.append(F.shiftleft(coordinate, _TIE_BITS) + point["tie"])
         return F.array(*keys)
 
 
@@ -197,7 +198,8 @@ def _cut_level(tree: KdTree, level: int, points: DataFrame, goal: _Goal) -> None
     for node in _measure_nodes(placed, len(tree.ranges)):
         if node.end - node.first > 1:
             border = (node.first + node.end) // 2
-            widths = [high - low for low, high in zip(node.lows, node.highs, strict=True)]
+            extents = zip(node.lows, node.highs, strict=True)
+            widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in extents]
             axis = tree.axes[border] = widths.index(max(widths))
             # Aiming at the border's place in the whole corpus keeps misses from adding up.
             wanted = border * goal.shard_bytes - bytes_before
