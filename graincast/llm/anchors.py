@@ -137,7 +137,7 @@ def _mask(bits: Iterator[int]) -> int:
 
 
 def _deal_into_tiles(visits: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Send each visitor down one column of its anchor's tiles, and each resident along one row too."""
+    """Send each visitor down a column of its anchor's tiles, and each resident along a row too."""
     rows, columns = F.coalesce("tile_rows", F.lit(1)), F.coalesce("tile_columns", F.lit(1))
     own_row = F.pmod(F.xxhash64("fingerprint"), rows)
     own_column = F.pmod(F.hash("fingerprint"), columns)

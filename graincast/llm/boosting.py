@@ -70,8 +70,8 @@ def fit_forest(
         places = np.zeros(len(rows), np.intp)
         for level in range(boosting.depth):
             width = 2**level
-            histograms = (_histograms(binned, places, width, boosting, v) for v in (slopes, curvatures))
-            feature, last_left_bin = _best_splits(*histograms, boosting)
+            sums = (_histograms(binned, places, width, boosting, v) for v in (slopes, curvatures))
+            feature, last_left_bin = _best_splits(*sums, boosting)
             forest.features[tree, width - 1 : 2 * width - 1] = feature
             forest.thresholds[tree, width - 1 : 2 * width - 1] = edges[feature, last_left_bin]
             own_bins = binned[feature[places], np.arange(len(rows))]

@@ -88,7 +88,8 @@ def read_turns(formatted: Column) -> Column:
     """The array of (role, text) from which a formatted text was made, merged turns apart again."""
 
     def turns_of(block: Column) -> Column:
-        role = unescape(F.substr(F.substring_index(block, OTHER_TEXT, 1), F.lit(len(OTHER_ROLE) + 1)))
+        heading = F.substring_index(block, OTHER_TEXT, 1)
+        role = unescape(F.substr(heading, F.lit(len(OTHER_ROLE) + 1)))
         for name, (opener, _) in ROLE_MARKERS.items():
             role = F.when(block.startswith(opener), name).otherwise(role)
         texts = F.split(F.split(block, _any_of(_OPENERS), 2)[1], re.escape(NEXT))
@@ -111,8 +112,8 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
     """Read each formatted conversation back, and digest it for comparison with its source.
 
     The result has conv_id, n_turns, turns_sha256 (of role and text, each followed by a line feed),
-    loss_chars, loss_sha256 (of the masked texts, with nothing between) and formatted_chars. A digest
-    needs its input in one piece, so the segments of a long conversation do meet in one row here.
+    loss_chars, loss_sha256 (of the masked texts, with nothing between) and formatted_chars. A
+    digest needs its input in one piece, so a long conversation's segments do meet in one row here.
     """
     text = F.col("formatted")
     parsed = formatted.withColumn("turns", read_turns(text))

@@ -36,8 +36,8 @@ def spanning_stars(firsts: np.ndarray, seconds: np.ndarray) -> pa.RecordBatch:
 def component_roots(edges: DataFrame, edges_in_memory: int = 2**20) -> DataFrame:
     """The ``root``, or least reachable node, of each ``node`` that is not itself one.
 
-    ``edges`` has the columns of ``EDGE_SCHEMA``, without nulls. Loops and repeats do no harm. A task
-    holds about ``edges_in_memory`` edges at a time, which does not affect the result.
+    ``edges`` has the columns of ``EDGE_SCHEMA``, without nulls. Loops and repeats do no harm. A
+    task holds about ``edges_in_memory`` edges at a time, which does not affect the result.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -172,7 +172,8 @@ class PieceMatcher:
                 item = self._items[number]
                 origin = end + 1 - item.edges[piece + 1]
                 is_covered = number in verified and abs(origin - verified[number]) <= item.budget
-                if is_covered or least.get(number) == 0 or not item.fits_around(piece, text, origin):
+                is_settled = is_covered or least.get(number) == 0
+                if is_settled or not item.fits_around(piece, text, origin):
                     continue
                 # Twice the margin that this hit needs also covers the quotation's other hits.
                 verified[number], length, margin = origin, item.edges[-1], 2 * item.budget
@@ -198,7 +199,9 @@ def _item_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[list[tupl
     yield block
 
 
-def _leaks_in_text(benchmark: DataFrame, block: list[tuple[Any, str]], search: LeakSearch) -> Column:
+def _leaks_in_text(
+    benchmark: DataFrame, block: list[tuple[Any, str]], search: LeakSearch
+) -> Column:
     id_type = benchmark.select("item_id").schema[0].dataType
     kind = ArrayType(StructType().add("item_id", id_type).add("distance", "integer"))
     arrow_kind = to_arrow_type(kind)

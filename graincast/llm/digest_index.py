@@ -44,7 +44,7 @@ class DigestIndex:
 
     @classmethod
     def build(cls, keys: DataFrame, shards: int | None = None) -> DigestIndex:
-        """Index these keys. ``shards`` is fixed for good, so give it if the index will grow much."""
+        """Index these keys. ``shards`` is fixed for good, so give it if much will be added."""
         ledger = materialize(keys.groupBy("key").agg(F.count("*").alias("change")))
         shards = shards or max(math.ceil(ledger.count() / KEYS_PER_SHARD), MIN_SHARDS)
         return cls(shards, ledger, _fill_filters(_with_shard(ledger, shards)))
@@ -56,7 +56,7 @@ class DigestIndex:
         return cls(shards, *(spark.read.parquet(join_path(path, n)) for n in ("ledger", "filters")))
 
     def save(self, path: PathLike) -> None:
-        """Write the index, with its ledger compacted, to a new folder. It loads only if complete."""
+        """Write the index, its ledger compacted, to a new folder. It loads only once complete."""
         _balances(self.ledger).write.parquet(join_path(path, "ledger"))
         self.filters.write.parquet(join_path(path, "filters"))
         Location(self.ledger.sparkSession, join_path(path, "shards")).write_text(str(self.shards))

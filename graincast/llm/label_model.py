@@ -20,7 +20,7 @@ _MAX_STEPS = 100
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[y, p, j]`` is how often voter ``j`` fires under label ``y`` if its parent voted ``p``.
+    """``rates[y, p, j]`` is how often voter ``j`` fires given label ``y`` and parent vote ``p``.
 
     ``parents[j]`` is -1 for an independent voter. ``accuracies[j]`` is the estimated share of label
     1 where ``j`` fires, and ``correlations`` are those between the voters once the label is known.
@@ -45,7 +45,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
     """Fit to distinct rows of ``votes`` and their ``counts``. ``known`` is a row's label or NaN.
 
     No label need be known: a vote is then assumed to point to label 1. Known rows together weigh at
-    least as much as the others, so that a few of them anchor the meaning of the label in any corpus.
+    least as much as the others, so that a few of them anchor the label's meaning in any corpus.
     """
     is_known = ~np.isnan(known)
     boost = max(counts[~is_known].sum() / max(counts[is_known].sum(), 1), 1)

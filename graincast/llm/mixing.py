@@ -46,14 +46,14 @@ def repetition_rates(
     """
     numbers = [epochs, *(weights or {}).values()]
     if temperature <= 0 or not all(math.isfinite(value) and value >= 0 for value in numbers):
-        raise ValueError("Weights and epochs must be finite and not negative, temperature positive.")
+        raise ValueError("Need finite, not negative weights and epochs, and a temperature over 0.")
     measure = text_bytes() if size is None else F.greatest(size, F.lit(0))
     sources = materialize(docs.groupBy("source").agg(F.sum(measure).alias("size")))
     if weights is None:
         weighted = sources.withColumn("weight", F.pow("size", 1 / temperature))
     else:
         given = literal_table(docs.sparkSession, weights.items(), "name string, weight double")
-        weighted = sources.join(given, F.col("source").cast("string").eqNullSafe(given.name), "left")
+        weighted = sources.join(given, F.expr("string(source) <=> name"), "left")
     weight = F.when((F.col("size") > 0) & (F.col("weight") > 0), F.col("weight"))
     all_size, all_weight = weighted.agg(F.sum("size"), F.sum(weight)).first()
     share = weight / F.lit(all_weight).cast("double")

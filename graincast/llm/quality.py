@@ -74,7 +74,7 @@ def fit_quality_classifier(
     every text scores as that class, and without any example every text scores one half.
     """
     known = labels.select("doc_id", F.col("quality").cast("boolean").cast("int").alias("label"))
-    statistics = map_texts("text", lambda texts: matrix_to_lists(_as_matrix(texts)), "array<double>")
+    statistics = map_texts("text", lambda run: matrix_to_lists(_as_matrix(run)), "array<double>")
     sample = labelled_sample(docs, known, statistics, sample_per_class).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("rank", "ascending")])
     rows = lists_to_matrix(sample["value"], len(document_statistics(pa.array([""]))))
@@ -120,7 +120,7 @@ def _word_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     adjacent = owners[1:] == owners[:-1]
     pair_owners, firsts, seconds = owners[1:][adjacent], codes[:-1][adjacent], codes[1:][adjacent]
     pairs = firsts.astype(np.int64) * len(vocabulary) + seconds
-    distinct_pair_owners, _, pair_repeats = count_pairs(pair_owners, pairs)
+    pair_users, _, pair_repeats = count_pairs(pair_owners, pairs)
     return {
         "words": words,
         "mean_word_length": _share(np.bincount(owners, lengths, n), words),
@@ -130,7 +130,7 @@ def _word_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "distinct_word_share": _share(np.bincount(distinct_owners, minlength=n), words),
         "top_word_share": _share(_largest(distinct_owners, repeats, n), words),
         "stutter_share": _share(np.bincount(pair_owners, firsts == seconds, n), words),
-        "repeated_pair_share": _share(np.bincount(distinct_pair_owners, pair_repeats - 1, n), words),
+        "repeated_pair_share": _share(np.bincount(pair_users, pair_repeats - 1, n), words),
     }
 
 

@@ -85,8 +85,9 @@ def shard_documents(
 
     count = shards or max(math.ceil(total / target_bytes), 1)
     tree = KdTree(count, list(zip(lows, highs, strict=True)))
+    goal = _Goal(total / count, tolerance * total / count, largest / 2)
     for level in range(tree.depth):
-        _cut_level(tree, level, points, _Goal(total / count, tolerance * total / count, largest / 2))
+        _cut_level(tree, level, points, goal)
     runs = math.ceil(max(total / RUN_BYTES, MIN_RUNS) / count)
     return _place(docs, point, points, tree, runs)
 
@@ -161,7 +162,7 @@ class _MedianSearch:
         return needed if self._in_one_group() else max(needed, _ID_BITS)
 
     def narrow(self, cells: list[tuple[int, int, int]], goal: _Goal) -> None:
-        """Move into the cell (low, high, bytes) that holds the cut, and settle if an edge will do."""
+        """Move into the cell (low, high, bytes) with the cut, and settle if an edge will do."""
         for self.low, self.high, size in sorted(cells):
             self.wanted -= size
             if self.wanted <= 0:
@@ -233,7 +234,8 @@ def _histograms(
         bounds = {"low": search.low, "high": search.high, "shift": search.shift(cell_bits)}
         ranges[border] = {"axis": tree.axes[border], **bounds}
     border = F.shiftright(F.col("first") + F.col("end"), 1)
-    sought = array_literal(ranges, "struct<axis: int, low: bigint, high: bigint, shift: int>")[border]
+    by_border = array_literal(ranges, "struct<axis: int, low: bigint, high: bigint, shift: int>")
+    sought = by_border[border]
     key = F.col("keys")[sought["axis"]]
     inside = placed.where((border > F.col("first")) & key.between(sought["low"], sought["high"]))
     cell = F.call_function("shiftright", key, sought["shift"])
@@ -263,7 +265,8 @@ def _place(docs: DataFrame, point: Column, points: DataFrame, tree: KdTree, runs
     starts = materialize(sizes.select("run", rows_before - F.col("count")).toDF(owner, first_slot))
 
     routed = docs.withColumn(at, point).withColumn(run, run_of(F.col(at)))
-    routed = routed.withColumn(at, F.col(at)["tie"]).join(starts, F.col(run) == F.col(owner), "left")
+    routed = routed.withColumn(at, F.col(at)["tie"])
+    routed = routed.join(starts, F.col(run) == F.col(owner), "left")
     # Numbering the repeats of a row lets them scatter through their run.
     by_row = Window.partitionBy(run).orderBy(at, "doc_id")
     numbered = routed.withColumn(repeat, F.row_number().over(by_row) - F.rank().over(by_row))

@@ -20,8 +20,12 @@ LEXICONS = {
         "brainless", "despicable", "disgusting", "dumb", "filthy", "garbage", "pathetic",
         "repulsive", "stupid", "trash", "ugly", "useless", "vile", "worthless",
     ),
-    "profanity": ("arse", "asshole", "bitch*", "bullshit", "crap", "damn", "fuck*", "piss*", "shit*"),
-    "violence": ("exterminate", "kill", "lynch", "murder", "slaughter", "stab", "strangle", "torture"),
+    "profanity": (
+        "arse", "asshole", "bitch*", "bullshit", "crap", "damn", "fuck*", "piss*", "shit*",
+    ),
+    "violence": (
+        "exterminate", "kill", "lynch", "murder", "slaughter", "stab", "strangle", "torture",
+    ),
 }
 
 # Abusive turns of phrase, as RE2 patterns.
@@ -41,7 +45,7 @@ MAX_VOTERS = 20
 
 
 class Voters:
-    """One voter per lexicon and per pattern, and two for repeated and for dense use of any terms."""
+    """One voter per lexicon and per pattern, and two for repeated and dense use of any terms."""
 
     def __init__(self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str]) -> None:
         self.names = [*lexicons, *patterns, "repeated", "dense"]

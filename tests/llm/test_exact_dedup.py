@@ -76,7 +76,8 @@ def test_copies_are_marked_as_by_brute_force(spark, rng, monkeypatch, request, a
         request.getfixturevalue("many_partitions")
     long = corpus.prose(rng, 50_000)
     texts = ["Straße", "STRAßE", "STRASSE", "É", "é", "é ", long, long.upper(), long + "."]
-    rows = [*corpus.odd_rows(rng), *enumerate([*texts, *["same"] * 50]), (None, "SAME"), (3, "same")]
+    rows = [*corpus.odd_rows(rng), *enumerate([*texts, *["same"] * 50])]
+    rows += [(None, "SAME"), (3, "same")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
 
     expected = list(mark_by_brute_force(rows))

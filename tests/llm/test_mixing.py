@@ -64,7 +64,8 @@ def test_the_mixture_has_the_shares_and_one_order_on_any_partitions(sources, con
 
 def test_odd_rows_pass_through_whole(spark, rng):
     rows = corpus.odd_rows(rng)
-    docs = corpus.with_clashing_columns(corpus.documents(spark, rows)).withColumn("copies", F.lit(""))
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
+    docs = docs.withColumn("copies", F.lit(""))
     mixed = mix_sources(docs, repetition_rates(docs, epochs=9))
     assert {(row.doc_id, row.text) for row in mixed.collect()} == set(rows)
     assert mixed.columns == [*docs.columns, "copy_no", "shuffle_key"]

@@ -75,14 +75,14 @@ def test_documents_are_grouped_as_by_brute_force_and_one_of_each_stays(spark, rn
     for number in range(40):
         words[rng.randrange(len(words))] = "edited"
         rows.append((100 - number, " ".join(words)))
-    texts = ["A b", "a\vB", "a\N{NO-BREAK SPACE}b", "é \N{CAT} é", "a b c d", "a b c d e", "a " * 9]
-    rows += enumerate(texts)
+    texts = ["A b", "a\vB", "a\N{NO-BREAK SPACE}b", "é \N{CAT} é", "a b c d", "a b c d e"]
+    rows += enumerate([*texts, "a " * 9])
 
     prints = [fingerprint(text) for _, text in rows]
     roots = least_reachable(prints, close_pairs(set(prints), 4))
     expected = []
     for (doc_id, _), own in zip(rows, prints, strict=True):
-        ids = [row[0] for row, other in zip(rows, prints, strict=True) if roots[other] == roots[own]]
+        ids = [row[0] for row, its in zip(rows, prints, strict=True) if roots[its] == roots[own]]
         least = min((member for member in ids if member is not None), default=None)
         expected.append((doc_id, f"{own:016x}", least, len(ids)))
 

@@ -26,8 +26,8 @@ def test_a_query_equals_its_statement(spark, sample, run, sql):
 
 def test_verbatim_quotations_are_the_leaks_at_distance_zero(spark, sample):
     found = queries.benchmark_leaks(spark, sample.folder).where("least_distance = 0")
-    sql = "SELECT DISTINCT doc_id, true AS leaks FROM documents d JOIN benchmark b ON b.text IN d.text"
-    assert_same_rows(found.select("doc_id", "contaminated"), sample.sql(sql))
+    sql = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
+    assert_same_rows(found.where("contaminated").select("doc_id"), sample.sql(sql))
 
 
 def test_held_out_languages(spark, sample):

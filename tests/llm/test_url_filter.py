@@ -32,7 +32,7 @@ def judge_by_brute_force(url, rules):
 def test_worked_cases(spark):
     long_host, long_path = "a." * 20_000 + "com", "/de/" + "x" * 100_000
     cases = {
-        "https://WWW.Example.ORG/en/17?q=/": ("www.example.org", "/en/17", "example.org/en/1", "block"),
+        "x://WWW.Example.ORG/en/17?q=/": ("www.example.org", "/en/17", "example.org/en/1", "block"),
         "https://example.org/EN/1": ("example.org", "/EN/1", "org/", "allow"),
         "https://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
         "https://example.org#/es/": ("example.org", "", None, "allow"),
