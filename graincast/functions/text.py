@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,19 +38,25 @@ def contains_pattern(text: Column, pattern: str) -> Column:
     return text.contains(pattern) if re.escape(pattern) == pattern else text.rlike(pattern)
 
 
-def read_timestamp(text: Column, date_format: str | None = None) -> Column:
-    """Read ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``, or ``date_format``, without a time zone."""
-    if date_format is None:
+def read_timestamp(text: Column, formats: str | Sequence[str] = ()) -> Column:
+    """Read a time without zone by the first of some Spark datetime patterns that fits it whole.
+
+    Without any, it must be ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``.
+    """
+    if not formats:
         return F.when(text.rlike(_ISO_DATE), text.try_cast("timestamp_ntz"))
-    pattern = F.lit(date_format)
-    return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
+    if not isinstance(formats, str):
+        return F.coalesce(*(read_timestamp(text, pattern) for pattern in formats))
+    pattern = F.lit(formats)
+    fits = text.rlike(_shape_of(formats)) & F.try_to_timestamp(text, pattern).isNotNull()
+    return F.when(fits, F.to_timestamp_ntz(text, pattern))
 
 
-def read_day(text: Column, date_format: str | None = None) -> Column:
+def read_day(text: Column, formats: str | Sequence[str] = ()) -> Column:
     """The day of :func:`read_timestamp`, without the cost of building the time of day."""
-    if date_format is None:
+    if not formats:
         return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
-    return read_timestamp(text, date_format).cast("date")
+    return read_timestamp(text, formats).cast("date")
 
 
 def read_number(text: Column) -> Column:
@@ -57,3 +64,18 @@ def read_number(text: Column) -> Column:
     number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     # The remainder keeps a finite number and turns an overflow into NaN, without parsing twice.
     return F.nanvl(number % float("inf"), F.lit(None))
+
+
+def _shape_of(pattern: str) -> str:
+    """A regular expression that holds the numbers of a datetime pattern to their full width."""
+
+    def shape(token: re.Match) -> str:
+        if token[0] == "yyyy":
+            return r"(?!0000)\d{4}"
+        if token[0] in ("yy", "MM", "dd", "HH", "mm", "ss"):
+            return r"\d\d"
+        if token[1]:
+            return ".+"
+        return {"[": "(?:", "]": ")?"}.get(token[0]) or re.escape(token[0].strip("'") or "'")
+
+    return r"\A" + re.sub(r"([A-Za-z])\1*|'[^']*'|.", shape, pattern) + r"\z"

@@ -9,9 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graincast.functions.csv_text import (
+    VALUE_COUNTS,
+    count_values,
+    data_records,
+    has_broken_quote,
+    header_names,
+    header_record,
+    inferred_type,
+    split_fields,
+    unquote,
+)
 from graincast.functions.text import read_number, read_timestamp
 from graincast.operators.cleaning import TARGET
 from graincast.operators.tables import flag_listed, stack
+from graincast.sources.scratch import materialize
 
 FILE_KEY = ["feed", "file_name"]
 DELIVERY_SCHEMA = "file_id bigint, feed string, file_name string, received_at timestamp_ntz"
@@ -32,12 +44,14 @@ REQUIRED_HEADERS = {
 TARGET_PRICE_HEADER = "WholeSale"
 PROXY_PRICE_HEADER = "Wholesale"
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_ALL_THE_REST = 2**31 - 2
-# Possessive repeats never backtrack, so a match takes linear time and no stack however long it is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf"(?:{_QUOTED}|[^,\r\n]++|,|\r(?!\n))++"
-_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+# The columns of the raw table into which files of both feeds are stacked, and their header names.
+RAW_HEADERS = {
+    **REQUIRED_HEADERS,
+    "market": "Market",
+    "remarks": "Remarks",
+    "proxy_wholesale": PROXY_PRICE_HEADER,
+    "target_wholesale": TARGET_PRICE_HEADER,
+}
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -66,19 +80,18 @@ def split_records(deliveries: DataFrame) -> DataFrame:
         .otherwise("loaded")
     )
     files = (
-        deliveries.withColumn("csv_text", _without_mark(F.col("csv_text")))
-        .withColumn("header", F.regexp_extract("csv_text", _RECORD, 0))
-        .withColumn("header", _fields(F.col("header")))
+        deliveries.withColumn("header", header_record(F.col("csv_text")))
+        .withColumn("header", split_fields(F.col("header")))
         .withColumns({**places, "n_fields": F.size("header")})
         .withColumn("missing_columns", F.concat_ws(",", *missing))
         .withColumn("status", status)
     )
 
-    after_header = F.slice(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0), 2, _ALL_THE_REST)
+    after_header = data_records(F.col("csv_text"))
     is_ragged = F.size("fields") != F.col("n_fields")
     return (
         files.select("*", F.posexplode_outer(after_header).alias("place", "record"))
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", split_fields(F.col("record")))
         .withColumns({name: F.get("fields", f"{name}_at") for name in required})
         .select(
             *deliveries.drop("csv_text").columns,
@@ -86,7 +99,7 @@ def split_records(deliveries: DataFrame) -> DataFrame:
             "missing_columns",
             (F.col("place") + 1).alias("record_no"),
             F.when(is_ragged, F.col("record")).alias("ragged_record"),
-            *(_unquote(F.col(name)).alias(name) for name in required),
+            *(unquote(F.col(name)).alias(name) for name in required),
         )
     )
 
@@ -144,24 +157,63 @@ def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     return flagged.withColumns(overrides).drop("is_latest")
 
 
-def _without_mark(text: Column) -> Column:
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+def stack_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Every data record of every delivery under ``RAW_HEADERS``, whatever its file's header.
 
+    A value is null if it is empty, if its file lacks the column or if its record ends before it. A
+    record that cannot be aligned has a ``reason`` and its text as ``detail``.
+    """
+    values = (
+        unquote(F.get("fields", F.array_position("header", header).cast("int") - 1)).alias(name)
+        for name, header in RAW_HEADERS.items()
+    )
+    detail = F.when(F.isnotnull("reason"), F.col("record")).alias("detail")
+    records = _aligned_records(deliveries).where("record_no IS NOT NULL")
+    return records.select("file_id", "record_no", *values, "reason", detail)
 
-def _place_in_header(name: Column) -> Column:
-    """The index of a name, bare or quoted, among the header's fields; -1 if it is absent."""
-    spellings = (name, F.concat(F.lit('"'), name, F.lit('"')))
-    return F.greatest(*(F.array_position("header", text) for text in spellings)).cast("int") - 1
+
+def infer_column_types(deliveries: DataFrame) -> DataFrame:
+    """Per file and header column: its value counts, and its type in that file and in its feed."""
+    columns = _aligned_records(deliveries).select(
+        "file_id",
+        "feed",
+        F.expr("record_no IS NOT NULL AND reason IS NULL AS is_value"),
+        "fields",
+        F.posexplode("header").alias("place", "column_name"),
+    )
+    value = F.when(F.col("is_value"), unquote(F.get("fields", "place")))
+    by_file = columns.withColumn("value", value).groupBy("file_id", "place", "feed", "column_name")
+    by_file = materialize(by_file.agg(*count_values(F.col("value"), F.col("is_value"))))
+    sums = (F.sum(name).alias(name) for name in VALUE_COUNTS)
+    by_feed = by_file.groupBy("feed", "column_name").agg(*sums)
+    feed_types = by_feed.select("feed", "column_name", inferred_type().alias("feed_type"))
+    return by_file.join(materialize(feed_types), ["feed", "column_name"]).select(
+        "file_id",
+        (F.col("place") + 1).alias("column_no"),
+        "feed",
+        "column_name",
+        "n_values",
+        "n_missing",
+        "n_numeric",
+        inferred_type().alias("file_type"),
+        "feed_type",
+    )
 
 
-def _fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+def _aligned_records(deliveries: DataFrame) -> DataFrame:
+    """Each record's ``fields`` beside its ``header``. A header alone has a null ``record_no``."""
+    text = F.col("csv_text")
+    headed = deliveries.withColumn("header", header_record(text)).where("header != ''")
+    records = headed.withColumn("header", header_names(F.col("header"))).select(
+        "file_id", "feed", "header", F.posexplode_outer(data_records(text)).alias("at", "record")
+    )
+    broken = F.when(has_broken_quote(F.col("record")), "broken_quoting")
+    reason = broken.when(F.size("fields") > F.size("header"), "too_many_fields")
+    split = records.withColumn("fields", split_fields(F.col("record")))
+    return split.withColumns({"record_no": F.col("at") + 1, "reason": reason})
 
 
-def _unquote(field: Column) -> Column:
-    """The value of a field as written in the file; null if it is empty, quoted or not."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    value = F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.when(~field.isin("", '""'), value)
+def _place_in_header(name: Column) -> Column:
+    """The index of a name, bare or quoted, among the header's fields; -1 if it is absent."""
+    spellings = (name, F.concat(F.lit('"'), name, F.lit('"')))
+    return F.greatest(*(F.array_position("header", text) for text in spellings)).cast("int") - 1

@@ -1,4 +1,4 @@
-"""Loading delivered CSV price files into a typed table."""
+"""Loading delivered CSV price files: into a typed table, or stacked as they are."""
 
 from __future__ import annotations
 
@@ -14,12 +14,15 @@ from graincast.operators.price_files import (
     latest_deliveries,
     rejects,
     split_records,
+    stack_deliveries,
     typed_records,
 )
 from graincast.operators.tables import stack
 from graincast.session import run_concurrently
+from graincast.sources.csv_files import CsvFiles, with_inferred_types
 from graincast.sources.filesystem import PathLike, join_path
-from graincast.sources.inputs import Source, read_deliveries
+from graincast.sources.inputs import Source, read_deliveries, require_path
+from graincast.sources.publishing import publish_table
 from graincast.sources.scratch import materialize
 from graincast.sources.stored_tables import BatchTable
 
@@ -62,5 +65,32 @@ def run_ingest(spark: SparkSession, *, deliveries: Source, output_dir: PathLike)
     return Ingested(_of_latest(records.read(), ledger.read()), quarantine.read())
 
 
+def run_stack_deliveries(
+    spark: SparkSession, *, deliveries: Source, output_dir: PathLike
+) -> DataFrame:
+    """The raw records of all deliveries, aligned by header name.
+
+    Those with too many fields or broken quoting are published as ``quarantine/records`` instead.
+    """
+    records = materialize(stack_deliveries(read_deliveries(spark, deliveries)))
+    faulty = records.where("reason IS NOT NULL").select("file_id", "record_no", "reason", "detail")
+    publish_table(faulty, join_path(output_dir, "quarantine", "records"))
+    return records.where("reason IS NULL").drop("reason", "detail")
+
+
+def run_stack_folder(
+    spark: SparkSession, *, folder: PathLike, output_dir: PathLike, infer_types: bool = False
+) -> DataFrame:
+    """Publish a folder of any CSV files as the table ``stacked``, with every column found.
+
+    Records with too many fields or broken quoting are published as ``quarantine/records`` instead.
+    """
+    require_path(spark, folder, "CSV folder")
+    files = CsvFiles(spark, folder, match_case=True)
+    publish_table(files.rejects(), join_path(output_dir, "quarantine", "records"))
+    rows = with_inferred_types(files.rows()) if infer_types else files.rows()
+    return publish_table(rows, join_path(output_dir, "stacked"))
+
+
 def _of_latest(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     return rows.join(latest_deliveries(deliveries).select("file_id"), "file_id", "left_semi")

@@ -1,46 +1,197 @@
-"""Reading headered CSV by column name."""
+"""Reading headered CSV files by column name, without losing a record unnoticed.
+
+Spark's CSV reader binds columns by position, cuts surplus fields off, and lets an unclosed quote or
+a change of line ending swallow the rest of a file. So a first pass over the lines finds each file's
+header and faults. A file whose lines are all whole records is then read line by line, by as many
+tasks as its size calls for. Only a file with a line break inside quotes is read as one text.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Mapping
+from functools import cached_property
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from graincast.errors import InputError
+from graincast.functions import csv_text
 from graincast.functions.text import read_timestamp
+from graincast.operators.ordering import number_rows
+from graincast.operators.tables import stack
 from graincast.sources.filesystem import PathLike
+from graincast.sources.literals import literal_table
 
-# RFC 4180: a quote inside a quoted field is doubled, and spaces belong to the value.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# The names of CSV files, plain or gzipped and in any case, as a glob pattern.
+CSV_FILES = "*.[cC][sS][vV]{,.gz}"
+REJECT_SCHEMA = "file string, record_no bigint, reason string, record string"
+# Each distinct header is a scan of its own in the plan.
+MAX_HEADERS = 1000
 
 
 def read_csv(
     spark: SparkSession,
     path: PathLike,
-    schema: StructType | str | None = None,
     date_columns: Iterable[str] = (),
-    multiline: bool = True,
+    infer_types: bool = False,
+    defaults: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header.
-
-    Spark binds columns by position, so every file's header is checked, and a file with another
-    column order fails the read instead of filling the wrong columns.
+    """Read a CSV file, or stack several by header name in any order and case.
 
     Args:
         spark: The session to read with.
         path: A file, folder or glob pattern.
-        schema: The types of all columns. Without it they are read as text.
         date_columns: Text columns to read as ISO timestamps.
-        multiline: Whether quoted fields may hold line breaks. Turn this off for very large files
-            that have none, so that several tasks can share one file.
+        infer_types: Whether the other columns get the type of their values instead of staying text.
+        defaults: See :meth:`CsvFiles.rows`.
+
+    Raises:
+        InputError: If there is no header, or a record has too many fields or a broken quote.
+    """
+    files = CsvFiles(spark, path)
+    if fault := files.rejects().first():
+        raise InputError(
+            f"Record {fault.record_no} of {fault.file} has {fault.reason.replace('_', ' ')}: "
+            f"{fault.record[:200]!r}. The stack job sets such records aside."
+        )
+    rows = files.rows(defaults)
+    rows = rows.withColumns({name: read_timestamp(_column(name)) for name in date_columns})
+    return with_inferred_types(rows) if infer_types else rows
+
+
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Give each text column the narrowest type that fits all its values, missing ones as nulls."""
+    texts = {name: _column(name) for name, kind in rows.dtypes if kind == "string"}
+    values = rows.select(F.posexplode(F.array(*texts.values()).cast("array<string>")))
+    value = F.nullif("col", F.lit(""))
+    counts = values.groupBy("pos").agg(*csv_text.count_values(value, F.lit(True)))
+    kinds = dict(counts.select("pos", csv_text.inferred_type()).collect())
+    return rows.withColumns(
+        {
+            name: F.when(~text.isin("", *csv_text.MISSING_MARKERS), text).cast(
+                kinds.get(place, "string")
+            )
+            for place, (name, text) in enumerate(texts.items())
+        }
+    )
+
+
+class CsvFiles:
+    """The files at a path. Each of their records is in either :meth:`rows` or :meth:`rejects`.
+
+    Header names that differ only in case are one column. With ``match_case`` they stay apart, and
+    since Spark cannot tell such names apart, the later gets a number, as a repeated name does.
     """
-    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=multiline)
-    # With a null marker that never occurs, a bare empty field is null and a quoted one is ''.
-    rows = reader.csv(str(path), schema=schema, nullValue="\0")
-    return rows.withColumns({name: read_timestamp(F.col(name)) for name in date_columns})
+
+    def __init__(self, spark: SparkSession, path: PathLike, match_case: bool = False) -> None:
+        self._spark = spark
+        self._path = str(path)
+        self._match_case = match_case
+
+    def rows(self, defaults: Mapping[str, Column] | None = None) -> DataFrame:
+        """The sound records as text, under every column that any file has.
+
+        A bare empty field is null, a quoted one is empty, and the last fields of a short record are
+        null. So is a column that a file lacks, unless ``defaults`` derives it from ``_metadata``.
+        """
+        known: dict[tuple[str, int], str] = {}
+        parts = []
+        for layout in self._layouts:
+            names = self._name_columns(layout.header, known)
+            values = {
+                name: csv_text.unquote(F.get("fields", place), keep_quoted_empty=True)
+                for place, name in enumerate(names)
+            }
+            for name, value in (defaults or {}).items():
+                values.setdefault(*self._name_columns([name], known), value.cast("string"))
+            records = self._records(layout)
+            if _may_have_faults(layout):
+                records = records.where(_fault(layout).isNull())
+            parts.append(records.select(*(value.alias(name) for name, value in values.items())))
+        return stack(*parts)
+
+    def rejects(self) -> DataFrame:
+        """The records with too many fields or broken quoting, numbered from 1 in their file."""
+        parts = [literal_table(self._spark, [], REJECT_SCHEMA)]
+        for layout in filter(_may_have_faults, self._layouts):
+            fault = _fault(layout)
+            marked = self._records(layout).select(
+                F.col("_metadata.file_path").alias("file"),
+                _position().alias("position"),
+                fault.alias("reason"),
+                F.when(fault.isNotNull(), F.col("record")).alias("record"),
+            )
+            numbered = number_rows(marked, ["file", "position"])
+            firsts = numbered.groupBy("file").agg(F.min("row_no").alias("first_no"))
+            faulty = numbered.where("reason IS NOT NULL").join(firsts, "file")
+            record_no = "row_no - first_no + 1 AS record_no"
+            parts.append(faulty.selectExpr("file", record_no, "reason", "record"))
+        return stack(*parts)
+
+    @cached_property
+    def _layouts(self) -> list[Row]:
+        """The ``files`` that share a ``header`` and are read alike, in order of their names."""
+        line = F.col("value")
+        lines = self._spark.read.text(self._path).where(F.trim(line) != "")
+        placed = lines.select("_metadata.file_path", _position().alias("position"), line)
+        files = placed.groupBy("file_path").agg(
+            csv_text.header_names(F.min_by(line, "position")).alias("header"),
+            F.some(csv_text.has_broken_quote(line)).alias("spans_lines"),
+            F.max(F.size(csv_text.split_fields(line))).alias("widest"),
+        )
+        has_surplus = ~F.col("spans_lines") & (F.col("widest") > F.size("header"))
+        alike = files.groupBy("header", "spans_lines", has_surplus.alias("has_surplus"))
+        # Spark has listed these paths to plan the scan, so they are known to fit.
+        layouts = alike.agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()
+        if not layouts:
+            raise InputError(f"There is no CSV header at {self._path}.")
+        if len(layouts) > MAX_HEADERS:
+            raise InputError(f"The files at {self._path} have over {MAX_HEADERS} headers.")
+        return sorted(layouts, key=lambda layout: layout.files)
+
+    def _records(self, layout: Row) -> DataFrame:
+        """Each data ``record`` of a layout's files, with its ``fields`` and the ``_metadata``."""
+        reader, is_own = self._spark.read, F.col("_metadata.file_path").isin(layout.files)
+        if layout.spans_lines:
+            texts = reader.text(self._path, wholetext=True)
+            record = F.explode(csv_text.data_records(F.col("value")))
+        else:
+            # With no quote and a separator that never occurs, this only drops each file's header.
+            options = {"header": True, "quote": "", "sep": "￿", "nullValue": "￿"}
+            texts = reader.csv(self._path, "value string", **options)
+            record = F.col("value")
+        records = texts.where(is_own).select("_metadata", record.alias("record"))
+        return records.withColumn("fields", csv_text.split_fields(F.col("record")))
+
+    def _name_columns(self, header: list[str], known: dict[tuple[str, int], str]) -> list[str]:
+        """The column of each header name. Names not seen before are added to ``known``."""
+        names, seen = [], Counter()
+        for written in header:
+            name = written or "unnamed"
+            spelling = name if self._match_case else name.lower()
+            seen[spelling] += 1
+            taken = {other.lower() for other in known.values()}
+            candidates = (f"{name}_{number}" if number > 1 else name for number in count(1))
+            free = next(candidate for candidate in candidates if candidate.lower() not in taken)
+            names.append(known.setdefault((spelling, seen[spelling]), free))
+        return names
+
+
+def _may_have_faults(layout: Row) -> bool:
+    return layout.spans_lines or layout.has_surplus
+
+
+def _fault(layout: Row) -> Column:
+    broken = F.when(csv_text.has_broken_quote(F.col("record")), "broken_quoting")
+    return broken.when(F.size("fields") > len(layout.header), "too_many_fields")
+
+
+def _position() -> Column:
+    """Sorts the rows of one file as they are stored, however the file was split."""
+    return F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+
+
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -54,6 +55,20 @@ class Location:
         """How many files and folders match this path, taken as a glob pattern."""
         return len(self.file_system.globStatus(self.hadoop_path) or ())
 
+    def matching_names(self) -> list[str]:
+        """The sorted names of the files and folders that match this path as a glob pattern."""
+        matches = self.file_system.globStatus(self.hadoop_path) or ()
+        return sorted(match.getPath().getName() for match in matches)
+
+    def empty_files(self, pattern: str) -> Iterator[tuple[str, str, int]]:
+        """The URI, name and change time in milliseconds of each matching empty file below here."""
+        wanted = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        files = self.file_system.listFiles(self.hadoop_path, True)
+        while files.hasNext():
+            status = files.next()
+            if not status.getLen() and wanted.accept(path := status.getPath()):
+                yield path.toString(), path.getName(), status.getModificationTime()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self.file_system.open(self.hadoop_path)) as stream:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graincast.errors import InputError
 from graincast.functions.text import read_number
-from graincast.sources.csv_files import read_csv
+from graincast.sources.csv_files import CSV_FILES, read_csv
 from graincast.sources.filesystem import Location, PathLike
 from graincast.sources.literals import literal_table
 
@@ -45,13 +45,13 @@ DELIVERY_COLUMNS = {
     "received_at": "timestamp_ntz",
 }
 
-# The CSV headers that differ from the column's name by more than case.
+# The CSV headers, in lower case, that differ from the column's name by more than case.
 CSV_HEADERS = {
-    "Date": "price_date",
-    "Week": "week_label",
-    "AvgPricePerBag": "avg_price_per_bag",
-    "BagSizeKg": "bag_size_kg",
-    "AvgPricePerKg": "avg_price_per_kg",
+    "date": "price_date",
+    "week": "week_label",
+    "avgpriceperbag": "avg_price_per_bag",
+    "bagsizekg": "bag_size_kg",
+    "avgpriceperkg": "avg_price_per_kg",
 }
 
 
@@ -69,9 +69,8 @@ def read_feed(spark: SparkSession, source: Source, name: str = "price") -> DataF
 def read_releases(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly releases. Files without ``published_at`` count as published when last changed."""
     what = "weekly releases"
-    rows = _open(spark, source, what)
-    if "published_at" not in rows.columns and not isinstance(source, DataFrame):
-        rows = rows.withColumn("published_at", F.col("_metadata.file_modification_time"))
+    changed_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    rows = _open(spark, source, what, published_at=changed_at)
     return require_columns(rows, RELEASE_COLUMNS, what)
 
 
@@ -83,8 +82,8 @@ def read_submission(spark: SparkSession, source: Source) -> DataFrame:
 def read_template(spark: SparkSession, source: Source) -> DataFrame:
     """The submission template. Without ``row_order``, rows are ordered as they are stored."""
     rows = require_columns(_open(spark, source, "template"), SUBMISSION_COLUMNS, "template")
-    if "row_order" in rows.columns:
-        return rows
+    if _has_column(rows, "row_order"):
+        return require_columns(rows, {"row_order": _order_type(rows)}, "template")
     return rows.withColumn(
         "row_order",
         F.struct(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("line")),
@@ -119,20 +118,24 @@ def read_delivery_folder(
     """The CSV files of one feed under ``folder``, as a table or a stream of deliveries.
 
     A file that lands again in another subfolder is a new delivery of that name. So is one that is
-    changed in place, except in a stream. Spark does not see files of zero bytes.
+    changed in place, except in a stream. A stream cannot carry files of zero bytes, so its reader
+    must add :func:`empty_deliveries`.
     """
     require_path(spark, folder, "delivery folder")
     files = (spark.readStream if as_stream else spark.read).text(
-        os.fspath(folder), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
-    changed_at = F.col("_metadata.file_modification_time")
-    return files.select(
-        F.xxhash64("_metadata.file_path", changed_at).alias("file_id"),
-        F.lit(feed).alias("feed"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("csv_text"),
-        changed_at.cast("timestamp_ntz").alias("received_at"),
+        os.fspath(folder), wholetext=True, pathGlobFilter=CSV_FILES, recursiveFileLookup=True
     )
+    deliveries = _as_deliveries(files.select("_metadata.*", "value"), feed)
+    return deliveries if as_stream else deliveries.union(empty_deliveries(spark, folder, feed))
+
+
+def empty_deliveries(spark: SparkSession, folder: PathLike, feed: str) -> DataFrame:
+    """The CSV files of zero bytes under ``folder``, which Spark's readers skip, as deliveries."""
+    listed = Location(spark, folder).empty_files(f"[!._]{CSV_FILES}")
+    files = literal_table(spark, listed, "file_path string, file_name string, millis bigint")
+    changed_at = F.timestamp_millis("millis")
+    texts = files.withColumns({"file_modification_time": changed_at, "value": F.lit("")})
+    return _as_deliveries(texts, feed)
 
 
 def require_columns(rows: DataFrame, columns: Mapping[str, str], what: str) -> DataFrame:
@@ -140,7 +143,8 @@ def require_columns(rows: DataFrame, columns: Mapping[str, str], what: str) -> D
     renames = {
         found: name
         for found in rows.columns
-        if (name := CSV_HEADERS.get(found, found.lower())) in columns and name not in rows.columns
+        if (name := CSV_HEADERS.get(found.lower(), found.lower())) in columns
+        and name not in rows.columns
     }
     if renames:
         rows = rows.withColumnsRenamed(renames)
@@ -167,11 +171,34 @@ def _convert(value: Column, found: str, wanted: str) -> Column:
     return read_number(value) if (found, wanted) == ("string", "double") else value.try_cast(wanted)
 
 
-def _open(spark: SparkSession, source: Source, what: str) -> DataFrame:
+def _has_column(rows: DataFrame, name: str) -> bool:
+    return name in map(str.lower, rows.columns)
+
+
+def _order_type(template: DataFrame) -> str:
+    """The type of ``row_order``. As text, 10 would sort before 9."""
+    ((_, kind),) = template.select("row_order").dtypes
+    return "bigint" if kind == "string" else kind
+
+
+def _as_deliveries(files: DataFrame, feed: str) -> DataFrame:
+    return files.select(
+        F.xxhash64("file_path", "file_modification_time").alias("file_id"),
+        F.lit(feed).alias("feed"),
+        "file_name",
+        F.col("value").alias("csv_text"),
+        F.col("file_modification_time").cast("timestamp_ntz").alias("received_at"),
+    )
+
+
+def _open(spark: SparkSession, source: Source, what: str, **defaults: Column) -> DataFrame:
+    """Open a source. ``defaults`` stand in for the columns that its files do not have."""
     if isinstance(source, DataFrame):
         return source
     path = os.fspath(source)
     location = require_path(spark, path, what)
-    if path.lower().endswith((".csv", ".csv.gz")) or (location / "*.csv{,.gz}").count_matches():
-        return read_csv(spark, path)
-    return spark.read.parquet(path)
+    if path.lower().endswith((".csv", ".csv.gz")) or (location / CSV_FILES).count_matches():
+        return read_csv(spark, path, defaults=defaults)
+    rows = spark.read.parquet(path)
+    absent = {name: value for name, value in defaults.items() if not _has_column(rows, name)}
+    return rows.withColumns(absent) if absent else rows

@@ -3,6 +3,7 @@
 An output is written in full under ``_drafts`` beside its path and then renamed into place. The
 output that it replaces moves to ``_replaced``, so nothing is deleted and an earlier forecast can
 still be looked up. Spark's readers skip both folders; how long they are kept is up to their owner.
+If a job stops between the two renames, the next one that looks for the output finishes the swap.
 """
 
 from __future__ import annotations
@@ -13,15 +14,26 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from graincast.errors import OutputError
-from graincast.sources.csv_files import CSV_DIALECT, read_csv
 from graincast.sources.filesystem import Location, PathLike
 
 _MARKER = "_PUBLISHED"
+# What follows an output's name in the name of an edition: its time and a random part.
+_EDITION_PATTERN = "-????????T??????-????????"
+
+# RFC 4180: a quote inside a quoted field is doubled, and spaces belong to the value.
+_CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def is_published(spark: SparkSession, path: PathLike) -> bool:
-    """Whether a complete output stands at ``path``."""
-    return (Location(spark, path) / _MARKER).exists()
+    """Whether a complete output folder stands at ``path``."""
+    target = Location(spark, path)
+    _finish_swap(target)
+    return (target / _MARKER).exists()
 
 
 def publish_table(rows: DataFrame, path: PathLike) -> DataFrame:
@@ -38,22 +50,59 @@ def publish_csv(rows: DataFrame, path: PathLike, single_file: bool = False) -> D
     """
     spark = rows.sparkSession
     writer = (rows.coalesce(1) if single_file else rows).write
-    _publish(spark, writer.format("csv").options(**CSV_DIALECT), path)
-    return read_csv(spark, path, rows.schema)
+    _publish(spark, writer.format("csv").options(**_CSV_DIALECT), path)
+    return _read_back(rows, path)
+
+
+def publish_csv_file(rows: DataFrame, path: PathLike) -> DataFrame:
+    """Like :func:`publish_csv`, but ``path`` becomes one plain file, which one task writes."""
+    target = Location(rows.sparkSession, path)
+    _finish_swap(target)
+    if target.exists() and not target.is_file():
+        raise OutputError(f"{target} is a folder, so it will not be replaced by a file.")
+    draft = _new_draft(target)
+    parts = draft.parent / f"{draft.name}-parts"
+    rows.coalesce(1).write.options(**_CSV_DIALECT, maxRecordsPerFile=0).csv(str(parts))
+    (only_part,) = (parts / "part-*").matching_names()
+    (parts / only_part).move_to(draft)
+    _swap(draft, target)
+    return _read_back(rows, path)
+
+
+def _read_back(written: DataFrame, path: PathLike) -> DataFrame:
+    # With a null marker that never occurs, a bare empty field is null and a quoted one is ''.
+    reader = written.sparkSession.read.options(**_CSV_DIALECT, multiLine=True, nullValue="\0")
+    return reader.csv(str(path), written.schema)
 
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, path: PathLike) -> None:
     target = Location(spark, path)
-    is_taken = target.exists()
-    if is_taken and not is_published(spark, path):
+    if not is_published(spark, path) and target.exists():
         if target.is_file() or (target / "*").count_matches():
             raise OutputError(f"{target} is not an earlier output, so it will not be replaced.")
+    draft = _new_draft(target)
+    writer.save(str(draft))
+    (draft / _MARKER).write_text(draft.name)
+    _swap(draft, target)
 
-    beside = target.parent
+
+def _new_draft(target: Location) -> Location:
     edition = f"{target.name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft = beside / f"_drafts/{edition}"
-    writer.save(str(draft))
-    (draft / _MARKER).write_text(edition)
-    if is_taken:
-        target.move_to(beside / f"_replaced/{edition}")
+    return target.parent / f"_drafts/{edition}"
+
+
+def _swap(draft: Location, target: Location) -> None:
+    if target.exists():
+        target.move_to(target.parent / f"_replaced/{draft.name}")
     draft.move_to(target)
+
+
+def _finish_swap(target: Location) -> None:
+    """Put in place a draft for which the earlier output has already made way."""
+    if target.exists():
+        return
+    beside = target.parent
+    for edition in (beside / f"_drafts/{target.name}{_EDITION_PATTERN}").matching_names():
+        if (beside / f"_replaced/{edition}").exists():
+            (beside / f"_drafts/{edition}").move_to(target)
+            return
