@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graincast.errors import InputError
 from graincast.functions.numeric import differs
 from graincast.operators.cleaning import PROXY, keep_requested, parse_rows
 from graincast.operators.panels import PANEL_PRICES, PANEL_SCHEMA, main_panel
@@ -23,7 +24,7 @@ from graincast.operators.weekly import (
 from graincast.settings import DEFAULT_RULES, FeedRules
 from graincast.sources.filesystem import PathLike, join_path
 from graincast.sources.scratch import materialize, scratch_scope
-from graincast.sources.stored_tables import BatchTable, KeyedTable
+from graincast.sources.stored_tables import BY_COUNTY, BY_QUARTER, BatchTable, KeyedTable
 
 _STORED_WEEK_SCHEMA = (
     f"{WEEKLY_PRICE_SCHEMA}, n_batches int, last_received_at timestamp_ntz, price_sum double"
@@ -48,7 +49,7 @@ class WeeklyPriceStore:
         counties: DataFrame,
         rules: FeedRules = DEFAULT_RULES,
     ) -> None:
-        self._table = KeyedTable(spark, path, _STORED_WEEK_SCHEMA, FEED_COUNTY_WEEK)
+        self._table = KeyedTable(spark, path, _STORED_WEEK_SCHEMA, FEED_COUNTY_WEEK, BY_QUARTER)
         self._counties = counties
         self._rules = rules
 
@@ -66,14 +67,26 @@ class WeeklyPriceStore:
     def backfill(self, raw: DataFrame) -> None:
         """Merge a history, scanned once, in one batch per year of ``received_at``, oldest first.
 
-        Years that an earlier call finished are skipped, so rows that are received afterwards must
-        come through :meth:`merge` under batch names of their own.
+        Years that an earlier call finished are skipped.
+
+        Raises:
+            InputError: If such a year now has other rows. Those must come through :meth:`merge`.
         """
-        name = F.concat(F.lit("received in "), F.year("received_at"))
-        pending = raw.withColumn("batch", name).where(~name.isin(self._table.batches()))
-        weeks = self._reduce(pending, "batch")
-        for (batch,) in sorted(weeks.select("batch").distinct().collect()):
-            self._merge_weeks(weeks.where(F.col("batch") == batch), batch)
+        weeks = self._reduce(raw.withColumn("year", F.year("received_at")), "year")
+        years = weeks.groupBy("year").agg(F.sum("n_rows"), F.max("last_received_at")).collect()
+        done, pending = self._table.batches(), {}
+        for year, n_rows, last in sorted(years):
+            prefix = f"received in {year}: "
+            if (batch := f"{prefix}{n_rows} rows up to {last}") in done:
+                continue
+            if earlier := [name for name in done if name.startswith(prefix)]:
+                raise InputError(
+                    f"The store already holds '{earlier[0]}' but is now given '{batch}'. "
+                    "Merge only the new rows, as a batch of their own."
+                )
+            pending[year] = batch
+        for year, batch in pending.items():
+            self._merge_weeks(weeks.where(F.col("year") == year), batch)
 
     def _reduce(self, raw: DataFrame, *split_by: str) -> DataFrame:
         weeks = weekly_means(
@@ -118,7 +131,9 @@ class PanelStore:
             spark, join_path(folder, "totals"), f"{PAIRED_TOTALS_SCHEMA}, batch_no int"
         )
         self._changes = BatchTable(spark, join_path(folder, "changes"), _CHANGE_SCHEMA)
-        self._panel = KeyedTable(spark, join_path(folder, "panel"), PANEL_SCHEMA, COUNTY_WEEK)
+        self._panel = KeyedTable(
+            spark, join_path(folder, "panel"), PANEL_SCHEMA, COUNTY_WEEK, BY_COUNTY
+        )
         self._counties = counties
         self._rules = rules
 

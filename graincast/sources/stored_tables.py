@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,13 @@ from graincast.sources.filesystem import Location, PathLike, join_path
 from graincast.sources.literals import literal_table
 from graincast.sources.publishing import is_published, publish_table
 
-# After this many upserts, the next one writes the whole table anew so that reads stay cheap.
+# A partition with this many change sets is written anew before the next, so reads stay cheap.
 MAX_CHANGE_SETS = 16
 
+# Ways to partition a keyed table: SQL on its key, with a small number of integer values.
+BY_QUARTER = "year(week_start) * 10 + quarter(week_start)"
+BY_COUNTY = "pmod(xxhash64(county), 16)"
+
 
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -57,29 +62,35 @@ class BatchTable:
 
 
 class _Commit(NamedTuple):
-    """One state of a keyed table: its base folder, then its change sets, oldest first."""
+    """One state of a keyed table: per partition, its base folder and then its change sets."""
 
     version: int
-    folders: list[str]
+    partitions: dict[str, list[str]]
     batches: list[str]
 
 
 class KeyedTable:
-    """A table with one current row per key, changed by upserts.
+    """A partitioned table with one current row per key, changed by upserts.
 
-    An upsert writes only the changed rows to a new folder, so it costs as much as the batch and
-    not as much as the table. It takes effect when a small commit file lists that folder, together
-    with the batches that are done. Readers therefore see the old table or the new one, and a
-    DataFrame from :meth:`read` keeps showing the state in which it was made.
+    An upsert writes only the changed rows to a new folder, and a lookup or a compaction reads only
+    the partitions that it concerns. A write takes effect when a small commit file lists its folder,
+    together with the batches that are done. Readers therefore see the old table or the new one, and
+    a DataFrame from :meth:`read` keeps showing the state in which it was made.
     """
 
     def __init__(
-        self, spark: SparkSession, path: PathLike, schema: StructType | str, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: PathLike,
+        schema: StructType | str,
+        key: Sequence[str],
+        partition: str = "0",
     ) -> None:
         self._spark = spark
         self._path = str(path)
         self._schema = _as_struct(schema)
         self._key = list(key)
+        self._partition = F.expr(partition).cast("string").alias("part")
 
     def batches(self) -> list[str]:
         """The batch names under which writes were committed, oldest first."""
@@ -91,37 +102,23 @@ class KeyedTable:
 
     def live_folders(self) -> list[str]:
         """The data folders in use. The table never deletes the others; its owner may."""
-        return [self._data_path(folder) for folder in self._latest_commit().folders]
+        return self._data_paths(self._latest_commit().partitions)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of those that agree with a row of ``matching``.
 
-        ``matching`` holds some or all key columns. It is applied to the scans, so looking up a
-        small batch does not shuffle the table.
+        ``matching`` holds key columns, among them those that decide the partition, and is read more
+        than once. It is applied to the scans, so a small lookup does not shuffle the table.
         """
-        folders, names = self.live_folders(), self._schema.names
-        if not folders:
-            return literal_table(self._spark, [], self._schema)
-
-        def scan(*paths: str) -> DataFrame:
-            versioned = StructType(list(self._schema)).add("_version", "long")
-            rows = self._spark.read.schema(versioned).parquet(*paths)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        base, change_sets = scan(folders[0]), folders[1:]
-        if not change_sets:
-            return base.select(*names)
-        changes = latest = scan(*change_sets)
-        if len(change_sets) > 1:
-            values = (name for name in names if name not in self._key)
-            newest = (F.max_by(name, "_version").alias(name) for name in values)
-            latest = changes.groupBy(*self._key).agg(*newest)
-        untouched = base.join(changes, self._key, "left_anti")
-        return untouched.select(*names).unionByName(latest.select(*names))
+        partitions = self._latest_commit().partitions
+        if matching is not None and len(partitions) > 1:
+            touched = {row.part for row in matching.select(self._partition).distinct().collect()}
+            partitions = {part: folders for part, folders in partitions.items() if part in touched}
+        return self._current_rows(partitions, matching)
 
     def replace(self, rows: DataFrame, batch: object | None = None) -> None:
         """Make ``rows``, which must be unique on the key, the whole table."""
-        self._commit(self._latest_commit()._replace(folders=[], batches=[]), rows, batch)
+        self._commit(self._latest_commit()._replace(partitions={}, batches=[]), rows, batch)
 
     def upsert(self, rows: DataFrame, batch: object | None = None) -> DataFrame:
         """Replace the rows of known keys and insert the others; ``rows`` has one row per key.
@@ -129,31 +126,77 @@ class KeyedTable:
         Returns a DataFrame that reads the upserted rows without computing them again.
         """
         latest = self._latest_commit()
-        if len(latest.folders) > MAX_CHANGE_SETS:
-            latest = self._commit(latest._replace(folders=[]), self.read(), None)
-        written = self._commit(latest, rows, batch).folders[-1]
-        return self._spark.read.schema(self._schema).parquet(self._data_path(written))
+        partitions = latest.partitions.items()
+        if worn := {part: sets for part, sets in partitions if len(sets) > MAX_CHANGE_SETS}:
+            others = {part: sets for part, sets in partitions if part not in worn}
+            self._commit(latest._replace(partitions=others), self._current_rows(worn), None)
+            latest = self._latest_commit()
+        written = self._commit(latest, rows, batch)
+        return self._spark.read.schema(self._schema).parquet(written).select(*self._schema.names)
+
+    def _current_rows(
+        self, partitions: Mapping[str, list[str]], matching: DataFrame | None = None
+    ) -> DataFrame:
+        if not partitions:
+            return literal_table(self._spark, [], self._schema)
 
-    def _commit(self, previous: _Commit, rows: DataFrame, batch: object | None) -> _Commit:
-        folder = uuid.uuid4().hex
-        batches = previous.batches if batch is None else [*previous.batches, str(batch)]
-        commit = _Commit(previous.version + 1, [*previous.folders, folder], batches)
-        version = F.lit(commit.version).cast("long").alias("_version")
-        rows.select(*self._schema.names, version).write.parquet(self._data_path(folder))
+        def scan(chosen: Mapping[str, list[str]]) -> DataFrame:
+            reader = self._spark.read.schema(self._schema).option("basePath", self._data_path())
+            live = [f"{folder}/{part}" for part, folders in chosen.items() for folder in folders]
+            rows = reader.parquet(*self._data_paths(chosen))
+            rows = rows.where(F.concat_ws("/", "folder", "part").isin(live))
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        draft = Location(self._spark, join_path(self._data_path(folder), "_commit.json"))
-        draft.write_text(json.dumps(commit._asdict()))
-        draft.move_to(self._commit_file(commit.version))
-        return commit
+        names = self._schema.names
+        base = scan({part: folders[:1] for part, folders in partitions.items()})
+        depth = max(map(len, partitions.values()))
+        if depth == 1:
+            return base.select(*names)
+        changes = latest = scan({part: folders[1:] for part, folders in partitions.items()})
+        if depth > 2:
+            values = (name for name in names if name not in self._key)
+            newest = (F.max_by(name, "folder").alias(name) for name in values)
+            latest = changes.groupBy(*self._key).agg(*newest)
+        untouched = base.join(changes, self._key, "left_anti")
+        return untouched.select(*names).unionByName(latest.select(*names))
+
+    def _commit(self, previous: _Commit, rows: DataFrame, batch: object | None) -> str:
+        """Write the rows, commit them on top of a state and return the path of their folder."""
+        version = previous.version + 1
+        folder = f"v{version:012}-{uuid.uuid4().hex}"
+        path = self._data_path(f"folder={folder}")
+        rows.select(*self._schema.names, self._partition).write.partitionBy("part").parquet(path)
+
+        partitions, written = dict(previous.partitions), Location(self._spark, path)
+        for name in (written / "part=*").matching_names():
+            part = name.removeprefix("part=")
+            partitions[part] = [*partitions.get(part, ()), folder]
+        batches = previous.batches if batch is None else [*previous.batches, str(batch)]
+        draft = written / "_commit.json"
+        draft.write_text(json.dumps(_Commit(version, partitions, batches)._asdict()))
+        draft.move_to(self._commit_file(version))
+        return path
 
     def _latest_commit(self) -> _Commit:
-        version = self._commit_file("*").count_matches()
+        """Find the last of the consecutive commit files by bisection, without listing them."""
+
+        def is_free(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
         if version == 0:
-            return _Commit(0, [], [])
+            return _Commit(0, {}, [])
         return _Commit(**json.loads(self._commit_file(version).read_text()))
 
-    def _commit_file(self, version: object) -> Location:
+    def _commit_file(self, version: int) -> Location:
         return Location(self._spark, join_path(self._path, "commits", f"{version}.json"))
 
-    def _data_path(self, folder: str) -> str:
-        return join_path(self._path, "data", folder)
+    def _data_path(self, *names: str) -> str:
+        return join_path(self._path, "data", *names)
+
+    def _data_paths(self, partitions: Mapping[str, list[str]]) -> list[str]:
+        folders = sorted({folder for folders in partitions.values() for folder in folders})
+        return [self._data_path(f"folder={folder}") for folder in folders]

@@ -2,79 +2,115 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graincast.operators.cleaning import keep_requested, parse_rows
 from graincast.operators.price_files import (
-    DELIVERY_SCHEMA,
     FILE_KEY,
     REJECT_SCHEMA,
     is_loaded,
-    latest_deliveries,
     rejects,
     split_records,
 )
-from graincast.operators.tables import flag_listed
+from graincast.operators.tables import stack
 from graincast.operators.weekly import FEED_COUNTY_WEEK, WEEKLY_PRICE_SCHEMA, weekly_means
 from graincast.session import run_concurrently
 from graincast.settings import DEFAULT_RULES, FeedRules
+from graincast.sources.filesystem import PathLike
+from graincast.sources.inputs import empty_deliveries, read_delivery_folder
 from graincast.sources.scratch import materialize, scratch_scope
-from graincast.sources.stored_tables import BatchTable, KeyedTable
+from graincast.sources.stored_tables import BatchTable
 from graincast.streaming.runner import LiveTable, StreamRun
 
+_SHARE_KEY = [*FEED_COUNTY_WEEK, "file_name"]
+_SHARE_TOTALS = ("n_rows", "n_priced", "price_sum")
 _SHARE_SCHEMA = (
-    "file_id bigint, feed string, file_name string, county string, week_start date, "
+    "feed string, county string, week_start date, file_name string, "
     "n_rows bigint, n_priced bigint, price_sum double"
 )
+_FILE_SCHEMA = (
+    "feed string, file_name string, batch_no int, "
+    "delivery struct<received_at: timestamp_ntz, file_id: bigint>, "
+    "weeks array<struct<county: string, week_start: date>>"
+)
+_BY_FILE_NAME = "pmod(xxhash64(file_name), 16)"
+
+
+def start_folder_ingest(
+    spark: SparkSession,
+    folder: PathLike,
+    feed: str,
+    counties: DataFrame,
+    run: StreamRun,
+    rules: FeedRules = DEFAULT_RULES,
+) -> LiveTable:
+    """:func:`start_file_ingest` on the CSV files that land under a folder, empty ones included."""
+    files = read_delivery_folder(spark, folder, feed, as_stream=True)
+    return start_file_ingest(
+        files, counties, run, rules, unstreamed=lambda: empty_deliveries(spark, folder, feed)
+    )
 
 
 def start_file_ingest(
-    deliveries: DataFrame, counties: DataFrame, run: StreamRun, rules: FeedRules = DEFAULT_RULES
+    deliveries: DataFrame,
+    counties: DataFrame,
+    run: StreamRun,
+    rules: FeedRules = DEFAULT_RULES,
+    unstreamed: Callable[[], DataFrame] | None = None,
 ) -> LiveTable:
     """Keep the weekly prices of each file's latest delivery, and quarantine what is rejected.
 
-    A file is parsed only in the batch in which it lands, into its share of each week. When it is
-    sent again, the weeks of all its deliveries are added up anew from the shares that still count.
+    A file is parsed only in the batch in which it lands, into its share of each week. A later
+    delivery overwrites its shares, with zeros where it has no records any more, and the weeks of
+    those shares are added up anew. So a batch looks up only its own file names and weeks.
+
+    ``unstreamed`` lists the deliveries so far that the stream cannot carry.
     """
     spark = deliveries.sparkSession
-    ledger = BatchTable(spark, run.path("ledger"), DELIVERY_SCHEMA)
-    shares = BatchTable(spark, run.path("file_shares"), _SHARE_SCHEMA)
+    files = run.table(spark, "files", _FILE_SCHEMA, FILE_KEY, _BY_FILE_NAME)
+    shares = run.table(spark, "file_shares", _SHARE_SCHEMA, _SHARE_KEY)
+    weekly = run.table(spark, "file_prices", WEEKLY_PRICE_SCHEMA, FEED_COUNTY_WEEK)
     quarantine = BatchTable(spark, run.path("quarantine", "files"), REJECT_SCHEMA)
-    weekly = KeyedTable(spark, run.path("file_prices"), WEEKLY_PRICE_SCHEMA, FEED_COUNTY_WEEK)
+    delivery = F.struct("received_at", "file_id")
+
+    def not_superseded(rows: DataFrame, batch: int) -> DataFrame:
+        earlier = files.read(matching=rows.select(*FILE_KEY).distinct())
+        earlier = earlier.where(F.col("batch_no") < batch).select(*FILE_KEY, "delivery")
+        paired = rows.join(earlier, FILE_KEY, "left")
+        return paired.where(F.isnull("delivery") | (delivery > F.col("delivery"))).drop("delivery")
 
     @scratch_scope()
     def load(landed: DataFrame, batch: int) -> None:
+        if unstreamed:
+            landed = stack(landed, not_superseded(unstreamed(), batch))
         records = materialize(split_records(landed))
-        by_file = weekly_means(
-            parse_rows(records.where(is_loaded()), rules),
-            ["file_id", *FILE_KEY, "county"],
-            F.sum("price").alias("price_sum"),
-        )
-        entered, *_ = run_concurrently(
+        newest = records.groupBy(*FILE_KEY).agg(F.max(delivery).alias("newest"))
+        latest, _ = run_concurrently(
             spark,
-            lambda: ledger.write(landed, batch),
-            lambda: shares.write(keep_requested(by_file, counties), batch),
+            lambda: materialize(not_superseded(newest.select(*FILE_KEY, "newest.*"), batch)),
             lambda: quarantine.write(rejects(records), batch),
         )
-        weekly.upsert(_revised_weeks(shares.read(), ledger.read(), entered))
+
+        counting = parse_rows(records.where(is_loaded()).join(latest, "file_id", "semi"), rules)
+        fresh = weekly_means(counting, [*FILE_KEY, "county"], F.sum("price").alias("price_sum"))
+        stale = files.read(matching=latest.select(*FILE_KEY)).select(*FILE_KEY, F.inline("weeks"))
+        changed = shares.upsert(_add_up(stack(keep_requested(fresh, counties), stale), _SHARE_KEY))
+        weeks = _add_up(shares.read(matching=changed.select(*FEED_COUNTY_WEEK)), FEED_COUNTY_WEEK)
+        weekly.upsert(weeks.withColumn("price", F.try_divide("price_sum", "n_priced")))
+
+        # The files are entered last, so a batch that is done over still finds their stale weeks.
+        own_weeks = F.collect_list(F.struct("county", "week_start")).alias("weeks")
+        touched = changed.where("n_rows > 0").groupBy(*FILE_KEY).agg(own_weeks)
+        entries = latest.withColumns({"delivery": delivery, "batch_no": F.lit(batch)})
+        files.upsert(entries.join(touched, FILE_KEY, "left"))
 
     query = run.for_each_batch("file_prices", deliveries, load)
     return LiveTable(lambda: weekly.read().where("n_rows > 0"), (query,))
 
 
-def _revised_weeks(shares: DataFrame, ledger: DataFrame, landed: DataFrame) -> DataFrame:
-    """The weeks that the landed files touch; ``n_rows`` is 0 if all records were withdrawn."""
-    touched = shares.join(landed, FILE_KEY, "left_semi").select(*FEED_COUNTY_WEEK).distinct()
-    in_touched = shares.join(touched, FEED_COUNTY_WEEK, "left_semi")
-    latest_ids = latest_deliveries(ledger).select("file_id")
-    totals = (
-        F.sum(F.when(F.col("is_latest"), F.col(name)).otherwise(0)).alias(name)
-        for name in ("n_rows", "n_priced", "price_sum")
-    )
-    return (
-        flag_listed(in_touched, F.col("file_id"), latest_ids, "is_latest")
-        .groupBy(*FEED_COUNTY_WEEK)
-        .agg(*totals)
-        .withColumn("price", F.try_divide("price_sum", "n_priced"))
-    )
+def _add_up(shares: DataFrame, key: list[str]) -> DataFrame:
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in _SHARE_TOTALS)
+    return shares.groupBy(*key).agg(*totals)

@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graincast.functions.weeks import week_label
-from graincast.operators.cleaning import (
-    FEEDS,
-    PROXY,
-    TARGET,
-    is_commodity,
-    keep_requested,
-    parse_rows,
-    parsed_columns,
-)
+from graincast.operators.cleaning import FEEDS, PROXY, TARGET, keep_requested, parse_rows
 from graincast.operators.features import seed_state
 from graincast.operators.panels import COUNTY, starter_panel
 from graincast.operators.tables import stack
@@ -26,11 +18,13 @@ from graincast.operators.weekly import (
     has_rows,
     pair_feeds,
     paired_totals,
+    weekly_means,
     weekly_prices,
     with_prices,
 )
 from graincast.settings import DEFAULT_RULES, FeedRules
-from graincast.sources.stored_tables import BatchTable, KeyedTable
+from graincast.sources.scratch import materialize, scratch_scope
+from graincast.sources.stored_tables import BY_COUNTY, BatchTable
 from graincast.streaming.runner import LiveTable, StreamRun
 
 BAG_SIZE_KG = 90
@@ -42,6 +36,12 @@ _OVERLAP_SCHEMA = (
     "matched_at timestamp_ntz"
 )
 _SEED_SCHEMA = "county string, last_week date, l1 double, l2 double, l3 double"
+_SUBTOTAL_SCHEMA = "county string, week_start date, batch_no int, n_priced bigint, price_sum double"
+_CLOCK_SCHEMA = "now timestamp_ntz, open_weeks array<date>"
+_CLOSED_WEEK_SCHEMA = (
+    "week_label string, county string, avg_price_per_bag double, bag_size_kg int, "
+    "avg_price_per_kg double, n_trades bigint"
+)
 
 
 def start_weekly_prices(
@@ -49,7 +49,7 @@ def start_weekly_prices(
 ) -> LiveTable:
     """Keep the weekly prices current. There is no watermark: any late row revises its week."""
     name = "weekly_prices"
-    table = KeyedTable(raw.sparkSession, run.path(name), WEEKLY_PRICE_SCHEMA, FEED_COUNTY_WEEK)
+    table = run.table(raw.sparkSession, name, WEEKLY_PRICE_SCHEMA, FEED_COUNTY_WEEK)
     weeks = weekly_prices(raw, counties, rules)
     query = run.for_each_batch(name, weeks, lambda changed, _: table.upsert(changed))
     return LiveTable(table.read, (query,))
@@ -64,7 +64,7 @@ def start_feed_overlap(
     each trade of a week with each quote.
     """
     name = "feed_overlap"
-    table = KeyedTable(raw.sparkSession, run.path(name), _OVERLAP_SCHEMA, COUNTY_WEEK)
+    table = run.table(raw.sparkSession, name, _OVERLAP_SCHEMA, COUNTY_WEEK)
     first_arrivals = (F.min(F.when(F.col("feed") == feed, F.col("received_at"))) for feed in FEEDS)
     matched_at = F.greatest(*first_arrivals).alias("matched_at")
     totals = keep_requested(pair_feeds(parse_rows(raw, rules), COUNTY_WEEK, matched_at), counties)
@@ -82,8 +82,8 @@ def start_seed_state(
     anew from the stored weeks of each county that a batch touches.
     """
     spark = raw.sparkSession
-    weeks = KeyedTable(spark, run.path("weekly_totals"), PAIRED_TOTALS_SCHEMA, COUNTY_WEEK)
-    seeds = KeyedTable(spark, run.path("seed_state"), _SEED_SCHEMA, COUNTY)
+    weeks = run.table(spark, "weekly_totals", PAIRED_TOTALS_SCHEMA, COUNTY_WEEK, BY_COUNTY)
+    seeds = run.table(spark, "seed_state", _SEED_SCHEMA, COUNTY, BY_COUNTY)
 
     def update(changed_weeks: DataFrame, _: int) -> None:
         touched = weeks.upsert(changed_weeks).select("county").distinct()
@@ -99,54 +99,47 @@ def start_weekly_close(
 ) -> LiveTable:
     """Publish each week of trades once, when it closes, in the layout of a weekly release.
 
-    The clock is ``received_at``, and a trade received after its week closed goes to the table
-    ``late_trades``. Only open weeks are held as state, so batches must come in the order of the
-    clock: Spark drops a punctual trade that is delivered after its week was published.
+    The clock is the latest ``received_at`` so far. A trade goes to the table ``late_trades`` if it
+    was received after its week closed, or if it is only delivered after its week was published. A
+    watermark would drop the second kind without a trace, so the job keeps the clock itself.
     """
+    spark = trades.sparkSession
+    subtotals = run.table(spark, "subtotals", _SUBTOTAL_SCHEMA, [*COUNTY_WEEK, "batch_no"])
+    clocks = BatchTable(spark, run.path("clock"), _CLOCK_SCHEMA)
+    late_trades = BatchTable(spark, run.path("late_trades"), parse_rows(trades, rules).schema)
+    published = BatchTable(spark, run.path("closed_weeks"), _CLOSED_WEEK_SCHEMA)
     closes_at = F.date_add("week_start", DAYS_UNTIL_CLOSE).cast("timestamp_ntz")
-    is_on_time = F.col("received_at") < closes_at
-    counts = is_commodity(rules) & is_on_time & F.isnotnull("price")
-
-    # A trade that counts is due when its week closes, and any other row as soon as it is received.
-    # Spark's watermark is the lowest over all inputs, so a second input that carries only the clock
-    # holds it at the latest received_at. The filter then drops all but the trades that count.
-    parsed = trades.withColumns(parsed_columns(rules))
-    timed = stack(
-        _due_at(parsed, F.when(counts, closes_at).otherwise(F.col("received_at"))),
-        _due_at(trades.select("received_at"), F.col("received_at")),
-    )
-    closed = (
-        timed.where(F.col("due_at") > _as_instant(F.col("received_at")))
-        .groupBy(*COUNTY_WEEK, "due_at")
-        .agg(F.avg("price").alias("avg_price_per_kg"), F.count("*").alias("n_trades"))
-    )
-    releases = closed.select(
-        week_label(F.col("week_start")).alias("week_label"),
-        "county",
-        (F.col("avg_price_per_kg") * BAG_SIZE_KG).alias("avg_price_per_bag"),
-        F.lit(BAG_SIZE_KG).alias("bag_size_kg"),
-        "avg_price_per_kg",
-        "n_trades",
-    )
-    published = BatchTable(trades.sparkSession, run.path("closed_weeks"), releases.schema)
 
-    def publish(weeks: DataFrame, batch: int) -> None:
-        # Inside the stream, Spark would push the county filter down and hide rows from the clock.
-        published.write(keep_requested(weeks, counties), batch)
-
-    late = keep_requested(parse_rows(trades, rules).where(~is_on_time), counties)
-    queries = (
-        run.for_each_batch("closed_weeks", releases, publish, output_mode="append"),
-        run.append_to("late_trades", late),
+    @scratch_scope()
+    def advance(landed: DataFrame, batch: int) -> None:
+        landed, before = materialize(landed), clocks.read(batch - 1)
+        is_late = closes_at <= F.greatest("received_at", before.select("now").scalar())
+        parsed = parse_rows(landed, rules)
+        late_trades.write(keep_requested(parsed.where(is_late), counties), batch)
+
+        sums = (F.sum("price").alias("price_sum"), F.lit(batch).alias("batch_no"))
+        weeks = weekly_means(parsed.where(~is_late), COUNTY, *sums).where("n_priced > 0")
+        added = subtotals.upsert(keep_requested(weeks, counties))
+        unpublished = stack(added, before.select(F.explode("open_weeks").alias("week_start")))
+        times = stack(before, landed.select(F.col("received_at").alias("now")), unpublished)
+        state = times.agg(F.max("now").alias("now"), F.collect_set("week_start").alias("weeks"))
+        state = materialize(state.select("now", F.explode_outer("weeks").alias("week_start")))
+
+        closing = state.where(closes_at <= F.col("now")).select("week_start")
+        # The calendar bounds the number of weeks, and a shuffle by week alone would be skewed.
+        published.write(_as_releases(subtotals.read(matching=F.broadcast(closing))), batch)
+        still_open = F.collect_set(F.when(closes_at > F.col("now"), F.col("week_start")))
+        clocks.write(state.agg(F.max("now").alias("now"), still_open.alias("open_weeks")), batch)
+
+    query = run.for_each_batch("closed_weeks", trades, advance, output_mode="append")
+    return LiveTable(published.read, (query,))
+
+
+def _as_releases(subtotals: DataFrame) -> DataFrame:
+    mean = F.sum("price_sum") / F.sum("n_priced")
+    return subtotals.groupBy(week_label(F.col("week_start")).alias("week_label"), "county").agg(
+        (mean * BAG_SIZE_KG).alias("avg_price_per_bag"),
+        F.lit(BAG_SIZE_KG).alias("bag_size_kg"),
+        mean.alias("avg_price_per_kg"),
+        F.sum("n_priced").alias("n_trades"),
     )
-    return LiveTable(published.read, queries)
-
-
-def _due_at(rows: DataFrame, time: Column) -> DataFrame:
-    return rows.withColumn("due_at", _as_instant(time)).withWatermark("due_at", "0 seconds")
-
-
-def _as_instant(time: Column) -> Column:
-    """Take a time without zone as UTC. Watermarks need instants, and a cast follows the zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, time))

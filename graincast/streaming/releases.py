@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graincast.functions.aggregates import error_scores
 from graincast.functions.weeks import forecast_id
-from graincast.models.forecaster import Forecaster
+from graincast.models.refitting import SettledPast
 from graincast.operators.history import History
 from graincast.operators.releases import current_prices, release_versions, unusable_releases
+from graincast.operators.series import calendar_of
 from graincast.operators.weekly import COUNTY_WEEK
 from graincast.plans.rolling import weeks_to_forecast
 from graincast.settings import DEFAULT_PENALTY, Penalty
 from graincast.sources.scratch import scratch_scope
-from graincast.sources.stored_tables import KeyedTable
 from graincast.streaming.runner import LiveTable, StreamRun
 
 _PRICE_SCHEMA = "county string, week_start date, price double, published_at timestamp_ntz"
@@ -29,7 +31,7 @@ def start_release_upsert(releases: DataFrame, run: StreamRun) -> LiveTable:
     Unusable rows go to the table ``unusable_releases``.
     """
     name, schema = "released_prices", f"{_PRICE_SCHEMA}, n_versions bigint"
-    table = KeyedTable(releases.sparkSession, run.path(name), schema, COUNTY_WEEK)
+    table = run.table(releases.sparkSession, name, schema, COUNTY_WEEK)
     versions = release_versions(releases).dropDuplicates()
     prices = current_prices(versions, F.count("*").alias("n_versions"))
     queries = (
@@ -42,8 +44,8 @@ def start_release_upsert(releases: DataFrame, run: StreamRun) -> LiveTable:
 def start_forecast_scores(releases: DataFrame, forecast: DataFrame, run: StreamRun) -> LiveTable:
     """Keep each week's scores of a stored ``forecast``; a correction replaces the earlier error."""
     spark = releases.sparkSession
-    errors = KeyedTable(spark, run.path("forecast_errors"), _ERROR_SCHEMA, COUNTY_WEEK)
-    scores = KeyedTable(spark, run.path("forecast_scores"), _SCORE_SCHEMA, ["week_start"])
+    errors = run.table(spark, "forecast_errors", _ERROR_SCHEMA, COUNTY_WEEK)
+    scores = run.table(spark, "forecast_scores", _SCORE_SCHEMA, ["week_start"])
 
     def update(changed_prices: DataFrame, _: int) -> None:
         pairs = changed_prices.join(forecast, COUNTY_WEEK, "left")
@@ -61,15 +63,25 @@ def start_forecast_scores(releases: DataFrame, forecast: DataFrame, run: StreamR
 def start_refresh_forecast(
     releases: DataFrame, history: History, run: StreamRun, penalty: Penalty = DEFAULT_PENALTY
 ) -> LiveTable:
-    """After each batch, add all releases so far to ``history``, refit and replace the forecast."""
+    """After each batch, add all releases so far to ``history``, refit and replace the forecast.
+
+    The panel before the first released week is built once, and again only if a release goes back
+    further than all before it.
+    """
     spark = releases.sparkSession
-    released = KeyedTable(spark, run.path("release_history"), _PRICE_SCHEMA, COUNTY_WEEK)
-    published = KeyedTable(spark, run.path("forecast"), _FORECAST_SCHEMA, COUNTY_WEEK)
+    released = run.table(spark, "release_history", _PRICE_SCHEMA, COUNTY_WEEK)
+    published = run.table(spark, "forecast", _FORECAST_SCHEMA, COUNTY_WEEK)
+    past: SettledPast | None = None
 
     def refresh(changed_prices: DataFrame, _: int) -> None:
-        released.upsert(changed_prices)
+        nonlocal past
+        changed = released.upsert(changed_prices)
+        weeks = calendar_of(changed if past else released.read())
+        since = weeks.first if weeks else date.max
+        if past is None or since < past.since:
+            past = SettledPast.of(history, since)
         with scratch_scope():
-            forecaster = Forecaster.fit(history.with_releases(released.read()).panel(), penalty)
+            forecaster = past.refit(history.with_releases(released.read()), penalty)
             forecast = forecaster.forecast_weeks(weeks_to_forecast(forecaster.origin))
             labels = {"origin_week": F.lit(forecaster.origin), "id": forecast_id()}
             published.replace(forecast.withColumns(labels))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from graincast.sources.filesystem import PathLike, join_path
 from graincast.sources.inputs import require_path, schema_of
+from graincast.sources.stored_tables import BY_QUARTER, KeyedTable
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _starting = Lock()
@@ -75,6 +76,17 @@ class StreamRun:
         """The path of one of the job's tables."""
         return join_path(self.output_dir, *names)
 
+    def table(
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        partition: str = BY_QUARTER,
+    ) -> KeyedTable:
+        """One of the job's keyed tables."""
+        return KeyedTable(spark, self.path(name), schema, key, partition)
+
     def for_each_batch(
         self,
         name: str,

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from graincast.errors import InputError
 from graincast.plans.incremental import PanelStore, WeeklyPriceStore
 from graincast.sources.inputs import read_counties
 from graincast.sources.stored_tables import KeyedTable
@@ -25,6 +26,8 @@ def test_a_backfill_goes_on_after_a_stop_and_counts_each_batch_once(spark, tmp_p
     assert store.read().count() == 2
     store.backfill(raw)
     store.backfill(raw)
+    with pytest.raises(InputError, match="received in 2026: 4 rows"):
+        store.backfill(raw.union(received(2026, maize("A", [9], 2))))
     for _ in range(2):
         store.merge(received(2026, maize("A", [9], 2)), "late delivery")
     expected = [(week(0), 30.0, 3, 3, 2), (week(1), None, 2, 0, 2), (week(2), 8.0, 2, 2, 2)]

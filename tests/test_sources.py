@@ -7,11 +7,12 @@ from types import SimpleNamespace
 import pytest
 
 from graincast.errors import InputError, OutputError
+from graincast.operators.releases import conform_releases
 from graincast.sources import inputs, scratch, stored_tables
 from graincast.sources.csv_files import read_csv
 from graincast.sources.filesystem import Location
 from graincast.sources.literals import literal_table
-from graincast.sources.publishing import publish_csv, publish_table
+from graincast.sources.publishing import is_published, publish_csv, publish_csv_file, publish_table
 from graincast.sources.stored_tables import BatchTable, KeyedTable
 from tests.support.builders import fail_once
 from tests.support.tables import assert_same_rows
@@ -49,11 +50,17 @@ def test_a_missing_input_or_column_is_named(spark, tmp_path):
         inputs.read_feed(spark, tmp_path / "short.csv")
 
 
-def test_csv_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("County,Wholesale\nAlder,40\n")
-    (tmp_path / "b.csv").write_text("Wholesale,County\n41,Birch\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, tmp_path).collect()
+def test_optional_columns_are_found_in_any_case(spark, tmp_path):
+    (tmp_path / "releases.csv").write_text(
+        "WEEK,County,AvgPricePerBag,BagSizeKg,AvgPricePerKg,Published_At\n"
+        "2025-02,Alder,,,99,2025-01-14 08:00:00\n2025-02,Alder,,,38,2025-01-15 08:00:00\n"
+    )
+    released = conform_releases(inputs.read_releases(spark, tmp_path / "releases.csv"))
+    assert released.select("price", "published_at").collect() == [(38, datetime(2025, 1, 15, 8))]
+
+    (tmp_path / "template.csv").write_text("ID,Target_RMSE,Target_MAE,Row_Order\nb,0,0,10\na,0,0,9")
+    template = inputs.read_template(spark, tmp_path / "template.csv")
+    assert [row.id for row in template.orderBy("row_order").collect()] == ["a", "b"]
 
 
 def test_csv_output_reads_back_exactly(spark, tmp_path):
@@ -78,6 +85,32 @@ def test_a_failed_write_leaves_the_published_output_whole(spark, tmp_path, price
     assert spark.read.parquet(str(tmp_path / "out")).collect() == [("a", 1)]
 
 
+def is_move_into_place(source, destination):
+    return "_drafts" in str(source) and "_drafts" not in str(destination)
+
+
+def test_a_stop_between_the_two_renames_is_mended(spark, tmp_path, prices, monkeypatch):
+    publish_table(prices(a=1), tmp_path / "out")
+    fail_once(monkeypatch, Location, "move_to", when=is_move_into_place)
+    with pytest.raises(RuntimeError):
+        publish_table(prices(b=2), tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+    assert is_published(spark, tmp_path / "out")
+    assert spark.read.parquet(str(tmp_path / "out")).collect() == [("b", 2)]
+
+
+def test_a_named_file_is_replaced_whole_even_after_a_stop(tmp_path, prices, monkeypatch):
+    path = tmp_path / "prices.csv"
+    assert publish_csv_file(prices(), path).collect() == []
+    fail_once(monkeypatch, Location, "move_to", when=is_move_into_place)
+    with pytest.raises(RuntimeError):
+        publish_csv_file(prices(a=1, b=2), path)
+    assert publish_csv_file(prices(a=1, b=2), path).count() == 2
+    assert path.read_text() == "name,price\na,1.0\nb,2.0\n"
+    with pytest.raises(OutputError, match="is a folder"):
+        publish_csv_file(prices(), tmp_path)
+
+
 def test_publishing_never_replaces_a_folder_that_it_did_not_write(tmp_path, prices):
     (tmp_path / "notes.txt").write_text("keep")
     for path in (tmp_path, tmp_path / "notes.txt"):
@@ -108,7 +141,7 @@ def test_the_latest_upsert_of_a_key_wins_through_compaction(spark, tmp_path, pri
     monkeypatch.setattr(stored_tables, "MAX_CHANGE_SETS", 2)
     table = KeyedTable(spark, tmp_path, SCHEMA, ["name"])
     expected = {}
-    batches = [{"a": 1, "b": 2}, {"b": 3, "c": 5}, {"b": None}, {"a": 6}, {}]
+    batches = [{"a": 1, "b": 2}, {"b": 3, "c": 5}, {"b": None}, {"a": 6}, {}, {"c": 7}]
     for number, changes in enumerate(batches):
         assert dict(table.read().collect()) == expected
         table.upsert(prices(**changes), batch=number)
@@ -117,7 +150,18 @@ def test_the_latest_upsert_of_a_key_wins_through_compaction(spark, tmp_path, pri
     reopened = KeyedTable(spark, tmp_path, SCHEMA, ["name"])
     assert sorted(reopened.read().collect()) == sorted(expected.items())
     assert len(reopened.live_folders()) == 3
-    assert [reopened.has_batch(number) for number in (0, 4, 5)] == [True, True, False]
+    assert [reopened.has_batch(number) for number in (0, 4, 6)] == [True, True, False]
+
+
+def test_compaction_rewrites_only_the_partition_that_changed(spark, tmp_path, prices, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_CHANGE_SETS", 2)
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["name"], partition="length(name)")
+    table.upsert(prices(a=0, b=0, cold=9))
+    for price in range(1, 6):
+        table.upsert(prices(a=price))
+    assert dict(table.read().collect()) == {"a": 5, "b": 0, "cold": 9}
+    assert len(list(tmp_path.glob("data/*/part=4"))) == 1
+    assert len(table.live_folders()) == 3
 
 
 def test_a_stop_during_an_upsert_leaves_the_old_table(spark, tmp_path, prices, monkeypatch):

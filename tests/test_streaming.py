@@ -3,12 +3,15 @@
 import os
 import random
 from datetime import datetime
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from graincast.models.forecaster import Forecaster
+from graincast.models.refitting import SettledPast
 from graincast.operators.cleaning import stack_feeds
 from graincast.sources.inputs import (
     DELIVERY_COLUMNS,
@@ -16,7 +19,6 @@ from graincast.sources.inputs import (
     RECEIVED_FEED_COLUMNS,
     RELEASE_COLUMNS,
     read_counties,
-    read_delivery_folder,
 )
 from graincast.sources.literals import literal_table
 from graincast.sources.stored_tables import BatchTable, KeyedTable
@@ -132,9 +134,20 @@ def test_csv_files_can_be_streamed_from_their_folder(spark, tmp_path, run):
     inbox.mkdir()
     lines = ["County,WholeSale,Date,Commodity_Classification", "A,40,2025-01-08,White_Maize"]
     (inbox / "trades.csv").write_text("\n".join(lines))
-    files = read_delivery_folder(spark, inbox, "target", as_stream=True)
-    result = deliveries.start_file_ingest(files, read_counties(spark, ["A"]), run).wait()
-    assert_same_rows(result, [("target", "A", week(0), 40.0, 1, 1)])
+    os.utime(inbox / "trades.csv", (inbox.stat().st_mtime - 60,) * 2)
+
+    def ingest():
+        counties = read_counties(spark, ["A"])
+        return deliveries.start_folder_ingest(spark, inbox, "target", counties, run).wait()
+
+    assert_same_rows(ingest(), [("target", "A", week(0), 40.0, 1, 1)])
+    (inbox / "resent").mkdir()
+    (inbox / "resent" / "trades.csv").touch()
+    assert ingest().isEmpty()
+    (inbox / "MORE.CSV").write_text("\n".join(lines).replace("40", "41"))
+    assert_same_rows(ingest(), [("target", "A", week(0), 41.0, 1, 1)])
+    rejected = spark.read.parquet(run.path("quarantine", "files")).select("file_name", "reason")
+    assert rejected.collect() == [("trades.csv", "empty")]
 
 
 def test_a_week_is_published_once_when_it_closes(spark, tmp_path, run, after_a_crash):
@@ -164,6 +177,11 @@ def test_a_week_is_published_once_when_it_closes(spark, tmp_path, run, after_a_c
     assert_same_rows(start().wait(), [first_week, ("2025-03", "Alder", 6300.0, 90, 70.0, 1)])
     assert [row.price for row in spark.read.parquet(run.path("late_trades")).collect()] == [99]
 
+    inbox.deliver_rows(FEED_SCHEMA, trade("2025-01-14", "55", "2025-01-14 12:00:00"))
+    assert start().wait().count() == 2
+    late_trades = spark.read.parquet(run.path("late_trades"))
+    assert_same_rows(late_trades.select("price"), [(55.0,), (99.0,)])
+
 
 def release(week_number, county, price, day):
     return f"2025-{week_number:02}", county, None, None, float(price), datetime(2025, 4, day)
@@ -182,6 +200,24 @@ def test_a_correction_replaces_the_earlier_price_in_the_scores(spark, tmp_path,
     assert_same_rows(result, [(week(0), 2, 4.0, 5.0, 4.5), (week(1), 1, 2.0, 2.0, 2.0)])
 
 
+def test_the_past_is_rebuilt_only_for_a_late_release(spark, tmp_path, run, monkeypatch):
+    prices = maize("A", [30, 31, 33, 32, 35, 36, 34, 38])
+    history = history_of(spark, ["A"], prices, prices)
+    inbox, released = Inbox(spark, tmp_path / "releases", RELEASE_COLUMNS), {8: 37, 9: 41, 4: 20}
+    for number, price in released.items():
+        inbox.deliver_rows(RELEASE_SCHEMA, release(number + 2, "A", price, day=1))
+    monkeypatch.setattr(SettledPast, "of", Mock(wraps=SettledPast.of))
+
+    result = releases.start_refresh_forecast(inbox.stream, history, run).wait()
+    assert [call.args[1] for call in SettledPast.of.call_args_list] == [week(8), week(4)]
+    rows = [("A", week(number), price) for number, price in released.items()]
+    whole = history.with_releases(
+        literal_table(spark, rows, "county string, week_start date, price double")
+    )
+    expected = Forecaster.fit(whole.panel()).forecast_weeks([week(11), week(12)])
+    assert_same_rows(result.select("prediction"), expected.select("prediction"), 1e-6)
+
+
 def test_a_running_job_republishes_the_forecast_after_each_release(spark, tmp_path):
     prices = maize("A", [30, 31, 33, 32, 35, 36])
     history = history_of(spark, ["A"], prices, prices)
