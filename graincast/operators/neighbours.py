@@ -13,8 +13,6 @@ The neighbour search is exact, yet never compares all pairs:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,12 +71,6 @@ def territory_distances(centroids: DataFrame) -> DataFrame:
     return pairs.select("territory", "src", "dst", km.alias("km"))
 
 
-def square_distances(distances: DataFrame, counties: Sequence[str]) -> DataFrame:
-    """The distances between a few named counties, as one row and one column for each."""
-    among = distances.where(F.col("src").isin(*counties) & F.col("dst").isin(*counties))
-    return among.groupBy("src").pivot("dst", list(counties)).max("km")
-
-
 def _nearest(centroids: DataFrame, k: int) -> DataFrame:
     """One row per county with ``nearest``, the array of its neighbours' distances and names."""
     located = centroids.select("county", _point().alias("point"))

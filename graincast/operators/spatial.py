@@ -16,7 +16,7 @@ from graincast.operators.series import calendar_of, on_shared_calendar
 from graincast.operators.tables import stack
 from graincast.operators.weekly import COUNTY_WEEK
 from graincast.sources.filesystem import join_path
-from graincast.sources.scratch import scratch_folder
+from graincast.sources.scratch import materialize, scratch_folder
 
 
 def fill_from_neighbours(prices: DataFrame, nearest: DataFrame, counties: DataFrame) -> DataFrame:
@@ -54,25 +54,26 @@ def spread_prices(prices: DataFrame, nearest: DataFrame) -> DataFrame:
     """Pass each week's prices from neighbour to neighbour until no further gap can be closed.
 
     ``fill_round`` is the number of links that a price travelled from its ``origin_county``. Each
-    hop joins only the gaps that are still open with the prices that the previous hop delivered, and
-    is written out, so the work shrinks and the plan stays the same size however many hops it takes.
+    hop offers only the prices that the previous one delivered, to the gaps that wait for them, and
+    writes only its new fills. The plan stays the same size however many hops it takes.
     """
-    spark = prices.sparkSession
-    folder = scratch_folder(spark)
+    folder = scratch_folder(prices.sparkSession)
     prices = keep_requested(prices, nearest)
     observed = arrived = _observed(prices)
-    gaps = _gaps(prices, nearest.select("county"), nearest)
+    donors = F.posexplode(F.array(*nearest.drop("county").columns)).alias("rank", "donor")
+    waiting = _gaps(prices, nearest.select("county"), nearest).select(*COUNTY_WEEK, donors)
+    waiting = materialize(waiting.where("donor IS NOT NULL"))
+
+    reader, filled = prices.sparkSession.read.schema(observed.schema), observed.limit(0)
+    offer = F.struct("proxy_price", "origin_county", F.expr("fill_round + 1 AS fill_round"))
     for hop in count(1):
+        offers = waiting.join(arrived.withColumnRenamed("county", "donor"), ["donor", "week_start"])
+        best = offers.groupBy(*COUNTY_WEEK).agg(F.min_by(offer, "rank").alias("best"))
         path = join_path(folder, f"hop-{hop}")
-        offered = _best_offers(gaps, arrived)
-        offered.write.parquet(path)
-        reader = spark.read.schema(offered.schema)
-        gaps = reader.parquet(path).where("proxy_price IS NULL").select(*gaps.columns)
-        arrived = reader.parquet(path).where("proxy_price IS NOT NULL")
+        best.join(filled, COUNTY_WEEK, "anti").select(*COUNTY_WEEK, "best.*").write.parquet(path)
+        arrived, filled = reader.parquet(path), reader.parquet(join_path(folder, "hop-*"))
         if arrived.isEmpty():
-            break
-    passed_on = reader.parquet(join_path(folder, "hop-*")).where("proxy_price IS NOT NULL")
-    return stack(observed, passed_on.select(*observed.columns))
+            return stack(observed, filled)
 
 
 def _observed(prices: DataFrame) -> DataFrame:

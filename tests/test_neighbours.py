@@ -85,9 +85,6 @@ def test_a_territory_cut_into_tiles_has_every_pair_once(spark, monkeypatch):
     pairs = [(a, b) for a in COUNTY_CENTROIDS for b in COUNTY_CENTROIDS]
     assert_same_rows(distances, [("Kenya", a[0], b[0], distance_km(a, b)) for a, b in pairs])
 
-    square = neighbours.square_distances(distances, ["Kiambu", "Nairobi"])
-    assert_same_rows(square, [("Kiambu", 0.0, 29.047), ("Nairobi", 29.047, 0.0)], tolerance=1e-3)
-
 
 def test_prices_spread_along_links_and_never_against_them(spark):
     links = [tuple("ABE"), tuple("BAC"), tuple("CDB"), tuple("DEF"), ("E", "F", None)]
@@ -96,3 +93,16 @@ def test_prices_spread_along_links_and_never_against_them(spark):
         literal_table(spark, links, "county string, nearest_1 string, nearest_2 string"),
     )
     assert_same_rows(spread, [(name, week(0), 40.0, "D", hop) for hop, name in enumerate("DCBA")])
+
+
+def test_the_hops_write_only_their_fills(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spatial, "scratch_folder", lambda _: str(tmp_path))
+    links = [(f"chain {n}", f"chain {abs(n - 1)}") for n in range(7)]
+    links += [(f"island {n}", f"island {n ^ 1}") for n in range(1000)]
+    prices = [("chain 0", week(0), 40)]
+    spread = spatial.spread_prices(
+        literal_table(spark, prices, "county string, week_start date, price double"),
+        literal_table(spark, links, "county string, nearest_1 string"),
+    )
+    assert sorted(row.fill_round for row in spread.collect()) == list(range(7))
+    assert spark.read.parquet(str(tmp_path / "hop-*")).count() == 6
