@@ -13,11 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graincast.errors import GraincastError
 from graincast.operators.cleaning import FEEDS
+from graincast.operators.series import Calendar
 from graincast.plans.exploration import run_feed_profile, run_neighbours
-from graincast.plans.forecast import run_forecast, run_last_price, run_refresh, run_starter
-from graincast.plans.ingest import run_ingest
+from graincast.plans.forecast import (
+    SUBMISSION_FILE,
+    run_forecast,
+    run_last_price,
+    run_refresh,
+    run_starter,
+)
+from graincast.plans.ingest import run_ingest, run_stack_folder
 from graincast.plans.releases import run_scoring
 from graincast.plans.rolling import run_rolling_refresh
+from graincast.plans.selection import run_model_selection
 from graincast.queries.catalogue import all_queries
 from graincast.session import start_session
 from graincast.settings import (
@@ -40,6 +48,7 @@ _PATH_HELP = {
     "template": "the ids that the submission must have",
     "releases": "weekly releases, as Parquet or CSV",
     "submission": "a published submission",
+    "folder": "a folder of CSV files with any headers",
     "data_dir": "the folder of input tables",
     "output_dir": "the job's own output folder",
 }
@@ -94,6 +103,10 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in (refresh, fallback):
         sub.add_argument("--release-week", type=iso_week, required=True, metavar="YYYY-WW")
 
+    select = command("select", _select, f"{feeds} template", *options)
+    select.add_argument("--holdout", type=iso_week, nargs=2, required=True, metavar="YYYY-WW")
+    select.add_argument("--file-name", default=SUBMISSION_FILE, help="default: %(default)s")
+
     rolling = command("rolling", _rolling, f"{feeds} releases", _feed_options, _penalty_options)
     rolling.add_argument("--release-weeks", type=iso_week, nargs="+", required=True)
     rolling.add_argument("--rerun", type=iso_week, nargs="+", default=(), help="weeks to do again")
@@ -107,7 +120,11 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("deliveries", help="a table of deliveries or, with --feed, a CSV folder")
     ingest.add_argument("--feed", choices=FEEDS, help="the feed that the folder's files belong to")
 
+    stack = command("stack", _stack, "folder output_dir")
+    stack.add_argument("--infer-types", action="store_true", help="give columns their values' type")
+
     query = command("query", _query, "data_dir")
+    query.add_argument("--output-dir", help="keep what the query writes, such as its quarantine")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     return parser
 
@@ -123,7 +140,11 @@ def _feed_options(parser: argparse.ArgumentParser) -> None:
     counties.add_argument("--counties", nargs="+", default=FORECAST_COUNTIES, metavar="NAME")
     counties.add_argument("--county-table", help="a table with one row per county")
     parser.add_argument("--commodity", default=WHITE_MAIZE, help="default: %(default)s")
-    parser.add_argument("--date-format", help="a Spark datetime pattern, if dates are not ISO")
+    parser.add_argument("--release-commodity", default=WHITE_MAIZE, help="what the releases price")
+    patterns = {"nargs": "+", "default": (), "metavar": "PATTERN"}
+    parser.add_argument("--date-format", **patterns, help="Spark patterns, if dates are not ISO")
+    for feed in FEEDS:
+        parser.add_argument(f"--{feed}-date-format", **patterns, help=f"for the {feed} feed alone")
     parser.add_argument("--plausible-dates", type=date.fromisoformat, nargs=2, metavar="DAY")
     parser.add_argument("--no-strip", action="store_true", help="take county names as written")
 
@@ -141,7 +162,7 @@ def _week_options(parser: argparse.ArgumentParser) -> None:
 
 def _submission_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--strict-dates", action="store_true", help="stop on a malformed date")
-    parser.add_argument("--single-file", action="store_true", help="write just one CSV file")
+    parser.add_argument("--single-file", action="store_true", help=f"write just {SUBMISSION_FILE}")
 
 
 def _inputs(args: argparse.Namespace) -> dict[str, object]:
@@ -155,8 +176,10 @@ def _rules(args: argparse.Namespace) -> FeedRules:
     return FeedRules(
         commodity=args.commodity,
         strip_counties=not args.no_strip,
-        date_format=args.date_format,
+        proxy_date_formats=tuple(args.proxy_date_format or args.date_format),
+        target_date_formats=tuple(args.target_date_format or args.date_format),
         plausible_dates=args.plausible_dates and tuple(args.plausible_dates),
+        release_commodity=args.release_commodity,
     )
 
 
@@ -202,6 +225,17 @@ def _last_price(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def _select(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish one file with each county's forecast by the model that did best on held-out weeks."""
+    return run_model_selection(
+        spark,
+        **_inputs(args),
+        holdout=Calendar(*args.holdout),
+        file_name=args.file_name,
+        settings=_settings(args),
+    )
+
+
 def _rolling(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store one forecast per release week, going on after the weeks that are done."""
     return run_rolling_refresh(
@@ -236,6 +270,16 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_ingest(spark, deliveries=deliveries, **_inputs(args)).records
 
 
+def _stack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stack CSV files into one table by header name, setting faulty records aside."""
+    return run_stack_folder(spark, **_inputs(args), infer_types=args.infer_types)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any named query on a data folder."""
-    return all_queries()[args.name](spark, args.data_dir)
+    run = all_queries()[args.name]
+    if not args.output_dir:
+        return run(spark, args.data_dir)
+    if "output_dir" not in inspect.signature(run).parameters:
+        raise ValueError(f"{args.name} writes nothing but its result, which --save-as keeps.")
+    return run(spark, args.data_dir, output_dir=args.output_dir)

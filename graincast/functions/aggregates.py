@@ -25,13 +25,14 @@ def varies(value: Column) -> Column:
     return F.max(value) - F.min(value) >= TOLERANCE
 
 
-def guarded_corr(x: Column, y: Column, min_rows: int = MIN_PAIRS) -> Column:
+def guarded_corr(x: Column, y: Column, n_rows: Column | None = None) -> Column:
     """Pearson correlation; null for too few rows, any null value or a constant side.
 
     Spark's own ``corr`` skips incomplete pairs, and fails on a constant side in ANSI mode.
+    ``n_rows`` counts the rows that take part, if not all do. In the others both sides must be null.
     """
-    n_rows = F.count("*")
-    is_defined = (n_rows >= min_rows) & (F.count(x + y) == n_rows) & varies(x) & varies(y)
+    n_rows = F.count("*") if n_rows is None else n_rows
+    is_defined = (n_rows >= MIN_PAIRS) & (F.count(x + y) == n_rows) & varies(x) & varies(y)
     return F.when(is_defined, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 

@@ -74,7 +74,7 @@ class Forecaster:
         models, (origin,) = run_concurrently(
             rows.sparkSession,
             lambda: fit_pooled_models(training, MODEL_FEATURES, LABEL, penalties),
-            rows.agg(F.max("week_start")).first,
+            seeds.select("last_week").orderBy(F.desc("last_week")).first,
         )
         return [cls(model, training, seeds, origin) for model in models]
 

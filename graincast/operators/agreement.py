@@ -34,17 +34,11 @@ def agreement_stats(totals: DataFrame) -> DataFrame:
 
     A week with a null price counts in ``n``, is skipped by the two means and voids the correlation.
     """
-    statistics = {
-        "corr": guarded_corr(F.col("target_price"), F.col("proxy_price")),
-        "mean_bias": F.avg("diff"),
-        "mae": F.avg("abs_diff"),
-    }
-    rounded = (round_half_even(value).alias(name) for name, value in statistics.items())
-    return comparison_band(totals).groupBy("county").agg(F.count("*").alias("n"), *rounded)
+    return comparison_band(totals).groupBy("county").agg(*_agreement(F.lit(True)))
 
 
-def county_profiles(totals: DataFrame, agreement: DataFrame) -> DataFrame:
-    """Per county, each feed's coverage beside the county's row of :func:`agreement_stats`."""
+def county_profiles(totals: DataFrame) -> DataFrame:
+    """Per county, each feed's coverage beside its :func:`agreement_stats`, from one aggregate."""
     spans = []
     for feed in FEEDS:
         week = F.when(has_rows(feed), F.col("week_start"))
@@ -53,7 +47,19 @@ def county_profiles(totals: DataFrame, agreement: DataFrame) -> DataFrame:
             F.min(week).alias(f"{feed}_first"),
             F.max(week).alias(f"{feed}_last"),
         ]
-    return totals.groupBy("county").agg(*spans).join(agreement, "county", "left").fillna(0, ["n"])
+    agreement = _agreement(has_rows(PROXY) & has_rows(TARGET))
+    return with_prices(totals).groupBy("county").agg(*spans, *agreement)
+
+
+def _agreement(is_shared: Column) -> list[Column]:
+    target, proxy, n = F.col("target_price"), F.col("proxy_price"), F.count_if(is_shared)
+    statistics = {
+        "corr": guarded_corr(F.when(is_shared, target), F.when(is_shared, proxy), n),
+        "mean_bias": F.avg(target - proxy),
+        "mae": F.avg(F.abs(target - proxy)),
+    }
+    rounded = (round_half_even(value).alias(name) for name, value in statistics.items())
+    return [n.alias("n"), *rounded]
 
 
 def lagged_agreement(totals: DataFrame, lags: Sequence[int] = range(5)) -> DataFrame:

@@ -6,6 +6,8 @@ quotes, which reach further back and explain the target.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def is_commodity(rules: FeedRules = DEFAULT_RULES) -> Column:
 
 def parsed_columns(rules: FeedRules = DEFAULT_RULES) -> dict[str, Column]:
     """A raw row's ``county``, ``week_start`` and ``price``; the last two are null if unreadable."""
-    day = read_day(F.col("price_date"), rules.date_format)
+    day = _read_date(read_day, rules)
     if rules.plausible_dates:
         day = F.when(day.between(*rules.plausible_dates), day)
     return {
@@ -65,57 +67,87 @@ def keep_requested(rows: DataFrame, counties: DataFrame) -> DataFrame:
     return rows.join(counties, "county", "left_semi").select(*rows.columns)
 
 
+def parse_keeping_undated(raw: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
+    """All raw rows with their :func:`parsed_columns`, and the struct ``undated``.
+
+    That holds the unchanged row if it is of the wanted commodity but has no week, and is otherwise
+    null. As a grouping key, it carries these few rows through an aggregate, saving a second scan.
+    """
+    parsed = raw.withColumns({"undated": F.struct("*"), **parsed_columns(rules)})
+    is_lost = F.isnull("week_start") & is_commodity(rules)
+    return parsed.withColumn("undated", F.when(is_lost, F.col("undated")))
+
+
 def clean_rows(raw: DataFrame, counties: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
-    """The typed rows of the wanted commodity and counties that have a readable date."""
-    rows = keep_requested(parse_rows(raw, rules), counties).where("week_start IS NOT NULL")
-    observed_at = read_timestamp(F.col("price_date"), rules.date_format).alias("observed_at")
-    return rows.select("feed", "county", observed_at, "week_start", "price")
+    """The typed rows of the wanted commodity and counties. Those without a date are ``undated``."""
+    rows = keep_requested(parse_keeping_undated(raw, rules).where(is_commodity(rules)), counties)
+    observed_at = _read_date(read_timestamp, rules).alias("observed_at")
+    return rows.select("feed", "county", observed_at, "week_start", "price", "undated")
 
 
-def undated_rows(
-    raw: DataFrame, counties: DataFrame, rules: FeedRules = DEFAULT_RULES
-) -> DataFrame:
-    """The unchanged rows that are lost only for their date, with the ``outcome`` that says why."""
-    parsed = parsed_columns(rules)
-    return (
-        raw.where(is_commodity(rules) & parsed["week_start"].isNull())
-        .join(counties.toDF("_requested"), parsed["county"] == F.col("_requested"), "left_semi")
-        .withColumn("outcome", _date_problem())
-    )
+def undated_rows(groups: DataFrame) -> DataFrame:
+    """Each ``undated`` row, ``n_rows`` times over, with the ``outcome`` that says what is wrong."""
+    repeats = F.explode(F.sequence(F.lit(1), "n_rows"))
+    rows = groups.where("undated IS NOT NULL").select("undated", repeats).select("undated.*")
+    return rows.withColumn("outcome", _date_problem())
 
 
-def count_outcomes(
+def group_by_outcome(
     raw: DataFrame, counties: DataFrame, rules: FeedRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Count each feed's rows by the first reason that drops them, or as ``no_price`` or ``ok``."""
-    parsed = parsed_columns(rules)
+    """Count each feed's rows by the first reason that drops them, or as ``no_price`` or ``ok``.
+
+    Rows that are lost only for their date are counted apart, under their ``undated`` struct.
+    """
     unselected = (
         F.when(F.isnull("commodity_classification"), "no_commodity")
         .when(~is_commodity(rules), "other_commodity")
         .when(F.isnull("county"), "no_county")
     )
     if_requested = (
-        F.when(parsed["week_start"].isNull(), _date_problem())
-        .when(parsed["price"].isNull(), "no_price")
+        F.when(F.isnull("week_start"), _date_problem())
+        .when(F.isnull("price"), "no_price")
         .otherwise("ok")
     )
-    by_county = raw.groupBy(
-        "feed",
-        parsed["county"].alias("county"),
-        unselected.alias("unselected"),
-        if_requested.alias("if_requested"),
-    ).count()
+    reasons = (unselected.alias("unselected"), if_requested.alias("if_requested"))
+    by_county = parse_keeping_undated(raw, rules).groupBy("feed", "county", "undated", *reasons)
+    is_requested = F.col("is_requested")
     outcome = F.coalesce(
-        "unselected",
-        F.when(F.col("is_requested"), F.col("if_requested")),
-        F.lit("unrequested_county"),
+        "unselected", F.when(is_requested, F.col("if_requested")), F.lit("unrequested_county")
     )
     return (
-        flag_listed(by_county, F.col("county"), counties, "is_requested")
-        .groupBy("feed", outcome.alias("outcome"))
+        flag_listed(by_county.count(), F.col("county"), counties, "is_requested")
+        .withColumns({"outcome": outcome, "undated": F.when(is_requested, F.col("undated"))})
+        .groupBy("feed", "outcome", "undated")
         .agg(F.sum("count").alias("n_rows"))
     )
 
 
+def date_readings(raw: DataFrame, rules: FeedRules) -> DataFrame:
+    """Per feed and date text, null as empty: its rows, the first format that fits and its time."""
+
+    def first_fitting(text: Column, formats: tuple[str, ...]) -> Column:
+        fitting = (F.when(read_timestamp(text, name).isNotNull(), name) for name in formats)
+        return F.coalesce(*fitting, F.lit(None).cast("string"))
+
+    texts = raw.groupBy("feed", F.coalesce("price_date", F.lit("")).alias("price_date"))
+    readings = texts.agg(F.count("*").alias("n_rows")).withColumns(
+        {
+            "date_format": _read_date(first_fitting, rules),
+            "observed_at": _read_date(read_timestamp, rules),
+        }
+    )
+    return readings.withColumn("week_start", week_of(F.col("observed_at").cast("date")))
+
+
+def _read_date(read: Callable[[Column, tuple[str, ...]], Column], rules: FeedRules) -> Column:
+    """Apply ``read`` to a row's date text and the formats of its feed."""
+    text = F.col("price_date")
+    as_proxy = read(text, rules.proxy_date_formats)
+    if rules.target_date_formats == rules.proxy_date_formats:
+        return as_proxy
+    return F.when(F.col("feed") == PROXY, as_proxy).otherwise(read(text, rules.target_date_formats))
+
+
 def _date_problem() -> Column:
     return F.when(F.col("price_date") != "", "bad_date").otherwise("no_date")

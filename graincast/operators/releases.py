@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from graincast.functions.numeric import is_finite
 from graincast.functions.text import strip
 from graincast.functions.weeks import read_week_label
+from graincast.operators.cleaning import is_commodity
 from graincast.operators.tables import flag_listed
 from graincast.operators.weekly import COUNTY_WEEK
-from graincast.settings import WHITE_MAIZE
+from graincast.settings import DEFAULT_RULES, FeedRules
 
 # How far a kilo price may be from the bag price over the bag size.
 BAG_PRICE_TOLERANCE = 0.01
@@ -53,11 +54,12 @@ def current_prices(versions: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def conform_releases(releases: DataFrame, commodity: str = WHITE_MAIZE) -> DataFrame:
-    """One current price per county and week, in the target feed's terms."""
-    return current_prices(release_versions(releases)).select(
-        *COUNTY_WEEK, F.lit(commodity).alias("commodity_classification"), "price", "published_at"
-    )
+def conform_releases(releases: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
+    """One current price per county and week, or none if the rules want another commodity."""
+    commodity = F.lit(rules.release_commodity).alias("commodity_classification")
+    prices = current_prices(release_versions(releases))
+    conformed = prices.select(*COUNTY_WEEK, commodity, "price", "published_at")
+    return conformed.where(is_commodity(rules))
 
 
 def audit_releases(releases: DataFrame, counties: DataFrame) -> DataFrame:

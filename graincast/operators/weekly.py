@@ -15,7 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graincast.operators.cleaning import FEEDS, keep_requested, parse_rows
+from graincast.operators.cleaning import (
+    FEEDS,
+    is_commodity,
+    keep_requested,
+    parse_keeping_undated,
+    parse_rows,
+)
 from graincast.operators.tables import stack
 from graincast.settings import DEFAULT_RULES, FeedRules
 
@@ -55,6 +61,10 @@ def weekly_prices(
 
 def pair_feeds(parsed: DataFrame, keys: Sequence[str] = COUNTY_WEEK, *extra: Column) -> DataFrame:
     """Paired totals of parsed rows per ``keys``, with any ``extra`` aggregates."""
+    return _sum_by_feed(parsed, keys, *extra).where("proxy_rows + target_rows > 0")
+
+
+def _sum_by_feed(parsed: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     # Each feed's scan knows its own name, so these tests fold into constants there.
     sided = parsed.selectExpr("*", *(f"feed = '{feed}' AS is_{feed}" for feed in FEEDS))
     totals = (
@@ -62,7 +72,7 @@ def pair_feeds(parsed: DataFrame, keys: Sequence[str] = COUNTY_WEEK, *extra: Col
         for feed in FEEDS
         for name, aggregate in _TOTALS.items()
     )
-    return sided.groupBy(*keys).agg(*totals, *extra).where("proxy_rows + target_rows > 0")
+    return sided.groupBy(*keys).agg(*totals, *extra)
 
 
 def paired_totals(
@@ -72,6 +82,15 @@ def paired_totals(
     return keep_requested(pair_feeds(parse_rows(raw, rules)), counties)
 
 
+def totals_and_undated(
+    raw: DataFrame, counties: DataFrame, rules: FeedRules = DEFAULT_RULES
+) -> DataFrame:
+    """:func:`paired_totals` and, from the same scan, each distinct ``undated`` row's ``n_rows``."""
+    parsed = parse_keeping_undated(raw, rules).where(is_commodity(rules))
+    groups = _sum_by_feed(parsed, [*COUNTY_WEEK, "undated"], F.count("*").alias("n_rows"))
+    return keep_requested(groups, counties)
+
+
 def add_totals(*totals: DataFrame) -> DataFrame:
     """Add up paired totals per county and week."""
     names = [f"{feed}_{name}" for feed in FEEDS for name in _TOTALS]

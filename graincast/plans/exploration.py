@@ -8,14 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graincast.operators.agreement import agreement_stats, comparison_band, county_profiles
-from graincast.operators.cleaning import PROXY, keep_requested, parse_rows
+from graincast.operators.agreement import comparison_band, county_profiles
+from graincast.operators.cleaning import FEEDS, PROXY, keep_requested, parse_rows, stack_feeds
 from graincast.operators.neighbours import N_NEIGHBOURS, nearest_wide
 from graincast.operators.ordering import number_rows
-from graincast.operators.profiling import coverage, coverage_matrix
-from graincast.operators.weekly import COUNTY_WEEK, unpair
+from graincast.operators.tables import stack_tagged
+from graincast.operators.weekly import COUNTY_WEEK
 from graincast.plans.feeds import Counties, Feeds
-from graincast.session import map_concurrently
+from graincast.session import run_concurrently
 from graincast.settings import DEFAULT_RULES, FeedRules
 from graincast.sources.filesystem import PathLike, join_path
 from graincast.sources.inputs import Source, read_centroids, read_counties, read_feed
@@ -47,26 +47,37 @@ def run_feed_profile(
     With ``rules.strip_counties`` off, the profile shows the feeds as they were delivered.
     """
     totals = Feeds.open(spark, proxy, target, counties, rules).stored_totals()
-    weekly, agreement = unpair(totals), agreement_stats(totals)
-    tables = FeedProfile(
-        summary=county_profiles(totals, agreement),
-        coverage=coverage(weekly),
-        coverage_matrix=coverage_matrix(weekly),
-        overlap=comparison_band(totals),
-        agreement=agreement,
-    )._asdict()
 
-    def publish(name: str) -> DataFrame:
-        return publish_table(tables[name], join_path(output_dir, name))
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        return publish_table(rows, join_path(output_dir, name))
 
-    return FeedProfile(*map_concurrently(spark, publish, tables))
+    summary, overlap = run_concurrently(
+        spark,
+        lambda: publish("summary", county_profiles(totals)),
+        lambda: publish("overlap", comparison_band(totals)),
+    )
+    spans = {
+        feed: summary.select("county", f"{feed}_first", f"{feed}_last", f"{feed}_weeks").toDF(
+            "county", "min_date", "max_date", "n_weeks"
+        )
+        for feed in FEEDS
+    }
+    statistics = ("county", "n", "corr", "mean_bias", "mae")
+    coverage, matrix, agreement = run_concurrently(
+        spark,
+        lambda: publish("coverage", stack_tagged("feed", spans).where("n_weeks > 0")),
+        lambda: publish("coverage_matrix", summary.select("county", "proxy_weeks", "target_weeks")),
+        lambda: publish("agreement", summary.where("n > 0").select(*statistics)),
+    )
+    return FeedProfile(summary, coverage, matrix, overlap, agreement)
 
 
 def quoted_centroids(
     centroids: DataFrame, proxy: DataFrame, counties: DataFrame, rules: FeedRules = DEFAULT_RULES
 ) -> DataFrame:
     """A scratch table of the centroids of the requested counties that have a dated proxy row."""
-    dated_rows = parse_rows(proxy, rules).groupBy("county").agg(F.count("week_start").alias("n"))
+    quotes = parse_rows(stack_feeds(proxy=proxy), rules)
+    dated_rows = quotes.groupBy("county").agg(F.count("week_start").alias("n"))
     quoted = keep_requested(dated_rows.where("n > 0"), counties)
     return materialize(keep_requested(centroids, quoted))
 

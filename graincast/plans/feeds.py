@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from graincast.errors import InputError
 from graincast.operators.cleaning import PROXY, TARGET, stack_feeds, undated_rows
 from graincast.operators.history import History
-from graincast.operators.weekly import paired_totals
+from graincast.operators.weekly import paired_totals, totals_and_undated
 from graincast.session import run_concurrently
 from graincast.settings import DEFAULT_RULES, FeedRules
 from graincast.sources.filesystem import PathLike, join_path
@@ -52,24 +52,30 @@ class Feeds:
         """Scan the feeds once into their weekly history."""
         return History.of(self.stored_totals(), self.counties)
 
-    def quarantine(self, output_dir: PathLike, strict: bool = False) -> DataFrame:
-        """Publish the rows lost only for their date as ``quarantine/feed_rows``.
-
-        Raises:
-            InputError: If ``strict`` is set and a date is malformed rather than absent.
-        """
-        path = join_path(output_dir, "quarantine", "feed_rows")
-        undated = publish_table(undated_rows(self.raw, self.counties, self.rules), path)
-        if strict and (row := undated.where("outcome = 'bad_date'").first()):
-            raise InputError(
-                f"The {row.feed} feed has the malformed date {row.price_date!r}. "
-                f"All such rows are in {path}."
-            )
-        return undated
-
     def checked_history(self, output_dir: PathLike, strict: bool = False) -> History:
-        """:meth:`history`, with :meth:`quarantine` running alongside."""
+        """:meth:`history`, with :func:`quarantine_undated` served from the same scan."""
+        groups = materialize(totals_and_undated(self.raw, self.counties, self.rules))
+        totals = groups.where("week_start IS NOT NULL").drop("undated", "n_rows")
         history, _ = run_concurrently(
-            self.raw.sparkSession, self.history, lambda: self.quarantine(output_dir, strict)
+            self.raw.sparkSession,
+            lambda: History.of(totals, self.counties),
+            lambda: quarantine_undated(groups, output_dir, strict),
         )
         return history
+
+
+def quarantine_undated(groups: DataFrame, output_dir: PathLike, strict: bool = False) -> None:
+    """Publish the rows lost only for their date as ``quarantine/feed_rows``.
+
+    ``groups`` is a stored table with such rows as ``undated``, and their repeats as ``n_rows``.
+
+    Raises:
+        InputError: If ``strict`` is set and a date is malformed rather than absent.
+    """
+    path = join_path(output_dir, "quarantine", "feed_rows")
+    undated = publish_table(undated_rows(groups), path)
+    if strict and (row := undated.where("outcome = 'bad_date'").first()):
+        raise InputError(
+            f"The {row.feed} feed has the malformed date {row.price_date!r}. "
+            f"All such rows are in {path}."
+        )

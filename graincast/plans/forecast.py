@@ -1,7 +1,8 @@
 """The jobs that go from raw feeds to a published submission.
 
-Each publishes ``<output_dir>/submission``, a folder of CSV, and replaces the earlier one only when
-the new one is complete. None changes its inputs, so a stopped job is simply run again.
+Each publishes ``<output_dir>/submission``, a folder of CSV, or on request the single file
+``submission.csv``. It replaces the earlier one only when the new one is complete. None changes its
+inputs, so a stopped job is simply run again.
 """
 
 from __future__ import annotations
@@ -19,19 +20,20 @@ from graincast.operators.history import STARTER, History
 from graincast.operators.releases import conform_releases
 from graincast.operators.submission import append_template_tail, fill_template, last_known_prices
 from graincast.operators.tables import stack
-from graincast.operators.weekly import weekly_prices
+from graincast.operators.weekly import unpair, weekly_prices
 from graincast.plans.feeds import Counties, Feeds
 from graincast.plans.releases import load_releases
 from graincast.session import run_concurrently
 from graincast.settings import DEFAULT_SETTINGS, ForecastSettings, require_monday
 from graincast.sources.filesystem import PathLike, join_path
 from graincast.sources.inputs import Source, read_counties, read_feed, read_releases, read_template
-from graincast.sources.publishing import publish_csv, publish_table
+from graincast.sources.publishing import publish_csv, publish_csv_file, publish_table
 
 logger = logging.getLogger(__name__)
 
 # The submission's columns and the header under which each is published.
 SUBMISSION_HEADER = {"id": "ID", "target_rmse": "Target_RMSE", "target_mae": "Target_MAE"}
+SUBMISSION_FILE = "submission.csv"
 
 
 @dataclass(frozen=True)
@@ -44,9 +46,18 @@ class StarterRun:
     training_rmse: float
 
 
-def submission_path(output_dir: PathLike) -> str:
+def submission_path(output_dir: PathLike, single_file: bool = False) -> str:
     """Where the jobs publish their submission."""
-    return join_path(output_dir, "submission")
+    return join_path(output_dir, SUBMISSION_FILE if single_file else "submission")
+
+
+def publish_submission(submission: DataFrame, path: PathLike, single_file: bool) -> DataFrame:
+    """Publish a submission as a folder or, in ``row_order``, as one file, and read it back."""
+    if single_file:
+        submission = submission.repartition(1).sortWithinPartitions("row_order", "id")
+    headed = submission.select(*SUBMISSION_HEADER).toDF(*SUBMISSION_HEADER.values())
+    publish = publish_csv_file if single_file else publish_csv
+    return publish(headed, path).toDF(*SUBMISSION_HEADER)
 
 
 def run_forecast(
@@ -101,7 +112,7 @@ def run_refresh(
     history, released = run_concurrently(
         spark,
         lambda: feeds.checked_history(output_dir, settings.strict_dates),
-        lambda: load_releases(spark, releases, output_dir),
+        lambda: load_releases(spark, releases, output_dir, settings.rules),
     )
     if map_releases:
         history = history.with_releases(released, up_to=release_week)
@@ -160,10 +171,13 @@ def run_last_price(
     template = read_template(spark, template)
     counties = read_counties(spark, counties)
     trades = stack_feeds(target=read_feed(spark, target, TARGET))
-    traded = weekly_prices(trades, counties, settings.rules)
-    released = keep_requested(conform_releases(read_releases(spark, releases)), counties)
+    released = conform_releases(read_releases(spark, releases), settings.rules)
+    released = keep_requested(released, counties)
     if settings.strict_dates:
-        Feeds(trades, counties, settings.rules).quarantine(output_dir, strict=True)
+        history = Feeds(trades, counties, settings.rules).checked_history(output_dir, strict=True)
+        traded = unpair(history.totals)
+    else:
+        traded = weekly_prices(trades, counties, settings.rules)
     forecast = last_known_prices(traded, released, require_monday(release_week), settings.weeks)
     return _publish(fill_template(template, forecast), output_dir, settings)
 
@@ -185,8 +199,5 @@ def _forecast(forecaster: Forecaster, settings: ForecastSettings) -> DataFrame:
 
 
 def _publish(submission: DataFrame, output_dir: PathLike, settings: ForecastSettings) -> DataFrame:
-    if settings.single_file:
-        submission = submission.repartition(1).sortWithinPartitions("row_order", "id")
-    headed = submission.select(*SUBMISSION_HEADER).toDF(*SUBMISSION_HEADER.values())
-    published = publish_csv(headed, submission_path(output_dir), settings.single_file)
-    return published.toDF(*SUBMISSION_HEADER)
+    path = submission_path(output_dir, settings.single_file)
+    return publish_submission(submission, path, settings.single_file)

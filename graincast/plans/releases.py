@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graincast.operators.cleaning import TARGET, keep_requested, stack_feeds
@@ -13,6 +13,7 @@ from graincast.operators.releases import conform_releases, unusable_releases
 from graincast.operators.submission import score_submission, validate_submission
 from graincast.operators.weekly import COUNTY_WEEK, weekly_prices
 from graincast.plans.feeds import Counties
+from graincast.session import run_concurrently
 from graincast.settings import DEFAULT_RULES, FORECAST_WEEKS, FeedRules
 from graincast.sources.filesystem import PathLike, join_path
 from graincast.sources.inputs import (
@@ -23,20 +24,26 @@ from graincast.sources.inputs import (
     read_submission,
 )
 from graincast.sources.publishing import publish_table
-from graincast.sources.stored_tables import KeyedTable
+from graincast.sources.scratch import materialize, scratch_scope
+from graincast.sources.stored_tables import BY_QUARTER, KeyedTable
 
-WEEKLY_TARGET_SCHEMA = (
-    "county string, week_start date, price double, previous_price double, merge_action string"
+_WEEKLY_TARGET_SCHEMA = (
+    "county string, week_start date, traded struct<price: double>, "
+    "released struct<published_at: timestamp_ntz, price: double>"
 )
 
-_TRADE_HISTORY = "trade history"
 
-
-def load_releases(spark: SparkSession, releases: Source, output_dir: PathLike) -> DataFrame:
-    """The current released prices. Unusable rows are published as ``quarantine/releases``."""
-    raw = read_releases(spark, releases)
-    publish_table(unusable_releases(raw), join_path(output_dir, "quarantine", "releases"))
-    return conform_releases(raw)
+def load_releases(
+    spark: SparkSession, releases: Source, output_dir: PathLike, rules: FeedRules = DEFAULT_RULES
+) -> DataFrame:
+    """The current released prices, stored. Unusable rows go to ``quarantine/releases``."""
+    raw, path = read_releases(spark, releases), join_path(output_dir, "quarantine", "releases")
+    released, _ = run_concurrently(
+        spark,
+        lambda: materialize(conform_releases(raw, rules)),
+        lambda: publish_table(unusable_releases(raw), path),
+    )
+    return released
 
 
 def run_release_upsert(
@@ -50,26 +57,34 @@ def run_release_upsert(
 ) -> DataFrame:
     """Merge released prices into the stored ``weekly_target`` table, and return the table.
 
-    The first run starts the table from the weekly means of the trades, and later runs only merge.
-    A release replaces a traded week's price, which is kept as ``previous_price``, or adds a week.
+    Each run first stores the mean of every week that ``target`` has trades in, so it must hold all
+    of such a week's trades. A release then replaces that price, which is kept as
+    ``previous_price``, or adds a week. The latest publication wins, whichever is merged first.
     """
     trades = stack_feeds(target=read_feed(spark, target, TARGET))
     counties = read_counties(spark, counties)
-    released = keep_requested(conform_releases(read_releases(spark, releases)), counties)
-
+    released = keep_requested(conform_releases(read_releases(spark, releases), rules), counties)
     path = join_path(output_dir, "weekly_target")
-    table = KeyedTable(spark, path, WEEKLY_TARGET_SCHEMA, COUNTY_WEEK)
-    if not table.has_batch(_TRADE_HISTORY):
-        unmerged = {"previous_price": F.lit(None).cast("double"), "merge_action": F.lit("kept")}
-        table.replace(weekly_prices(trades, counties, rules).withColumns(unmerged), _TRADE_HISTORY)
-
-    known = table.read(matching=released.select(*COUNTY_WEEK)).selectExpr(
+    table = KeyedTable(spark, path, _WEEKLY_TARGET_SCHEMA, COUNTY_WEEK, BY_QUARTER)
+
+    @scratch_scope()
+    def merge(rows: DataFrame, side: str, choose: Callable[[Column, Column], Column]) -> None:
+        offer = F.struct(*rows.drop(*COUNTY_WEEK).columns).alias("offer")
+        offers = materialize(rows.select(*COUNTY_WEEK, offer))
+        paired = offers.join(table.read(matching=offers.select(*COUNTY_WEEK)), COUNTY_WEEK, "left")
+        chosen = choose(F.col("offer"), F.col(side))
+        table.upsert(paired.where(~chosen.eqNullSafe(F.col(side))).withColumn(side, chosen))
+
+    traded = weekly_prices(trades, counties, rules)
+    merge(traded.select(*COUNTY_WEEK, "price"), "traded", F.coalesce)
+    merge(released.select(*COUNTY_WEEK, "published_at", "price"), "released", F.greatest)
+    action = F.when(F.isnull("released"), "kept").when(F.isnull("traded"), "inserted")
+    return table.read().select(
         *COUNTY_WEEK,
-        "IF(merge_action = 'kept', price, previous_price) AS previous_price",
-        "IF(merge_action = 'kept', 'updated', merge_action) AS merge_action",
+        F.coalesce("released.price", "traded.price").alias("price"),
+        F.when(F.isnotnull("released"), F.col("traded.price")).alias("previous_price"),
+        action.otherwise("updated").alias("merge_action"),
     )
-    table.upsert(released.join(known, COUNTY_WEEK, "left").fillna({"merge_action": "inserted"}))
-    return table.read()
 
 
 def run_scoring(

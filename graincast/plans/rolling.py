@@ -20,7 +20,7 @@ from graincast.settings import DEFAULT_PENALTY, DEFAULT_RULES, FeedRules, Penalt
 from graincast.sources.filesystem import PathLike, join_path
 from graincast.sources.inputs import Source, read_releases
 from graincast.sources.scratch import materialize, scratch_scope
-from graincast.sources.stored_tables import BatchTable, KeyedTable
+from graincast.sources.stored_tables import BY_QUARTER, BatchTable, KeyedTable
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +37,8 @@ def weeks_to_forecast(latest_week: date) -> list[date]:
 
 def current_forecast(spark: SparkSession, output_dir: PathLike) -> KeyedTable:
     """The table with the newest run's prediction for every county and week."""
-    return KeyedTable(spark, join_path(output_dir, "current_forecast"), RUN_SCHEMA, COUNTY_WEEK)
+    path = join_path(output_dir, "current_forecast")
+    return KeyedTable(spark, path, RUN_SCHEMA, COUNTY_WEEK, BY_QUARTER)
 
 
 def run_rolling_refresh(
@@ -66,7 +67,7 @@ def run_rolling_refresh(
 
     if pending := [week for week in weeks if week in rerun or not runs.has_batch(week)]:
         history, released = run_concurrently(
-            spark, feeds.history, lambda: materialize(conform_releases(releases))
+            spark, feeds.history, lambda: materialize(conform_releases(releases, rules))
         )
         released_weeks = calendar_of(released)
         past = SettledPast.of(history, released_weeks.first if released_weeks else pending[0])

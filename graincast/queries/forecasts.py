@@ -12,15 +12,12 @@ from graincast.models.boosted import boosted_forecast
 from graincast.models.forecaster import Forecaster
 from graincast.operators.panels import market_panel, starter_panel
 from graincast.operators.releases import conform_releases
-from graincast.operators.series import Calendar
 from graincast.operators.weekly import paired_totals
 from graincast.plans import backtest
 from graincast.queries.folder import DataFolder
-from graincast.queries.jobs import RELEASE_WEEKS, rolling_refresh_job
+from graincast.queries.jobs import HOLDOUT, RELEASE_WEEKS, rolling_refresh_job
 from graincast.settings import FORECAST_WEEKS, Penalty
 
-# The last nine weeks of trades, as many as lie between the last trade and the last forecast week.
-HOLDOUT = Calendar(date(2025, 8, 4), date(2025, 9, 29))
 # The first Monday of each of the last four quarters.
 CUTOFFS = (date(2024, 10, 7), date(2025, 1, 6), date(2025, 4, 7), date(2025, 7, 7))
 PENALTY_GRID = tuple(

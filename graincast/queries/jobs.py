@@ -6,10 +6,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from graincast.operators.series import Calendar
 from graincast.operators.submission import check_template
 from graincast.plans import exploration, forecast
 from graincast.plans.releases import run_scoring
 from graincast.plans.rolling import run_rolling_refresh
+from graincast.plans.selection import run_model_selection
 from graincast.queries.folder import DataFolder
 from graincast.settings import FORECAST_WEEKS, FeedRules
 from graincast.sources.scratch import scratch_folder
@@ -17,14 +19,16 @@ from graincast.sources.scratch import scratch_folder
 # The season's releases run from ISO week 46 to 51 of 2025, and its template from week 48 to week 2.
 RELEASE_WEEKS = tuple(date(2025, 11, 10) + timedelta(weeks=later) for later in range(6))
 TEMPLATE_WEEKS = tuple(FORECAST_WEEKS[0] + timedelta(weeks=later) for later in range(7))
+# The last nine weeks of trades, as many as lie between the last trade and the last forecast week.
+HOLDOUT = Calendar(date(2025, 8, 4), date(2025, 9, 29))
 
 
-def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The weekly forecast, from raw feeds to the filled and published template."""
-    return _forecast_into(spark, DataFolder(spark, data_dir), scratch_folder(spark))
+    return _forecast_into(spark, DataFolder(spark, data_dir), output_dir or scratch_folder(spark))
 
 
-def refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The forecast made again after the season's first weekly release."""
     data = DataFolder(spark, data_dir)
     return forecast.run_refresh(
@@ -35,11 +39,11 @@ def refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
         template=data.template,
         releases=data.releases,
         release_week=RELEASE_WEEKS[0],
-        output_dir=scratch_folder(spark),
+        output_dir=output_dir or scratch_folder(spark),
     )
 
 
-def starter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def starter_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The baseline's submission: its predictions and the template's remaining rows."""
     data = DataFolder(spark, data_dir)
     return forecast.run_starter(
@@ -48,11 +52,13 @@ def starter_job(spark: SparkSession, data_dir: str) -> DataFrame:
         target=data.target,
         counties=data.counties,
         template=data.template,
-        output_dir=scratch_folder(spark),
+        output_dir=output_dir or scratch_folder(spark),
     ).submission
 
 
-def rolling_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_refresh_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One forecast after each of the season's weekly releases."""
     data = DataFolder(spark, data_dir)
     return run_rolling_refresh(
@@ -62,11 +68,29 @@ def rolling_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
         counties=data.counties,
         releases=data.releases,
         release_weeks=RELEASE_WEEKS,
-        output_dir=scratch_folder(spark),
+        output_dir=output_dir or scratch_folder(spark),
     )
 
 
-def last_price_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_selection_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each county's forecast by the model that did best for it, published as one named file."""
+    data = DataFolder(spark, data_dir)
+    return run_model_selection(
+        spark,
+        proxy=data.proxy,
+        target=data.target,
+        counties=data.counties,
+        template=data.template,
+        holdout=HOLDOUT,
+        output_dir=output_dir or scratch_folder(spark),
+    )
+
+
+def last_price_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The template filled with each county's last known price, as the fallback without a model."""
     data = DataFolder(spark, data_dir)
     return forecast.run_last_price(
@@ -76,13 +100,15 @@ def last_price_submission(spark: SparkSession, data_dir: str) -> DataFrame:
         template=data.template,
         releases=data.releases,
         release_week=RELEASE_WEEKS[0],
-        output_dir=scratch_folder(spark),
+        output_dir=output_dir or scratch_folder(spark),
     )
 
 
-def score_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The scores of the published forecast against the prices that were released later."""
-    data, output_dir = DataFolder(spark, data_dir), scratch_folder(spark)
+    data, output_dir = DataFolder(spark, data_dir), output_dir or scratch_folder(spark)
     _forecast_into(spark, data, output_dir)
     published = forecast.submission_path(output_dir)
     return run_scoring(spark, submission=published, releases=data.releases)
@@ -94,7 +120,9 @@ def template_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_template(data.template, data.counties, TEMPLATE_WEEKS)
 
 
-def feed_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_profile_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each county's coverage and agreement in the feeds as delivered, with names unstripped."""
     data = DataFolder(spark, data_dir)
     return exploration.run_feed_profile(
@@ -102,7 +130,7 @@ def feed_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
         proxy=data.proxy,
         target=data.target,
         counties=data.counties,
-        output_dir=scratch_folder(spark),
+        output_dir=output_dir or scratch_folder(spark),
         rules=FeedRules(strip_counties=False),
     ).summary
 

@@ -3,22 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graincast.operators import cleaning, weekly
-from graincast.operators.price_files import audit_deliveries
+from graincast.operators.price_files import audit_deliveries, infer_column_types
 from graincast.operators.releases import audit_releases
 from graincast.operators.tables import stack
+from graincast.plans.feeds import quarantine_undated
 from graincast.plans.incremental import WeeklyPriceStore
-from graincast.plans.ingest import run_ingest
+from graincast.plans.ingest import run_ingest, run_stack_deliveries
 from graincast.plans.releases import load_releases, run_release_upsert
 from graincast.queries.folder import DataFolder
-from graincast.sources.scratch import scratch_folder
+from graincast.settings import FeedRules
+from graincast.sources.scratch import materialize, scratch_folder
 
+FEED_DATE_FORMATS = FeedRules(
+    proxy_date_formats=("yyyy-MM-dd",),
+    target_date_formats=("dd/MM/yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss"),
+)
 
-def ingest_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def ingest_price_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The typed records of each delivered file's latest version."""
     deliveries = DataFolder(spark, data_dir).deliveries
-    return run_ingest(spark, deliveries=deliveries, output_dir=scratch_folder(spark)).records
+    folder = output_dir or scratch_folder(spark)
+    return run_ingest(spark, deliveries=deliveries, output_dir=folder).records
 
 
 def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,21 +37,47 @@ def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_deliveries(DataFolder(spark, data_dir).deliveries)
 
 
-def clean_price_feeds(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def stack_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The raw records of all delivered files, aligned by header name, faulty ones quarantined."""
+    deliveries = DataFolder(spark, data_dir).deliveries
+    folder = output_dir or scratch_folder(spark)
+    return run_stack_deliveries(spark, deliveries=deliveries, output_dir=folder)
+
+
+def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of each delivered file's columns, and the values that keep one from being numeric."""
+    return infer_column_types(DataFolder(spark, data_dir).deliveries)
+
+
+def feed_date_formats(
+    spark: SparkSession, data_dir: str, rules: FeedRules = FEED_DATE_FORMATS
+) -> DataFrame:
+    """How every date text is understood under its own feed's formats."""
+    return cleaning.date_readings(DataFolder(spark, data_dir).raw, rules)
+
+
+def clean_price_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """The typed white maize rows of the requested counties, with undated rows quarantined.
 
     With ``strict``, a malformed date among them is an error.
     """
     data = DataFolder(spark, data_dir)
-    data.feeds.quarantine(scratch_folder(spark), strict)
-    return cleaning.clean_rows(data.raw, data.counties)
+    rows = materialize(cleaning.clean_rows(data.raw, data.counties))
+    folder = output_dir or scratch_folder(spark)
+    quarantine_undated(rows.withColumn("n_rows", F.lit(1)), folder, strict)
+    return rows.where("week_start IS NOT NULL").drop("undated")
 
 
-def feed_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_reject_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How many raw rows are kept, kept without a price, or dropped for each reason."""
     data = DataFolder(spark, data_dir)
-    data.feeds.quarantine(scratch_folder(spark))
-    return cleaning.count_outcomes(data.raw, data.counties)
+    groups = materialize(cleaning.group_by_outcome(data.raw, data.counties))
+    quarantine_undated(groups, output_dir or scratch_folder(spark))
+    return groups.groupBy("feed", "outcome").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,17 +86,22 @@ def weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.weekly_prices(data.raw, data.counties)
 
 
-def weekly_prices_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_prices_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored weekly prices after merging the feeds in, one year of arrivals at a time."""
     data = DataFolder(spark, data_dir)
-    store = WeeklyPriceStore(spark, scratch_folder(spark), data.counties)
+    store = WeeklyPriceStore(spark, output_dir or scratch_folder(spark), data.counties)
     store.backfill(data.raw)
     return store.read()
 
 
-def conform_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_releases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The current released price per county and week, with unusable rows quarantined."""
-    return load_releases(spark, DataFolder(spark, data_dir).releases, scratch_folder(spark))
+    releases = DataFolder(spark, data_dir).releases
+    return load_releases(spark, releases, output_dir or scratch_folder(spark))
 
 
 def release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +116,7 @@ def stack_release_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(data.target, data.releases)
 
 
-def release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored weekly target series after merging the released prices into it."""
     data = DataFolder(spark, data_dir)
     return run_release_upsert(
@@ -82,5 +124,5 @@ def release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         target=data.target,
         counties=data.counties,
         releases=data.releases,
-        output_dir=scratch_folder(spark),
+        output_dir=output_dir or scratch_folder(spark),
     )

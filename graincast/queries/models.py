@@ -48,10 +48,10 @@ def fit_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_pooled_model(training, MODEL_FEATURES, LABEL).terms()
 
 
-def predict_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The target price of every panel row, as estimated by the saved and reloaded model."""
     rows = materialize(model_inputs(DataFolder(spark, data_dir).main_panel()))
-    path = join_path(scratch_folder(spark), "model")
+    path = join_path(output_dir or scratch_folder(spark), "model")
     fit_pooled_model(rows.where(is_trainable()), MODEL_FEATURES, LABEL).save(path)
     scored = PriceModel.load(spark, path).predict(rows)
     return scored.select(
@@ -64,11 +64,13 @@ def training_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_sample_scores(DataFolder(spark, data_dir).history())
 
 
-def fit_full_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_full_feature_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The fitted values of an elastic net on all engineered features."""
     training = materialize(_featured_training_rows(spark, data_dir))
     model = fit_pooled_model(training, ALL_FEATURES, LABEL)
-    model.save(join_path(scratch_folder(spark), "model"))
+    model.save(join_path(output_dir or scratch_folder(spark), "model"))
     return model.predict(training).select("county", "week_start", LABEL, "prediction")
 
 

@@ -73,19 +73,21 @@ def outer_join_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.target_history_gain(paired_totals(data.raw, data.counties), data.counties)
 
 
-def panel_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rows that newly received feed rows add to or revise in a stored panel."""
     data = DataFolder(spark, data_dir)
-    store = PanelStore(spark, scratch_folder(spark), data.counties)
+    store = PanelStore(spark, output_dir or scratch_folder(spark), data.counties)
     is_stored = F.col("received_at") < PANEL_STORED_ON
     store.update(data.raw.where(is_stored), batch_no=0)
     return store.update(data.raw.where(~is_stored), batch_no=1)
 
 
-def export_sorted_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_sorted_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The main panel as it reads back from its numbered CSV export."""
     panel = DataFolder(spark, data_dir).main_panel()
-    return export_panel(panel, join_path(scratch_folder(spark), "panel"))
+    return export_panel(panel, join_path(output_dir or scratch_folder(spark), "panel"))
 
 
 def _from_each_panel(data: DataFolder, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -13,60 +13,78 @@ from graincast.streaming import deliveries, feeds, releases
 from graincast.streaming.runner import StreamRun, read_stream
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Weekly prices from CSV files as they land, a resent file replacing its earlier delivery."""
-    data, run = _open(spark, data_dir)
+    data, run = _open(spark, data_dir, output_dir)
     files = read_stream(spark, data.path("price_files"), DELIVERY_COLUMNS)
     return deliveries.start_file_ingest(files, data.counties, run).wait()
 
 
-def stream_weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Both feeds' weekly prices as rows arrive, with late rows revising old weeks."""
-    data, run = _open(spark, data_dir)
+    data, run = _open(spark, data_dir, output_dir)
     return feeds.start_weekly_prices(_feed_stream(spark, data, *FEEDS), data.counties, run).wait()
 
 
-def stream_weekly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each trading week, published once on the following Tuesday as a weekly release."""
-    data, run = _open(spark, data_dir)
+    data, run = _open(spark, data_dir, output_dir)
     return feeds.start_weekly_close(_feed_stream(spark, data, TARGET), data.counties, run).wait()
 
 
-def stream_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_overlap(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The weeks that both live feeds have reported, with both prices."""
-    data, run = _open(spark, data_dir)
+    data, run = _open(spark, data_dir, output_dir)
     return feeds.start_feed_overlap(_feed_stream(spark, data, *FEEDS), data.counties, run).wait()
 
 
-def stream_seed_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_seed_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each county's forecast starting state, kept current as proxy quotes arrive."""
-    data, run = _open(spark, data_dir)
+    data, run = _open(spark, data_dir, output_dir)
     return feeds.start_seed_state(_feed_stream(spark, data, PROXY), data.counties, run).wait()
 
 
-def stream_release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_release_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The current released prices, as releases, repeats and corrections arrive in any order."""
-    data, run = _open(spark, data_dir)
+    data, run = _open(spark, data_dir, output_dir)
     return releases.start_release_upsert(_release_stream(spark, data), run).wait()
 
 
-def stream_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored forecast's weekly scores, kept current as released prices arrive."""
-    data, run = _open(spark, data_dir)
+    data, run = _open(spark, data_dir, output_dir)
     stream = _release_stream(spark, data)
     forecast = materialize(forecast_recursive(spark, data_dir))
     return releases.start_forecast_scores(stream, forecast, run).wait()
 
 
-def stream_refresh_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The forecast as refitted and republished after the latest releases."""
-    data, run = _open(spark, data_dir)
+    data, run = _open(spark, data_dir, output_dir)
     stream = _release_stream(spark, data)
     return releases.start_refresh_forecast(stream, data.history(), run).wait()
 
 
-def _open(spark: SparkSession, data_dir: str) -> tuple[DataFolder, StreamRun]:
-    return DataFolder(spark, data_dir), StreamRun(scratch_folder(spark))
+def _open(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> tuple[DataFolder, StreamRun]:
+    return DataFolder(spark, data_dir), StreamRun(output_dir or scratch_folder(spark))
 
 
 def _feed_stream(spark: SparkSession, data: DataFolder, *names: str) -> DataFrame:

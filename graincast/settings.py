@@ -25,15 +25,20 @@ class FeedRules:
     Attributes:
         commodity: Text or regular expression that the commodity must contain, case included.
         strip_counties: Whether white space around a county name is ignored.
-        date_format: A Spark datetime pattern, for feeds that do not use ISO dates.
+        proxy_date_formats: Spark datetime patterns, tried in order. Without any, dates are ISO.
+        target_date_formats: The same for the target feed.
         plausible_dates: First and last acceptable day. A date outside counts as malformed, which
             keeps one mistyped year from stretching the calendar of every county.
+        release_commodity: What the weekly releases price, since they do not say. They count only
+            if ``commodity`` selects it.
     """
 
     commodity: str = WHITE_MAIZE
     strip_counties: bool = True
-    date_format: str | None = None
+    proxy_date_formats: tuple[str, ...] = ()
+    target_date_formats: tuple[str, ...] = ()
     plausible_dates: tuple[date, date] | None = None
+    release_commodity: str = WHITE_MAIZE
 
 
 @dataclass(frozen=True)
@@ -75,8 +80,8 @@ class ForecastSettings:
         rules: How the feeds are read.
         penalty: The elastic net's penalty.
         strict_dates: Whether the job stops on a malformed date, after quarantining it.
-        single_file: Whether the submission is written as one CSV file, in the template's order.
-            One task then writes it all, so this suits small submissions only.
+        single_file: Whether the submission is the one file ``submission.csv``, in the template's
+            order. One task then writes it all, so this suits small submissions only.
     """
 
     weeks: tuple[date, ...] = FORECAST_WEEKS

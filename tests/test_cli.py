@@ -50,6 +50,21 @@ WEEK_46 = date(2025, 11, 10)
             "run_feed_profile",
             {"rules": FeedRules(strip_counties=False, plausible_dates=(WEEK_46, WEEK_46))},
         ),
+        (
+            f"profile {FEEDS} --date-format yyyy --target-date-format dd/MM/yy dd.MM.yy",
+            "run_feed_profile",
+            {"rules": FeedRules("White_Maize", True, ("yyyy",), ("dd/MM/yy", "dd.MM.yy"))},
+        ),
+        (
+            f"select {FEEDS} --template f --holdout 2025-46 2025-46 --file-name mine.csv",
+            "run_model_selection",
+            {"holdout": (WEEK_46, WEEK_46), "file_name": "mine.csv"},
+        ),
+        (
+            "stack --folder files --output-dir o --infer-types",
+            "run_stack_folder",
+            {"folder": "files", "infer_types": True},
+        ),
         ("neighbours --proxy p", "run_neighbours", {"centroids": COUNTY_CENTROIDS}),
         ("ingest files --output-dir o", "run_ingest", {"deliveries": "files", "output_dir": "o"}),
     ],
@@ -68,6 +83,13 @@ def test_a_named_query_can_be_saved(spark, awkward, tmp_path):
     assert spark.read.parquet(saved).count() == len(awkward.rows("template_check"))
 
 
+def test_a_named_query_can_keep_its_quarantine(spark, awkward, tmp_path):
+    options = ["--data-dir", awkward.folder, "--output-dir", str(tmp_path)]
+    assert cli.main(["query", "conform_releases", *options]) == 0
+    assert spark.read.parquet(str(tmp_path / "quarantine" / "releases")).count() > 0
+    assert cli.main(["query", "coverage", *options]) == 1
+
+
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert cli.main(["query", "coverage", "--data-dir", str(tmp_path)]) == 1
     assert "proxy feed cannot be found" in capsys.readouterr().err

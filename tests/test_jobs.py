@@ -1,6 +1,7 @@
 """What the batch jobs read, write and refuse, and how they recover. All prices are made up."""
 
 import csv
+import gzip
 import os
 from dataclasses import replace
 
@@ -15,7 +16,7 @@ from graincast.plans.exploration import export_panel, run_feed_profile
 from graincast.plans.feeds import Feeds
 from graincast.plans.ingest import run_ingest
 from graincast.plans.releases import run_release_upsert, run_scoring
-from graincast.settings import ForecastSettings
+from graincast.settings import FeedRules, ForecastSettings
 from graincast.sources.inputs import read_delivery_folder
 from graincast.sources.literals import literal_table
 from graincast.sources.stored_tables import BatchTable
@@ -71,7 +72,7 @@ def test_the_command_line_turns_csv_feeds_into_a_csv_submission(spark, paths, tm
     options += ["--counties", *COUNTIES, "--weeks", "2025-12", "2025-13", "--single-file"]
     assert cli.main(["forecast", *options]) == 0
 
-    ((header, *rows),) = read_csv_files(tmp_path / "out" / "submission")
+    header, *rows = csv.reader((tmp_path / "out" / "submission.csv").read_text().splitlines())
     assert header == SUBMISSION_HEADER
     assert [row[0] for row in rows] == TEMPLATE_IDS
     assert all(rmse == mae and (float(mae) == 0) == name.endswith("14") for name, rmse, mae in rows)
@@ -83,7 +84,7 @@ def test_the_command_line_turns_csv_feeds_into_a_csv_submission(spark, paths, tm
         spark, **paths(), release_week=week(8), settings=SETTINGS, map_releases=False
     )
     assert_same_rows(unmapped, [(name, float(rmse), float(mae)) for name, rmse, mae in rows])
-    assert len(read_csv_files(tmp_path / "out" / "submission")) == 1
+    assert len(read_csv_files(tmp_path / "out")) == 1
     unusable = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "releases"))
     assert_same_rows(unusable.select("week_label", "reason"), [("2025-99", "bad_week")])
 
@@ -104,12 +105,12 @@ def test_a_job_without_proxy_rows_stops(spark, paths, job):
 def test_a_job_that_stops_publishes_nothing(spark, paths, tmp_path, change, error, message):
     with pytest.raises(error, match=message):
         forecast.run_forecast(spark, **paths("releases"), settings=replace(SETTINGS, **change))
-    assert not (tmp_path / "out" / "submission").exists()
+    assert not list((tmp_path / "out").glob("submission*"))
 
 
 def test_the_starter_job_cuts_a_csv_template_by_position(spark, paths, tmp_path):
     run = forecast.run_starter(spark, **paths("releases"), settings=SETTINGS)
-    ((_, *rows),) = read_csv_files(tmp_path / "out" / "submission")
+    ((_, *rows),) = read_csv_files(tmp_path / "out")
     without_forecast = {"Silent_Week_12", "Silent_Week_13"}
     assert sorted(row[0] for row in rows) == sorted(set(TEMPLATE_IDS) - without_forecast)
     assert 0 < run.training_mae <= run.training_rmse < 2
@@ -152,6 +153,74 @@ def test_merging_the_same_releases_again_changes_nothing(spark, paths):
     assert_same_rows(run_release_upsert(spark, **paths("proxy", "template")), first)
 
 
+def test_a_later_merge_takes_new_trades_and_keeps_a_newer_correction(spark, paths, tmp_path):
+    def merge(trades, price, published_at):
+        header = ["Week", "County", "AvgPricePerBag", "BagSizeKg", "AvgPricePerKg", "published_at"]
+        row = ("2025-02", "Alder", None, None, price, published_at)
+        releases = write_csv(tmp_path / f"{price}.csv", header, [row])
+        inputs = {"target": raw_feed(spark, maize("Alder", trades)), "releases": releases}
+        return run_release_upsert(spark, **paths("proxy", "template") | inputs)
+
+    merge([30], 38, "2025-01-15")
+    expected = [("Alder", week(0), 38.0, 31.0, "updated"), ("Alder", week(1), 32.0, None, "kept")]
+    assert_same_rows(merge([31, 32], 99, "2025-01-14"), expected)
+
+
+@pytest.mark.parametrize(("released", "expected"), [("White_Maize", 122), ("Dry_Beans", 40)])
+def test_releases_count_only_for_their_own_commodity(spark, paths, released, expected):
+    beans = raw_feed(spark, [("2025-01-06", "Alder", "Beans", "122")])
+    settings = replace(SETTINGS, rules=FeedRules("Beans", release_commodity=released))
+    submission = forecast.run_last_price(
+        spark, **paths("proxy") | {"target": beans}, release_week=week(8), settings=settings
+    )
+    assert submission.first().target_mae == expected
+
+
+def test_each_feed_is_cleaned_by_its_own_date_formats(spark):
+    rows = [("06/01/2025", "Alder", "White_Maize", "40"), *maize("Alder", [9], 1)]
+    rules = FeedRules(target_date_formats=("yyyy", "dd/MM/yyyy"))
+    feeds = Feeds.open(spark, raw_feed(spark, rows), raw_feed(spark, rows), COUNTIES, rules)
+    weeks = weekly_prices(feeds.raw, feeds.counties, rules).select("feed", "week_start", "price")
+    assert_same_rows(weeks, [("proxy", week(1), 9.0), ("target", week(0), 40.0)])
+
+
+@pytest.mark.parametrize(("first", "rest"), [(b"\r\n", b"\n"), (b"\n", b"\r\n")])
+def test_mixed_line_endings_do_not_change_the_forecast(spark, paths, first, rest):
+    expected = forecast.run_forecast(spark, **paths("releases"), settings=SETTINGS).collect()
+    lines = paths()["proxy"].read_bytes().splitlines()
+    paths()["proxy"].write_bytes(first.join(lines[:3]) + rest + rest.join(lines[3:]) + rest)
+    assert_same_rows(forecast.run_forecast(spark, **paths("releases"), settings=SETTINGS), expected)
+
+
+@pytest.mark.parametrize(
+    ("price", "message"), [(b"3,420", "too many fields"), (b'"40', "broken quoting")]
+)
+def test_a_faulty_csv_record_stops_the_forecast(spark, paths, price, message):
+    header, first, *rest = paths()["proxy"].read_bytes().splitlines()
+    faulty = b"2025-01-06,Alder,White_Maize," + price
+    paths()["proxy"].write_bytes(b"\n".join([header, first, faulty, *rest]))
+    with pytest.raises(InputError, match=f"Record 2 of .*quotes.csv has {message}"):
+        forecast.run_forecast(spark, **paths("releases"), settings=SETTINGS)
+
+
+def test_a_file_resent_empty_is_withdrawn_and_any_csv_name_loads(spark, tmp_path):
+    def ingest():
+        deliveries = read_delivery_folder(spark, inbox, "proxy")
+        return run_ingest(spark, deliveries=deliveries, output_dir=tmp_path / "out")
+
+    inbox, header = tmp_path / "inbox", [*FEED_HEADER, "Wholesale"]
+    inbox.mkdir()
+    os.utime(write_csv(inbox / "a.csv", header, maize("Alder", [30])), (1000, 1000))
+    upper = write_csv(inbox / "B.CSV", header, maize("Alder", [40]))
+    (inbox / "c.csv.gz").write_bytes(gzip.compress(upper.read_bytes()))
+    assert sorted(row.price for row in ingest().records.collect()) == [30, 40, 40]
+
+    (inbox / "a.csv").write_bytes(b"")
+    records, quarantine = ingest()
+    assert [row.price for row in records.collect()] == [40, 40]
+    assert quarantine.select("file_name", "reason").collect() == [("a.csv", "empty")]
+
+
 def test_the_fallback_follows_new_trades_when_it_is_run_again(spark, paths):
     def last_prices(trades):
         arguments = paths("proxy", "target") | {"target": raw_feed(spark, trades)}

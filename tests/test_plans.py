@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from graincast.models.forecaster import Forecaster
 from graincast.operators import cleaning, features, weekly
 from graincast.operators.releases import conform_releases
+from graincast.queries import jobs, loading
 from graincast.queries.folder import DataFolder
-from graincast.sources.stored_tables import KeyedTable
+from graincast.sources import inputs
+from graincast.sources.stored_tables import BY_QUARTER, KeyedTable
 from tests.support.builders import week
+from tests.support.tables import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +98,49 @@ def test_the_forecast_plan_does_not_grow_with_the_horizon(history, explain, many
     assert not re.search("Python|Broadcast|Cartesian|SinglePartition", text)
 
 
+@pytest.mark.parametrize(
+    "run",
+    [
+        jobs.forecast_job,
+        jobs.refresh_job,
+        jobs.starter_job,
+        loading.feed_reject_report,
+        loading.clean_price_feeds,
+    ],
+)
+def test_a_job_and_its_quarantine_share_one_scan(spark, awkward, tmp_path, monkeypatch, run):
+    n_read, read_feed = spark.sparkContext.accumulator(0), inputs.read_feed
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def counted_feed(*arguments):
+        feed = read_feed(*arguments)
+        return feed.mapInArrow(count_rows, feed.schema)
+
+    monkeypatch.setattr(inputs, "read_feed", counted_feed)
+    run(spark, awkward.folder, str(tmp_path)).collect()
+    report = awkward.rows("feed_reject_report")
+    assert n_read.value == sum(row.n_rows for row in report)
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine" / "feed_rows"))
+    undated = [row for row in report if row.outcome.endswith("_date")]
+    assert_same_rows(quarantined.groupBy("feed", "outcome").count(), undated)
+    assert quarantined.drop("outcome").exceptAll(DataFolder(spark, awkward.folder).raw).isEmpty()
+
+
+def test_a_lookup_scans_only_the_partitions_of_its_keys(spark, tmp_path, explain):
+    weeks = spark.range(100).select(F.date_add(F.lit(week(0)), F.expr("int(7 * id)")), "id")
+    weeks = weeks.toDF("week_start", "number")
+    table = KeyedTable(spark, tmp_path, weeks.schema, ["week_start"], BY_QUARTER)
+    table.upsert(weeks)
+    found = table.read(matching=weeks.where("number IN (1, 2)").select("week_start"))
+    assert_same_rows(found, [(week(1), 1), (week(2), 2)])
+    filters = re.search("PartitionFilters: .*", explain(found)[1])[0]
+    assert re.findall(r"/(\d{5})", filters) == ["20251"]
+
+
 def test_looking_up_a_few_keys_does_not_shuffle_a_stored_table(spark, tmp_path, explain):
     table = KeyedTable(spark, tmp_path, "id bigint, price double", ["id"])
     for size in (1000, 10):
