@@ -17,10 +17,11 @@ VALUE_COUNTS = ("n_values", "n_missing", "n_numeric", "n_whole", "n_boolean")
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _ALL_THE_REST = 2**31 - 2
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_INSIDE_QUOTES}"'
 _RECORD = rf"(?:{_QUOTED}|[^,\r\n]++|,|\r(?!\n))++"
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
-_SOUND_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
+_SOUND_FIELD = rf'(?:{_QUOTED}|(?!")[^,\n]*+)'
 
 
 def header_record(text: Column) -> Column:
@@ -44,6 +45,16 @@ def has_broken_quote(record: Column) -> Column:
     return record.contains('"') & ~record.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
 
 
+def opens_quote(line: Column) -> Column:
+    """Whether a line, if it starts a record, ends inside a quoted field."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_SOUND_FIELD},)*+"{_INSIDE_QUOTES}\z')
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether a line, if it starts inside a quoted field, ends its record."""
+    return line.contains('"') & line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,{_SOUND_FIELD})*+\r?\z')
+
+
 def unquote(field: Column, keep_quoted_empty: bool = False) -> Column:
     """The value of a field. It is null if empty, unless it is quoted and such values are kept."""
     inner = F.substring(field, 2, F.length(field) - 2)

@@ -3,7 +3,8 @@
 Spark's CSV reader binds columns by position, cuts surplus fields off, and lets an unclosed quote or
 a change of line ending swallow the rest of a file. So a first pass over the lines finds each file's
 header and faults. A file whose lines are all whole records is then read line by line, by as many
-tasks as its size calls for. Only a file with a line break inside quotes is read as one text.
+tasks as its size calls for. Only the lines of a file with a line break inside quotes must meet in one
+task, which sorts them back into order and joins them without holding the file in memory.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterable, Mapping
 from functools import cached_property
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graincast.errors import InputError
@@ -30,6 +31,9 @@ REJECT_SCHEMA = "file string, record_no bigint, reason string, record string"
 # Each distinct header is a scan of its own in the plan.
 MAX_HEADERS = 1000
 
+_NO_CHARACTER = chr(0xFFFF)
+_NOT_BLANK = r"[^\x00-\x20]"
+
 
 def read_csv(
     spark: SparkSession,
@@ -78,6 +82,12 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
     )
 
 
+def position_in_file() -> Column:
+    """Sorts the rows of one file as they are stored, however the file was split."""
+    line = F.monotonically_increasing_id().alias("line")
+    return F.struct("_metadata.file_block_start", line).alias("_position")
+
+
 class CsvFiles:
     """The files at a path. Each of their records is in either :meth:`rows` or :meth:`rejects`.
 
@@ -94,9 +104,11 @@ class CsvFiles:
         """The sound records as text, under every column that any file has.
 
         A bare empty field is null, a quoted one is empty, and the last fields of a short record are
-        null. So is a column that a file lacks, unless ``defaults`` derives it from ``_metadata``.
+        null. So is a column that a file lacks, unless ``defaults`` derives it from the file's
+        ``_metadata`` and the record's :func:`position_in_file`.
         """
         known: dict[tuple[str, int], str] = {}
+        written = {name.lower() for layout in self._layouts for name in layout.header}
         parts = []
         for layout in self._layouts:
             names = self._name_columns(layout.header, known)
@@ -105,7 +117,8 @@ class CsvFiles:
                 for place, name in enumerate(names)
             }
             for name, value in (defaults or {}).items():
-                values.setdefault(*self._name_columns([name], known), value.cast("string"))
+                filler = value.cast("string") if name.lower() in written else value
+                values.setdefault(*self._name_columns([name], known), filler)
             records = self._records(layout)
             if _may_have_faults(layout):
                 records = records.where(_fault(layout).isNull())
@@ -119,11 +132,11 @@ class CsvFiles:
             fault = _fault(layout)
             marked = self._records(layout).select(
                 F.col("_metadata.file_path").alias("file"),
-                _position().alias("position"),
+                "_position",
                 fault.alias("reason"),
                 F.when(fault.isNotNull(), F.col("record")).alias("record"),
             )
-            numbered = number_rows(marked, ["file", "position"])
+            numbered = number_rows(marked, ["file", "_position"])
             firsts = numbered.groupBy("file").agg(F.min("row_no").alias("first_no"))
             faulty = numbered.where("reason IS NOT NULL").join(firsts, "file")
             record_no = "row_no - first_no + 1 AS record_no"
@@ -134,11 +147,12 @@ class CsvFiles:
     def _layouts(self) -> list[Row]:
         """The ``files`` that share a ``header`` and are read alike, in order of their names."""
         line = F.col("value")
-        lines = self._spark.read.text(self._path).where(F.trim(line) != "")
-        placed = lines.select("_metadata.file_path", _position().alias("position"), line)
+        lines = self._spark.read.text(self._path).where(line.rlike(_NOT_BLANK))
+        placed = lines.select("_metadata.file_path", position_in_file(), line)
+        is_irregular = csv_text.has_broken_quote(line) | line.contains(_NO_CHARACTER)
         files = placed.groupBy("file_path").agg(
-            csv_text.header_names(F.min_by(line, "position")).alias("header"),
-            F.some(csv_text.has_broken_quote(line)).alias("spans_lines"),
+            csv_text.header_names(F.min_by(line, "_position")).alias("header"),
+            F.some(is_irregular).alias("spans_lines"),
             F.max(F.size(csv_text.split_fields(line))).alias("widest"),
         )
         has_surplus = ~F.col("spans_lines") & (F.col("widest") > F.size("header"))
@@ -152,17 +166,17 @@ class CsvFiles:
         return sorted(layouts, key=lambda layout: layout.files)
 
     def _records(self, layout: Row) -> DataFrame:
-        """Each data ``record`` of a layout's files, with its ``fields`` and the ``_metadata``."""
-        reader, is_own = self._spark.read, F.col("_metadata.file_path").isin(layout.files)
+        """Each data ``record``, with its ``fields``, ``_position`` and ``_metadata``."""
         if layout.spans_lines:
-            texts = reader.text(self._path, wholetext=True)
-            record = F.explode(csv_text.data_records(F.col("value")))
+            lines = self._spark.read.text(self._path, lineSep="\n")
         else:
-            # With no quote and a separator that never occurs, this only drops each file's header.
-            options = {"header": True, "quote": "", "sep": "￿", "nullValue": "￿"}
-            texts = reader.csv(self._path, "value string", **options)
-            record = F.col("value")
-        records = texts.where(is_own).select("_metadata", record.alias("record"))
+            # With no quote and a separator that does not occur, this only drops each file's header.
+            options = {"quote": "", "sep": _NO_CHARACTER, "nullValue": _NO_CHARACTER}
+            lines = self._spark.read.csv(self._path, "value string", header=True, **options)
+        own = lines.where(F.col("_metadata.file_path").isin(layout.files))
+        records = own.select("_metadata", position_in_file(), F.col("value").alias("record"))
+        if layout.spans_lines:
+            records = _join_quoted_lines(records)
         return records.withColumn("fields", csv_text.split_fields(F.col("record")))
 
     def _name_columns(self, header: list[str], known: dict[tuple[str, int], str]) -> list[str]:
@@ -179,6 +193,41 @@ class CsvFiles:
         return names
 
 
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Turn each file's lines into its data records. A quote that never closes joins no lines."""
+    in_file = Window.partitionBy("file")
+    in_order = in_file.orderBy("_position")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    # A line that can only open or only close settles the state, and one that can do both flips it.
+    line, opens, closes = F.col("record"), F.col("opens"), F.col("closes")
+    marked = lines.withColumns(
+        {
+            "file": F.col("_metadata.file_path"),
+            "opens": csv_text.opens_quote(line),
+            "closes": csv_text.closes_quote(line),
+        }
+    ).withColumn("flips", F.count_if(opens & closes).over(so_far))
+    settled = F.when(opens != closes, opens.cast("int") - F.col("flips"))
+    state = F.zeroifnull(F.last(settled, ignorenulls=True).over(so_far)) + F.col("flips")
+    ended = marked.withColumn("ends", (state % 2 == 0).cast("int"))
+
+    ends_before = F.sum("ends").over(so_far) - F.col("ends")
+    unclosed_at = F.when(ends_before == F.sum("ends").over(in_file), F.col("_position"))
+    parts = F.sort_array(F.collect_list(F.struct("_position", "record")))
+    records = (
+        ended.withColumns({"ends_before": ends_before, "unclosed_at": unclosed_at})
+        .groupBy("file", "ends_before", "unclosed_at")
+        .agg(
+            F.first("_metadata").alias("_metadata"),
+            F.min("_position").alias("_position"),
+            F.regexp_replace(F.array_join(parts["record"], "\n"), r"\r\z", "").alias("record"),
+        )
+    )
+    numbered = records.where(line.rlike(_NOT_BLANK)).withColumn("n", F.row_number().over(in_order))
+    return numbered.where("n > 1").select(*lines.columns)
+
+
 def _may_have_faults(layout: Row) -> bool:
     return layout.spans_lines or layout.has_surplus
 
@@ -188,10 +237,5 @@ def _fault(layout: Row) -> Column:
     return broken.when(F.size("fields") > len(layout.header), "too_many_fields")
 
 
-def _position() -> Column:
-    """Sorts the rows of one file as they are stored, however the file was split."""
-    return F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-
-
 def _column(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")

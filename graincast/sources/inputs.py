@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graincast.errors import InputError
 from graincast.functions.text import read_number
-from graincast.sources.csv_files import CSV_FILES, read_csv
+from graincast.sources.csv_files import CSV_FILES, position_in_file, read_csv
 from graincast.sources.filesystem import Location, PathLike
 from graincast.sources.literals import literal_table
 
@@ -81,13 +81,10 @@ def read_submission(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_template(spark: SparkSession, source: Source) -> DataFrame:
     """The submission template. Without ``row_order``, rows are ordered as they are stored."""
-    rows = require_columns(_open(spark, source, "template"), SUBMISSION_COLUMNS, "template")
-    if _has_column(rows, "row_order"):
-        return require_columns(rows, {"row_order": _order_type(rows)}, "template")
-    return rows.withColumn(
-        "row_order",
-        F.struct(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("line")),
-    )
+    rows = _open(spark, source, "template", row_order=F.struct("_metadata.file_path", "_position"))
+    if not _has_column(rows, "row_order"):
+        rows = rows.withColumn("row_order", F.monotonically_increasing_id())
+    return require_columns(rows, {**SUBMISSION_COLUMNS, "row_order": _order_type(rows)}, "template")
 
 
 def read_counties(spark: SparkSession, source: Source | Sequence[str]) -> DataFrame:
@@ -201,4 +198,7 @@ def _open(spark: SparkSession, source: Source, what: str, **defaults: Column) ->
         return read_csv(spark, path, defaults=defaults)
     rows = spark.read.parquet(path)
     absent = {name: value for name, value in defaults.items() if not _has_column(rows, name)}
-    return rows.withColumns(absent) if absent else rows
+    if not absent:
+        return rows
+    filled = rows.select("*", "_metadata", position_in_file()).withColumns(absent)
+    return filled.drop("_metadata", "_position")

@@ -1,6 +1,9 @@
 """Reading and stacking CSV files. All contents, the broken ones too, are made up."""
 
+import csv
 import gzip
+import io
+import random
 from datetime import date, datetime
 
 import pytest
@@ -11,7 +14,13 @@ from graincast.operators.price_files import infer_column_types
 from graincast.plans.ingest import run_stack_deliveries, run_stack_folder
 from graincast.queries.loading import FEED_DATE_FORMATS
 from graincast.sources.csv_files import read_csv
-from graincast.sources.inputs import DELIVERY_COLUMNS, read_feed, schema_of
+from graincast.sources.inputs import (
+    DELIVERY_COLUMNS,
+    read_feed,
+    read_releases,
+    read_template,
+    schema_of,
+)
 from graincast.sources.literals import literal_table
 from tests.support.builders import raw_feeds
 from tests.support.tables import assert_same_rows
@@ -66,6 +75,17 @@ def test_a_large_plain_file_is_shared_by_several_tasks(spark, folder, configure)
     assert sorted(int(row.wholesale) for row in feed.collect()) == list(range(1001))
 
 
+def test_quoted_line_breaks_survive_any_split(spark, folder, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    rng, pieces, text = random.Random(6), ["a", ",", '"', "\n", "\r\n", " "], io.StringIO()
+    rows = [["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in "xyz"] for _ in range(900)]
+    for row in ["xyz", *rows]:
+        csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"])).writerow(row)
+    text.write('5" bag,"\n",last')
+    found = read_csv(spark, folder({"a.csv": text.getvalue().encode()}))
+    assert_same_rows(found, [*rows, ('5" bag', "\n", "last")])
+
+
 def test_faulty_records_are_numbered_across_splits(spark, folder, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     files = {
@@ -84,6 +104,14 @@ def test_faulty_records_are_numbered_across_splits(spark, folder, tmp_path, conf
     assert_same_rows([(row.file[-5:], *row[1:]) for row in rejects.collect()], expected)
 
 
+def test_a_template_and_releases_may_hold_quoted_line_breaks(spark, folder):
+    header = b"ID,Target_RMSE,Target_MAE,Week,County,AvgPricePerBag,BagSizeKg,AvgPricePerKg\n"
+    path = folder({"1.csv": header + b'z\n"two\nlines"\nm\n', "2.csv": header + b"b\na\n"})
+    ordered = read_template(spark, path).orderBy("row_order").collect()
+    assert [row.id for row in ordered] == ["z", "two\nlines", "m", "b", "a"]
+    assert read_releases(spark, path).where("published_at IS NOT NULL").count() == 5
+
+
 def test_a_file_without_a_header_is_refused(spark, folder):
     with pytest.raises(InputError, match="no CSV header"):
         read_csv(spark, folder({"a.csv": b"\n\n"}))

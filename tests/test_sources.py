@@ -61,6 +61,9 @@ def test_optional_columns_are_found_in_any_case(spark, tmp_path):
     (tmp_path / "template.csv").write_text("ID,Target_RMSE,Target_MAE,Row_Order\nb,0,0,10\na,0,0,9")
     template = inputs.read_template(spark, tmp_path / "template.csv")
     assert [row.id for row in template.orderBy("row_order").collect()] == ["a", "b"]
+    template.drop("row_order").write.parquet(str(tmp_path / "unnumbered"))
+    as_stored = inputs.read_template(spark, tmp_path / "unnumbered").orderBy("row_order")
+    assert [row.id for row in as_stored.collect()] == ["b", "a"]
 
 
 def test_csv_output_reads_back_exactly(spark, tmp_path):
