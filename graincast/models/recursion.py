@@ -19,6 +19,9 @@ Step = Callable[[Column, Column, Column], Column]
 
 STATE = ("l1", "l2", "l3")
 
+# A series that has settled skips its remaining steps this many at a time.
+_STEPS_PER_BLOCK = 50
+
 
 def linear_step(intercept: float, weights: Sequence[float]) -> Step:
     """The step of an unscaled model with weights for the current price and its three lags.
@@ -93,6 +96,10 @@ def settle(
             .otherwise(progress(F.array(step(*state), *state), n_steps + 1, F.lit(False)))
         )
 
+    def advance_block(so_far: Column, n_done: Column) -> Column:
+        steps = F.array_repeat(F.lit(0), F.least(max_steps - n_done, F.lit(_STEPS_PER_BLOCK)))
+        return F.when(so_far["settled"], so_far).otherwise(F.aggregate(steps, so_far, advance))
+
     def outcome(last: Column) -> Column:
         settled = has_settled(last)
         return F.struct(
@@ -102,6 +109,7 @@ def settle(
         )
 
     start = progress(F.array(*STATE), F.lit(0), F.lit(False))
-    result = F.aggregate(F.array_repeat(F.lit(0), max_steps), start, advance, outcome)
+    blocks = F.sequence(F.lit(0), F.lit(max_steps), F.lit(_STEPS_PER_BLOCK))
+    result = F.aggregate(blocks, start, advance_block, outcome)
     first_prediction = step(*map(F.col, STATE)).alias("first_prediction")
     return seeds.select("*", first_prediction, F.inline(F.array(result))).drop(*STATE)
