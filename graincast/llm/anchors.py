@@ -8,6 +8,7 @@ Over all 64 bits that would take thousands of copies. So the bits are cut into b
 thresholds, plus one each, sum to more than the distance: two linked fingerprints are then within
 the threshold in at least one block. Each block is covered by a Hamming code, of radius 1. For a
 distance of 4 this makes 39 copies, and compares one in 20,000 pairs of unrelated fingerprints.
+From some hundred million fingerprints on, two wider blocks cost less: 235 copies, one in a million.
 
 A crowded anchor is cut into tiles that spread over many tasks, and tasks return spanning stars in
 place of pairs. No link is lost by either.
@@ -16,7 +17,7 @@ place of pairs. No link is lost by either.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate, combinations
@@ -32,6 +33,8 @@ from graincast.llm.frames import array_literal, broadcast_if_few
 from graincast.sources.scratch import materialize
 
 _PAIRS_AT_ONCE = 2**20
+# Shuffling and sorting one copy of a fingerprint costs about as much as this many comparisons.
+_COMPARISONS_PER_COPY = 100
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,11 @@ class CoveredBlock:
         """How likely a random word is to be sent to another's home."""
         return sum(math.comb(self.width, flips) for flips in range(self.reach + 1)) / 2**self.width
 
+    @property
+    def copies(self) -> float:
+        """To how many anchors a random word is sent."""
+        return self.meeting_chance * 2**self.width / (max(self.checks().values()) + 1)
+
     def checks(self) -> dict[int, int]:
         """Each bit's column of the parity-check matrix. All syndromes occur, so the radius is 1."""
         syndromes = 2 ** ((self.width + 1).bit_length() - 1) - 1
@@ -79,12 +87,11 @@ class CoveredBlock:
         return syndrome
 
 
-def cover_bits(max_distance: int, blocks: int | None = None) -> list[CoveredBlock]:
+def cover_bits(max_distance: int, blocks: int) -> list[CoveredBlock]:
     """Deal the 64 bits to blocks so that each brings about equally few strangers together.
 
-    Fewer blocks mean more copies and fewer comparisons. By default no threshold is above 1.
+    Fewer blocks mean more copies and fewer comparisons.
     """
-    blocks = max_distance // 2 + 1 if blocks is None else blocks
     if not 1 <= blocks <= max_distance + 1 <= 64:
         raise ValueError("The distance must be 0 to 63, with 1 to distance + 1 blocks.")
     cover = [CoveredBlock((max_distance - number) // blocks, 1) for number in range(blocks)]
@@ -95,13 +102,27 @@ def cover_bits(max_distance: int, blocks: int | None = None) -> list[CoveredBloc
     return [replace(block, first_bit=start) for block, start in zip(cover, starts, strict=True)]
 
 
+def cheapest_blocks(max_distance: int, fingerprints: int) -> int:
+    """The number of blocks, with thresholds of about 1 or more, that takes the least work."""
+
+    def work(blocks: int) -> float:
+        return sum(
+            block.copies * _COMPARISONS_PER_COPY + block.meeting_chance * fingerprints
+            for block in cover_bits(max_distance, blocks)
+        )
+
+    return min(range(1, max_distance // 2 + 2), key=work)
+
+
 def link_fingerprints(
     fingerprints: DataFrame, max_distance: int, blocks: int | None = None, tile_size: int = 2048
 ) -> DataFrame:
     """Edges that connect the same distinct ``fingerprint`` values as all pairs within the distance.
 
-    ``blocks`` (see :func:`cover_bits`) and ``tile_size`` change the cost but not what is connected.
+    ``fingerprints`` should be a stored table. ``blocks``, by default :func:`cheapest_blocks`, and
+    ``tile_size`` change the cost but not what is connected.
     """
+    blocks = blocks or cheapest_blocks(max_distance, fingerprints.count())
     fingerprint = F.col("fingerprint")
     ways, parts = [], []
     for block in cover_bits(max_distance, blocks):
@@ -131,7 +152,7 @@ def link_fingerprints(
     return visits.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, EDGE_SCHEMA)
 
 
-def _mask(bits: Iterator[int]) -> int:
+def _mask(bits: Iterable[int]) -> int:
     """The signed 64-bit number in which these bits are set."""
     return sum(-(2**63) if bit == 63 else 2**bit for bit in bits)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from graincast.llm.anchors import cover_bits, link_fingerprints
+from graincast.llm.anchors import cheapest_blocks, cover_bits, link_fingerprints
 from graincast.llm.components import EDGE_SCHEMA, component_roots
 from graincast.llm.near_dedup import drop_near_copies, mark_near_copies
 from graincast.sources.literals import literal_table
@@ -40,7 +40,7 @@ def flip(rng, value, bits):
     return (flipped + 2**63) % 2**64 - 2**63
 
 
-@pytest.mark.parametrize(("distance", "blocks"), [(0, None), (3, None), (4, None), (4, 2), (7, 8)])
+@pytest.mark.parametrize(("distance", "blocks"), [(0, 1), (3, 2), (4, 3), (4, 2), (7, 8)])
 def test_the_blocks_share_out_all_bits_and_every_word_has_a_home(distance, blocks):
     cover = cover_bits(distance, blocks)
     assert [bit for block in cover for bit in block.checks()] == list(range(64))
@@ -48,6 +48,11 @@ def test_the_blocks_share_out_all_bits_and_every_word_has_a_home(distance, block
     assert all(ways[0].bit_count() <= 1 for block in cover for ways in block.ways_to_anchors())
 
 
+def test_a_huge_corpus_gets_wider_blocks():
+    assert [cheapest_blocks(4, size) for size in (0, 10**8, 10**10)] == [3, 3, 2]
+    assert [round(sum(block.copies for block in cover_bits(4, n))) for n in (3, 2)] == [39, 235]
+
+
 @pytest.mark.parametrize(
     ("distance", "blocks", "tile_size"), [(4, None, 2048), (4, None, 16), (4, 2, 64), (1, None, 64)]
 )
