@@ -17,7 +17,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graincast.llm.frames import join_on_key
+from graincast.llm.frames import broadcast_if_few, join_on_key
 from graincast.operators.ordering import number_rows
 from graincast.sources.scratch import materialize
 
@@ -67,6 +67,7 @@ def format_conversations(turns: DataFrame, segment_turns: int = 512) -> DataFram
 
     if long_ids.isEmpty():
         return as_one_segment(entries)
+    long_ids = broadcast_if_few(long_ids)
     short = join_on_key(entries, F.col("conv_id"), long_ids, "left_anti")
     long = join_on_key(entries, F.col("conv_id"), long_ids, "left_semi")
     keys = ("conv_id", "segment", "n_segments")
@@ -154,7 +155,7 @@ def _cut_into_segments(entries: DataFrame, segment_turns: int) -> DataFrame:
     extents = numbered.groupBy(F.col("conv_id").alias("owner")).agg(
         F.min("row_no").alias("first_no"), F.ceil(F.count("*") / segment_turns).alias("n_segments")
     )
-    placed = numbered.join(materialize(extents), F.expr("conv_id <=> owner"))
+    placed = numbered.join(broadcast_if_few(materialize(extents)), F.expr("conv_id <=> owner"))
     return placed.withColumn("segment", F.floor(F.expr("row_no - first_no") / segment_turns))
 
 

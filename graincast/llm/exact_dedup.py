@@ -62,7 +62,8 @@ def _find_groups(docs: DataFrame, index: DigestIndex | None) -> tuple[DataFrame,
     shared = materialize((index or DigestIndex.build(keys)).probe(keys, at_least=2))
 
     hit_ids = join_on_key(digests, key, broadcast_if_few(shared), "left_semi").select("row.doc_id")
-    hits = join_on_key(docs, F.col("doc_id"), broadcast_if_few(materialize(hit_ids)), "left_semi")
+    hit_ids = broadcast_if_few(materialize(hit_ids.distinct()))
+    hits = join_on_key(docs, F.col("doc_id"), hit_ids, "left_semi")
     contents = hits.select("doc_id", map_texts("text", pc.ascii_lower, "string").alias("content"))
     bucket = F.unhex(F.sha2("content", 256)).alias("digest")
     groups = contents.groupBy(bucket, "content").agg(

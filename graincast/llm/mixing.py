@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graincast.llm.frames import spare_name, text_bytes, unit_hash
+from graincast.llm.frames import broadcast_if_few, spare_name, text_bytes, unit_hash
 from graincast.sources.literals import literal_table
 from graincast.sources.scratch import materialize
 
@@ -94,9 +94,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     count, rows without an id draw by their text, and an empty table gives an empty mixture.
     """
     source, rate, run = (spare_name(docs, stem) for stem in ("source", "rate", "run"))
-    # Spark broadcasts the rates if their stored size allows, and else splits a hot source.
     wanted = materialize(rates.where("rate > 0").select("source", "rate").toDF(source, rate))
-    rated = docs.join(wanted, F.col("source").eqNullSafe(F.col(source)))
+    # With too many sources to broadcast, Spark splits a hot source's partition of this join.
+    rated = docs.join(broadcast_if_few(wanted), F.col("source").eqNullSafe(F.col(source)))
 
     identity = (F.lit(seed), F.col("doc_id"), F.when(F.isnull("doc_id"), F.col("text")))
     counted = rated.withColumn("copies", poisson_quantile(F.col(rate), unit_hash(*identity)))

@@ -11,7 +11,7 @@ from graincast.errors import InputError
 from graincast.llm.frames import unit_hash
 from graincast.sources.literals import literal_table
 
-MAX_CLASSES = 500
+MAX_CLASSES = 200
 
 
 def in_fold(folds: int, fold: int) -> Column:
