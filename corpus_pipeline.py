@@ -1,4 +1,4 @@
-"""From raw documents to training shards.
+"""From raw documents to training shards: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder with
 the labels and the benchmark. Its result is written to the cluster's shared folder and read back, so
@@ -9,6 +9,8 @@ The operators' docstrings say what becomes of nulls, repeats, long texts and emp
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from graincast.llm.decontamination import drop_contaminated
 from graincast.llm.mixing import mix_sources, repetition_rates
 from graincast.llm.near_dedup import SimHash, drop_near_copies
 from graincast.llm.queries import SHARDS, TOXIC_FROM, read_table, toxicity_classifier
-from graincast.llm.sharding import shard_documents, text_shape
+from graincast.llm.sharding import shard_documents, text_shape, write_shards
+from graincast.session import start_session
 from graincast.sources.scratch import materialize
 
 
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(start_session(), arguments.data_dir), arguments.output_dir)
