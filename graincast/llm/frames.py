@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from graincast.sources.scratch import materialize
 
@@ -40,6 +41,13 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of parameters as a table that is nothing but a constant in the plan."""
+    names = StructType.fromDDL(schema).names
+    records = [dict(zip(names, row, strict=True)) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(array_literal(records, f"struct<{schema}>")))
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``rows`` has, in any case."""
     taken = {name.lower() for name in rows.columns}

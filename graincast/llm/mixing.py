@@ -14,8 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graincast.llm.frames import broadcast_if_few, spare_name, text_bytes, unit_hash
-from graincast.sources.literals import literal_table
+from graincast.llm.frames import broadcast_if_few, constant_table, spare_name, text_bytes, unit_hash
 from graincast.sources.scratch import materialize
 
 # Where documents are repeated more often than this, their copies are made in several tasks.
@@ -52,7 +51,7 @@ def repetition_rates(
     if weights is None:
         weighted = sources.withColumn("weight", F.pow("size", 1 / temperature))
     else:
-        given = literal_table(docs.sparkSession, weights.items(), "name string, weight double")
+        given = constant_table(docs.sparkSession, weights.items(), "name string, weight double")
         weighted = sources.join(given, F.expr("string(source) <=> name"), "left")
     weight = F.when((F.col("size") > 0) & (F.col("weight") > 0), F.col("weight"))
     all_size, all_weight = weighted.agg(F.sum("size"), F.sum(weight)).first()

@@ -16,8 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graincast.errors import InputError
-from graincast.llm.frames import array_literal, ascii_lower, broadcast_if_few, join_on_key
-from graincast.sources.literals import literal_table
+from graincast.llm.frames import (
+    array_literal,
+    ascii_lower,
+    broadcast_if_few,
+    constant_table,
+    join_on_key,
+)
 from graincast.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -27,8 +32,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
-    """A table of rules from (action, host, path) triples."""
-    return literal_table(spark, rules, "action string, host string, path string")
+    """A table of a few rules, from (action, host, path) triples. Read long lists from files."""
+    return constant_table(spark, rules, "action string, host string, path string")
 
 
 def url_host(url: Column | str) -> Column:
