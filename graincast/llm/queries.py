@@ -19,6 +19,7 @@ from graincast.llm.toxicity import ToxicityClassifier, fit_toxicity_classifier
 from graincast.llm.training import in_fold
 from graincast.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from graincast.sources.filesystem import join_path
+from graincast.sources.scratch import materialize
 
 SHARDS = 24
 TOXIC_FROM = 0.5
@@ -57,11 +58,20 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in 24 shards of about equal bytes, which keep equal texts together."""
-    sharded = shard_documents(read_table(spark, sf_dir, "documents"), text_shape(), shards=SHARDS)
-    return sharded.select(
+    # Only this metadata is placed, so that no text is shuffled.
+    records = read_table(spark, sf_dir, "documents").select(
         "doc_id",
         record_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.array(*text_shape()).alias("shape"),
+    )
+    records = materialize(records)
+    shape = [F.col("shape")[axis] for axis in range(len(text_shape()))]
+    sharded = shard_documents(records, shape, shards=SHARDS, size=F.col("size"), group="text_crc32")
+    return sharded.select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

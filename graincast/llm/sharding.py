@@ -53,13 +53,17 @@ def shard_documents(
     *,
     target_bytes: int | None = None,
     shards: int | None = None,
+    size: Column | None = None,
     group: Column | str = "text",
     tolerance: float = 0.005,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` in it, both from 0. Slots have no gaps.
 
-    Give the ``target_bytes`` of a shard or the number of ``shards``. Numeric dimensions are scaled
-    to their overall range, with null, NaN and infinity at its low end. Others count as categories.
+    Give the ``target_bytes`` of a shard or the number of ``shards``. A row's ``size`` is by default
+    its :func:`record_size`. With ``size`` and ``group`` given, a table of metadata needs no text.
+
+    Numeric dimensions are scaled to their overall range, with null, NaN and infinity at its low
+    end. Others count as categories.
 
     Each cut misses its ideal place by at most ``tolerance`` of a shard or half the largest record.
     Rows of one ``group`` that agree in the dimensions share a shard unless that bound would break,
@@ -74,7 +78,8 @@ def shard_documents(
     if not dimensions:
         raise ValueError("Sharding needs at least one dimension.")
     point = _point(docs, dimensions, group)
-    points = materialize(docs.select(point.alias("point"), record_size().alias("size")))
+    size = record_size() if size is None else F.greatest(size, F.lit(0))
+    points = materialize(docs.select(point.alias("point"), size.alias("size")))
     values = [F.col("point.values")[axis] for axis in range(len(dimensions))]
     total, largest, lows, highs = points.agg(
         F.coalesce(F.sum("size"), F.lit(0)),
