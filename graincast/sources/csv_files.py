@@ -24,6 +24,7 @@ from graincast.operators.ordering import number_rows
 from graincast.operators.tables import stack
 from graincast.sources.filesystem import PathLike
 from graincast.sources.literals import literal_table
+from graincast.sources.scratch import materialize
 
 # The names of CSV files, plain or gzipped and in any case, as a glob pattern.
 CSV_FILES = "*.[cC][sS][vV]{,.gz}"
@@ -110,7 +111,7 @@ class CsvFiles:
         known: dict[tuple[str, int], str] = {}
         written = {name.lower() for layout in self._layouts for name in layout.header}
         parts = []
-        for layout in self._layouts:
+        for layout, records in self._records:
             names = self._name_columns(layout.header, known)
             values = {
                 name: csv_text.unquote(F.get("fields", place), keep_quoted_empty=True)
@@ -119,7 +120,6 @@ class CsvFiles:
             for name, value in (defaults or {}).items():
                 filler = value.cast("string") if name.lower() in written else value
                 values.setdefault(*self._name_columns([name], known), filler)
-            records = self._records(layout)
             if _may_have_faults(layout):
                 records = records.where(_fault(layout).isNull())
             parts.append(records.select(*(value.alias(name) for name, value in values.items())))
@@ -128,9 +128,11 @@ class CsvFiles:
     def rejects(self) -> DataFrame:
         """The records with too many fields or broken quoting, numbered from 1 in their file."""
         parts = [literal_table(self._spark, [], REJECT_SCHEMA)]
-        for layout in filter(_may_have_faults, self._layouts):
+        for layout, records in self._records:
             fault = _fault(layout)
-            marked = self._records(layout).select(
+            if not _may_have_faults(layout) or records.where(fault.isNotNull()).isEmpty():
+                continue
+            marked = records.select(
                 F.col("_metadata.file_path").alias("file"),
                 "_position",
                 fault.alias("reason"),
@@ -165,7 +167,11 @@ class CsvFiles:
             raise InputError(f"The files at {self._path} have over {MAX_HEADERS} headers.")
         return sorted(layouts, key=lambda layout: layout.files)
 
-    def _records(self, layout: Row) -> DataFrame:
+    @cached_property
+    def _records(self) -> list[tuple[Row, DataFrame]]:
+        return [(layout, self._read_records(layout)) for layout in self._layouts]
+
+    def _read_records(self, layout: Row) -> DataFrame:
         """Each data ``record``, with its ``fields``, ``_position`` and ``_metadata``."""
         if layout.spans_lines:
             lines = self._spark.read.text(self._path, lineSep="\n")
@@ -210,22 +216,32 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("flips", F.count_if(opens & closes).over(so_far))
     settled = F.when(opens != closes, opens.cast("int") - F.col("flips"))
     state = F.zeroifnull(F.last(settled, ignorenulls=True).over(so_far)) + F.col("flips")
-    ended = marked.withColumn("ends", (state % 2 == 0).cast("int"))
+    ended = marked.withColumn("ends", state % 2 == 0)
+    counted = ended.withColumns(
+        {
+            "starts": F.lag("ends", default=True).over(in_order),
+            "record_no": F.count_if("ends").over(so_far) - F.col("ends").cast("int"),
+        }
+    )
+    record_no = F.col("record_no")
+    is_unclosed = record_no == F.count_if("ends").over(in_file)
+    header_no = F.min(F.when(line.rlike(_NOT_BLANK), record_no)).over(in_file)
+    labelled = counted.select(
+        *lines.columns,
+        "record_no",
+        (F.expr("starts AND ends") | is_unclosed).alias("is_whole"),
+        ((record_no == header_no) & (F.col("starts") | ~is_unclosed)).alias("is_header"),
+    )
+    stored = materialize(labelled.where("NOT is_header"))
 
-    ends_before = F.sum("ends").over(so_far) - F.col("ends")
-    unclosed_at = F.when(ends_before == F.sum("ends").over(in_file), F.col("_position"))
     parts = F.sort_array(F.collect_list(F.struct("_position", "record")))
-    records = (
-        ended.withColumns({"ends_before": ends_before, "unclosed_at": unclosed_at})
-        .groupBy("file", "ends_before", "unclosed_at")
-        .agg(
-            F.first("_metadata").alias("_metadata"),
-            F.min("_position").alias("_position"),
-            F.regexp_replace(F.array_join(parts["record"], "\n"), r"\r\z", "").alias("record"),
-        )
+    joined = stored.where("NOT is_whole").groupBy("_metadata.file_path", "record_no").agg(
+        F.first("_metadata").alias("_metadata"),
+        F.min("_position").alias("_position"),
+        F.array_join(parts["record"], "\n").alias("record"),
     )
-    numbered = records.where(line.rlike(_NOT_BLANK)).withColumn("n", F.row_number().over(in_order))
-    return numbered.where("n > 1").select(*lines.columns)
+    records = stack(stored.where(F.col("is_whole") & line.rlike(_NOT_BLANK)), joined)
+    return records.select(*lines.columns).withColumn("record", F.rtrim(line, F.lit("\r")))
 
 
 def _may_have_faults(layout: Row) -> bool:
