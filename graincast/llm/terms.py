@@ -6,7 +6,7 @@ A term is a lower-case word, or a stem such as ``idio*`` that stands for all wor
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -52,9 +52,7 @@ class TermHits(NamedTuple):
 def find_terms(texts: pa.Array, terms: Sequence[str]) -> TermHits:
     """The words of a run of texts that any of the distinct ``terms`` fits."""
     owners, codes, vocabulary = _words(texts)
-    forms = _forms(vocabulary, {len(term) - 1 for term in terms if term.endswith("*")})
-    wanted = pa.array(terms, pa.string())
-    places = np.array([pc.index_in(form, wanted).fill_null(len(terms)) for form in forms])
+    places = _look_up(vocabulary, terms)
     is_hit = (places < len(terms)).any(axis=0)[codes]
     return TermHits(
         owners[is_hit], places[:, codes[is_hit]], np.bincount(owners, minlength=len(texts))
@@ -105,10 +103,26 @@ def _words(texts: pa.Array) -> Tokens:
     return encode_tokens(pc.ascii_split_whitespace(plain_words(texts)))
 
 
-def _forms(words: pa.Array, stem_lengths: Iterable[int]) -> list[pa.Array]:
+def _look_up(words: pa.Array, terms: Sequence[str]) -> np.ndarray:
+    """The places in ``terms`` of each word and its stems. Words drop out once no stem can fit."""
+    stems = [term[:-1] if term.endswith("*") else "" for term in terms]
+    lengths = sorted({len(stem) for stem in stems} - {0})
+    places = np.full((1 + len(lengths), len(words)), len(terms), np.int32)
+    places[0] = pc.index_in(words, pa.array(terms, pa.string())).fill_null(len(terms))
+    alive = np.arange(len(words))
+    for form, length in enumerate(lengths, start=1):
+        starts = pc.utf8_slice_codeunits(words.take(alive), 0, length)
+        fitting = pa.array([stem if len(stem) == length else None for stem in stems], pa.string())
+        places[form, alive] = pc.index_in(starts, fitting).fill_null(len(terms))
+        longer = pa.array([stem[:length] for stem in stems if len(stem) > length], pa.string())
+        alive = alive[pc.is_in(starts, longer).to_numpy(zero_copy_only=False)]
+    return places
+
+
+def _forms(words: pa.Array) -> list[pa.Array]:
     """The words themselves, then their stems of each length: null where a word is shorter."""
     forms, lengths = [words], pc.utf8_length(words)
-    for length in stem_lengths:
+    for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
         forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
     return forms
@@ -119,7 +133,7 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in slices(batch["text"]):
             owners, codes, vocabulary = _words(batch["text"][run])
             chances = batch["chance"][run].to_numpy()
-            for form in _forms(vocabulary, STEM_LENGTHS) if len(codes) else ():
+            for form in _forms(vocabulary) if len(codes) else ():
                 terms = form.dictionary_encode(null_encoding="encode")
                 users, used, repeats = count_pairs(owners, terms.indices.to_numpy()[codes])
                 uses = np.minimum(repeats, _USES_PER_TEXT)
