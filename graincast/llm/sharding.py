@@ -12,9 +12,11 @@ of its id. Ties in the metadata therefore never block a cut, and a group is cont
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -168,11 +170,11 @@ class _MedianSearch:
 
     def narrow(self, cells: list[tuple[int, int, int]], goal: _Goal) -> None:
         """Move into the cell (low, high, bytes) with the cut, and settle if an edge will do."""
-        for self.low, self.high, size in sorted(cells):
-            self.wanted -= size
-            if self.wanted <= 0:
-                break
-        self.wanted += size
+        cells = sorted(cells)
+        starts = list(accumulate((size for *_, size in cells[:-1]), initial=0))
+        holder = max(bisect_left(starts, self.wanted) - 1, 0)
+        self.low, self.high, size = cells[holder]
+        self.wanted -= starts[holder]
         miss, edge = min((self.wanted, self.low), (size - self.wanted, self.high + 1))
         spares_group = self._in_one_group() and miss <= goal.group_slack
         if miss <= goal.slack or spares_group or self.low == self.high:
