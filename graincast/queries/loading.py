@@ -45,7 +45,7 @@ def stack_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each delivered file's columns, and the values that keep one from being numeric."""
+    """The type of each delivered file's columns, with counts of missing and numeric values."""
     return infer_column_types(DataFolder(spark, data_dir).deliveries)
 
 

@@ -3,8 +3,8 @@
 Spark's CSV reader binds columns by position, cuts surplus fields off, and lets an unclosed quote or
 a change of line ending swallow the rest of a file. So a first pass over the lines finds each file's
 header and faults. A file whose lines are all whole records is then read line by line, by as many
-tasks as its size calls for. Only the lines of a file with a line break inside quotes must meet in one
-task, which sorts them back into order and joins them without holding the file in memory.
+tasks as its size calls for. Only the lines of a file with a line break inside quotes must meet in
+one task, which sorts them back into order and joins them without holding the file in memory.
 """
 
 from __future__ import annotations
