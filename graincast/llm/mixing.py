@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graincast.errors import InputError
 from graincast.llm.frames import broadcast_if_few, constant_table, spare_name, text_bytes, unit_hash
 from graincast.sources.scratch import materialize
 
@@ -42,6 +43,9 @@ def repetition_rates(
 
     ``size`` measures a document, by default in bytes of text. The whole mixture is ``epochs`` times
     as large as ``docs``.
+
+    Raises:
+        InputError: If ``weights`` would leave nothing of a corpus, as mistyped names do.
     """
     numbers = [epochs, *(weights or {}).values()]
     if temperature <= 0 or not all(math.isfinite(value) and value >= 0 for value in numbers):
@@ -55,6 +59,8 @@ def repetition_rates(
         weighted = sources.join(given, F.expr("string(source) <=> name"), "left")
     weight = F.when((F.col("size") > 0) & (F.col("weight") > 0), F.col("weight"))
     all_size, all_weight = weighted.agg(F.sum("size"), F.sum(weight)).first()
+    if all_size and not all_weight:
+        raise InputError(f"None of the weighted sources {list(weights)} has any documents.")
     share = weight / F.lit(all_weight).cast("double")
     rate = share * (epochs * (all_size or 0)) / F.nullif("size", F.lit(0))
     rates = weighted.select("source", "size", share.alias("share"), rate.alias("rate"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from graincast.errors import InputError
 from graincast.llm.mixing import mix_sources, poisson_quantile, repetition_rates
 from graincast.sources.literals import literal_table
 from tests.llm import corpus
@@ -78,6 +79,11 @@ def test_no_bytes_give_an_empty_mixture(spark, rows):
     assert mix_sources(docs, repetition_rates(docs)).collect() == []
 
 
+def test_weights_that_fit_no_source_are_refused(sources):
+    with pytest.raises(InputError, match="wbe"):
+        repetition_rates(sources, {"wbe": 1})
+
+
 def test_a_negative_weight_is_refused(sources):
     with pytest.raises(ValueError, match="not negative"):
         repetition_rates(sources, {"web": -1})
