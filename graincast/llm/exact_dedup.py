@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from graincast.llm.batches import map_texts
 from graincast.llm.digest_index import DigestIndex
-from graincast.llm.frames import broadcast_if_few, join_on_key, keep_one_per_group, row_key
+from graincast.llm.frames import broadcast_if_few, join_on_key, keep_one_per_group, look_up, row_key
 from graincast.sources.scratch import materialize
 
 
@@ -38,7 +38,7 @@ def mark_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     digests, groups = _find_groups(docs, index)
     doc_id = F.col("row.doc_id")
     keep_id = F.coalesce("keep_id", doc_id)
-    return digests.join(groups, "digest", "left").select(
+    return look_up(digests, groups, "digest").select(
         doc_id,
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -50,26 +50,26 @@ def mark_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
 def drop_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """One row, unchanged, for each distinct text: that which :func:`mark_copies` keeps."""
     digests, groups = _find_groups(docs, index)
-    copies = digests.join(groups, "digest", "left_semi").withColumnRenamed("digest", "group")
-    return keep_one_per_group(docs, copies, smallest_id=False)
+    copies = look_up(digests, groups, "digest").where("group_size > 1")
+    members = materialize(copies.select("row", F.col("digest").alias("group")))
+    return keep_one_per_group(docs, members, smallest_id=False)
 
 
 def _find_groups(docs: DataFrame, index: DigestIndex | None) -> tuple[DataFrame, DataFrame]:
     """Each document's ``row`` key and ``digest``, and the verified groups of two or more."""
     digests = materialize(docs.select(row_key().alias("row"), _sha256().alias("digest")))
-    key = _key(F.col("digest"))
-    keys = digests.select(key.alias("key"))
+    keys = digests.select("row.doc_id", _key(F.col("digest")).alias("key"))
     shared = materialize((index or DigestIndex.build(keys)).probe(keys, at_least=2))
 
-    hit_ids = join_on_key(digests, key, broadcast_if_few(shared), "left_semi").select("row.doc_id")
-    hit_ids = broadcast_if_few(materialize(hit_ids.distinct()))
+    probed = look_up(keys, shared.withColumn("is_hit", F.lit(True)), "key")
+    hit_ids = broadcast_if_few(materialize(probed.where("is_hit").select("doc_id").distinct()))
     hits = join_on_key(docs, F.col("doc_id"), hit_ids, "left_semi")
     contents = hits.select("doc_id", map_texts("text", pc.ascii_lower, "string").alias("content"))
     bucket = F.unhex(F.sha2("content", 256)).alias("digest")
     groups = contents.groupBy(bucket, "content").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    return digests, broadcast_if_few(materialize(groups.where("group_size > 1").drop("content")))
+    return digests, materialize(groups.where("group_size > 1").drop("content"))
 
 
 def _sha256() -> Column:

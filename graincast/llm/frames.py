@@ -14,6 +14,8 @@ from graincast.sources.scratch import materialize
 
 # A list of ids or digests is broadcast up to this many rows, and joined by shuffle beyond.
 MAX_BROADCAST_ROWS = 500_000
+# A key is hot if it holds more than one in this many rows, so there are fewer hot keys than that.
+MAX_HOT_KEYS = 10_000
 
 
 def ascii_lower(text: Column | str) -> Column:
@@ -68,6 +70,19 @@ def join_on_key(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> Data
     return rows.join(keys.toDF(name), key.eqNullSafe(F.col(name)), how)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join stored ``rows`` to a stored ``table`` that has one narrow row per ``key``.
+
+    The entries of the hot keys are broadcast, so their rows stay where they are and only the other
+    rows are shuffled. No task gets a whole group of copies, whatever the session's settings.
+    """
+    sizes = rows.groupBy(key).count()
+    hot_keys = sizes.where(F.col("count") > max(rows.count() / MAX_HOT_KEYS, 1)).select(key)
+    hot = F.broadcast(materialize(hot_keys.join(table, key, "left")))
+    others = rows.join(hot, key, "left_anti")
+    return rows.join(hot, key).unionByName(others.join(table, key, "left"))
+
+
 def row_key() -> Column:
     """What tells documents apart even where their ``doc_id`` is null or repeated."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
@@ -76,14 +91,15 @@ def row_key() -> Column:
 def keep_one_per_group(docs: DataFrame, members: DataFrame, smallest_id: bool) -> DataFrame:
     """One row of ``docs`` per group: that with the smallest or else the largest non-null id.
 
-    ``members`` has the :func:`row_key` as ``row`` and the ``group`` of every row of ``docs``. Only
-    the keys of the rows that go are joined to ``docs``, so while they are few no text is shuffled.
+    ``members`` is a stored table with the :func:`row_key` as ``row`` and the ``group`` of the rows
+    of ``docs``. A row that it does not list stays. Only the keys of the rows that go are joined to
+    ``docs``, so while they are few no text is shuffled.
     """
     has_id = F.col("row.doc_id").isNotNull()
     rank = F.struct(~has_id if smallest_id else has_id, "row")
     best = F.min(rank) if smallest_id else F.max(rank)
     groups = members.groupBy("group").agg(best["row"].alias("keeper"), F.count("*").alias("size"))
-    contested = members.join(materialize(groups.where("size > 1")), "group")
+    contested = look_up(members, materialize(groups.where("size > 1")), "group").where("size > 1")
     fates = contested.groupBy("row", F.col("row").eqNullSafe(F.col("keeper")).alias("kept")).count()
     touched = materialize(fates.where("NOT kept OR count > 1"))
 

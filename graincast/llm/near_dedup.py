@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from graincast.llm.anchors import link_fingerprints
 from graincast.llm.batches import map_texts
 from graincast.llm.components import component_roots
-from graincast.llm.frames import keep_one_per_group, row_key
+from graincast.llm.frames import keep_one_per_group, look_up, row_key
 from graincast.sources.scratch import materialize
 
 _HASHES_AT_ONCE = 2**15
@@ -74,7 +74,7 @@ def mark_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
         F.min("row.doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    labelled = members.join(materialize(components), "group")
+    labelled = look_up(members, materialize(components), "group")
     return labelled.select("row.doc_id", in_hex, "component_id", "component_size")
 
 
@@ -88,7 +88,7 @@ def _components(docs: DataFrame, simhash: SimHash) -> DataFrame:
     prints = materialize(docs.select(row_key(), simhash.fingerprint()).toDF("row", "fingerprint"))
     distinct = materialize(prints.select("fingerprint").distinct())
     roots = component_roots(link_fingerprints(distinct, simhash.max_distance, simhash.blocks))
-    rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = look_up(prints, roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
     return materialize(
         rooted.select("row", "fingerprint", F.coalesce("root", "fingerprint").alias("group"))
     )
