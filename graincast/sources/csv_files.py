@@ -3,18 +3,18 @@
 Spark's CSV reader binds columns by position, cuts surplus fields off, and lets an unclosed quote or
 a change of line ending swallow the rest of a file. So a first pass over the lines finds each file's
 header and faults. A file whose lines are all whole records is then read line by line, by as many
-tasks as its size calls for. Only the lines of a file with a line break inside quotes must meet in
-one task, which sorts them back into order and joins them without holding the file in memory.
+tasks as its size calls for. So is a file with line breaks inside quotes: each split is read both as
+if it began outside and inside quotes, and one row per split then settles which reading is true.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from graincast.errors import InputError
@@ -34,6 +34,9 @@ MAX_HEADERS = 1000
 
 _NO_CHARACTER = chr(0xFFFF)
 _NOT_BLANK = r"[^\x00-\x20]"
+_SPLIT = ["file", "split"]
+# The two readings of a split, by where it begins with respect to quotes.
+_OUTSIDE, _INSIDE = 0, 1
 
 
 def read_csv(
@@ -201,47 +204,88 @@ class CsvFiles:
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Turn each file's lines into its data records. A quote that never closes joins no lines."""
-    in_file = Window.partitionBy("file")
-    in_order = in_file.orderBy("_position")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    traced = materialize(_trace_splits(lines))
+    placed = traced.join(materialize(_chain_splits(traced)), _SPLIT)
+    starts, ends, ended = (F.col(name)[F.col("reading")] for name in ("starts", "ends", "ended"))
+    record_no = F.col("first_no") + ended
+    is_unclosed = record_no == F.col("unclosed_no")
+    is_header = (record_no == F.col("header_no")) & (starts | ~is_unclosed)
+    is_whole = (starts & ends) | is_unclosed
+    body = placed.where(~is_header)
 
-    # A line that can only open or only close settles the state, and one that can do both flips it.
-    line, opens, closes = F.col("record"), F.col("opens"), F.col("closes")
+    parts = F.sort_array(F.collect_list(F.struct("_position", "record")))
+    joined = body.where(~is_whole).groupBy("file", record_no.alias("record_no")).agg(
+        F.first("_metadata").alias("_metadata"),
+        F.min("_position").alias("_position"),
+        F.array_join(parts["record"], "\n").alias("record"),
+    )
+    records = stack(body.where(is_whole & F.col("has_text")), joined).select(*lines.columns)
+    return records.withColumn("record", F.rtrim("record", F.lit("\r")))
+
+
+def _trace_splits(lines: DataFrame) -> DataFrame:
+    """Follow the quotes within each split, and count the records that ``ended`` before a line."""
+    line = F.col("record")
     marked = lines.withColumns(
         {
             "file": F.col("_metadata.file_path"),
+            "split": F.col("_metadata.file_block_start"),
+            "has_text": line.rlike(_NOT_BLANK),
             "opens": csv_text.opens_quote(line),
             "closes": csv_text.closes_quote(line),
         }
-    ).withColumn("flips", F.count_if(opens & closes).over(so_far))
-    settled = F.when(opens != closes, opens.cast("int") - F.col("flips"))
-    state = F.zeroifnull(F.last(settled, ignorenulls=True).over(so_far)) + F.col("flips")
-    ended = marked.withColumn("ends", state % 2 == 0)
-    counted = ended.withColumns(
-        {
-            "starts": F.lag("ends", default=True).over(in_order),
-            "record_no": F.count_if("ends").over(so_far) - F.col("ends").cast("int"),
-        }
-    )
-    record_no = F.col("record_no")
-    is_unclosed = record_no == F.count_if("ends").over(in_file)
-    header_no = F.min(F.when(line.rlike(_NOT_BLANK), record_no)).over(in_file)
-    labelled = counted.select(
-        *lines.columns,
-        "record_no",
-        (F.expr("starts AND ends") | is_unclosed).alias("is_whole"),
-        ((record_no == header_no) & (F.col("starts") | ~is_unclosed)).alias("is_header"),
     )
-    stored = materialize(labelled.where("NOT is_header"))
+    in_order = Window.partitionBy(*_SPLIT).orderBy("_position")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    ended = _per_reading(lambda reading: F.count_if(F.col("ends")[reading]).over(before))
+    return _follow_quotes(marked, in_order).withColumn("ended", ended)
 
-    parts = F.sort_array(F.collect_list(F.struct("_position", "record")))
-    joined = stored.where("NOT is_whole").groupBy("_metadata.file_path", "record_no").agg(
-        F.first("_metadata").alias("_metadata"),
-        F.min("_position").alias("_position"),
-        F.array_join(parts["record"], "\n").alias("record"),
+
+def _chain_splits(traced: DataFrame) -> DataFrame:
+    """Each split's true ``reading``, and the numbers of its first record and its file's header.
+
+    ``unclosed_no`` is the number that a last record has if it never ends.
+    """
+    ends, ended = F.col("ends"), F.when(F.col("has_text"), F.col("ended"))
+    splits = traced.groupBy(*_SPLIT).agg(
+        F.max_by(~ends[_OUTSIDE], "_position.line").alias("opens"),
+        F.max_by(ends[_INSIDE], "_position.line").alias("closes"),
+        _per_reading(lambda reading: F.count_if(ends[reading])).alias("n_records"),
+        _per_reading(lambda reading: F.min(ended[reading])).alias("n_blank"),
     )
-    records = stack(stored.where(F.col("is_whole") & line.rlike(_NOT_BLANK)), joined)
-    return records.select(*lines.columns).withColumn("record", F.rtrim(line, F.lit("\r")))
+    in_file = Window.partitionBy("file")
+    in_order = in_file.orderBy("split")
+    true_reading = F.when(F.col("starts")[_OUTSIDE], _OUTSIDE).otherwise(_INSIDE)
+    settled = _follow_quotes(splits, in_order).withColumn("reading", true_reading)
+    n_records, n_blank = (F.col(name)[F.col("reading")] for name in ("n_records", "n_blank"))
+    return settled.withColumn("first_no", F.sum(n_records).over(in_order) - n_records).select(
+        *_SPLIT,
+        "reading",
+        "first_no",
+        F.min(F.col("first_no") + n_blank).over(in_file).alias("header_no"),
+        F.sum(n_records).over(in_file).alias("unclosed_no"),
+    )
+
+
+def _follow_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Per reading, whether each line or split ``starts`` and ``ends`` outside quotes.
+
+    A piece ``opens`` if it leads from outside quotes to inside, and ``closes`` if the other way.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A piece that can only open or only close settles the state, and one that can do both flips it.
+    opens, closes, flips = F.col("opens"), F.col("closes"), F.col("flips")
+    flipped = pieces.withColumn("flips", F.count_if(opens & closes).over(so_far))
+    settles = F.when(opens != closes, opens.cast("int") - flips)
+    known = flipped.withColumn("settled", F.last(settles, ignorenulls=True).over(so_far))
+    ends = _per_reading(lambda reading: (F.coalesce("settled", F.lit(reading)) + flips) % 2 == 0)
+    at_first = _per_reading(lambda reading: F.lit(reading == _OUTSIDE))
+    ended = known.withColumn("ends", ends).drop("opens", "closes", "flips", "settled")
+    return ended.withColumn("starts", F.coalesce(F.lag("ends").over(in_order), at_first))
+
+
+def _per_reading(value: Callable[[int], Column]) -> Column:
+    return F.array(value(_OUTSIDE), value(_INSIDE))
 
 
 def _may_have_faults(layout: Row) -> bool:

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -13,6 +14,7 @@ from graincast.operators.cleaning import date_readings
 from graincast.operators.price_files import infer_column_types
 from graincast.plans.ingest import run_stack_deliveries, run_stack_folder
 from graincast.queries.loading import FEED_DATE_FORMATS
+from graincast.sources import csv_files
 from graincast.sources.csv_files import read_csv
 from graincast.sources.inputs import (
     DELIVERY_COLUMNS,
@@ -86,6 +88,39 @@ def test_quoted_line_breaks_survive_any_split(spark, folder, configure):
     assert_same_rows(found, [*rows, ('5" bag', "\n", "last")])
 
 
+def test_a_quoted_field_and_blank_lines_may_fill_whole_splits(spark, folder, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    like_records = "Alder,40\n\n" * 60
+    text = "\n" * 250 + f'County,Note\nBirch,"{like_records}"\nCedar,42\nDogwood,"\n"'
+    found = read_csv(spark, folder({"a.csv": text.encode()}))
+    assert_same_rows(found, [("Birch", like_records), ("Cedar", "42"), ("Dogwood", "\n")])
+
+
+def test_a_file_with_quoted_line_breaks_never_meets_in_one_task(
+    spark, folder, configure, many_partitions, monkeypatch
+):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    largest, materialize = [], csv_files.materialize
+
+    def measured(rows):
+        tasks = rows.selectExpr("*", "spark_partition_id() AS task").collect()
+        largest.append(max(Counter(row.task for row in tasks).values()))
+        return materialize(rows)
+
+    monkeypatch.setattr(csv_files, "materialize", measured)
+    text = "County,Note\n" + 'Alder,"two\nlines"\n' * 500
+    assert read_csv(spark, folder({"a.csv": text.encode()})).count() == 500
+    assert max(largest) < 800
+
+
+def test_a_quote_that_never_closes_costs_one_record_across_splits(spark, folder, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    text = b"Wholesale\n" + b"40\n" * 200 + b'"41\n' + b"42\n" * 300
+    files = csv_files.CsvFiles(spark, folder({"a.csv": text}))
+    assert_same_rows(files.rows().groupBy("Wholesale").count(), [("40", 200), ("42", 300)])
+    assert_same_rows(files.rejects().drop("file"), [(201, "broken_quoting", '"41')])
+
+
 def test_faulty_records_are_numbered_across_splits(spark, folder, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     files = {
