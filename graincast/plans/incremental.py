@@ -9,7 +9,7 @@ from graincast.errors import InputError
 from graincast.functions.numeric import differs
 from graincast.operators.cleaning import PROXY, keep_requested, parse_rows
 from graincast.operators.panels import PANEL_PRICES, PANEL_SCHEMA, main_panel
-from graincast.operators.series import calendar_of
+from graincast.operators.series import Calendar, calendar_of
 from graincast.operators.tables import stack
 from graincast.operators.weekly import (
     COUNTY_WEEK,
@@ -116,8 +116,8 @@ class PanelStore:
     """A stored main panel that numbered batches of raw rows are merged into.
 
     Each batch's weekly totals are kept, so an update reads only its own raw rows. It rebuilds the
-    counties that the batch touches, or all of them if it extends the shared calendar, and writes
-    only the panel rows that changed.
+    counties that the batch touches from their partitions of those totals, or all counties if it
+    extends the shared calendar, and writes only the panel rows that changed.
     """
 
     def __init__(
@@ -128,8 +128,10 @@ class PanelStore:
         rules: FeedRules = DEFAULT_RULES,
     ) -> None:
         self._totals = BatchTable(
-            spark, join_path(folder, "totals"), f"{PAIRED_TOTALS_SCHEMA}, batch_no int"
+            spark, join_path(folder, "totals"), f"{PAIRED_TOTALS_SCHEMA}, part bigint", ["part"]
         )
+        # Under each batch: the proxy's weeks in it and in all batches before it.
+        self._weeks = BatchTable(spark, join_path(folder, "weeks"), "week_start date")
         self._changes = BatchTable(spark, join_path(folder, "changes"), _CHANGE_SCHEMA)
         self._panel = KeyedTable(
             spark, join_path(folder, "panel"), PANEL_SCHEMA, COUNTY_WEEK, BY_COUNTY
@@ -153,20 +155,25 @@ class PanelStore:
             raise ValueError(f"Batch {batch_no - 1} must be finished before batch {batch_no}.")
 
         totals = paired_totals(raw, self._counties, self._rules)
-        self._totals.write(totals.withColumn("batch_no", F.lit(batch_no)), batch_no)
-        changes = self._changes.write(self._find_changes(batch_no), batch_no)
+        added = self._totals.write(totals.withColumn("part", F.expr(BY_COUNTY)), batch_no)
+        known_weeks = self._weeks.read(batch_no - 1)
+        weeks = known_weeks.union(added.where(has_rows(PROXY)).select("week_start")).distinct()
+        calendar = calendar_of(self._weeks.write(weeks, batch_no))
+        touched = added if calendar == calendar_of(known_weeks) else None
+        changes = self._changes.write(self._find_changes(calendar, touched), batch_no)
         self._panel.upsert(changes, batch_no)
         return changes
 
-    def _find_changes(self, batch_no: int) -> DataFrame:
-        totals, is_new = self._totals.read(), F.col("batch_no") == batch_no
-        counties, stored = self._counties, self.read()
-        calendar = calendar_of(totals.where(has_rows(PROXY)))
+    def _find_changes(self, calendar: Calendar | None, touched: DataFrame | None) -> DataFrame:
+        """Rebuild the counties that have totals in ``touched`` or, without it, all of them."""
+        totals, counties, stored = self._totals.read(), self._counties, self.read()
         if calendar is None:
             return _changed_rows(stored, stored)
-        if batch_no != 0 and calendar == calendar_of(totals.where(has_rows(PROXY) & ~is_new)):
-            counties = totals.where(is_new).select("county").distinct()
-            totals, stored = keep_requested(totals, counties), self._panel.read(matching=counties)
+        if touched is not None:
+            parts = [row.part for row in touched.select("part").distinct().collect()]
+            counties = touched.select("county").distinct()
+            totals = keep_requested(totals.where(F.col("part").isin(parts)), counties)
+            stored = self._panel.read(matching=counties)
         return _changed_rows(stored, main_panel(add_totals(totals), counties, calendar))
 
 

@@ -9,6 +9,7 @@ If a job stops between the two renames, the next one that looks for the output f
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -36,10 +37,10 @@ def is_published(spark: SparkSession, path: PathLike) -> bool:
     return (target / _MARKER).exists()
 
 
-def publish_table(rows: DataFrame, path: PathLike) -> DataFrame:
+def publish_table(rows: DataFrame, path: PathLike, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path``, and return a DataFrame that reads it."""
     spark = rows.sparkSession
-    _publish(spark, rows.write.format("parquet"), path)
+    _publish(spark, rows.write.format("parquet").partitionBy(*partition_by), path)
     return spark.read.schema(rows.schema).parquet(str(path))
 
 

@@ -34,10 +34,17 @@ def _as_struct(schema: StructType | str) -> StructType:
 class BatchTable:
     """A table with one partition folder per batch. Writing a batch again replaces its rows."""
 
-    def __init__(self, spark: SparkSession, path: PathLike, schema: StructType | str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: PathLike,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+    ) -> None:
         self._spark = spark
         self._path = str(path)
         self._schema = _as_struct(schema)
+        self._partition_by = partition_by
 
     def has_batch(self, batch: object) -> bool:
         """Whether the batch was written completely."""
@@ -49,13 +56,17 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: object) -> DataFrame:
         """Store the rows of one batch, and return a DataFrame that reads them."""
-        return publish_table(rows.select(*self._schema.names), self._folder(batch))
+        rows = rows.select(*self._schema.names)
+        return publish_table(rows, self._folder(batch), self._partition_by)
 
     def read(self, batch: object = "*") -> DataFrame:
         """The rows of one batch or, by default, of all."""
         if not Location(self._spark, self._folder(batch)).count_matches():
             return literal_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._folder(batch))
+        reader = self._spark.read.schema(self._schema)
+        if self._partition_by:
+            reader = reader.option("basePath", self._path)
+        return reader.parquet(self._folder(batch)).select(*self._schema.names)
 
     def _folder(self, batch: object) -> str:
         return join_path(self._path, f"batch={batch}")

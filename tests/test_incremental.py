@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from graincast.errors import InputError
 from graincast.plans.incremental import PanelStore, WeeklyPriceStore
 from graincast.sources.inputs import read_counties
-from graincast.sources.stored_tables import KeyedTable
+from graincast.sources.stored_tables import BY_COUNTY, KeyedTable
 from tests.support.builders import fail_once, history_of, maize, raw_feeds, week
 from tests.support.tables import assert_same_rows
 
@@ -61,3 +61,23 @@ def test_the_stored_panel_follows_late_rows_and_new_weeks(spark, tmp_path, monke
     assert changed(3) == sorted([*new_week, ("A", week(3), "updated"), ("A", week(5), "updated")])
     all_quotes = [row for batch in quotes for row in batch]
     assert_same_rows(store.read(), history_of(spark, names, all_quotes, trades).panel())
+
+
+def test_a_late_row_reads_only_its_own_partition_of_the_earlier_totals(spark, tmp_path):
+    names = list("ABCDEF")
+    counties = read_counties(spark, names)
+    store = PanelStore(spark, tmp_path, counties)
+    quotes, late = [row for name in names for row in maize(name, [30, ..., 36])], maize("A", [9], 1)
+    store.update(raw_feeds(spark, quotes), 0)
+
+    (own,) = counties.where("county = 'A'").selectExpr(BY_COUNTY).first()
+    files = (tmp_path / "totals" / "batch=0").glob("part=*/*.parquet")
+    others = [file for file in files if file.parent.name != f"part={own}"]
+    assert others
+    for file in others:
+        # Corrupted for the test, so that any attempt to read it fails.
+        file.write_bytes(b"not a table")
+
+    store.update(raw_feeds(spark, late), 1)
+    assert store.update(raw_feeds(spark), 2).isEmpty()
+    assert_same_rows(store.read(), history_of(spark, names, quotes + late).panel())
