@@ -73,7 +73,9 @@ class Forecaster:
             training = training.unionByName(earlier_training)
         models, (origin,) = run_concurrently(
             rows.sparkSession,
-            lambda: fit_pooled_models(training, MODEL_FEATURES, LABEL, penalties),
+            lambda: fit_pooled_models(
+                training, MODEL_FEATURES, LABEL, penalties, expect_nulls=False
+            ),
             seeds.select("last_week").orderBy(F.desc("last_week")).first,
         )
         return [cls(model, training, seeds, origin) for model in models]

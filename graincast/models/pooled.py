@@ -14,15 +14,21 @@ an aggregate over a table of county means. No county's row or weight ever leaves
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graincast.models.linear import PriceModel
-from graincast.models.scaling import Moments, measure_moments, moment_terms, training_medians
+from graincast.models.scaling import (
+    Moments,
+    measure_moments,
+    moments_of,
+    sum_terms,
+    training_medians,
+)
 from graincast.models.solver import elastic_net_weights
 from graincast.session import map_concurrently, run_concurrently
 from graincast.settings import DEFAULT_PENALTY, Penalty
@@ -35,39 +41,48 @@ _OBJECTIVE_TOLERANCE = 1e-12
 
 
 def fit_pooled_model(
-    training: DataFrame, features: Sequence[str], label: str, penalty: Penalty = DEFAULT_PENALTY
+    training: DataFrame,
+    features: Sequence[str],
+    label: str,
+    penalty: Penalty = DEFAULT_PENALTY,
+    expect_nulls: bool = True,
 ) -> PriceModel:
     """Fit the elastic net on imputed, standardised ``features`` and unscaled county indicators.
 
     A feature without any value is left out. ``training`` is read several times, so it should be a
     stored table.
 
+    Medians matter to the fit only where a feature is null. Without ``expect_nulls`` it therefore
+    runs while they are sought, and is done over if it meets a null. The model is the same.
+
     Raises:
         NotEnoughDataError: If there is no training row.
     """
-    return fit_pooled_models(training, features, label, [penalty])[0]
+    return fit_pooled_models(training, features, label, [penalty], expect_nulls)[0]
 
 
 def fit_pooled_models(
-    training: DataFrame, features: Sequence[str], label: str, penalties: Sequence[Penalty]
+    training: DataFrame,
+    features: Sequence[str],
+    label: str,
+    penalties: Sequence[Penalty],
+    expect_nulls: bool = True,
 ) -> list[PriceModel]:
     """One :func:`fit_pooled_model` per penalty, all from the same passes over the training rows."""
-    spark = training.sparkSession
-    medians = training_medians(training, features)
-    means = ", ".join(f"avg({term})" for term in moment_terms(medians, label))
-    by_county = training.groupBy("county").agg(
-        F.count("*").alias("n_rows"), F.expr(f"array(1D, {means}) AS means")
-    )
-    moments, county_means = run_concurrently(
-        spark, lambda: measure_moments(training, medians, label), lambda: materialize(by_county)
-    )
 
-    def fit(penalty: Penalty) -> PriceModel:
-        counties = _CountyEffects(county_means, moments, penalty)
-        coefficients = _minimise(_second_moments(moments), counties, penalty)
-        return _model(moments, coefficients, counties.weights(coefficients))
+    def fit_if_complete() -> list[PriceModel]:
+        # Like the medians, any row's values bring the sums of squares near zero.
+        if expect_nulls or not (row := training.select(*features).dropna().first()):
+            return []
+        moments, county_means = _summarise(training, row.asDict(), label)
+        return [] if moments.n_imputed else _fit_each(moments, county_means, penalties)
 
-    return map_concurrently(spark, fit, penalties)
+    medians, models = run_concurrently(
+        training.sparkSession, lambda: training_medians(training, features), fit_if_complete
+    )
+    if models:
+        return [_with_medians(model, medians) for model in models]
+    return _fit_each(*_summarise(training, medians, label), penalties)
 
 
 def fit_without_counties(
@@ -79,6 +94,32 @@ def fit_without_counties(
     return _model(moments, _solve(_second_moments(moments), penalty), no_weights)
 
 
+def _summarise(
+    training: DataFrame, medians: Mapping[str, float], label: str
+) -> tuple[Moments, DataFrame]:
+    """The moments and each county's mean terms, from one aggregate of the training rows."""
+    sums = materialize(sum_terms(training, medians, label, "county"))
+    means = ", ".join(f"s{index} / n_rows" for index in range(len(medians) + 1))
+    moments = moments_of(sums.drop("county").groupBy().sum().first(), medians)
+    return moments, sums.selectExpr("county", "n_rows", f"array(1D, {means}) AS means")
+
+
+def _fit_each(
+    moments: Moments, county_means: DataFrame, penalties: Sequence[Penalty]
+) -> list[PriceModel]:
+    def fit(penalty: Penalty) -> PriceModel:
+        counties = _CountyEffects(county_means, moments, penalty)
+        coefficients = _minimise(_second_moments(moments), counties, penalty)
+        return _model(moments, coefficients, counties.weights(coefficients))
+
+    return map_concurrently(county_means.sparkSession, fit, penalties)
+
+
+def _with_medians(model: PriceModel, medians: Mapping[str, float]) -> PriceModel:
+    scales = (scale._replace(median=medians[scale.name]) for scale in model.scales)
+    return replace(model, scales=tuple(scales))
+
+
 # Below, vectors and matrices run over (1, standardised features..., centred label), and
 # coefficients over (intercept less the label's mean, weights...).
 

@@ -43,12 +43,14 @@ class Moments:
 
     Attributes:
         n_rows: The number of training rows.
+        n_imputed: How many of them lack one of the features in ``scales``.
         scales: One entry per feature that has any value.
         label_mean: The mean of the label.
         covariance: The covariances of the standardised features and, in last place, the label.
     """
 
     n_rows: int
+    n_imputed: int
     scales: tuple[FeatureScale, ...]
     label_mean: float
     covariance: np.ndarray
@@ -85,26 +87,41 @@ def moment_terms(medians: Mapping[str, float], label: str) -> list[str]:
     return [*features, f"`{label}`"]
 
 
+def sum_terms(
+    training: DataFrame, medians: Mapping[str, float], label: str, *keys: str
+) -> DataFrame:
+    """Per key: n_rows, n_imputed, the sums ``s0``, ``s1``, ... of the terms, and their products."""
+    terms = moment_terms(medians, label)
+    is_imputed = " OR ".join(f"`{name}` IS NULL" for name in medians)
+    named = (f"{term} AS t{index}" for index, term in enumerate(terms))
+    pairs = zip(*np.triu_indices(len(terms)), strict=True)
+    sums = (
+        "count(*) AS n_rows",
+        "count_if(is_imputed) AS n_imputed",
+        *(f"sum(t{index}) AS s{index}" for index in range(len(terms))),
+        *(f"sum(t{row} * t{column}) AS s{row}_{column}" for row, column in pairs),
+    )
+    rows = training.selectExpr(*keys, f"{is_imputed} AS is_imputed", *named)
+    return rows.groupBy(*keys).agg(*map(F.expr, sums))
+
+
 def measure_moments(training: DataFrame, medians: Mapping[str, float], label: str) -> Moments:
     """Learn the scales and covariances of the features that have ``medians``, in one pass.
 
     The scale is the population standard deviation after imputation, or 1 for a constant feature.
     """
-    terms = moment_terms(medians, label)
-    upper = np.triu_indices(len(terms))
-    n_rows, *sums = (
-        training.selectExpr(*(f"{term} AS t{index}" for index, term in enumerate(terms)))
-        .selectExpr(
-            "count(*)",
-            *(f"sum(t{index})" for index in range(len(terms))),
-            *(f"sum(t{row} * t{column})" for row, column in zip(*upper, strict=True)),
-        )
-        .first()
-    )
+    return moments_of(sum_terms(training, medians, label).first(), medians)
+
+
+def moments_of(totals: Sequence[float], medians: Mapping[str, float]) -> Moments:
+    """The moments that follow from the :func:`sum_terms` of all training rows."""
+    n_rows, n_imputed, *sums = totals
+    n_terms = len(medians) + 1
+    upper = np.triu_indices(n_terms)
     if not np.isfinite(sums).all():
         raise InputError("Some prices are so large that their squares overflow.")
-    means, products = np.split(np.array(sums) / n_rows, [len(terms)])
-    covariance = np.zeros((len(terms), len(terms)))
+    means, products = np.split(np.array(sums) / n_rows, [n_terms])
+    covariance = np.zeros((n_terms, n_terms))
     covariance[upper] = covariance.T[upper] = products
     covariance -= np.outer(means, means)
 
@@ -114,7 +131,8 @@ def measure_moments(training: DataFrame, medians: Mapping[str, float], label: st
         FeatureScale(name, median, median + float(means[index]), float(divisors[index]))
         for index, (name, median) in enumerate(medians.items())
     )
-    return Moments(n_rows, scales, float(means[-1]), covariance / np.outer(divisors, divisors))
+    covariance /= np.outer(divisors, divisors)
+    return Moments(n_rows, n_imputed, scales, float(means[-1]), covariance)
 
 
 def feature_statistics(training: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -45,14 +45,15 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of the pooled elastic net on the smoothed proxy, its lags and the county."""
     training = materialize(training_rows(DataFolder(spark, data_dir).main_panel()))
-    return fit_pooled_model(training, MODEL_FEATURES, LABEL).terms()
+    return fit_pooled_model(training, MODEL_FEATURES, LABEL, expect_nulls=False).terms()
 
 
 def predict_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The target price of every panel row, as estimated by the saved and reloaded model."""
     rows = materialize(model_inputs(DataFolder(spark, data_dir).main_panel()))
     path = join_path(output_dir or scratch_folder(spark), "model")
-    fit_pooled_model(rows.where(is_trainable()), MODEL_FEATURES, LABEL).save(path)
+    training = rows.where(is_trainable())
+    fit_pooled_model(training, MODEL_FEATURES, LABEL, expect_nulls=False).save(path)
     scored = PriceModel.load(spark, path).predict(rows)
     return scored.select(
         "county", "week_start", LABEL, "prediction", is_trainable().alias("is_training")

@@ -77,6 +77,17 @@ def test_the_pooled_fit_equals_a_dense_fit_for_weak_and_strong_penalties(spark,
         assert dict(model.county_weights.collect()) == pytest.approx(dense.county_weights, abs=1e-7)
 
 
+@pytest.mark.parametrize("kept", ["true", "b IS NOT NULL"])
+def test_expecting_no_nulls_gives_the_same_model_right_or_wrong(spark, uneven_rows, kept):
+    training = literal_table(spark, uneven_rows, TRAINING_SCHEMA).where(kept)
+    training = training.withColumns({"a": F.col("a") + 1e6, "constant": F.lit(0.1)})
+    careful, hopeful = (
+        fit_pooled_model(training, ["a", "b", "constant"], "y", expect_nulls=expected)
+        for expected in (True, False)
+    )
+    assert_same_rows(hopeful.terms(), careful.terms())
+
+
 def test_mllib_finds_the_same_model_on_the_design_matrix(spark, uneven_rows):
     training = literal_table(spark, uneven_rows, TRAINING_SCHEMA)
     matrix = materialize(scaling.design_matrix(training, training, ["a", "b"], "y"))
