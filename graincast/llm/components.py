@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graincast.llm.frames import look_up
 from graincast.sources.scratch import materialize
 
 EDGE_SCHEMA = "high bigint, low bigint"
@@ -78,8 +79,9 @@ def _are_stars(parents: DataFrame) -> bool:
 
 def _move_to_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Point each node at its grandparent, and let every other edge join its ends' parents."""
-    joined = edges.join(parents.toDF("high", "high_parent"), "high")
-    joined = joined.join(parents.toDF("low", "low_parent"), "low", "left")
+    # The centre of a huge component is the low end of most of its edges.
+    joined = look_up(edges, parents.toDF("low", "low_parent"), "low")
+    joined = joined.join(parents.toDF("high", "high_parent"), "high")
     first = F.expr("IF(low = high_parent, high, high_parent)")
     second = F.coalesce("low_parent", "low")
     moved = joined.select(F.greatest(first, second), F.least(first, second)).toDF("high", "low")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from graincast.sources.scratch import materialize
 
 # A list of ids or digests is broadcast up to this many rows, and joined by shuffle beyond.
 MAX_BROADCAST_ROWS = 500_000
+# A table with names or other text in it must also stay below this size, measured as JSON.
+MAX_BROADCAST_BYTES = 2**26
 # A key is hot if it holds more than one in this many rows, so there are fewer hot keys than that.
 MAX_HOT_KEYS = 10_000
 
@@ -83,6 +85,36 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(hot, key).unionByName(others.join(table, key, "left"))
 
 
+def join_entries(rows: DataFrame, key: Column, table: DataFrame, spread: Column) -> DataFrame:
+    """Inner join ``rows`` to a stored ``table`` whose first column is the key. Null equals null.
+
+    The table is broadcast if it measures small enough. Otherwise the rows of a hot key are dealt by
+    the hash ``spread`` to as many parts as their number calls for, and each part gets the entry.
+    """
+    listed = F.col(table.columns[0]).try_cast(rows.select(key).schema[0].dataType)
+    entries, size = table.agg(F.count("*"), F.sum(text_bytes(F.to_json(F.struct("*"))))).first()
+    if entries <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key.eqNullSafe(listed))
+
+    parts_of, part = _parts_per_key(rows.select(key.alias("key"))), spare_name(rows, "part")
+    copied = table.withColumn(part, F.explode(F.sequence(F.lit(0), parts_of(listed) - 1)))
+    in_part = F.pmod(spread, parts_of(key)) == F.col(part)
+    return rows.join(copied, key.eqNullSafe(listed) & in_part).drop(part)
+
+
+def _parts_per_key(keys: DataFrame) -> Callable[[Column], Column]:
+    """Into how many parts the rows of a key must be cut so that none is hot."""
+    rows_per_part = max(keys.count() / MAX_HOT_KEYS, 1)
+    sizes = keys.groupBy(F.xxhash64("key").alias("code")).count()
+    hot = sizes.select(F.ceil(F.col("count") / rows_per_part).alias("parts"), "code")
+    hottest_first = sorted(hot.where("parts > 1").collect(), reverse=True)
+    codes = [row.code for row in hottest_first]
+    counts = array_literal([row.parts for row in hottest_first], "bigint")
+    parts = F.map_from_arrays(array_literal(codes, "bigint"), counts)
+    # A map is searched entry by entry, so a set first turns the other keys away.
+    return lambda key: F.when(F.xxhash64(key).isin(codes), parts[F.xxhash64(key)]).otherwise(1)
+
+
 def row_key() -> Column:
     """What tells documents apart even where their ``doc_id`` is null or repeated."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graincast.errors import InputError
-from graincast.llm.frames import broadcast_if_few, constant_table, spare_name, text_bytes, unit_hash
+from graincast.llm.frames import constant_table, join_entries, spare_name, text_bytes, unit_hash
 from graincast.sources.scratch import materialize
 
 # Where documents are repeated more often than this, their copies are made in several tasks.
@@ -100,10 +100,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """
     source, rate, run = (spare_name(docs, stem) for stem in ("source", "rate", "run"))
     wanted = materialize(rates.where("rate > 0").select("source", "rate").toDF(source, rate))
-    # With too many sources to broadcast, Spark splits a hot source's partition of this join.
-    rated = docs.join(broadcast_if_few(wanted), F.col("source").eqNullSafe(F.col(source)))
-
     identity = (F.lit(seed), F.col("doc_id"), F.when(F.isnull("doc_id"), F.col("text")))
+    rated = join_entries(docs, F.col("source"), wanted, spread=F.xxhash64(*identity))
+
     counted = rated.withColumn("copies", poisson_quantile(F.col(rate), unit_hash(*identity)))
     copies = F.col("copies")
     run_starts = F.when(copies > 0, F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_RUN)))

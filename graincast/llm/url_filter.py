@@ -19,8 +19,8 @@ from graincast.errors import InputError
 from graincast.llm.frames import (
     array_literal,
     ascii_lower,
-    broadcast_if_few,
     constant_table,
+    join_entries,
     join_on_key,
 )
 from graincast.sources.scratch import materialize
@@ -68,9 +68,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     page = ["host", "path", "salt"]
 
     probes = parsed.select(*page, F.explode(_expression_digests(compiled)).alias("digest"))
-    prefixes = broadcast_if_few(compiled.select("prefix"))
-    candidates = join_on_key(probes, _prefix("digest"), prefixes, "left_semi")
-    confirmed = candidates.join(compiled, "digest")
+    candidates = join_entries(probes, _prefix("digest"), _by_prefix(compiled), F.xxhash64(*page))
+    fitting = F.filter("rules", lambda rule: rule.digest == F.col("digest"))
+    confirmed = candidates.select(*page, F.explode(fitting["ranked"]).alias("ranked"))
     winners = confirmed.groupBy(*page).agg(F.max("ranked").alias("winner"))
 
     verdict = F.coalesce("winner.action", F.lit(default)).alias("verdict")
@@ -113,6 +113,12 @@ def _compile(rules: DataFrame) -> DataFrame:
     )
 
 
+def _by_prefix(compiled: DataFrame) -> DataFrame:
+    """Per hash prefix its ``rules``: one, or a few that collide."""
+    rules = F.collect_list(F.struct("digest", "ranked")).alias("rules")
+    return materialize(compiled.groupBy("prefix").agg(rules))
+
+
 def _expression_digests(compiled: DataFrame) -> Column:
     """The digests of a URL's host suffixes and path prefixes, in the shapes that some rule has.
 
