@@ -14,13 +14,16 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graincast.errors import OutputError
 from graincast.llm.decontamination import drop_contaminated
 from graincast.llm.mixing import mix_sources, repetition_rates
 from graincast.llm.near_dedup import SimHash, drop_near_copies
 from graincast.llm.queries import SHARDS, TOXIC_FROM, read_table, toxicity_classifier
 from graincast.llm.sharding import shard_documents, text_shape, write_shards
 from graincast.session import start_session
-from graincast.sources.scratch import materialize
+from graincast.sources.filesystem import Location, join_path
+from graincast.sources.publishing import is_published, publish_table
+from graincast.sources.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,17 +61,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents.
+
+    Scratch space is freed as soon as a stage's result is stored, so it holds two states of the
+    corpus at most. With a ``work_dir``, each result is instead kept there under its stage's name,
+    and a job that was stopped goes on after the last finished stage. Changed data need a new one.
+
+    Raises:
+        OutputError: If ``work_dir`` was started on another data folder.
+    """
+    if work_dir is not None:
+        _claim(spark, work_dir, sf_dir)
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        path = join_path(work_dir or scratch_folder(spark), name)
+        if not is_published(spark, path):
+            with scratch_scope():
+                publish_table(stage(spark, result_of(earlier), sf_dir), path)
+        return spark.read.parquet(path)
+
+    return result_of(STAGES)
+
+
+def _claim(spark: SparkSession, work_dir: str, sf_dir: str) -> None:
+    """Note which data folder the results in ``work_dir`` come from, and refuse any other."""
+    note, data = Location(spark, join_path(work_dir, "input.txt")), str(Location(spark, sf_dir))
+    if not note.exists():
+        note.write_text(data)
+    if (noted := note.read_text()) != data:
+        raise OutputError(f"{work_dir} holds the results for {noted}, not for {data}.")
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
     parser.add_argument("output_dir", help="a new folder for the shards")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume from them")
     arguments = parser.parse_args()
-    write_shards(run(start_session(), arguments.data_dir), arguments.output_dir)
+    write_shards(run(start_session(), arguments.data_dir, arguments.work_dir), arguments.output_dir)
