@@ -122,6 +122,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     stack = command("stack", _stack, "folder output_dir")
     stack.add_argument("--infer-types", action="store_true", help="give columns their values' type")
+    stack.add_argument("--date-columns", nargs="+", default=(), help="columns of ISO dates")
+    stack.add_argument("--single-line", action="store_true", help="no field has a line break")
 
     query = command("query", _query, "data_dir")
     query.add_argument("--output-dir", help="keep what the query writes, such as its quarantine")
@@ -272,7 +274,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stack CSV files into one table by header name, setting faulty records aside."""
-    return run_stack_folder(spark, **_inputs(args), infer_types=args.infer_types)
+    return run_stack_folder(
+        spark,
+        **_inputs(args),
+        infer_types=args.infer_types,
+        date_columns=args.date_columns,
+        multi_line=not args.single_line,
+    )
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

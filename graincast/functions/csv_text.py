@@ -1,7 +1,8 @@
 """Cutting CSV text into records and fields, and telling what type its values have.
 
 Fields are separated by commas, and records by LF or CRLF. A field in double quotes may hold both,
-and doubled quotes. Possessive repeats never backtrack, so a match takes linear time and no stack.
+and doubled quotes. A record goes on beyond its line only if all its quotes close properly, so a
+stray quote spoils one line. Possessive repeats never backtrack, so a match needs no stack.
 """
 
 from __future__ import annotations
@@ -19,9 +20,13 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _ALL_THE_REST = 2**31 - 2
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = f'"{_INSIDE_QUOTES}"'
-_RECORD = rf"(?:{_QUOTED}|[^,\r\n]++|,|\r(?!\n))++"
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
-_SOUND_FIELD = rf'(?:{_QUOTED}|(?!")[^,\n]*+)'
+_SOUND_FIELD = rf'(?:{_QUOTED}|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+_SOUND_RECORD = rf"{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+"
+_INTO_QUOTES = rf'(?:{_SOUND_FIELD},)*+"{_INSIDE_QUOTES}'
+_LINE_END = r"\r?\n|\z"
+_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
+_RECORD = rf'(?!{_LINE_END})(?:(?:[^"\r\n]++|{_SOUND_RECORD})(?={_LINE_END})|{_LINE})'
 
 
 def header_record(text: Column) -> Column:
@@ -42,12 +47,32 @@ def split_fields(record: Column) -> Column:
 
 def has_broken_quote(record: Column) -> Column:
     """Whether a field that opens with a quote fails to end with its closing quote."""
-    return record.contains('"') & ~record.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
+    return record.contains('"') & ~record.rlike(rf"\A{_SOUND_RECORD}\z")
+
+
+def may_hide_records(record: Column, n_fields: Column) -> Column:
+    """Whether a record has several lines, each of which has the commas of a whole record.
+
+    That is valid CSV, but it is also what two stray quotes look like if they happen to pair up.
+    """
+    lines = F.split(record, r"(?:\r?\n)++")
+    is_full = F.forall(lines, lambda line: F.size(F.split(line, ",")) >= n_fields)
+    return record.contains("\n") & (n_fields > 1) & is_full
+
+
+def has_text(line: Column) -> Column:
+    """Whether a line is more than blank."""
+    return line.rlike(r"[^\x00-\x20]")
 
 
 def opens_quote(line: Column) -> Column:
     """Whether a line, if it starts a record, ends inside a quoted field."""
-    return line.contains('"') & line.rlike(rf'\A(?:{_SOUND_FIELD},)*+"{_INSIDE_QUOTES}\z')
+    return line.contains('"') & line.rlike(rf"\A{_INTO_QUOTES}\z")
+
+
+def stays_in_quote(line: Column) -> Column:
+    """Whether a line, if it starts inside a quoted field, ends inside that or a later one."""
+    return ~line.contains('"') | line.rlike(rf'\A{_INSIDE_QUOTES}(?:",{_INTO_QUOTES})?\z')
 
 
 def closes_quote(line: Column) -> Column:

@@ -17,6 +17,7 @@ from graincast.functions.csv_text import (
     header_names,
     header_record,
     inferred_type,
+    may_hide_records,
     split_fields,
     unquote,
 )
@@ -64,8 +65,9 @@ def split_records(deliveries: DataFrame) -> DataFrame:
     """One row per data record, or one with a null ``record_no`` for a file without any.
 
     Besides the delivery's other columns, a row has its file's ``status`` (``empty``,
-    ``missing_columns`` or ``loaded``) and ``missing_columns``, its text as ``ragged_record`` if it
-    has another number of fields than the header, and its values as the columns of a raw feed.
+    ``missing_columns`` or ``loaded``) and ``missing_columns``, and its values as the columns of a
+    raw feed. Its ``fault`` is ``broken_quoting``, or ``ragged`` if it has another number of fields
+    than the header. A faulty record, and one that may hide others, has its text as ``flagged``.
     """
     price_header = F.when(F.col("feed") == TARGET, TARGET_PRICE_HEADER)
     required = {
@@ -88,17 +90,21 @@ def split_records(deliveries: DataFrame) -> DataFrame:
     )
 
     after_header = data_records(F.col("csv_text"))
-    is_ragged = F.size("fields") != F.col("n_fields")
+    record, n_fields = F.col("record"), F.col("n_fields")
+    broken = F.when(has_broken_quote(record), "broken_quoting")
+    fault = broken.when(F.size("fields") != n_fields, "ragged")
+    is_flagged = F.isnotnull("fault") | may_hide_records(record, n_fields)
     return (
         files.select("*", F.posexplode_outer(after_header).alias("place", "record"))
-        .withColumn("fields", split_fields(F.col("record")))
-        .withColumns({name: F.get("fields", f"{name}_at") for name in required})
+        .withColumn("fields", split_fields(record))
+        .withColumns({"fault": fault, **{name: F.get("fields", f"{name}_at") for name in required}})
         .select(
             *deliveries.drop("csv_text").columns,
             "status",
             "missing_columns",
             (F.col("place") + 1).alias("record_no"),
-            F.when(is_ragged, F.col("record")).alias("ragged_record"),
+            "fault",
+            F.when(is_flagged, record).alias("flagged"),
             *(unquote(F.col(name)).alias(name) for name in required),
         )
     )
@@ -106,7 +112,7 @@ def split_records(deliveries: DataFrame) -> DataFrame:
 
 def is_loaded() -> Column:
     """Whether a row of :func:`split_records` is a whole record of a file with a complete header."""
-    return F.expr("status = 'loaded' AND record_no IS NOT NULL AND ragged_record IS NULL")
+    return F.expr("status = 'loaded' AND record_no IS NOT NULL AND fault IS NULL")
 
 
 def typed_records(records: DataFrame) -> DataFrame:
@@ -123,18 +129,24 @@ def typed_records(records: DataFrame) -> DataFrame:
 
 
 def rejects(records: DataFrame) -> DataFrame:
-    """One row per rejected file, and per ragged record of a loaded file, with the reason."""
+    """One row per rejected file, and per faulty record of a loaded file, with the reason.
+
+    A valid record whose quoted lines look like records is loaded, and listed as ``suspect_quoting``.
+    """
     files = records.where("status != 'loaded' AND coalesce(record_no, 1) = 1")
-    ragged = records.where("status = 'loaded' AND ragged_record IS NOT NULL")
-    source = ["file_id", *FILE_KEY]
+    flagged = records.where("status = 'loaded' AND flagged IS NOT NULL")
+    source, reason = ["file_id", *FILE_KEY], "coalesce(fault, 'suspect_quoting') AS reason"
     return stack(
         files.selectExpr(*source, "status AS reason", "missing_columns AS detail"),
-        ragged.selectExpr(*source, "record_no", "'ragged' AS reason", "ragged_record AS detail"),
+        flagged.selectExpr(*source, "record_no", reason, "flagged AS detail"),
     )
 
 
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per delivery: whether it is loaded, which columns it lacks and how many records are bad."""
+    """Per delivery: whether it is loaded, which columns it lacks and how many records are bad.
+
+    A record with broken quoting has no definite number of fields, so it counts as ragged.
+    """
     bad_date = read_timestamp(F.col("price_date")).isNull()
     bad_price = read_number(F.col("wholesale")).isNull()
     files = (
@@ -142,7 +154,7 @@ def audit_deliveries(deliveries: DataFrame) -> DataFrame:
         .groupBy("file_id", "status", "missing_columns")
         .agg(
             F.count("record_no").alias("n_records"),
-            F.count("ragged_record").alias("n_ragged"),
+            F.count("fault").alias("n_ragged"),
             F.count_if(is_loaded() & bad_date).alias("n_bad_dates"),
             F.count_if(is_loaded() & bad_price).alias("n_bad_prices"),
         )

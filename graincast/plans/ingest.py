@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from graincast.operators.price_files import (
 )
 from graincast.operators.tables import stack
 from graincast.session import run_concurrently
-from graincast.sources.csv_files import CsvFiles, with_inferred_types
+from graincast.sources.csv_files import CsvFiles, with_dates, with_inferred_types
 from graincast.sources.filesystem import PathLike, join_path
 from graincast.sources.inputs import Source, read_deliveries, require_path
 from graincast.sources.publishing import publish_table
@@ -79,16 +80,28 @@ def run_stack_deliveries(
 
 
 def run_stack_folder(
-    spark: SparkSession, *, folder: PathLike, output_dir: PathLike, infer_types: bool = False
+    spark: SparkSession,
+    *,
+    folder: PathLike,
+    output_dir: PathLike,
+    infer_types: bool = False,
+    date_columns: Sequence[str] = (),
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Publish a folder of any CSV files as the table ``stacked``, with every column found.
+    """Publish the CSV files under a folder as the table ``stacked``, with every column found.
 
     Records with too many fields or broken quoting are published as ``quarantine/records`` instead.
+    The table ``files`` says of every file whether it was read, and what became of its records.
     """
     require_path(spark, folder, "CSV folder")
-    files = CsvFiles(spark, folder, match_case=True)
-    publish_table(files.rejects(), join_path(output_dir, "quarantine", "records"))
-    rows = with_inferred_types(files.rows()) if infer_types else files.rows()
+    files = CsvFiles(spark, folder, match_case=True, multi_line=multi_line)
+    rows = with_dates(files.rows(), date_columns)
+    rows = with_inferred_types(rows) if infer_types else rows
+    run_concurrently(
+        spark,
+        lambda: publish_table(files.rejects(), join_path(output_dir, "quarantine", "records")),
+        lambda: publish_table(files.report(), join_path(output_dir, "files")),
+    )
     return publish_table(rows, join_path(output_dir, "stacked"))
 
 

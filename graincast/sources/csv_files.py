@@ -3,18 +3,17 @@
 Spark's CSV reader binds columns by position, cuts surplus fields off, and lets an unclosed quote or
 a change of line ending swallow the rest of a file. So a first pass over the lines finds each file's
 header and faults. A file whose lines are all whole records is then read line by line, by as many
-tasks as its size calls for. So is a file with line breaks inside quotes: each split is read both as
-if it began outside and inside quotes, and one row per split then settles which reading is true.
+tasks as its size calls for. The others go through :mod:`graincast.sources.quoted_lines`.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
-from itertools import count
+from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from graincast.errors import InputError
@@ -22,53 +21,71 @@ from graincast.functions import csv_text
 from graincast.functions.text import read_timestamp
 from graincast.operators.ordering import number_rows
 from graincast.operators.tables import stack
+from graincast.sources.csv_folders import csv_file_options, file_inventory, refuse_packed_files
 from graincast.sources.filesystem import PathLike
 from graincast.sources.literals import literal_table
+from graincast.sources.publishing import publish_table
+from graincast.sources.quoted_lines import join_quoted_lines
 from graincast.sources.scratch import materialize
 
-# The names of CSV files, plain or gzipped and in any case, as a glob pattern.
-CSV_FILES = "*.[cC][sS][vV]{,.gz}"
 REJECT_SCHEMA = "file string, record_no bigint, reason string, record string"
 # Each distinct header is a scan of its own in the plan.
 MAX_HEADERS = 1000
 
 _NO_CHARACTER = chr(0xFFFF)
-_NOT_BLANK = r"[^\x00-\x20]"
-_SPLIT = ["file", "split"]
-# The two readings of a split, by where it begins with respect to quotes.
-_OUTSIDE, _INSIDE = 0, 1
+_LAYOUT = ["header", "spans_lines", "has_faults"]
 
 
 def read_csv(
     spark: SparkSession,
     path: PathLike,
-    date_columns: Iterable[str] = (),
+    date_columns: Iterable[str] | Mapping[str, str | Sequence[str]] = (),
     infer_types: bool = False,
     defaults: Mapping[str, Column] | None = None,
+    quarantine: PathLike | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a CSV file, or stack several by header name in any order and case.
 
     Args:
         spark: The session to read with.
-        path: A file, folder or glob pattern.
-        date_columns: Text columns to read as ISO timestamps.
+        path: A file, folder or glob pattern. See :mod:`graincast.sources.csv_folders`.
+        date_columns: Text columns to read as timestamps: ISO ones, or by the formats that their
+            names are mapped to. A text that does not fit is null.
         infer_types: Whether the other columns get the type of their values instead of staying text.
         defaults: See :meth:`CsvFiles.rows`.
+        quarantine: Where to publish :meth:`CsvFiles.rejects`, so that all other records load.
+        multi_line: See :class:`CsvFiles`.
 
     Raises:
-        InputError: If there is no header, or a record has too many fields or a broken quote.
+        InputError: If there is no header or no such date column, if a file is packed, or if
+            there is no ``quarantine`` for a record with too many fields or a broken quote.
     """
-    files = CsvFiles(spark, path)
-    if fault := files.rejects().first():
+    files = CsvFiles(spark, path, multi_line=multi_line)
+    if quarantine is not None:
+        publish_table(files.rejects(), quarantine)
+    elif fault := files.rejects().orderBy("file", "record_no").first():
         raise InputError(
             f"Record {fault.record_no} of {fault.file} has {fault.reason.replace('_', ' ')}: "
             f"{fault.record[:200]!r}. The stack job sets such records aside."
         )
-    rows = files.rows(defaults)
-    rows = rows.withColumns({name: read_timestamp(_column(name)) for name in date_columns})
+    rows = with_dates(files.rows(defaults), date_columns)
     return with_inferred_types(rows) if infer_types else rows
 
 
+def with_dates(
+    rows: DataFrame, date_columns: Iterable[str] | Mapping[str, str | Sequence[str]]
+) -> DataFrame:
+    """Read text columns, named in any case, as timestamps. See :func:`read_csv`."""
+    formats = date_columns if isinstance(date_columns, Mapping) else dict.fromkeys(date_columns, ())
+    spellings = {name.lower(): name for name in rows.columns}
+    if missing := [name for name in formats if name.lower() not in spellings]:
+        raise InputError(f"The date columns {missing} are not among {rows.columns}.")
+    return rows.withColumns(
+        {spellings[name.lower()]: read_timestamp(_column(name), formats[name]) for name in formats}
+    )
+
+
 def with_inferred_types(rows: DataFrame) -> DataFrame:
     """Give each text column the narrowest type that fits all its values, missing ones as nulls."""
     texts = {name: _column(name) for name, kind in rows.dtypes if kind == "string"}
@@ -93,16 +110,30 @@ def position_in_file() -> Column:
 
 
 class CsvFiles:
-    """The files at a path. Each of their records is in either :meth:`rows` or :meth:`rejects`.
+    """The CSV files at a path. Each of their records is in either :meth:`rows` or :meth:`rejects`.
 
     Header names that differ only in case are one column. With ``match_case`` they stay apart, and
     since Spark cannot tell such names apart, the later gets a number, as a repeated name does.
+
+    Without ``multi_line`` no field may hold a line break. Nothing is then shuffled, and not even
+    two stray quotes that pair up can hide the records between them.
     """
 
-    def __init__(self, spark: SparkSession, path: PathLike, match_case: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, path: PathLike, match_case: bool = False, multi_line: bool = True
+    ) -> None:
         self._spark = spark
-        self._path = str(path)
+        self._path = path = str(path)
         self._match_case = match_case
+        self._multi_line = multi_line
+        refuse_packed_files(spark, path)
+        chosen = csv_file_options(spark, path)
+        # With no quote and a separator that does not occur, this only drops each file's header.
+        unsplit = {"quote": "", "sep": _NO_CHARACTER, "nullValue": _NO_CHARACTER}
+        self._data_lines = spark.read.csv(path, "value string", header=True, **unsplit, **chosen)
+        self._exact_lines = spark.read.text(path, lineSep="\n", **chosen)
+        # The first pass lists the folder last, so no file that lands meanwhile is read unchecked.
+        self._all_lines = spark.read.text(path, **chosen)
 
     def rows(self, defaults: Mapping[str, Column] | None = None) -> DataFrame:
         """The sound records as text, under every column that any file has.
@@ -148,44 +179,76 @@ class CsvFiles:
             parts.append(faulty.selectExpr("file", record_no, "reason", "record"))
         return stack(*parts)
 
+    def report(self) -> DataFrame:
+        """Account for every ``file`` at the path, also for those whose ``kind`` is not read.
+
+        Of a file's ``n_records``, ``n_rejected`` are in :meth:`rejects`. Of the others, ``n_short``
+        end in nulls for want of fields, and ``n_suspect`` have quoted lines that look like records.
+        """
+        outcomes = []
+        for layout, records in self._records:
+            width, is_sound = F.lit(len(layout.header)), _fault(layout).isNull()
+            flags = {
+                "n_records": F.lit(True),
+                "n_rejected": ~is_sound,
+                "n_short": is_sound & (F.size("fields") < width),
+                "n_suspect": is_sound & csv_text.may_hide_records(F.col("record"), width),
+            }
+            by_file = records.groupBy(F.col("_metadata.file_path").alias("file"))
+            outcomes.append(by_file.agg(*(F.count_if(flags[name]).alias(name) for name in flags)))
+        files = file_inventory(self._spark, self._path)
+        return files.join(stack(*outcomes), "file", "left").fillna(0)
+
     @cached_property
-    def _layouts(self) -> list[Row]:
-        """The ``files`` that share a ``header`` and are read alike, in order of their names."""
+    def _files(self) -> DataFrame:
+        """The first pass: each ``file_path`` with its header and how it must be read."""
         line = F.col("value")
-        lines = self._spark.read.text(self._path).where(line.rlike(_NOT_BLANK))
+        lines = self._all_lines.where(csv_text.has_text(line))
         placed = lines.select("_metadata.file_path", position_in_file(), line)
-        is_irregular = csv_text.has_broken_quote(line) | line.contains(_NO_CHARACTER)
         files = placed.groupBy("file_path").agg(
             csv_text.header_names(F.min_by(line, "_position")).alias("header"),
-            F.some(is_irregular).alias("spans_lines"),
+            F.some(csv_text.has_broken_quote(line)).alias("has_loose_quote"),
+            F.some(line.contains(_NO_CHARACTER)).alias("has_separator"),
             F.max(F.size(csv_text.split_fields(line))).alias("widest"),
         )
-        has_surplus = ~F.col("spans_lines") & (F.col("widest") > F.size("header"))
-        alike = files.groupBy("header", "spans_lines", has_surplus.alias("has_surplus"))
-        # Spark has listed these paths to plan the scan, so they are known to fit.
-        layouts = alike.agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()
+        spans_lines = f"has_separator OR has_loose_quote AND {self._multi_line} AS spans_lines"
+        has_faults = "NOT spans_lines AND (has_loose_quote OR widest > size(header)) AS has_faults"
+        return materialize(files.selectExpr("file_path", "header", spans_lines, has_faults))
+
+    @cached_property
+    def _layouts(self) -> list[Row]:
+        """The sets of files that share a ``header`` and are read alike, in order of their names."""
+        alike = self._files.groupBy(*_LAYOUT).agg(
+            F.min("file_path").alias("first_file"), F.count("*").alias("n_files")
+        )
+        layouts = alike.orderBy("first_file").limit(MAX_HEADERS + 1).collect()
         if not layouts:
-            raise InputError(f"There is no CSV header at {self._path}.")
+            raise InputError(f"There is no CSV header at {self._path}. Are its files named *.csv?")
         if len(layouts) > MAX_HEADERS:
             raise InputError(f"The files at {self._path} have over {MAX_HEADERS} headers.")
-        return sorted(layouts, key=lambda layout: layout.files)
+        return layouts
 
     @cached_property
     def _records(self) -> list[tuple[Row, DataFrame]]:
-        return [(layout, self._read_records(layout)) for layout in self._layouts]
-
-    def _read_records(self, layout: Row) -> DataFrame:
+        """Each layout with its records. The usual one is all the rest, so its files need no list."""
+        usual = max(self._layouts, key=lambda layout: layout.n_files)
+        paths = {}
+        if len(self._layouts) > 1:
+            is_usual = F.struct(*_LAYOUT) == F.struct(*(F.lit(usual[name]) for name in _LAYOUT))
+            alike = self._files.where(~is_usual).groupBy(*_LAYOUT)
+            lists = alike.agg(F.min("file_path"), F.collect_list("file_path")).drop(*_LAYOUT)
+            paths = dict(lists.collect())
+        file = F.col("_metadata.file_path")
+        is_own = {first: file.isin(listed) for first, listed in paths.items()}
+        is_own[usual.first_file] = ~file.isin(*chain(*paths.values()))
+        return [(one, self._read_records(one, is_own[one.first_file])) for one in self._layouts]
+
+    def _read_records(self, layout: Row, is_own: Column) -> DataFrame:
         """Each data ``record``, with its ``fields``, ``_position`` and ``_metadata``."""
+        lines = (self._exact_lines if layout.spans_lines else self._data_lines).where(is_own)
+        records = lines.select("_metadata", position_in_file(), F.col("value").alias("record"))
         if layout.spans_lines:
-            lines = self._spark.read.text(self._path, lineSep="\n")
-        else:
-            # With no quote and a separator that does not occur, this only drops each file's header.
-            options = {"quote": "", "sep": _NO_CHARACTER, "nullValue": _NO_CHARACTER}
-            lines = self._spark.read.csv(self._path, "value string", header=True, **options)
-        own = lines.where(F.col("_metadata.file_path").isin(layout.files))
-        records = own.select("_metadata", position_in_file(), F.col("value").alias("record"))
-        if layout.spans_lines:
-            records = _join_quoted_lines(records)
+            records = join_quoted_lines(records)
         return records.withColumn("fields", csv_text.split_fields(F.col("record")))
 
     def _name_columns(self, header: list[str], known: dict[tuple[str, int], str]) -> list[str]:
@@ -202,94 +265,8 @@ class CsvFiles:
         return names
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Turn each file's lines into its data records. A quote that never closes joins no lines."""
-    traced = materialize(_trace_splits(lines))
-    placed = traced.join(materialize(_chain_splits(traced)), _SPLIT)
-    starts, ends, ended = (F.col(name)[F.col("reading")] for name in ("starts", "ends", "ended"))
-    record_no = F.col("first_no") + ended
-    is_unclosed = record_no == F.col("unclosed_no")
-    is_header = (record_no == F.col("header_no")) & (starts | ~is_unclosed)
-    is_whole = (starts & ends) | is_unclosed
-    body = placed.where(~is_header)
-
-    parts = F.sort_array(F.collect_list(F.struct("_position", "record")))
-    joined = body.where(~is_whole).groupBy("file", record_no.alias("record_no")).agg(
-        F.first("_metadata").alias("_metadata"),
-        F.min("_position").alias("_position"),
-        F.array_join(parts["record"], "\n").alias("record"),
-    )
-    records = stack(body.where(is_whole & F.col("has_text")), joined).select(*lines.columns)
-    return records.withColumn("record", F.rtrim("record", F.lit("\r")))
-
-
-def _trace_splits(lines: DataFrame) -> DataFrame:
-    """Follow the quotes within each split, and count the records that ``ended`` before a line."""
-    line = F.col("record")
-    marked = lines.withColumns(
-        {
-            "file": F.col("_metadata.file_path"),
-            "split": F.col("_metadata.file_block_start"),
-            "has_text": line.rlike(_NOT_BLANK),
-            "opens": csv_text.opens_quote(line),
-            "closes": csv_text.closes_quote(line),
-        }
-    )
-    in_order = Window.partitionBy(*_SPLIT).orderBy("_position")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    ended = _per_reading(lambda reading: F.count_if(F.col("ends")[reading]).over(before))
-    return _follow_quotes(marked, in_order).withColumn("ended", ended)
-
-
-def _chain_splits(traced: DataFrame) -> DataFrame:
-    """Each split's true ``reading``, and the numbers of its first record and its file's header.
-
-    ``unclosed_no`` is the number that a last record has if it never ends.
-    """
-    ends, ended = F.col("ends"), F.when(F.col("has_text"), F.col("ended"))
-    splits = traced.groupBy(*_SPLIT).agg(
-        F.max_by(~ends[_OUTSIDE], "_position.line").alias("opens"),
-        F.max_by(ends[_INSIDE], "_position.line").alias("closes"),
-        _per_reading(lambda reading: F.count_if(ends[reading])).alias("n_records"),
-        _per_reading(lambda reading: F.min(ended[reading])).alias("n_blank"),
-    )
-    in_file = Window.partitionBy("file")
-    in_order = in_file.orderBy("split")
-    true_reading = F.when(F.col("starts")[_OUTSIDE], _OUTSIDE).otherwise(_INSIDE)
-    settled = _follow_quotes(splits, in_order).withColumn("reading", true_reading)
-    n_records, n_blank = (F.col(name)[F.col("reading")] for name in ("n_records", "n_blank"))
-    return settled.withColumn("first_no", F.sum(n_records).over(in_order) - n_records).select(
-        *_SPLIT,
-        "reading",
-        "first_no",
-        F.min(F.col("first_no") + n_blank).over(in_file).alias("header_no"),
-        F.sum(n_records).over(in_file).alias("unclosed_no"),
-    )
-
-
-def _follow_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Per reading, whether each line or split ``starts`` and ``ends`` outside quotes.
-
-    A piece ``opens`` if it leads from outside quotes to inside, and ``closes`` if the other way.
-    """
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # A piece that can only open or only close settles the state, and one that can do both flips it.
-    opens, closes, flips = F.col("opens"), F.col("closes"), F.col("flips")
-    flipped = pieces.withColumn("flips", F.count_if(opens & closes).over(so_far))
-    settles = F.when(opens != closes, opens.cast("int") - flips)
-    known = flipped.withColumn("settled", F.last(settles, ignorenulls=True).over(so_far))
-    ends = _per_reading(lambda reading: (F.coalesce("settled", F.lit(reading)) + flips) % 2 == 0)
-    at_first = _per_reading(lambda reading: F.lit(reading == _OUTSIDE))
-    ended = known.withColumn("ends", ends).drop("opens", "closes", "flips", "settled")
-    return ended.withColumn("starts", F.coalesce(F.lag("ends").over(in_order), at_first))
-
-
-def _per_reading(value: Callable[[int], Column]) -> Column:
-    return F.array(value(_OUTSIDE), value(_INSIDE))
-
-
 def _may_have_faults(layout: Row) -> bool:
-    return layout.spans_lines or layout.has_surplus
+    return layout.spans_lines or layout.has_faults
 
 
 def _fault(layout: Row) -> Column:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from graincast.errors import OutputError
 
@@ -18,6 +18,12 @@ def join_path(folder: PathLike, *names: str) -> str:
     return "/".join([os.fspath(folder).rstrip("/"), *names])
 
 
+def listed_files(rows: DataFrame) -> list[str]:
+    """The URIs of ``rows.inputFiles()``, fetched from the JVM at once rather than one by one."""
+    uris = getattr(rows.sparkSession._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles())
+    return uris.mkString(" ").split()
+
+
 class Location:
     """A file or folder on a file system that the session can reach."""
 
@@ -26,6 +32,11 @@ class Location:
         self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(os.fspath(path))
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """The location that a percent-encoded URI names."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self.hadoop_path.toString()
 
@@ -60,14 +71,15 @@ class Location:
         matches = self.file_system.globStatus(self.hadoop_path) or ()
         return sorted(match.getPath().getName() for match in matches)
 
-    def empty_files(self, pattern: str) -> Iterator[tuple[str, str, int]]:
-        """The URI, name and change time in milliseconds of each matching empty file below here."""
-        wanted = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        files = self.file_system.listFiles(self.hadoop_path, True)
-        while files.hasNext():
-            status = files.next()
-            if not status.getLen() and wanted.accept(path := status.getPath()):
-                yield path.toString(), path.getName(), status.getModificationTime()
+    def matches_only_files(self) -> bool:
+        """Whether this path, as a glob pattern, matches files and no folder with anything in it."""
+        matches = self.file_system.globStatus(self.hadoop_path)
+        return bool(matches) and matches[0].isFile() and not (self / "*").count_matches()
+
+    def size_and_time(self) -> tuple[int, int]:
+        """The bytes of this file, and when it last changed, in milliseconds of Unix time."""
+        status = self.file_system.getFileStatus(self.hadoop_path)
+        return status.getLen(), status.getModificationTime()
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

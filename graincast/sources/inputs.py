@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from graincast.errors import InputError
 from graincast.functions.text import read_number
-from graincast.sources.csv_files import CSV_FILES, position_in_file, read_csv
+from graincast.sources.csv_files import position_in_file, read_csv
+from graincast.sources.csv_folders import (
+    EmptyFileWatch,
+    csv_file_options,
+    holds_csv,
+    refuse_packed_files,
+)
 from graincast.sources.filesystem import Location, PathLike
 from graincast.sources.literals import literal_table
 
@@ -119,20 +125,18 @@ def read_delivery_folder(
     must add :func:`empty_deliveries`.
     """
     require_path(spark, folder, "delivery folder")
-    files = (spark.readStream if as_stream else spark.read).text(
-        os.fspath(folder), wholetext=True, pathGlobFilter=CSV_FILES, recursiveFileLookup=True
-    )
+    refuse_packed_files(spark, folder)
+    reader = spark.readStream if as_stream else spark.read
+    files = reader.text(os.fspath(folder), wholetext=True, **csv_file_options(spark, folder))
     deliveries = _as_deliveries(files.select("_metadata.*", "value"), feed)
-    return deliveries if as_stream else deliveries.union(empty_deliveries(spark, folder, feed))
+    if as_stream:
+        return deliveries
+    return deliveries.union(empty_deliveries(EmptyFileWatch(spark, folder), feed))
 
 
-def empty_deliveries(spark: SparkSession, folder: PathLike, feed: str) -> DataFrame:
-    """The CSV files of zero bytes under ``folder``, which Spark's readers skip, as deliveries."""
-    listed = Location(spark, folder).empty_files(f"[!._]{CSV_FILES}")
-    files = literal_table(spark, listed, "file_path string, file_name string, millis bigint")
-    changed_at = F.timestamp_millis("millis")
-    texts = files.withColumns({"file_modification_time": changed_at, "value": F.lit("")})
-    return _as_deliveries(texts, feed)
+def empty_deliveries(watch: EmptyFileWatch, feed: str) -> DataFrame:
+    """The files of zero bytes that are new to a folder's ``watch``, as deliveries."""
+    return _as_deliveries(watch.take_new().withColumn("value", F.lit("")), feed)
 
 
 def require_columns(rows: DataFrame, columns: Mapping[str, str], what: str) -> DataFrame:
@@ -193,8 +197,8 @@ def _open(spark: SparkSession, source: Source, what: str, **defaults: Column) ->
     if isinstance(source, DataFrame):
         return source
     path = os.fspath(source)
-    location = require_path(spark, path, what)
-    if path.lower().endswith((".csv", ".csv.gz")) or (location / CSV_FILES).count_matches():
+    require_path(spark, path, what)
+    if holds_csv(spark, path):
         return read_csv(spark, path, defaults=defaults)
     rows = spark.read.parquet(path)
     absent = {name: value for name, value in defaults.items() if not _has_column(rows, name)}

@@ -19,6 +19,7 @@ from graincast.operators.tables import stack
 from graincast.operators.weekly import FEED_COUNTY_WEEK, WEEKLY_PRICE_SCHEMA, weekly_means
 from graincast.session import run_concurrently
 from graincast.settings import DEFAULT_RULES, FeedRules
+from graincast.sources.csv_folders import EmptyFileWatch
 from graincast.sources.filesystem import PathLike
 from graincast.sources.inputs import empty_deliveries, read_delivery_folder
 from graincast.sources.scratch import materialize, scratch_scope
@@ -49,9 +50,8 @@ def start_folder_ingest(
 ) -> LiveTable:
     """:func:`start_file_ingest` on the CSV files that land under a folder, empty ones included."""
     files = read_delivery_folder(spark, folder, feed, as_stream=True)
-    return start_file_ingest(
-        files, counties, run, rules, unstreamed=lambda: empty_deliveries(spark, folder, feed)
-    )
+    watch = EmptyFileWatch(spark, folder)
+    return start_file_ingest(files, counties, run, rules, lambda: empty_deliveries(watch, feed))
 
 
 def start_file_ingest(
@@ -67,7 +67,7 @@ def start_file_ingest(
     delivery overwrites its shares, with zeros where it has no records any more, and the weeks of
     those shares are added up anew. So a batch looks up only its own file names and weeks.
 
-    ``unstreamed`` lists the deliveries so far that the stream cannot carry.
+    ``unstreamed`` gives each batch the deliveries that the stream cannot carry. It may repeat some.
     """
     spark = deliveries.sparkSession
     files = run.table(spark, "files", _FILE_SCHEMA, FILE_KEY, _BY_FILE_NAME)

@@ -61,9 +61,9 @@ WEEK_46 = date(2025, 11, 10)
             {"holdout": (WEEK_46, WEEK_46), "file_name": "mine.csv"},
         ),
         (
-            "stack --folder files --output-dir o --infer-types",
+            "stack --folder files --output-dir o --infer-types --date-columns Day --single-line",
             "run_stack_folder",
-            {"folder": "files", "infer_types": True},
+            {"folder": "files", "infer_types": True, "date_columns": ["Day"], "multi_line": False},
         ),
         ("neighbours --proxy p", "run_neighbours", {"centroids": COUNTY_CENTROIDS}),
         ("ingest files --output-dir o", "run_ingest", {"deliveries": "files", "output_dir": "o"}),

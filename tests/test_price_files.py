@@ -4,7 +4,7 @@ import random
 from collections import namedtuple
 from datetime import datetime
 
-from graincast.operators.price_files import audit_deliveries, split_records, typed_records
+from graincast.operators.price_files import audit_deliveries, rejects, split_records, typed_records
 from graincast.sources.inputs import DELIVERY_COLUMNS, schema_of
 from graincast.sources.literals import literal_table
 from tests.support.brute_force import load_files
@@ -52,5 +52,7 @@ def test_a_stray_quote_does_not_swallow_the_records_after_it(spark):
     header, last = ",".join(HEADERS[:4]), "2025-01-06,B,White_Maize,41"
     faulty = ['2025-01-06,5" bag,White_Maize,40', '2025-01-06,"never closed,White_Maize,40']
     _, table = deliveries_of(spark, [f"{header}\n{record}\n{last}\n" for record in faulty])
-    expected = [(0, '5" bag'), (0, "B"), (1, '"never closed'), (1, "B")]
+    expected = [(0, '5" bag'), (0, "B"), (1, "B")]
     assert_same_rows(typed_records(split_records(table)).select("file_id", "county"), expected)
+    set_aside = rejects(split_records(table)).select("file_id", "reason", "detail")
+    assert_same_rows(set_aside, [(1, "broken_quoting", faulty[1])])
