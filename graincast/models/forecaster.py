@@ -22,9 +22,8 @@ from graincast.operators.features import (
     seeds_of,
     with_seed,
 )
-from graincast.session import run_concurrently
 from graincast.settings import DEFAULT_PENALTY, Penalty
-from graincast.sources.scratch import materialize
+from graincast.sources.scratch import materialize_measured
 
 FORECAST_COLUMNS = ["county", "week_start", "step_no", "prediction", "was_trained"]
 
@@ -67,17 +66,16 @@ class Forecaster:
     ) -> list[Forecaster]:
         """Fit once per penalty, on the panel and any training rows from before it begins."""
         seeded = with_seed(model_inputs(panel), "proxy_smooth")
-        rows = materialize(seeded.where(is_trainable() | F.isnotnull("seed")))
+        lot = F.when(is_trainable(), F.xxhash64("county", "week_start"))
+        rows, (origin, typical) = materialize_measured(
+            seeded.where(is_trainable() | F.isnotnull("seed")),
+            F.max("week_start"),
+            F.min_by(F.array(*MODEL_FEATURES), lot),
+        )
         training, seeds = rows.where(is_trainable()).drop("seed"), seeds_of(rows)
         if earlier_training is not None:
             training = training.unionByName(earlier_training)
-        models, (origin,) = run_concurrently(
-            rows.sparkSession,
-            lambda: fit_pooled_models(
-                training, MODEL_FEATURES, LABEL, penalties, expect_nulls=False
-            ),
-            seeds.select("last_week").orderBy(F.desc("last_week")).first,
-        )
+        models = fit_pooled_models(training, MODEL_FEATURES, LABEL, penalties, typical)
         return [cls(model, training, seeds, origin) for model in models]
 
     def forecast_until(self, last_week: date) -> DataFrame:

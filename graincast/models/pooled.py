@@ -58,7 +58,8 @@ def fit_pooled_model(
     Raises:
         NotEnoughDataError: If there is no training row.
     """
-    return fit_pooled_models(training, features, label, [penalty], expect_nulls)[0]
+    row = None if expect_nulls else training.select(*features).dropna().first()
+    return fit_pooled_models(training, features, label, [penalty], row)[0]
 
 
 def fit_pooled_models(
@@ -66,15 +67,19 @@ def fit_pooled_models(
     features: Sequence[str],
     label: str,
     penalties: Sequence[Penalty],
-    expect_nulls: bool = True,
+    typical: Sequence[float] | None = None,
 ) -> list[PriceModel]:
-    """One :func:`fit_pooled_model` per penalty, all from the same passes over the training rows."""
+    """One :func:`fit_pooled_model` per penalty, all from the same passes over the training rows.
+
+    Given ``typical`` values of the features, the fit expects no nulls and waits for no medians.
+    """
 
     def fit_if_complete() -> list[PriceModel]:
-        # Like the medians, any row's values bring the sums of squares near zero.
-        if expect_nulls or not (row := training.select(*features).dropna().first()):
+        if not typical or None in typical:
             return []
-        moments, county_means = _summarise(training, row.asDict(), label)
+        # Like the medians, typical values bring the sums of squares near zero.
+        centres = dict(zip(features, typical, strict=True))
+        moments, county_means = _summarise(training, centres, label)
         return [] if moments.n_imputed else _fit_each(moments, county_means, penalties)
 
     medians, models = run_concurrently(

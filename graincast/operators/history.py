@@ -15,6 +15,7 @@ from graincast.operators.series import Calendar, calendar_of
 from graincast.operators.tables import stack
 from graincast.operators.weekly import COUNTY_WEEK, add_totals, has_rows
 from graincast.settings import require_monday
+from graincast.sources.scratch import materialize_measured
 
 # The names under which reports tell the main panel and the baseline panel apart.
 MAIN = "script"
@@ -41,6 +42,13 @@ class History:
         """The history in a stored table of paired totals."""
         return cls(totals, counties, calendar_of(totals.where(has_rows(PROXY))))
 
+    @classmethod
+    def store(cls, totals: DataFrame, counties: DataFrame) -> History:
+        """Store paired totals as a history. Its calendar is noted while they are written."""
+        quoted_week = F.when(has_rows(PROXY), F.col("week_start"))
+        stored, (first, last) = materialize_measured(totals, F.min(quoted_week), F.max(quoted_week))
+        return cls(stored, counties, first and Calendar(first, last))
+
     @classmethod
     def of_parts(cls, parts: DataFrame, counties: DataFrame) -> History:
         """Like :meth:`of`, for totals in which a county and week may have several rows."""

@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graincast.sources.literals import literal_table
 from graincast.sources.scratch import checkpoint
 
 # monotonically_increasing_id() holds a row's place in its partition in this many low bits.
@@ -100,14 +99,16 @@ def exact_quantiles(
 
 def _split_buckets(values: DataFrame, buckets: list[_Bucket]) -> dict[_Bucket, list[_Bucket]]:
     """Count the values of each bucket in equally wide parts, or one by one if they are few."""
-    group_type = values.schema["group"].dataType.simpleString()
-    ranges = literal_table(
-        values.sparkSession,
-        [(index, b.group, b.low, b.high, b.size) for index, b in enumerate(buckets)],
-        f"range int, group {group_type}, low double, high double, size bigint",
+    ranges = (
+        F.when(
+            (F.col("group") == F.lit(b.group)) & F.col("value").between(b.low, b.high),
+            F.expr(f"struct({index} range, {b.low!r}D low, {b.high!r}D high, {b.size}L size)"),
+        )
+        for index, b in enumerate(buckets)
     )
-    # There are at most two ranges per group and quantile.
-    inside = values.join(F.broadcast(ranges), "group").where("value BETWEEN low AND high")
+    # There are at most two ranges per group and quantile, and they do not overlap.
+    ranged = values.select("value", F.coalesce(*ranges).alias("own")).where("own IS NOT NULL")
+    inside = ranged.select("value", "own.*")
     equal_part = F.floor(F.expr("(value - low) / (high - low)") * BUCKETS_PER_RANGE)
     part = F.when(F.col("size") <= BUCKETS_PER_RANGE, F.col("value")).otherwise(equal_part)
     counts = _count_buckets(inside, "range", part)

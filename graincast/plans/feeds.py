@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from graincast.errors import InputError
 from graincast.operators.cleaning import PROXY, TARGET, stack_feeds, undated_rows
 from graincast.operators.history import History
 from graincast.operators.weekly import paired_totals, totals_and_undated
-from graincast.session import run_concurrently
+from graincast.session import Result, run_concurrently
 from graincast.settings import DEFAULT_RULES, FeedRules
 from graincast.sources.filesystem import PathLike, join_path
 from graincast.sources.inputs import Source, read_counties, read_feed
@@ -39,10 +39,13 @@ class Feeds:
         rules: FeedRules = DEFAULT_RULES,
     ) -> Feeds:
         """Open the inputs and check their columns, without reading their rows."""
-        raw = stack_feeds(
-            proxy=read_feed(spark, proxy, PROXY), target=read_feed(spark, target, TARGET)
+        quotes, trades, requested = run_concurrently(
+            spark,
+            lambda: read_feed(spark, proxy, PROXY),
+            lambda: read_feed(spark, target, TARGET),
+            lambda: read_counties(spark, counties),
         )
-        return cls(raw, read_counties(spark, counties), rules)
+        return cls(stack_feeds(proxy=quotes, target=trades), requested, rules)
 
     def stored_totals(self) -> DataFrame:
         """Scan the feeds once into a scratch table of paired weekly totals."""
@@ -50,18 +53,28 @@ class Feeds:
 
     def history(self) -> History:
         """Scan the feeds once into their weekly history."""
-        return History.of(self.stored_totals(), self.counties)
+        return History.store(paired_totals(self.raw, self.counties, self.rules), self.counties)
 
     def checked_history(self, output_dir: PathLike, strict: bool = False) -> History:
         """:meth:`history`, with :func:`quarantine_undated` served from the same scan."""
-        groups = materialize(totals_and_undated(self.raw, self.counties, self.rules))
-        totals = groups.where("week_start IS NOT NULL").drop("undated", "n_rows")
-        history, _ = run_concurrently(
+        return self.with_checked_history(lambda history: history, output_dir, strict)
+
+    def with_checked_history(
+        self, work: Callable[[History], Result], output_dir: PathLike, strict: bool = False
+    ) -> Result:
+        """Do ``work`` on the :meth:`checked_history` while its quarantine is being written.
+
+        ``work`` should publish nothing, because the check may yet fail.
+        """
+        scanned = totals_and_undated(self.raw, self.counties, self.rules)
+        groups = History.store(scanned, self.counties)
+        totals = groups.totals.where("week_start IS NOT NULL").drop("undated", "n_rows")
+        _, result = run_concurrently(
             self.raw.sparkSession,
-            lambda: History.of(totals, self.counties),
-            lambda: quarantine_undated(groups, output_dir, strict),
+            lambda: quarantine_undated(groups.totals, output_dir, strict),
+            lambda: work(replace(groups, totals=totals)),
         )
-        return history
+        return result
 
 
 def quarantine_undated(groups: DataFrame, output_dir: PathLike, strict: bool = False) -> None:

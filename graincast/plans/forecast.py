@@ -78,10 +78,11 @@ def run_forecast(
         InputError: If an input or column is missing, or a date is malformed in strict mode.
         NotEnoughDataError: If there is no proxy row, training row or week left to forecast.
     """
-    feeds = Feeds.open(spark, proxy, target, counties, settings.rules)
-    template = read_template(spark, template)
-    history = feeds.checked_history(output_dir, settings.strict_dates)
-    return _forecast_and_publish(history, template, output_dir, settings)
+    feeds, template = _open_inputs(spark, proxy, target, counties, template, settings)
+    submission = feeds.with_checked_history(
+        lambda history: _fit_and_fill(history, template, settings), output_dir, settings.strict_dates
+    )
+    return _publish(submission, output_dir, settings)
 
 
 def run_refresh(
@@ -104,10 +105,9 @@ def run_refresh(
     name no commodity, and cleaning drops them all.
     """
     require_monday(release_week)
-    target, releases = read_feed(spark, target, TARGET), read_releases(spark, releases)
-    trades = target if map_releases else stack(target, releases)
-    feeds = Feeds.open(spark, proxy, trades, counties, settings.rules)
-    template = read_template(spark, template)
+    releases = read_releases(spark, releases)
+    trades = target if map_releases else stack(read_feed(spark, target, TARGET), releases)
+    feeds, template = _open_inputs(spark, proxy, trades, counties, template, settings)
 
     history, released = run_concurrently(
         spark,
@@ -116,7 +116,7 @@ def run_refresh(
     )
     if map_releases:
         history = history.with_releases(released, up_to=release_week)
-    return _forecast_and_publish(history, template, output_dir, settings)
+    return _publish(_fit_and_fill(history, template, settings), output_dir, settings)
 
 
 def run_starter(
@@ -134,10 +134,12 @@ def run_starter(
     The submission takes the template to begin with the forecast weeks of all requested counties,
     and appends its other rows to the predictions. It stops where :func:`run_forecast` does.
     """
-    feeds = Feeds.open(spark, proxy, target, counties, settings.rules)
-    template = read_template(spark, template)
-    history = feeds.checked_history(output_dir, settings.strict_dates)
-    forecaster = Forecaster.fit(history.panel(STARTER), settings.penalty)
+    feeds, template = _open_inputs(spark, proxy, target, counties, template, settings)
+
+    def fit(history: History) -> Forecaster:
+        return Forecaster.fit(history.panel(STARTER), settings.penalty)
+
+    forecaster = feeds.with_checked_history(fit, output_dir, settings.strict_dates)
     forecast = _forecast(forecaster, settings)
 
     def submit() -> DataFrame:
@@ -182,11 +184,25 @@ def run_last_price(
     return _publish(fill_template(template, forecast), output_dir, settings)
 
 
-def _forecast_and_publish(
-    history: History, template: DataFrame, output_dir: PathLike, settings: ForecastSettings
-) -> DataFrame:
-    forecast = _forecast(Forecaster.fit(history.panel(), settings.penalty), settings)
-    return _publish(fill_template(template, forecast), output_dir, settings)
+def _open_inputs(
+    spark: SparkSession,
+    proxy: Source,
+    target: Source,
+    counties: Counties,
+    template: Source,
+    settings: ForecastSettings,
+) -> tuple[Feeds, DataFrame]:
+    feeds, rows = run_concurrently(
+        spark,
+        lambda: Feeds.open(spark, proxy, target, counties, settings.rules),
+        lambda: read_template(spark, template),
+    )
+    return feeds, rows
+
+
+def _fit_and_fill(history: History, template: DataFrame, settings: ForecastSettings) -> DataFrame:
+    forecaster = Forecaster.fit(history.panel(), settings.penalty)
+    return fill_template(template, _forecast(forecaster, settings))
 
 
 def _forecast(forecaster: Forecaster, settings: ForecastSettings) -> DataFrame:

@@ -24,6 +24,15 @@ class DataFolder:
         """Where a table lies."""
         return join_path(self._path, f"{table}.parquet")
 
+    def forecast_inputs(self) -> dict[str, str]:
+        """The paths that every forecast job takes, by the names of its parameters."""
+        return {
+            "proxy": self.path("proxy_prices"),
+            "target": self.path("target_prices"),
+            "counties": self.path("requested_counties"),
+            "template": self.path("forecast_template"),
+        }
+
     @cached_property
     def proxy(self) -> DataFrame:
         """Raw open-market quotes."""

@@ -33,10 +33,7 @@ def refresh_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     data = DataFolder(spark, data_dir)
     return forecast.run_refresh(
         spark,
-        proxy=data.proxy,
-        target=data.target,
-        counties=data.counties,
-        template=data.template,
+        **data.forecast_inputs(),
         releases=data.releases,
         release_week=RELEASE_WEEKS[0],
         output_dir=output_dir or scratch_folder(spark),
@@ -48,10 +45,7 @@ def starter_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     data = DataFolder(spark, data_dir)
     return forecast.run_starter(
         spark,
-        proxy=data.proxy,
-        target=data.target,
-        counties=data.counties,
-        template=data.template,
+        **data.forecast_inputs(),
         output_dir=output_dir or scratch_folder(spark),
     ).submission
 
@@ -79,10 +73,7 @@ def model_selection_job(
     data = DataFolder(spark, data_dir)
     return run_model_selection(
         spark,
-        proxy=data.proxy,
-        target=data.target,
-        counties=data.counties,
-        template=data.template,
+        **data.forecast_inputs(),
         holdout=HOLDOUT,
         output_dir=output_dir or scratch_folder(spark),
     )
@@ -144,11 +135,4 @@ def neighbour_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecast_into(spark: SparkSession, data: DataFolder, output_dir: str) -> DataFrame:
-    return forecast.run_forecast(
-        spark,
-        proxy=data.proxy,
-        target=data.target,
-        counties=data.counties,
-        template=data.template,
-        output_dir=output_dir,
-    )
+    return forecast.run_forecast(spark, **data.forecast_inputs(), output_dir=output_dir)

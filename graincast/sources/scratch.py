@@ -9,17 +9,20 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from graincast.errors import OutputError
 from graincast.sources.filesystem import Location, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Measures come back as an event, which a busy application may delay or drop.
+MEASURE_WAIT_SECONDS = 5
 
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
@@ -75,6 +78,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, with the values of some aggregates over all rows, taken in passing.
+
+    If they do not come back in time, they are computed from the stored table. Tasks report in any
+    order, so the last digits of a floating-point sum vary from run to run.
+    """
+    observation = Observation()
+    named = [measure.alias(f"measure_{place}") for place, measure in enumerate(measures)]
+    stored = materialize(rows.observe(observation, *named))
+    pending, deadline = observation._jo.future(), time.monotonic() + MEASURE_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if pending.isCompleted():
+            return stored, list(observation.get.values())
+        time.sleep(0.002)
+    return stored, list(stored.agg(*named).first())
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but keeps the partitions and the order of the rows in them."""
     shared_folder(rows.sparkSession)

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from graincast.models.forecaster import Forecaster
+from graincast.models import pooled
 from graincast.operators import cleaning, features, weekly
 from graincast.operators.releases import conform_releases
 from graincast.queries import jobs, loading
 from graincast.queries.folder import DataFolder
-from graincast.sources import inputs
+from graincast.sources import inputs, scratch
 from graincast.sources.stored_tables import BY_QUARTER, KeyedTable
 from tests.support.builders import week
 from tests.support.tables import assert_same_rows
@@ -109,18 +110,19 @@ def test_the_forecast_plan_does_not_grow_with_the_horizon(history, explain, many
     ],
 )
 def test_a_job_and_its_quarantine_share_one_scan(spark, awkward, tmp_path, monkeypatch, run):
-    n_read, read_feed = spark.sparkContext.accumulator(0), inputs.read_feed
+    n_read, open_source = spark.sparkContext.accumulator(0), inputs._open
 
     def count_rows(batches):
         for batch in batches:
             n_read.add(len(batch))
             yield batch
 
-    def counted_feed(*arguments):
-        feed = read_feed(*arguments)
-        return feed.mapInArrow(count_rows, feed.schema)
+    def open_counted(session, source, what, **defaults):
+        rows = open_source(session, source, what, **defaults)
+        is_feed_file = what.endswith("feed") and rows is not source
+        return rows.mapInArrow(count_rows, rows.schema) if is_feed_file else rows
 
-    monkeypatch.setattr(inputs, "read_feed", counted_feed)
+    monkeypatch.setattr(inputs, "_open", open_counted)
     run(spark, awkward.folder, str(tmp_path)).collect()
     report = awkward.rows("feed_reject_report")
     assert n_read.value == sum(row.n_rows for row in report)
@@ -130,6 +132,33 @@ def test_a_job_and_its_quarantine_share_one_scan(spark, awkward, tmp_path, monke
     assert quarantined.drop("outcome").exceptAll(DataFolder(spark, awkward.folder).raw).isEmpty()
 
 
+@pytest.mark.parametrize("run, most", [(jobs.forecast_job, 23), (jobs.refresh_job, 31)])
+def test_a_forecast_takes_few_jobs_beside_its_newton_steps(spark, sample, monkeypatch, run, most):
+    steps, explained, context = [], pooled._CountyEffects.explained, spark.sparkContext
+
+    def counted(effects, coefficients):
+        steps.append(coefficients)
+        return explained(effects, coefficients)
+
+    monkeypatch.setattr(pooled._CountyEffects, "explained", counted)
+    context.setLocalProperty("spark.jobGroup.id", run.__name__)
+    try:
+        run(spark, sample.folder)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    n_jobs = len(context.statusTracker().getJobIdsForGroup(run.__name__))
+    assert 15 < n_jobs - 2 * len(steps) <= most
+
+
+@pytest.mark.parametrize("patience", [5, 0])
+def test_measures_come_with_a_write_or_else_from_its_table(spark, monkeypatch, patience):
+    monkeypatch.setattr(scratch, "MEASURE_WAIT_SECONDS", patience)
+    for condition, expected in (("id > 6", [3, 9]), ("id < 0", [0, None]), ("false", [0, None])):
+        rows = spark.range(10).where(condition).repartition(2)
+        stored, measures = scratch.materialize_measured(rows, F.count("*"), F.max("id"))
+        assert (stored.count(), measures) == (expected[0], expected)
+
+
 def test_a_lookup_scans_only_the_partitions_of_its_keys(spark, tmp_path, explain):
     weeks = spark.range(100).select(F.date_add(F.lit(week(0)), F.expr("int(7 * id)")), "id")
     weeks = weeks.toDF("week_start", "number")
