@@ -6,10 +6,13 @@
 ``toxicity``         a toxicity score, learned from many weak voters
 ``exact_dedup``      exact copies, through an index of live digests
 ``near_dedup``       near copies, by SimHash
+``substring_dedup``  long passages that an earlier document already has
 ``decontamination``  documents that quote a benchmark, even with small edits
+``importance``       drawing the documents that resemble a target
 ``mixing``           repeating and thinning sources to target weights
 ``sharding``         shards of equal bytes that hold similar documents
 ``chat``             conversations as training text with a loss mask
+``hard_negatives``   triplets for contrastive training, from labelled embeddings
 ``queries``          each of these on a data folder, with production parameters
 
 Documents are rows with a ``doc_id`` and a ``text``.

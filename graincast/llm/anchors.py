@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graincast.llm.batches import whole_cells
 from graincast.llm.components import EDGE_SCHEMA, spanning_stars
 from graincast.llm.frames import array_literal, broadcast_if_few
 from graincast.sources.scratch import materialize
@@ -146,7 +147,7 @@ def link_fingerprints(
     visits = _deal_into_tiles(to_anchors(words, "fingerprint"), crowded)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_cells(batches):
+        for rows in whole_cells(batches):
             yield from _link_within_cells(rows, max_distance)
 
     return visits.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, EDGE_SCHEMA)
@@ -176,19 +177,6 @@ def _deal_into_tiles(visits: DataFrame, crowded: DataFrame) -> DataFrame:
     return dealt.select(cell.alias("cell"), "fingerprint", at_home.alias("at_home"))
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches anew so that no cell lies in two of them."""
-    held = None
-    for batch in batches:
-        rows = batch if held is None else pa.concat_batches([held, batch])
-        cells = rows["cell"].to_numpy()
-        last_start = int(np.searchsorted(cells, cells[-1]))
-        yield rows[:last_start]
-        held = rows[last_start:]
-    if held is not None:
-        yield held
-
-
 def _link_within_cells(rows: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBatch]:
     """Compare each resident with everyone in its cell, a bounded number of pairs at a time."""
     cells, fingerprints = rows["cell"].to_numpy(), rows["fingerprint"].to_numpy()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
 SLICE_ROWS = 512
+# A long text is split into words about this many bytes at a time.
+RUN_BYTES = 2**17
+
+_SPACE = re.compile(rb"\s")
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
@@ -26,6 +31,39 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         start = stop
 
 
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by ``cell`` anew, so that no cell lies in two of them."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        cells = rows["cell"].to_numpy()
+        last_start = int(np.searchsorted(cells, cells[-1]))
+        yield rows[:last_start]
+        held = rows[last_start:]
+    if held is not None:
+        yield held
+
+
+def as_bytes(texts: pa.Array) -> list[bytes]:
+    """Each text in UTF-8."""
+    return texts.cast(pa.large_binary()).to_pylist()
+
+
+def word_runs(text: bytes, overlap: int = 0) -> Iterator[tuple[int, int, list[bytes]]]:
+    """The words between a text's ASCII white space, in runs that ``overlap`` by so many words.
+
+    Each run comes after the number of its first word and how many it carries over from the last.
+    """
+    first, words, start = 0, [], 0
+    while start < len(text):
+        space = _SPACE.search(text, start + RUN_BYTES)
+        stop = space.end() if space else len(text)
+        carried = words[max(len(words) - overlap, 0) :]
+        first += len(words) - len(carried)
+        words, start = carried + text[start:stop].split(), stop
+        yield first, len(carried), words
+
+
 def readable(text: Column | str) -> Column:
     """The text as valid UTF-8. Null is empty, and a broken byte is the replacement character."""
     column = F.col(text) if isinstance(text, str) else text

@@ -72,15 +72,20 @@ def join_on_key(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> Data
     return rows.join(keys.toDF(name), key.eqNullSafe(F.col(name)), how)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, sizes: str | None = None) -> DataFrame:
     """Left join stored ``rows`` to a stored ``table`` that has one narrow row per ``key``.
 
     The entries of the hot keys are broadcast, so their rows stay where they are and only the other
     rows are shuffled. No task gets a whole group of copies, whatever the session's settings.
+
+    If ``table`` lists all frequent keys with their number of rows, name that column as ``sizes``.
     """
-    sizes = rows.groupBy(key).count()
-    hot_keys = sizes.where(F.col("count") > max(rows.count() / MAX_HOT_KEYS, 1)).select(key)
-    hot = F.broadcast(materialize(hot_keys.join(table, key, "left")))
+    hot_from = max(rows.count() / MAX_HOT_KEYS, 1)
+    if sizes:
+        hot = F.broadcast(table.where(F.col(sizes) > hot_from))
+    else:
+        hot_keys = rows.groupBy(key).count().where(F.col("count") > hot_from).select(key)
+        hot = F.broadcast(materialize(hot_keys.join(table, key, "left")))
     others = rows.join(hot, key, "left_anti")
     return rows.join(hot, key).unionByName(others.join(table, key, "left"))
 

@@ -1,6 +1,7 @@
 """Each corpus operator on a folder of tables, with the parameters used in production.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<name>.parquet``.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages``, ``conversations`` and
+``embeddings``, each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 
 from graincast.llm.decontamination import mark_leaks
 from graincast.llm.exact_dedup import mark_copies
+from graincast.llm.hard_negatives import mine_hard_negatives
+from graincast.llm.importance import fit_importance_model, rank_by_importance
 from graincast.llm.language_id import fit_language_identifier
 from graincast.llm.mixing import mix_sources, repetition_rates
 from graincast.llm.near_dedup import mark_near_copies
 from graincast.llm.quality import fit_quality_classifier
 from graincast.llm.sharding import record_size, shard_documents, text_shape
+from graincast.llm.substring_dedup import remove_repeats, word_digest
 from graincast.llm.toxicity import ToxicityClassifier, fit_toxicity_classifier
 from graincast.llm.training import in_fold
 from graincast.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
@@ -24,6 +28,7 @@ from graincast.sources.scratch import materialize
 SHARDS = 24
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.7
+ANCHOR_EVERY = 100
 URL_RULES = (
     (ALLOW, "org", "/"),
     (BLOCK, "example.org", "/es/"),
@@ -119,6 +124,35 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mark_copies(read_table(spark, sf_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that an earlier one has too."""
+    cut = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("repeats.length", F.lit(0).cast("long"), lambda total, n: total + n)
+    return cut.select("doc_id", "repeats", word_digest().alias("kept")).select(
+        "doc_id",
+        (F.col("kept.n_words") + n_removed).alias("n_words"),
+        n_removed.alias("n_removed"),
+        F.col("kept.sha256").alias("kept_sha256"),
+    )
+
+
+def importance_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank among the 5 percent drawn."""
+    docs, target = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    ranked = rank_by_importance(docs, fit_importance_model(docs, target))
+    return ranked.select("row.doc_id", "n_features", "weight", "score", "rank")
+
+
+def training_triplets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """:func:`triplets_of` the folder's embeddings."""
+    return triplets_of(read_table(spark, sf_dir, "embeddings"))
+
+
+def triplets_of(embeddings: DataFrame) -> DataFrame:
+    """Five positives for every hundredth vector, and for each the five hardest negatives."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
 def _scored(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

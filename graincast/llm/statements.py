@@ -42,3 +42,61 @@ SELECT
 FROM contents
 WINDOW copies AS (PARTITION BY content)
 """
+
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT
+        doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT
+        doc_id, place, word,
+        place + 50 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS goes
+    FROM judged
+)
+SELECT
+    doc_id,
+    count(word) AS n_words,
+    count(word) FILTER (goes) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
+TRAINING_TRIPLETS_SQL = """
+WITH points AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT
+        a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_alike,
+        list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM points a JOIN points b ON a.vec_id % 100 = 0 AND a.vec_id != b.vec_id
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score
+    FROM scores
+    WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT
+    anchor_id,
+    positive_id,
+    row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id AS negative_id,
+    positive_score,
+    score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT is_alike AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score
+QUALIFY rank <= 5
+"""

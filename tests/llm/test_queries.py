@@ -5,6 +5,7 @@ import zlib
 import pytest
 
 from graincast.llm import queries, statements
+from tests.llm.test_importance import ranks_by_brute_force
 from tests.support.tables import assert_same_rows
 
 
@@ -17,13 +18,21 @@ def remainder(doc_id, folds):
     [
         (queries.url_verdicts, statements.URL_VERDICTS_SQL),
         (queries.exact_copy_groups, statements.EXACT_COPY_GROUPS_SQL),
+        (queries.repeated_passages, statements.REPEATED_PASSAGES_SQL),
+        (queries.training_triplets, statements.TRAINING_TRIPLETS_SQL),
     ],
-    ids=["urls", "copies"],
+    ids=["urls", "copies", "passages", "triplets"],
 )
 def test_a_query_equals_its_statement(spark, sample, run, sql):
     assert_same_rows(run(spark, sample.folder), sample.sql(sql))
 
 
+def test_importance_ranks_equal_brute_force(spark, sample):
+    targets = [row.text for row in sample.sql("SELECT text FROM benchmark")]
+    expected = ranks_by_brute_force(sample.sql("SELECT doc_id, text FROM documents"), targets)
+    assert_same_rows(queries.importance_ranks(spark, sample.folder), expected)
+
+
 def test_verbatim_quotations_are_the_leaks_at_distance_zero(spark, sample):
     found = queries.benchmark_leaks(spark, sample.folder).where("least_distance = 0")
     sql = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
