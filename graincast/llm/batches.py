@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,21 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         start = stop
 
 
+def gather(
+    batches: Iterable[pa.RecordBatch], enough: int, size_of: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.Table]:
+    """Put batches together until their size, by default in rows, is ``enough``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += size_of(batch)
+        if size >= enough:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``cell`` anew, so that no cell lies in two of them."""
     held = None

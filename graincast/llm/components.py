@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graincast.llm.batches import gather
 from graincast.llm.frames import look_up
 from graincast.sources.scratch import materialize
 
@@ -42,7 +43,7 @@ def component_roots(edges: DataFrame, edges_in_memory: int = 2**20) -> DataFrame
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in _gather(batches, edges_in_memory):
+        for held in gather(batches, edges_in_memory):
             yield spanning_stars(held["high"].to_numpy(), held["low"].to_numpy())
 
     while True:
@@ -58,18 +59,6 @@ def component_roots(edges: DataFrame, edges_in_memory: int = 2**20) -> DataFrame
         edges = _move_to_parents(edges, parents.drop("forks"))
 
 
-def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += len(batch)
-        if size >= rows:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _are_stars(parents: DataFrame) -> bool:
     if not parents.where("forks").isEmpty():
         return False

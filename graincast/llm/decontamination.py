@@ -1,54 +1,54 @@
 """Finding documents that quote a benchmark item, exactly or with a few edits.
 
 An item that may differ by ``k`` edits is cut into ``k + 1`` pieces. The edits cannot touch every
-piece, so each quotation holds one of them unchanged. One automaton finds all exact piece hits in a
-text, and Myers' bit-parallel edit distance (1999) verifies the text around each hit.
+piece, so each quotation holds one of them unchanged. All exact piece hits in a text are found, and
+Myers' bit-parallel edit distance verifies the text around them (:mod:`graincast.llm.pieces`).
 
-The same argument holds for runs of pieces, so a hit is first checked against the 2, 4, 8, ...
-pieces around it (Navarro and Baeza-Yates 1999). A chance hit then costs some twenty characters of
-work, and no quotation is missed.
-
-Items and texts are compared case-folded, with each run of white space as one space. The corpus is
-never shuffled: the benchmark goes to it, in blocks of bounded size.
+Items and texts are compared case-folded, with each run of white space as one space. A benchmark of
+one block is broadcast, so the corpus is read once and never shuffled. A larger one stays on the
+executors: the corpus is dealt once into tiles, and the blocks pass by each tile in turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice, pairwise
-from typing import Any, NamedTuple
 
-import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from graincast.llm.batches import readable, slices
-from graincast.llm.frames import row_key, spare_name
+from graincast.llm.batches import gather, readable, slices
+from graincast.llm.frames import row_key, spare_name, text_bytes
+from graincast.llm.pieces import PieceMatcher
+from graincast.operators.tables import stack
 from graincast.sources.scratch import materialize
 
+# What a row takes beside its text.
+_ROW_OVERHEAD = 16
+
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """What counts as a quotation, and how much of the benchmark is searched for at once.
+    """What counts as a quotation, and how much a task holds at once.
 
     ``error_rate``: the edits (inserted, deleted or replaced characters) that an item allows, as a
     share of its length and rounded down.
-    ``min_item_chars``: a shorter item, such as a bare answer, is no evidence and matches nothing.
-    ``block_chars``: the most item text in one broadcast. Each block costs one pass over the
-    corpus, and the result does not depend on it.
+    ``block_bytes``, ``tile_bytes``: the size of a block of the benchmark and of a tile of the
+    corpus. The result depends on neither.
     """
 
     error_rate: float = 0.1
-    min_item_chars: int = 20
-    block_chars: int = 2_000_000
+    block_bytes: int = 2**23
+    tile_bytes: int = 2**27
 
     def __post_init__(self) -> None:
-        if not 0 <= self.error_rate <= 0.5 or self.min_item_chars < 1:
-            raise ValueError("The error rate must be 0 to 0.5, and min_item_chars at least 1.")
+        if not 0 <= self.error_rate <= 0.5 or min(self.block_bytes, self.tile_bytes) < 1:
+            raise ValueError("The error rate must be 0 to 0.5, and both sizes positive.")
 
 
 def mark_leaks(
@@ -56,23 +56,23 @@ def mark_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the ``item_id`` and least edit ``distance`` of each item a text quotes.
 
-    ``benchmark`` has ``item_id`` and ``text``. Every row of ``docs`` stays, repeats and null ids
-    included, and only a column named ``leaks`` is replaced. A text of any length is searched whole.
-    Null and empty texts quote nothing, null and empty items match nothing, and so does an empty
-    benchmark. Equal items with different ids are all listed, by id, and repeated rows once.
+    ``benchmark`` has ``item_id`` and ``text``. Every item is searched for, however short, so leave
+    bare answers such as "yes" out of it. Only null and blank items match nothing. Equal items with
+    different ids are all listed, by id, and repeated rows once.
+
+    Every row of ``docs`` stays, repeats and null ids included, and only a column named ``leaks`` is
+    replaced. A text of any length is searched whole, and null and empty ones quote nothing. Either
+    table may be empty.
     """
-    blocks = _item_blocks(benchmark, search)
-    first_blocks = list(islice(blocks, 2))
-    if len(first_blocks) == 1:
-        return docs.withColumn("leaks", _tidy(_leaks_in_text(benchmark, first_blocks[0], search)))
-
-    found = None
-    for block in chain(first_blocks, blocks):
-        leak = F.explode(_leaks_in_text(benchmark, block, search))
-        part = materialize(docs.select(row_key().alias("row"), leak.alias("leak")))
-        found = part if found is None else found.union(part)
+    items = benchmark.select("item_id", readable("text").alias("text"))
+    id_type = items.schema[0].dataType
+    kind = ArrayType(StructType().add("item_id", id_type).add("distance", "integer"))
+    if _total_bytes(items) <= search.block_bytes:
+        return docs.withColumn("leaks", _tidy(_search_by_broadcast(items, kind, search)))
+
+    found = _search_in_tiles(docs, items, kind, search).select("row", F.explode("leaks"))
     key, listed = spare_name(docs, "row"), spare_name(docs, "leaks")
-    lists = materialize(found.groupBy("row").agg(F.collect_set("leak")).toDF(key, listed))
+    lists = materialize(found.groupBy("row").agg(F.collect_set("col")).toDF(key, listed))
     joined = docs.join(lists, row_key() == F.col(key), "left")
     return joined.withColumn("leaks", _tidy(F.coalesce(listed, F.array()))).drop(key, listed)
 
@@ -90,132 +90,62 @@ def normalise(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
-def position_masks(pattern: str) -> dict[str, int]:
-    """For each character of the pattern, the bit set of its positions."""
-    masks: dict[str, int] = {}
-    for position, character in enumerate(pattern):
-        masks[character] = masks.get(character, 0) | 1 << position
-    return masks
-
-
-def myers_distance(masks: dict[str, int], start: int, stop: int, text: str) -> int:
-    """The least edit distance between ``pattern[start:stop]`` and any substring of ``text``.
-
-    One column of the edit table is held as two bit sets: the rows at which it rises and falls.
-    """
-    length = stop - start
-    all_rows, last_row = (1 << length) - 1, 1 << (length - 1)
-    rises, falls = all_rows, 0
-    distance = least = length
-    for character in text:
-        equal = masks.get(character, 0) >> start & all_rows
-        level = ((equal & rises) + rises ^ rises) | equal | falls
-        grew = falls | ~(level | rises)
-        shrank = rises & level
-        if grew & last_row:
-            distance += 1
-        elif shrank & last_row:
-            distance -= 1
-            least = min(least, distance)
-        grew <<= 1
-        falls = grew & level & all_rows
-        rises = (shrank << 1 | ~(grew | level)) & all_rows
-    return least
-
-
-class _Item(NamedTuple):
-    """A benchmark item whose piece ``i`` runs from ``edges[i]`` to ``edges[i + 1]``."""
-
-    item_id: Any
-    budget: int
-    edges: list[int]
-    masks: dict[str, int]
-
-    def fits_around(self, piece: int, text: str, origin: int) -> bool:
-        """Whether every run of 2, 4, ... pieces around a hit has fewer edits than pieces."""
-        span = 2
-        while span <= self.budget:
-            first = piece - piece % span
-            end = min(first + span, self.budget + 1)
-            start, stop, slack = self.edges[first], self.edges[end], end - first - 1
-            window = text[max(origin + start - slack, 0) : origin + stop + slack]
-            if myers_distance(self.masks, start, stop, window) > slack:
-                return False
-            span *= 2
-        return True
-
-
-class PieceMatcher:
-    """Searches texts for one block of normalised, non-empty items."""
-
-    def __init__(self, items: Sequence[tuple[Any, str]], error_rate: float) -> None:
-        self._items: list[_Item] = []
-        self._automaton = ahocorasick.Automaton()
-        for number, (item_id, text) in enumerate(items):
-            budget = int(len(text) * error_rate)
-            edges = [len(text) * piece // (budget + 1) for piece in range(budget + 2)]
-            self._items.append(_Item(item_id, budget, edges, position_masks(text)))
-            for piece, (start, stop) in enumerate(pairwise(edges)):
-                users = self._automaton.get(text[start:stop], [])
-                users.append((number, piece))
-                self._automaton.add_word(text[start:stop], users)
-        self._automaton.make_automaton()
-
-    def leaks(self, text: str) -> list[tuple[Any, int]]:
-        """The id and least edit distance of each item that a normalised text quotes."""
-        if not self._items:
-            return []
-        least: dict[int, int] = {}
-        verified: dict[int, int] = {}
-        for end, users in self._automaton.iter(text):
-            for number, piece in users:
-                item = self._items[number]
-                origin = end + 1 - item.edges[piece + 1]
-                is_covered = number in verified and abs(origin - verified[number]) <= item.budget
-                is_settled = is_covered or least.get(number) == 0
-                if is_settled or not item.fits_around(piece, text, origin):
-                    continue
-                # Twice the margin that this hit needs also covers the quotation's other hits.
-                verified[number], length, margin = origin, item.edges[-1], 2 * item.budget
-                window = text[max(origin - margin, 0) : origin + length + margin]
-                distance = myers_distance(item.masks, 0, length, window)
-                if distance <= least.get(number, item.budget):
-                    least[number] = distance
-        return [(self._items[number].item_id, distance) for number, distance in least.items()]
-
-
-def _item_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[list[tuple[Any, str]]]:
-    """Stream the usable items in blocks of bounded size. There is always one block."""
-    block, size = [], 0
-    for item_id, raw in benchmark.select("item_id", readable("text")).toLocalIterator():
-        text = normalise(raw)
-        if len(text) < search.min_item_chars:
-            continue
-        if block and size + len(text) > search.block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    yield block
-
-
-def _leaks_in_text(
-    benchmark: DataFrame, block: list[tuple[Any, str]], search: LeakSearch
-) -> Column:
-    id_type = benchmark.select("item_id").schema[0].dataType
-    kind = ArrayType(StructType().add("item_id", id_type).add("distance", "integer"))
-    arrow_kind = to_arrow_type(kind)
-    items = benchmark.sparkSession.sparkContext.broadcast(block)
+def _search_by_broadcast(items: DataFrame, kind: ArrayType, search: LeakSearch) -> Column:
+    block = items.sparkSession.sparkContext.broadcast(items.toArrow())
 
     @F.arrow_udf(kind)
     def quoted_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = PieceMatcher(items.value, search.error_rate)
-        for texts in batches:
-            decoded = (text for run in slices(texts) for text in texts[run].to_pylist())
-            yield pa.array([matcher.leaks(normalise(text)) for text in decoded], arrow_kind)
+        matcher = _matcher(block.value, search)
+        return (_leaks(matcher, texts, kind) for texts in batches)
 
     return quoted_items(readable("text"))
 
 
+def _search_in_tiles(
+    docs: DataFrame, items: DataFrame, kind: ArrayType, search: LeakSearch
+) -> DataFrame:
+    """A document's ``row`` key and ``leaks``, for each block in which it has any."""
+
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = []
+
+        def passing_items() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                tile.extend(filter(len, [batch.filter(pc.invert(batch["is_item"]))]))
+                passing = batch.filter(batch["is_item"]).select(["item_id", "text"])
+                yield from (passing[run] for run in slices(passing["text"]))
+
+        for block in gather(passing_items(), search.block_bytes, lambda batch: batch.nbytes):
+            matcher = _matcher(block, search)
+            for rows in tile:
+                leaks = _leaks(matcher, rows["text"], kind)
+                found = pa.record_batch({"row": rows["row"], "leaks": leaks})
+                yield found.filter(pc.greater(leaks.value_lengths(), 0))
+
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tiles = max(math.ceil(_total_bytes(docs) / search.tile_bytes), cores)
+    own_tile = F.pmod(F.xxhash64(row_key()), F.lit(tiles)).cast("int")
+    dealt = docs.select(own_tile, F.lit(False), row_key(), readable("text"))
+    copied = items.selectExpr(f"explode(sequence(0, {tiles - 1})) AS tile", "true AS is_item", "*")
+    both = stack(dealt.toDF("tile", "is_item", "row", "text"), copied)
+    in_order = both.repartitionById(tiles, "tile").sortWithinPartitions("is_item")
+    return in_order.mapInArrow(search_tile, StructType([both.schema["row"]]).add("leaks", kind))
+
+
+def _matcher(block: pa.Table, search: LeakSearch) -> PieceMatcher:
+    ids, texts = (column.to_pylist() for column in block.columns)
+    items = zip(ids, map(normalise, texts), strict=True)
+    return PieceMatcher([(item_id, text) for item_id, text in items if text], search.error_rate)
+
+
+def _leaks(matcher: PieceMatcher, texts: pa.Array, kind: ArrayType) -> pa.Array:
+    runs = (list(map(normalise, texts[run].to_pylist())) for run in slices(texts))
+    return pa.array([found for run in runs for found in matcher.leaks(run)], to_arrow_type(kind))
+
+
+def _total_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(text_bytes() + _ROW_OVERHEAD)).first()[0] or 0
+
+
 def _tidy(leaks: Column) -> Column:
     return F.sort_array(F.array_distinct(leaks))
