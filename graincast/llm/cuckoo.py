@@ -9,8 +9,8 @@ from __future__ import annotations
 import numpy as np
 
 SLOTS = 4
-# A new filter is at most this full. Insertion starts to fail at about 95 percent.
-INITIAL_LOAD = 0.75
+# A new filter is at most this full, and it overflows where evictions would hardly ever end.
+INITIAL_LOAD, MAX_LOAD = 0.75, 0.93
 _MAX_EVICTION_ROUNDS = 500
 
 
@@ -43,6 +43,8 @@ class CuckooFilter:
 
     def insert(self, keys: np.ndarray) -> bool:
         """Add one tag per key. On overflow, return False: tags are then lost, so rebuild."""
+        if np.count_nonzero(self._slots) + len(keys) > MAX_LOAD * len(self._slots):
+            return False
         buckets, tags = self._locate(keys)
         chance = np.random.default_rng(0)
         for _ in range(_MAX_EVICTION_ROUNDS):

@@ -4,143 +4,177 @@ The digests are dealt to shards, each with a cuckoo filter of two to five bytes
 holds one tag for a digest that is live once and two for one that is live more often, so a probe
 tells *absent*, *alone* and *possibly shared* apart, and a billion copies take two slots.
 
-Beside the filters, a ledger stores the keys themselves. It is read only to confirm what a filter
-reports, and to rebuild a filter that overflowed at a larger size.
+Beside its filter, a shard stores the keys themselves. They are searched only to confirm a hit, and
+to rebuild at a larger size a filter that overflowed. Any change costs one shuffle of keys, after
+which each shard takes its own in batches.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from graincast.llm.batches import gather
 from graincast.llm.cuckoo import CuckooFilter
-from graincast.llm.frames import broadcast_if_few
 from graincast.sources.filesystem import Location, PathLike, join_path
+from graincast.sources.literals import literal_table
 from graincast.sources.scratch import materialize
 
 KEYS_PER_SHARD = 2**19
 MIN_SHARDS = 256
 
 _MAX_TAGS = 2
-_FILTER_SCHEMA = "shard int, slots binary"
+# A shard's batches start at this size and grow with it, so that its keys are seldom merged.
+_FIRST_BATCH = 16
+# Before the shuffle, a key that occurs more often than this among so many rows becomes one row.
+_FREQUENT, _AMONG_ROWS = 8, 2**20
+_SHARD_SCHEMA = "shard int, slots binary, keys binary, copies binary"
+_HITS = pa.list_(pa.struct([("key", pa.int64()), ("superseded", pa.int64())]))
+
+
+class Shard:
+    """A shard within a task: its filter, and its sorted ``keys`` with their live ``copies``."""
+
+    def __init__(self, slots: bytes = b"", keys: bytes = b"", copies: bytes = b"") -> None:
+        self.keys, self.copies = (np.frombuffer(part, "<i8").copy() for part in (keys, copies))
+        self.filter = CuckooFilter(slots) if slots else CuckooFilter.holding(self.keys)
+        self.superseded = Counter()
+
+    def insert(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Add so many live copies of each of some rising keys."""
+        self._change(keys, counts)
+
+    def delete(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Remove so many live copies of each of some rising keys, as far as there are any."""
+        self._change(keys, -counts)
+
+    def admit(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Insert, and wherever the filter then has a key twice, delete the superseded copies."""
+        self.insert(keys, counts)
+        hits = keys[self.filter.count(keys) >= _MAX_TAGS]
+        surplus = self.copies[np.searchsorted(self.keys, hits)] - 1
+        self.delete(hits, surplus)
+        self.superseded.update(dict(zip(hits.tolist(), surplus.tolist(), strict=True)))
+
+    def _change(self, keys: np.ndarray, changes: np.ndarray) -> None:
+        hits = np.flatnonzero(self.filter.count(keys))
+        places = np.searchsorted(self.keys, keys[hits])
+        is_confirmed = self.keys.take(places, mode="clip") == keys[hits]
+        hits, places = hits[is_confirmed], places[is_confirmed]
+        before = np.zeros_like(changes)
+        before[hits] = self.copies[places]
+        after = np.maximum(before + changes, 0)
+
+        others, copies = np.delete(self.keys, places), np.delete(self.copies, places)
+        at = np.searchsorted(others, keys[after > 0])
+        self.keys = np.insert(others, at, keys[after > 0])
+        self.copies = np.insert(copies, at, after[after > 0])
+
+        tags = np.minimum(after, _MAX_TAGS) - np.minimum(before, _MAX_TAGS)
+        self.filter.delete(np.repeat(keys, np.maximum(-tags, 0)))
+        if not self.filter.insert(np.repeat(keys, np.maximum(tags, 0))):
+            stored = np.repeat(self.keys, np.minimum(self.copies, _MAX_TAGS))
+            self.filter = CuckooFilter.holding(stored)
 
 
 @dataclass(frozen=True)
 class DigestIndex:
     """One state of the index. Changing it gives a new state and leaves this one usable.
 
-    The ``change`` values of a ``key`` in the ledger sum to its live copies. Every method takes
-    keys as a table with a bigint column ``key``, one row per copy.
+    Every method takes keys as a table with a bigint column ``key``, one row per copy. A null key
+    is never live, and inserting or deleting it does nothing.
     """
 
     shards: int
-    ledger: DataFrame
     filters: DataFrame
 
     @classmethod
-    def build(cls, keys: DataFrame, shards: int | None = None) -> DigestIndex:
-        """Index these keys. ``shards`` is fixed for good, so give it if much will be added."""
-        ledger = materialize(keys.groupBy("key").agg(F.count("*").alias("change")))
-        shards = shards or max(math.ceil(ledger.count() / KEYS_PER_SHARD), MIN_SHARDS)
-        return cls(shards, ledger, _fill_filters(_with_shard(ledger, shards)))
+    def empty(cls, spark: SparkSession, expected_keys: int = 0, shards: int = 0) -> DigestIndex:
+        """An index without keys. The number of its shards is fixed for good."""
+        shards = shards or max(math.ceil(expected_keys / KEYS_PER_SHARD), MIN_SHARDS)
+        return cls(shards, literal_table(spark, [], _SHARD_SCHEMA))
+
+    @classmethod
+    def build(cls, keys: DataFrame, shards: int = 0) -> DigestIndex:
+        """Index these keys. Give ``shards`` if much will be added."""
+        return cls.empty(keys.sparkSession, 0 if shards else keys.count(), shards).insert(keys)
 
     @classmethod
     def load(cls, spark: SparkSession, path: PathLike) -> DigestIndex:
         """Open an index that :meth:`save` wrote."""
         shards = int(Location(spark, join_path(path, "shards")).read_text())
-        return cls(shards, *(spark.read.parquet(join_path(path, n)) for n in ("ledger", "filters")))
+        return cls(shards, spark.read.parquet(join_path(path, "filters")))
 
     def save(self, path: PathLike) -> None:
-        """Write the index, its ledger compacted, to a new folder. It loads only once complete."""
-        _balances(self.ledger).write.parquet(join_path(path, "ledger"))
+        """Write the index to a new folder. It loads only once complete."""
         self.filters.write.parquet(join_path(path, "filters"))
-        Location(self.ledger.sparkSession, join_path(path, "shards")).write_text(str(self.shards))
+        Location(self.filters.sparkSession, join_path(path, "shards")).write_text(str(self.shards))
 
     def probe(self, keys: DataFrame, at_least: int = 1) -> DataFrame:
         """The distinct keys that may be live ``at_least`` once or twice. None is missed."""
 
         def look_up(stored: pa.Table, asked: pa.Table) -> pa.Table:
-            counts = _open(stored).count(asked["key"].to_numpy())
-            return asked.select(["key"]).filter(counts >= min(at_least, _MAX_TAGS))
+            distinct = np.unique(asked["key"].to_numpy())
+            counts = _open(stored).filter.count(distinct)
+            return pa.table({"key": distinct[counts >= min(at_least, _MAX_TAGS)]})
 
-        asked = _with_shard(keys.select("key").distinct(), self.shards).groupBy("shard")
-        return self.filters.groupBy("shard").cogroup(asked).applyInArrow(look_up, "key bigint")
+        filters = self.filters.select("shard", "slots").groupBy("shard")
+        return filters.cogroup(self._by_shard(keys)).applyInArrow(look_up, "key bigint")
 
     def insert(self, keys: DataFrame) -> DigestIndex:
         """The index with one more live copy per row."""
-        return self._change(keys, 1)
+        return self._feed(keys, Shard.insert)[0]
 
     def delete(self, keys: DataFrame) -> DigestIndex:
         """The index with one live copy fewer per row. Deleting what is not live does nothing."""
-        return self._change(keys, -1)
-
-    def _change(self, keys: DataFrame, sign: int) -> DigestIndex:
-        asked = materialize(keys.groupBy("key").agg((F.count("*") * sign).alias("asked")))
-        hits = broadcast_if_few(materialize(self.probe(asked)))
-        live = _balances(self.ledger.join(hits, "key", "left_semi"))
-        before = F.coalesce("change", F.lit(0))
-        after = F.greatest(before + F.col("asked"), F.lit(0))
-        steps = asked.join(live, "key", "left").select(
-            "key", (after - before).alias("change"), (_tags(after) - _tags(before)).alias("tags")
-        )
-        steps = materialize(steps.where("change != 0"))
-        ledger = self.ledger.union(steps.drop("tags"))
-
-        edits = _with_shard(steps.where("tags != 0"), self.shards).groupBy("shard")
-        edited = self.filters.groupBy("shard").cogroup(edits)
-        filters = materialize(edited.applyInArrow(_edit_filter, _FILTER_SCHEMA))
-        overflowed = filters.where("slots IS NULL").select("shard")
-        if not overflowed.isEmpty():
-            stored = _with_shard(ledger, self.shards).join(broadcast_if_few(overflowed), "shard")
-            resized = _fill_filters(_with_shard(_balances(stored), self.shards))
-            filters = filters.where("slots IS NOT NULL").union(resized)
-        return DigestIndex(self.shards, ledger, filters)
-
-
-def _with_shard(keys: DataFrame, shards: int) -> DataFrame:
-    return keys.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int"))
-
-
-def _balances(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy("key").agg(F.sum("change").alias("change")).where("change > 0")
-
-
-def _tags(copies: Column) -> Column:
-    return F.least(copies, F.lit(_MAX_TAGS))
-
-
-def _fill_filters(balances: DataFrame) -> DataFrame:
-    def fill(shard: tuple[pa.Scalar, ...], live: pa.Table) -> pa.Table:
-        return _filter_row(shard, CuckooFilter.holding(_repeat_keys(live, 1)))
-
-    tagged = balances.select("shard", "key", _tags(F.col("change")).alias("tags"))
-    return materialize(tagged.groupBy("shard").applyInArrow(fill, _FILTER_SCHEMA))
-
-
-def _edit_filter(shard: tuple[pa.Scalar, ...], stored: pa.Table, edits: pa.Table) -> pa.Table:
-    cuckoo = _open(stored)
-    cuckoo.delete(_repeat_keys(edits, -1))
-    return _filter_row(shard, cuckoo if cuckoo.insert(_repeat_keys(edits, 1)) else None)
-
-
-def _repeat_keys(edits: pa.Table, sign: int) -> np.ndarray:
-    """Each key once per tag of this sign, sorted so that a retried task builds the same filter."""
-    repeats = np.maximum(edits["tags"].to_numpy() * sign, 0)
-    return np.sort(np.repeat(edits["key"].to_numpy(), repeats))
-
-
-def _open(stored: pa.Table) -> CuckooFilter:
-    if not len(stored):
-        return CuckooFilter.holding(np.empty(0, np.int64))
-    return CuckooFilter(stored["slots"][0].as_py())
-
-
-def _filter_row(shard: tuple[pa.Scalar, ...], cuckoo: CuckooFilter | None) -> pa.Table:
-    """A filter's row in the table of filters. Null slots mean that it overflowed."""
-    slots = pa.array([cuckoo and cuckoo.to_bytes()], pa.binary())
-    return pa.table({"shard": pa.array(shard), "slots": slots})
+        return self._feed(keys, Shard.delete)[0]
+
+    def admit(self, keys: DataFrame) -> tuple[DigestIndex, DataFrame]:
+        """The index with these keys live once, and each ``key`` that had copies ``superseded``."""
+        return self._feed(keys, Shard.admit)
+
+    def _feed(
+        self, keys: DataFrame, step: Callable[[Shard, np.ndarray, np.ndarray], None]
+    ) -> tuple[DigestIndex, DataFrame]:
+        def feed(number: tuple[pa.Scalar, ...], stored: pa.Table, rows: pa.Table) -> pa.Table:
+            shard, start = _open(stored), 0
+            while start < len(rows):
+                batch = rows.slice(start, max(_FIRST_BATCH, start, len(shard.keys)))
+                distinct, which = np.unique_inverse(batch["key"].to_numpy())
+                step(shard, distinct, np.bincount(which, batch["n"].to_numpy()).astype(np.int64))
+                start += len(batch)
+            state = shard.filter.to_bytes(), shard.keys.tobytes(), shard.copies.tobytes()
+            hits = pa.array([list((+shard.superseded).items())], _HITS)
+            columns = [pa.array(number), *(pa.array([part]) for part in state), hits]
+            return pa.table(columns, ["shard", "slots", "keys", "copies", "hits"])
+
+        schema = f"{_SHARD_SCHEMA}, hits array<struct<key: bigint, superseded: bigint>>"
+        met = self.filters.groupBy("shard").cogroup(self._by_shard(keys))
+        fed = materialize(met.applyInArrow(feed, schema))
+        return DigestIndex(self.shards, fed.drop("hits")), fed.select(F.inline("hits"))
+
+    def _by_shard(self, keys: DataFrame) -> GroupedData:
+        rows = keys.select("key").dropna().mapInArrow(_merge_frequent, "key bigint, n bigint")
+        shard = F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int")
+        return rows.withColumn("shard", shard).groupBy("shard")
+
+
+def _open(stored: pa.Table) -> Shard:
+    return Shard(**next(iter(stored.drop_columns("shard").to_pylist()), {}))
+
+
+def _merge_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for held in gather(batches, _AMONG_ROWS):
+        keys = held["key"].to_numpy()
+        distinct, _, which, counts = np.unique_all(keys)
+        is_frequent = counts > _FREQUENT
+        rare = keys[~is_frequent[which]]
+        yield pa.record_batch({"key": rare, "n": np.ones_like(rare)})
+        yield pa.record_batch({"key": distinct[is_frequent], "n": counts[is_frequent]})

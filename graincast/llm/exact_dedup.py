@@ -1,8 +1,10 @@
 """Exact copies, found through a cuckoo-filter index of the live documents' digests.
 
 Texts are equal if they are identical once A to Z are in lower case, and null counts as empty.
-Most documents are alone under their digest, which the filters prove. Only the hits are verified:
-their texts are bucketed by digest and compared in full, after each task has merged its own copies.
+The digests enter the index batch by batch, its filters grow as they overflow, and each copy that a
+new one supersedes is deleted. Most documents are alone under their digest, which the filters prove.
+Only the hits are verified: their texts are bucketed by digest and compared in full, after each task
+has merged its own copies.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from graincast.llm.batches import map_texts
 from graincast.llm.digest_index import DigestIndex
 from graincast.llm.frames import broadcast_if_few, join_on_key, keep_one_per_group, look_up, row_key
-from graincast.sources.scratch import materialize
+from graincast.sources.scratch import materialize, materialize_measured
 
 
 def index_keys(docs: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def mark_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """For each row: doc_id, keep_id, group_size, kept and the text_sha256 of its normalised text.
 
     Of equal texts the largest doc_id stays. A given ``index`` must hold every row of ``docs`` and
-    may hold more. Without one, one is built.
+    may hold more. Without one, the rows are admitted to an empty one.
 
     Texts of any length are compared whole. Repeated rows each get their row and count in
     ``group_size``, and ``kept`` is true for all with the id that stays. A null id stays only in a
@@ -38,7 +40,7 @@ def mark_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     digests, groups = _find_groups(docs, index)
     doc_id = F.col("row.doc_id")
     keep_id = F.coalesce("keep_id", doc_id)
-    return look_up(digests, groups, "digest").select(
+    return look_up(digests, groups, "digest", sizes="group_size").select(
         doc_id,
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -50,19 +52,24 @@ def mark_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
 def drop_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """One row, unchanged, for each distinct text: that which :func:`mark_copies` keeps."""
     digests, groups = _find_groups(docs, index)
-    copies = look_up(digests, groups, "digest").where("group_size > 1")
+    copies = look_up(digests, groups, "digest", sizes="group_size").where("group_size > 1")
     members = materialize(copies.select("row", F.col("digest").alias("group")))
     return keep_one_per_group(docs, members, smallest_id=False)
 
 
 def _find_groups(docs: DataFrame, index: DigestIndex | None) -> tuple[DataFrame, DataFrame]:
     """Each document's ``row`` key and ``digest``, and the verified groups of two or more."""
-    digests = materialize(docs.select(row_key().alias("row"), _sha256().alias("digest")))
+    digests = docs.select(row_key().alias("row"), _sha256().alias("digest"))
+    digests, (n_rows,) = materialize_measured(digests, F.count("*"))
     keys = digests.select("row.doc_id", _key(F.col("digest")).alias("key"))
-    shared = materialize((index or DigestIndex.build(keys)).probe(keys, at_least=2))
-
-    probed = look_up(keys, shared.withColumn("is_hit", F.lit(True)), "key")
-    hit_ids = broadcast_if_few(materialize(probed.where("is_hit").select("doc_id").distinct()))
+    if index is None:
+        _, shared = DigestIndex.empty(docs.sparkSession, n_rows).admit(keys)
+        probed = look_up(keys, shared.withColumn("is_hit", F.lit(True)), "key", sizes="superseded")
+    else:
+        shared = materialize(index.probe(keys, at_least=2))
+        probed = look_up(keys, shared.withColumn("is_hit", F.lit(True)), "key")
+
+    hit_ids = broadcast_if_few(materialize(probed.where("is_hit").select("doc_id")))
     hits = join_on_key(docs, F.col("doc_id"), hit_ids, "left_semi")
     contents = hits.select("doc_id", map_texts("text", pc.ascii_lower, "string").alias("content"))
     bucket = F.unhex(F.sha2("content", 256)).alias("digest")
@@ -73,6 +80,8 @@ def _find_groups(docs: DataFrame, index: DigestIndex | None) -> tuple[DataFrame,
 
 
 def _sha256() -> Column:
+    """Arrow lower-cases A to Z alone several times as fast as Spark's ``translate`` does."""
+
     def digest(texts: pa.Array) -> pa.Array:
         contents = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
         return pa.array([hashlib.sha256(content).digest() for content in contents], pa.binary())

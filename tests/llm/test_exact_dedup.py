@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graincast.llm import exact_dedup, frames
 from graincast.llm.cuckoo import CuckooFilter
-from graincast.llm.digest_index import DigestIndex
+from graincast.llm.digest_index import DigestIndex, Shard
 from graincast.llm.exact_dedup import drop_copies, index_keys, mark_copies
 from graincast.sources.literals import literal_table
 from tests.llm import corpus
@@ -67,6 +67,34 @@ def test_the_index_follows_insertions_and_deletions_through_resizing(spark, tmp_
     assert hits(small, 1) == set(keys[:2])
 
 
+def test_admitting_inserts_deletes_and_resizes_and_rests_on_the_filter(monkeypatch):
+    keys, shard, sizes = np.sort(random_keys(3000, 5)), Shard(), set()
+    for stop in range(100, 3001, 100):
+        shard.admit(keys[:stop], np.ones(stop, int))
+        sizes.add(len(shard.filter.to_bytes()))
+    assert len(sizes) >= 4
+    assert np.count_nonzero(np.frombuffer(shard.filter.to_bytes(), "<u2")) == 3000
+    assert +shard.superseded == {key: 29 - place // 100 for place, key in enumerate(keys[:2900])}
+
+    monkeypatch.setattr(CuckooFilter, "count", lambda _, asked: np.zeros(len(asked), int))
+    blind = Shard()
+    blind.admit(keys, np.full(3000, 2))
+    assert not blind.superseded
+
+
+def test_later_deliveries_supersede_earlier_ones_and_null_keys_are_ignored(spark):
+    def table(*keys):
+        return literal_table(spark, [(key,) for key in keys], "key bigint")
+
+    a, b, c = random_keys(3, 6).tolist()
+    first, superseded = DigestIndex.empty(spark, shards=2).admit(table(a, *[b] * 500, None, None))
+    assert superseded.collect() == [(b, 499)]
+    second, superseded = first.delete(table(b, None)).admit(table(a, b, c))
+    assert superseded.collect() == [(a, 1)]
+    assert_same_rows(second.probe(table(a, b, c, None)), [(a,), (b,), (c,)])
+    assert second.probe(table(a, b, c), at_least=2).isEmpty()
+
+
 @pytest.mark.parametrize("at_scale", [False, True])
 def test_copies_are_marked_as_by_brute_force(spark, rng, monkeypatch, request, at_scale):
     if at_scale:
