@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graincast.llm.frames import broadcast_if_few, join_on_key
@@ -35,6 +35,9 @@ _OPENERS = [*(opener for opener, _ in ROLE_MARKERS.values()), OTHER_TEXT]
 _CLOSERS = [*(closer for _, closer in ROLE_MARKERS.values()), OTHER_END]
 CONTROL_STRINGS = (BEGIN, NEXT, OTHER_ROLE, *_OPENERS, *_CLOSERS)
 
+# The roles of the turns just outside a segment, which are null at the ends of a conversation.
+_NEIGHBOURS = ("role_before", "role_after")
+
 
 def format_conversations(turns: DataFrame, segment_turns: int = 512) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
@@ -42,8 +45,9 @@ def format_conversations(turns: DataFrame, segment_turns: int = 512) -> DataFram
     The result has conv_id, segment, n_segments, n_blocks, ``formatted`` and ``loss_spans``: the
     ``start`` (from 0) and ``length``, in code points, of each assistant text in ``formatted``.
 
-    A conversation is one row, unless it has more than ``segment_turns`` turns. Then it is cut into
-    consecutive segments, numbered from 0, so that no task has to hold it whole. No turn is lost.
+    A conversation is one row, unless it has more than ``segment_turns`` turns. Then its text comes
+    in consecutive segments, numbered from 0, so that no task has to hold it whole. These are parts
+    of one training text: :func:`join_segments` gives the same for any ``segment_turns``.
 
     Turns are ordered by ``turn``, null last, and ties by role and text. Repeated rows are repeated
     turns. A null text or role is empty, texts of any length stay whole, and rows without a
@@ -63,7 +67,8 @@ def format_conversations(turns: DataFrame, segment_turns: int = 512) -> DataFram
 
     def as_one_segment(rows: DataFrame) -> DataFrame:
         place = (F.lit(0).cast("long").alias("segment"), F.lit(1).cast("long").alias("n_segments"))
-        return _render(rows, "conv_id").select("conv_id", *place, "rendered.*")
+        alone = rows.withColumns(dict.fromkeys(_NEIGHBOURS, F.lit(None).cast("string")))
+        return _render(alone, "conv_id").select("conv_id", *place, "rendered.*")
 
     if long_ids.isEmpty():
         return as_one_segment(entries)
@@ -75,6 +80,20 @@ def format_conversations(turns: DataFrame, segment_turns: int = 512) -> DataFram
     return as_one_segment(short).union(segments.select(*keys, "rendered.*"))
 
 
+def join_segments(formatted: DataFrame) -> DataFrame:
+    """Each conversation's conv_id, n_blocks, ``formatted`` and ``loss_spans``, whole in one row."""
+    length = F.length("formatted")
+    offset = F.sum(length).over(Window.partitionBy("conv_id").orderBy("segment")) - length
+    parts = formatted.where("n_segments > 1").withColumn("offset", offset.cast("int"))
+    shifted = "transform(loss_spans, span -> struct(span.start + offset AS start, span.length))"
+    joined = parts.groupBy("conv_id").agg(
+        F.sum("n_blocks").cast("int"),
+        F.array_join(_by_segment(F.col("formatted")), ""),
+        F.flatten(_by_segment(F.expr(shifted))),
+    )
+    return formatted.where("n_segments = 1").drop("segment", "n_segments").union(joined)
+
+
 def escape(text: Column) -> Column:
     """The text without any control string in it."""
     return F.regexp_replace(text, rf"([<\[])(?=\\*+{_control_tails()})", r"$1\\")
@@ -86,7 +105,7 @@ def unescape(text: Column) -> Column:
 
 
 def read_turns(formatted: Column) -> Column:
-    """The array of (role, text) from which a formatted text was made, merged turns apart again."""
+    """The array of (role, text) from which a whole text was made, merged turns apart again."""
 
     def turns_of(block: Column) -> Column:
         heading = F.substring_index(block, OTHER_TEXT, 1)
@@ -116,77 +135,93 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
     loss_chars, loss_sha256 (of the masked texts, with nothing between) and formatted_chars. A
     digest needs its input in one piece, so a long conversation's segments do meet in one row here.
     """
-    text = F.col("formatted")
-    parsed = formatted.withColumn("turns", read_turns(text))
+    masked = read_loss_texts(F.col("formatted"), F.col("loss_spans"))
+    segments = formatted.withColumn("loss", F.array_join(masked, ""))
+    texts = ("formatted", "loss")
+    parts = segments.where("n_segments > 1").groupBy("conv_id")
+    joined = parts.agg(*(F.array_join(_by_segment(F.col(name)), "") for name in texts))
+    whole = segments.where("n_segments = 1").select("conv_id", *texts).union(joined)
+
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read = parsed.select(
+    return whole.withColumn("turns", read_turns(F.col("formatted"))).select(
         "conv_id",
-        "segment",
-        "n_segments",
         F.size("turns").cast("long").alias("n_turns"),
-        F.array_join(lines, "").alias("transcript"),
-        F.array_join(read_loss_texts(text, F.col("loss_spans")), "").alias("loss"),
-        F.length(text).cast("long").alias("formatted_chars"),
-    )
-
-    def in_order(name: str) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct("segment", name)))
-        return F.array_join(parts[name], "").alias(name)
-
-    rejoined = (
-        read.where("n_segments > 1")
-        .groupBy("conv_id")
-        .agg(F.sum("n_turns"), in_order("transcript"), in_order("loss"), F.sum("formatted_chars"))
-    )
-    whole = read.where("n_segments = 1").drop("segment", "n_segments").union(rejoined)
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.length("formatted").cast("long").alias("formatted_chars"),
     )
 
 
+def _by_segment(value: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct("segment", value.alias("value"))))["value"]
+
+
 def _cut_into_segments(entries: DataFrame, segment_turns: int) -> DataFrame:
-    """Number the turns by range partitions, which spread even one conversation over many tasks."""
+    """Number the turns by range partitions, which spread even one conversation over many tasks.
+
+    A turn at the border of its segment also tells its role to the segment on the other side.
+    """
     numbered = number_rows(entries, ["conv_id", "entry"])
     extents = numbered.groupBy(F.col("conv_id").alias("owner")).agg(
         F.min("row_no").alias("first_no"), F.ceil(F.count("*") / segment_turns).alias("n_segments")
     )
     placed = numbered.join(broadcast_if_few(materialize(extents)), F.expr("conv_id <=> owner"))
-    return placed.withColumn("segment", F.floor(F.expr("row_no - first_no") / segment_turns))
+    place, segment = F.expr("row_no - first_no"), F.col("segment")
+    earlier, own, later = (F.floor((place + step) / segment_turns) for step in (-1, 0, 1))
+    told = placed.withColumn("segment", F.explode(F.sequence(earlier, later)))
+    return told.where("segment BETWEEN 0 AND n_segments - 1").withColumns(
+        {
+            "entry": F.when(segment == own, F.col("entry")),
+            "role_before": F.when(segment > own, F.col("entry.role")),
+            "role_after": F.when(segment < own, F.col("entry.role")),
+        }
+    )
 
 
 def _render(entries: DataFrame, *keys: str) -> DataFrame:
-    collected = entries.groupBy(*keys).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    merged = collected.withColumn("blocks", _merge_neighbours(F.col("entries")))
+    collected = entries.groupBy(*keys).agg(
+        F.sort_array(F.collect_list("entry")).alias("entries"),
+        *(F.max(name).alias(name) for name in _NEIGHBOURS),
+    )
+    bordered = collected.withColumn("borders", _block_borders(F.col("entries")))
+    merged = bordered.withColumn("blocks", _merge_neighbours(F.col("entries"), F.col("borders")))
     laid_out = merged.withColumn("pieces", F.flatten(F.transform("blocks", _pieces)))
+    begin = F.when(F.isnull("role_before"), BEGIN).otherwise("")
     body = F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after))
     rendered = F.struct(
-        F.size("blocks").alias("n_blocks"),
-        F.concat(F.lit(BEGIN), F.array_join(body, "")).alias("formatted"),
-        _loss_spans(F.col("pieces")).alias("loss_spans"),
+        F.size(F.filter("blocks", lambda block: block.opens)).alias("n_blocks"),
+        F.concat(begin, F.array_join(body, "")).alias("formatted"),
+        _loss_spans(F.col("pieces"), F.length(begin)).alias("loss_spans"),
     )
     return laid_out.select(*keys, rendered.alias("rendered"))
 
 
-def _merge_neighbours(entries: Column) -> Column:
-    """Fold sorted turns into blocks of one role and its consecutive texts."""
+def _block_borders(entries: Column) -> Column:
+    """Fold sorted turns into the places where a run of one role starts, and where the last ends."""
+
+    def add(borders: Column, place: Column) -> Column:
+        goes_on = F.get(entries, place)["role"] == entries[place - 1]["role"]
+        return F.when(goes_on, borders).otherwise(F.concat(borders, F.array(place)))
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(entries)), F.array(F.lit(0)), add)
 
-    def add(blocks: Column, entry: Column) -> Column:
-        def block(texts: Column) -> Column:
-            return F.struct(entry.role.alias("role"), texts.alias("texts"))
 
-        last = F.try_element_at(blocks, F.lit(-1))
-        earlier = F.slice(blocks, 1, F.size(blocks) - 1)
-        extended = F.array_append(earlier, block(F.array_append(last.texts, entry.text)))
-        started = F.array_append(blocks, block(F.array(entry.text)))
-        return F.when(last.role == entry.role, extended).otherwise(started)
+def _merge_neighbours(entries: Column, borders: Column) -> Column:
+    """Blocks of one role and its consecutive texts, and whether each opens and closes here."""
+
+    def block(stop: Column, number: Column) -> Column:
+        start = borders[number]
+        role = entries[start]["role"]
+        places = F.sequence(start, stop - 1)
+        return F.struct(
+            role.alias("role"),
+            F.transform(places, lambda place: entries[place]["text"]).alias("texts"),
+            ((start > 0) | ~role.eqNullSafe(F.col("role_before"))).alias("opens"),
+            ((stop < F.size(entries)) | ~role.eqNullSafe(F.col("role_after"))).alias("closes"),
+        )
 
-    no_blocks = F.array().cast("array<struct<role: string, texts: array<string>>>")
-    return F.aggregate(entries, no_blocks, add)
+    return F.transform(F.slice(borders, 2, F.size(borders)), block)
 
 
 def _pieces(block: Column) -> Column:
@@ -196,18 +231,19 @@ def _pieces(block: Column) -> Column:
     for name, (opens, closes) in ROLE_MARKERS.items():
         opener = F.when(block.role == name, opens).otherwise(opener)
         closer = F.when(block.role == name, closes).otherwise(closer)
+    last = F.size(block.texts) - 1
     return F.transform(
         block.texts,
         lambda text, place: F.struct(
-            F.when(place == 0, opener).otherwise(NEXT).alias("before"),
+            F.when(block.opens & (place == 0), opener).otherwise(NEXT).alias("before"),
             escape(text).alias("text"),
-            F.when(place == F.size(block.texts) - 1, closer).otherwise("").alias("after"),
+            F.when(block.closes & (place == last), closer).otherwise("").alias("after"),
             (block.role == TRAINED_ROLE).alias("trained"),
         ),
     )
 
 
-def _loss_spans(pieces: Column) -> Column:
+def _loss_spans(pieces: Column, first_offset: Column) -> Column:
     def state(offset: Column, spans: Column) -> Column:
         return F.struct(offset.alias("offset"), spans.alias("spans"))
 
@@ -218,7 +254,7 @@ def _loss_spans(pieces: Column) -> Column:
         return state(start + length + F.length(piece.after), spans)
 
     no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    return F.aggregate(pieces, state(F.lit(len(BEGIN)), no_spans), add).spans
+    return F.aggregate(pieces, state(first_offset, no_spans), add).spans
 
 
 def _any_of(strings: list[str]) -> str:

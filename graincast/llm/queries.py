@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graincast.llm.chat import audit_formatted, format_conversations
 from graincast.llm.decontamination import mark_leaks
 from graincast.llm.exact_dedup import mark_copies
 from graincast.llm.hard_negatives import mine_hard_negatives
@@ -124,6 +125,11 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mark_copies(read_table(spark, sf_dir, "documents"))
 
 
+def conversation_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation formatted for training, read back from that text and digested."""
+    return audit_formatted(format_conversations(read_table(spark, sf_dir, "conversations")))
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the runs of 50 words that an earlier one has too."""
     cut = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))

@@ -43,6 +43,43 @@ FROM contents
 WINDOW copies AS (PARTITION BY content)
 """
 
+CONVERSATION_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), placed AS (
+    SELECT
+        *,
+        row_number() OVER in_order AS place,
+        role IS DISTINCT FROM lag(role) OVER in_order AS opens_block,
+        len(regexp_extract_all(
+            text, '[<\[]\\*(/?s>|/?(SYS|INST|ROLE)\]|(ASST|NEXT|TEXT)\])'
+        )) AS escapes
+    FROM turns
+    WINDOW in_order AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
+), joined AS (
+    SELECT
+        conv_id,
+        count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY place) AS transcript,
+        string_agg(IF(role = 'assistant', text, ''), '' ORDER BY place) AS loss,
+        length('<s>') + sum(length(text) + escapes + length(
+            CASE
+                WHEN NOT opens_block THEN '[NEXT]'
+                WHEN role = 'system' THEN '[SYS][/SYS]'
+                WHEN role = 'user' THEN '[INST][/INST]'
+                WHEN role = 'assistant' THEN '[ASST]</s>'
+                ELSE '[ROLE]' || role || '[TEXT][/ROLE]'
+            END
+        )) AS formatted_chars
+    FROM placed
+    GROUP BY conv_id
+)
+SELECT
+    conv_id, n_turns, sha256(transcript) AS turns_sha256, length(loss) AS loss_chars,
+    sha256(loss) AS loss_sha256, formatted_chars::BIGINT AS formatted_chars
+FROM joined
+"""
+
 REPEATED_PASSAGES_SQL = r"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
@@ -92,11 +129,12 @@ WITH points AS (
 SELECT
     anchor_id,
     positive_id,
-    row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INT AS rank,
+    row_number() OVER hardest_first::INT AS rank,
     vec_id AS negative_id,
     positive_score,
     score AS negative_score
 FROM positives JOIN scores USING (anchor_id)
 WHERE NOT is_alike AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score
+WINDOW hardest_first AS (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)
 QUALIFY rank <= 5
 """
