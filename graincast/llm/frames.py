@@ -5,11 +5,14 @@ from __future__ import annotations
 import json
 import string
 from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from graincast.sources.literals import literal_table
 from graincast.sources.scratch import materialize
 
 # A list of ids or digests is broadcast up to this many rows, and joined by shuffle beyond.
@@ -120,6 +123,34 @@ def _parts_per_key(keys: DataFrame) -> Callable[[Column], Column]:
     return lambda key: F.when(F.xxhash64(key).isin(codes), parts[F.xxhash64(key)]).otherwise(1)
 
 
+def number_as_stored(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: a row's place from 0, by the name of its file and its index there.
+
+    Anything but a whole Parquet table is stored first, in the order of its partitions. A place
+    never depends on how the files are split, so every scan and every retried task finds the same.
+    Only a count per file is collected.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        path, index = origin["file_path"], origin["row_index"]
+        by_file = rows.select(path.alias("file"), index.alias("index")).groupBy("file")
+    except AnalysisException:
+        return number_as_stored(materialize(rows), name)
+    is_whole = "max(index) = count(*) - 1 AND 2 * sum(index) = max(index) * count(*) AS is_whole"
+    files = by_file.agg(F.count("*").alias("n_rows"), F.expr(is_whole)).toArrow().sort_by("file")
+    if not all(files["is_whole"].to_pylist()):
+        return number_as_stored(materialize(rows), name)
+
+    file, at = spare_name(rows, "file"), spare_name(rows, "index")
+    firsts = accumulate(files["n_rows"].to_pylist(), initial=0)
+    starts = zip(files["file"].to_pylist(), firsts, strict=False)
+    starts = literal_table(rows.sparkSession, starts, "file string, first bigint")
+    starts = broadcast_if_few(starts.select(F.xxhash64("file"), "first").toDF(file, name))
+    indexed = rows.withColumns({file: F.xxhash64(path), at: index})
+    placed = indexed.join(starts, indexed[file] == starts[file])
+    return placed.withColumn(name, F.col(name) + F.col(at)).drop(file, at)
+
+
 def row_key() -> Column:
     """What tells documents apart even where their ``doc_id`` is null or repeated."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from graincast.llm.frames import array_literal, hash_bits, spare_name, text_bytes, unit_hash
+from graincast.llm.frames import (
+    array_literal,
+    hash_bits,
+    number_as_stored,
+    spare_name,
+    text_bytes,
+    unit_hash,
+)
 from graincast.sources.filesystem import PathLike
 from graincast.sources.scratch import materialize
 
@@ -58,6 +65,7 @@ def shard_documents(
     size: Column | None = None,
     group: Column | str = "text",
     tolerance: float = 0.005,
+    whole_share: float = 0.5,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` in it, both from 0. Slots have no gaps.
 
@@ -67,38 +75,47 @@ def shard_documents(
     Numeric dimensions are scaled to their overall range, with null, NaN and infinity at its low
     end. Others count as categories.
 
-    Each cut misses its ideal place by at most ``tolerance`` of a shard or half the largest record.
-    Rows of one ``group`` that agree in the dimensions share a shard unless that bound would break,
-    so a huge group is split. Repeats of one row always share a shard, as if they were one record.
-    Within a shard the order is pseudo-random and reproducible.
+    Rows of one ``group`` that agree in the dimensions share a shard, unless together they exceed
+    ``whole_share`` of one. Each cut misses its ideal place by at most ``tolerance`` of a shard, or
+    half the largest record or group that stays whole. Repeats of one row are like one record: to
+    scatter them, see :func:`shard_in_order`. Within a shard the order is pseudo-random and
+    reproducible.
 
     Every row stays whole, whatever is null in it or however long its text. Only columns named
     ``shard`` and ``slot`` are replaced. Too few rows leave shards empty, and none give no rows.
     """
-    if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1:
-        raise ValueError("Give either a positive target_bytes or a positive number of shards.")
     if not dimensions:
         raise ValueError("Sharding needs at least one dimension.")
     point = _point(docs, dimensions, group)
-    size = record_size() if size is None else F.greatest(size, F.lit(0))
-    points = materialize(docs.select(point.alias("point"), size.alias("size")))
-    values = [F.col("point.values")[axis] for axis in range(len(dimensions))]
-    total, largest, lows, highs = points.agg(
-        F.coalesce(F.sum("size"), F.lit(0)),
-        F.coalesce(F.max("size"), F.lit(0)),
-        F.array(*map(F.min, values)),
-        F.array(*map(F.max, values)),
-    ).first()
-
-    count = shards or max(math.ceil(total / target_bytes), 1)
-    tree = KdTree(count, list(zip(lows, highs, strict=True)))
-    goal = _Goal(total / count, tolerance * total / count, largest / 2)
-    for level in range(tree.depth):
-        _cut_level(tree, level, points, goal)
-    runs = math.ceil(max(total / RUN_BYTES, MIN_RUNS) / count)
+    points, tree, total = _grow_tree(
+        docs, point, size, target_bytes, shards, tolerance, whole_share
+    )
+    runs = math.ceil(max(total / RUN_BYTES, MIN_RUNS) / tree.shards)
     return _place(docs, point, points, tree, runs)
 
 
+def shard_in_order(
+    docs: DataFrame,
+    *,
+    target_bytes: int | None = None,
+    shards: int | None = None,
+    size: Column | None = None,
+    tolerance: float = 0.005,
+) -> DataFrame:
+    """:func:`shard_documents` with a row's place in the stored order as its only dimension.
+
+    Shards and slots keep that order, so a shuffled corpus stays shuffled, and the copies of a
+    document stay as far apart as they were. No text is shuffled again.
+    """
+    place = spare_name(docs, "place")
+    placed = number_as_stored(docs, place)
+    point = F.expr(f"named_struct('values', array(double({place})), 'tie', {place})")
+    _, tree, _ = _grow_tree(placed, point, size, target_bytes, shards, tolerance, whole_share=0)
+    first_places = array_literal([cut % 2**_TIE_BITS for cut in tree.cuts], "bigint")
+    sharded = placed.withColumn("shard", tree.descend(point, tree.depth)["first"])
+    return sharded.withColumn("slot", F.col(place) - first_places[F.col("shard")]).drop(place)
+
+
 def write_shards(sharded: DataFrame, path: PathLike) -> None:
     """Write one Parquet folder per shard under a new ``path``, with each file in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(str(path))
@@ -147,11 +164,11 @@ class KdTree:
 
 @dataclass(frozen=True)
 class _Goal:
-    """The bytes of a shard, and by how many a cut may miss: freely, or to keep a group whole."""
+    """The bytes of a shard, by how many a cut may miss, and up to how many a group stays whole."""
 
     shard_bytes: float
     slack: float
-    group_slack: float
+    whole_bytes: float
 
 
 @dataclass
@@ -161,12 +178,13 @@ class _MedianSearch:
     low: int
     high: int
     wanted: float
+    splits_group: bool = False
     cut: int | None = None
 
     def shift(self, cell_bits: int) -> int:
         """How many low bits of a key its histogram cell ignores. Cells hold whole groups first."""
         needed = max((self.high - self.low).bit_length() - cell_bits, 0)
-        return needed if self._in_one_group() else max(needed, _ID_BITS)
+        return needed if self.splits_group else max(needed, _ID_BITS)
 
     def narrow(self, cells: list[tuple[int, int, int]], goal: _Goal) -> None:
         """Move into the cell (low, high, bytes) with the cut, and settle if an edge will do."""
@@ -176,12 +194,11 @@ class _MedianSearch:
         self.low, self.high, size = cells[holder]
         self.wanted -= starts[holder]
         miss, edge = min((self.wanted, self.low), (size - self.wanted, self.high + 1))
-        spares_group = self._in_one_group() and miss <= goal.group_slack
+        in_one_group = self.low >> _ID_BITS == self.high >> _ID_BITS
+        spares_group = in_one_group and not self.splits_group and size <= goal.whole_bytes
         if miss <= goal.slack or spares_group or self.low == self.high:
             self.cut = edge
-
-    def _in_one_group(self) -> bool:
-        return self.low >> _ID_BITS == self.high >> _ID_BITS
+        self.splits_group = in_one_group
 
 
 def _point(docs: DataFrame, dimensions: Sequence[Column | str], group: Column | str) -> Column:
@@ -198,6 +215,32 @@ def _point(docs: DataFrame, dimensions: Sequence[Column | str], group: Column |
     return F.struct(F.array(*values).alias("values"), tie.alias("tie"))
 
 
+def _grow_tree(
+    docs: DataFrame,
+    point: Column,
+    size: Column | None,
+    target_bytes: int | None,
+    shards: int | None,
+    tolerance: float,
+    whole_share: float,
+) -> tuple[DataFrame, KdTree, int]:
+    """The stored points and sizes of all rows, their tree, and their total size."""
+    if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1:
+        raise ValueError("Give either a positive target_bytes or a positive number of shards.")
+    size = record_size() if size is None else F.greatest(size, F.lit(0))
+    points = materialize(docs.select(point.alias("point"), size.alias("size")))
+    by_axis = points.select(F.posexplode("point.values"), "size").groupBy("pos")
+    axes = sorted(by_axis.agg(F.min("col"), F.max("col"), F.sum("size")).collect())
+    total = axes[0][-1] if axes else 0
+
+    count = shards or max(math.ceil(total / target_bytes), 1)
+    tree = KdTree(count, [(low, high) for _, low, high, _ in axes] or [(None, None)])
+    goal = _Goal(total / count, tolerance * total / count, whole_share * total / count)
+    for level in range(tree.depth):
+        _cut_level(tree, level, points, goal)
+    return points, tree, total
+
+
 def _cut_level(tree: KdTree, level: int, points: DataFrame, goal: _Goal) -> None:
     """Choose the axis and find the cut of every node on one level."""
     placed = points.select("size", F.inline(F.array(tree.descend(F.col("point"), level))))
