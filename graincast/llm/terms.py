@@ -22,8 +22,6 @@ from graincast.sources.scratch import materialize
 STEM_LENGTHS = range(2, 11)
 # A term marks a class if it is this many times as frequent there as elsewhere.
 MIN_ODDS_RATIO = 20
-# Further uses of a term in one text are no new evidence.
-_USES_PER_TEXT = 5
 # A shorter stem risks fitting harmless words, so each letter dropped must gain this factor.
 _GAIN_PER_LETTER = 1.03
 
@@ -71,10 +69,11 @@ def one_per_wording(examples: DataFrame) -> DataFrame:
     return merged.agg(F.min(F.struct("text", "chance")).alias("first")).select("first.*")
 
 
-def marking_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def marking_terms(examples: DataFrame) -> list[str]:
     """The terms that mark a class, strongest first, from texts and their ``chance`` to be in it.
 
     A term's likelihood ratio must exceed the number of terms tested, which few reach by luck.
+    Every term that does is kept. Its ``n`` uses in one text count as ``1 + log(n)``.
     """
     counts = examples.select("text", "chance").mapInArrow(
         _count_uses, "term string, inside double, uses double, texts double"
@@ -95,8 +94,7 @@ def marking_terms(examples: DataFrame, max_terms: int) -> list[str]:
     surplus = inside - outside * (MIN_ODDS_RATIO * base / (1 - base))
     strength = F.round(surplus * F.pow(F.lit(_GAIN_PER_LETTER), F.length("term")), 6)
     marking = totals.where((strength > 0) & (F.col("texts") > 1.5) & (evidence > math.log(tested)))
-    strongest = marking.orderBy(-strength, "term").limit(max_terms)
-    return [row.term for row in strongest.collect()]
+    return [term for _, term in sorted(marking.select(-strength, "term").collect())]
 
 
 def _words(texts: pa.Array) -> Tokens:
@@ -136,7 +134,7 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for form in _forms(vocabulary) if len(codes) else ():
                 terms = form.dictionary_encode(null_encoding="encode")
                 users, used, repeats = count_pairs(owners, terms.indices.to_numpy()[codes])
-                uses = np.minimum(repeats, _USES_PER_TEXT)
+                uses = 1 + np.log(repeats)
                 sums = [np.bincount(used, v) for v in (uses * chances[users], uses, chances[users])]
                 names = ["term", "inside", "uses", "texts"]
                 yield pa.record_batch([terms.dictionary, *sums], names).drop_null()

@@ -4,8 +4,8 @@
    mined from the corpus's own vocabulary.
 2. Spark counts the patterns of votes over the whole corpus. From these counts a generative label
    model estimates the voters' accuracies and correlations.
-3. A logistic regression is trained on that model's posterior labels. It sees terms, not votes, so
-   it also picks up terms that keep company with the voters' but that no voter knows.
+3. A logistic regression is trained on that model's posterior labels. It sees terms and matches of
+   the patterns, not votes, so it also picks up terms that keep their company but no voter knows.
 
 Fitting reads the corpus through the voters once, and scoring is one more pass without a shuffle.
 """
@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graincast.errors import InputError
 from graincast.llm.batches import group_into_lists, map_texts, readable
 from graincast.llm.label_model import LabelModel, fit_label_model
 from graincast.llm.terms import find_terms, marking_terms, one_per_wording
@@ -29,6 +30,8 @@ from graincast.llm.voters import LEXICONS, PATTERNS, Voters
 from graincast.sources.literals import literal_table
 from graincast.sources.scratch import materialize
 
+# The label model is fitted on one row per distinct set of votes and label. More are an error.
+MAX_VOTE_SETS = 2**22
 # Mined terms are dealt to this many voters, so that these can check each other.
 _MINED_VOTERS = 6
 # A term's feature is the root of its uses per this many words, in a text padded by as many.
@@ -40,27 +43,33 @@ _NO_VOTES, _OVERRULED, _LIKELY_TOXIC, _KNOWN_CLEAN, _KNOWN_TOXIC = range(5)
 
 
 @dataclass(frozen=True)
-class TermFeatures:
-    """A sparse feature per term, then two that pool the first ``listed`` terms: the voters' own."""
+class TextFeatures:
+    """A sparse feature per term, two per pattern, and two that pool all signs the voters know.
+
+    ``terms`` begins with the voters' own. A pattern is pooled with those if it ``is_trusted``, so
+    one that never matched in training still counts for what an average listed term does.
+    """
 
     terms: list[str]
-    listed: int
+    voters: Voters
+    is_trusted: np.ndarray
 
     def __len__(self) -> int:
-        return len(self.terms) + 2
+        return len(self.terms) + 2 * (len(self.is_trusted) + 1)
 
     def entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, feature and value of each non-zero entry, in order of text."""
-        hits = find_terms(texts, self.terms)
+        hits, matches = find_terms(texts, self.terms), self.voters.pattern_matches(texts)
         scales = _RATE_WORDS / (hits.words_per_text + _RATE_WORDS)
         owners, terms, uses = hits.uses()
-        pooled = hits.count(np.arange(len(self.terms)) < self.listed)
-        users = np.flatnonzero(pooled)
-
-        rows = np.r_[owners, users, users]
-        features = np.r_[terms, np.repeat([len(self) - 2, len(self) - 1], len(users))]
-        rates = np.sqrt(np.r_[uses * scales[owners], (pooled * scales)[users]])
-        values = np.r_[rates, pooled[users] > 1]
+        listed = hits.count(np.arange(len(self.terms)) < len(self.voters.terms))
+        pooled = listed + matches[:, self.is_trusted].sum(axis=1)
+        rates = np.sqrt(np.column_stack([matches, pooled]) * scales[:, None])
+        signs = np.column_stack([rates, matches > 0, pooled > 1])
+        users, kinds = np.nonzero(signs)
+
+        rows, features = np.r_[owners, users], np.r_[terms, len(self.terms) + kinds]
+        values = np.r_[np.sqrt(uses * scales[owners]), signs[users, kinds]]
         order = np.argsort(rows, kind="stable")
         return rows[order], features[order], values[order]
 
@@ -77,7 +86,7 @@ class ToxicityClassifier:
 
     voters: Voters
     label_model: LabelModel
-    features: TermFeatures
+    features: TextFeatures
     weights: np.ndarray
     bias: float
 
@@ -105,20 +114,22 @@ def fit_toxicity_classifier(
     lexicons: Mapping[str, Sequence[str]] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     sample_per_class: int = 4000,
-    max_terms: int = 2000,
 ) -> ToxicityClassifier:
     """Learn from ``docs`` and, if given, seed ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
 
     Votes are counted over all documents. Mining lexicons and training the classifier each use at
-    most ``sample_per_class`` documents of a class, and each find at most ``max_terms`` terms.
+    most ``sample_per_class`` documents of a class, and each keep every term that marks them.
 
     A null text is empty. Null ids and labels teach nothing, and a repeated id is sampled once.
     Either table may be empty. Where nothing looks toxic, every text scores below one half.
+
+    Raises:
+        InputError: If the corpus has more than ``MAX_VOTE_SETS`` distinct sets of votes.
     """
     if labels is None:
         labels = docs.select("doc_id", F.lit(0).alias("toxic")).where("false")
     seeds = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("label"))
-    mined = _mine_lexicons(docs, seeds, sample_per_class, max_terms)
+    mined = _mine_lexicons(docs, seeds, sample_per_class)
     voters = Voters({**lexicons, **mined}, patterns)
 
     ballot = map_texts("text", lambda texts: pa.array(voters.vote(texts)), "bigint")
@@ -133,14 +144,12 @@ def fit_toxicity_classifier(
     known = F.when(stratum == _KNOWN_TOXIC, 1.0).when(stratum == _KNOWN_CLEAN, 0.0)
     chance = F.coalesce(known, map_texts("text", posterior, "double"))
     sample = materialize(sample.withColumnRenamed("value", "text").withColumn("chance", chance))
-    discovered = marking_terms(one_per_wording(sample), max_terms)
-    features = TermFeatures(list(dict.fromkeys(voters.terms + discovered)), len(voters.terms))
+    terms = list(dict.fromkeys(voters.terms + marking_terms(one_per_wording(sample))))
+    features = TextFeatures(terms, voters, label_model.accuracies[voters.pattern_voters] >= 0.5)
     return ToxicityClassifier(voters, label_model, features, *_fit_logistic(sample, features))
 
 
-def _mine_lexicons(
-    docs: DataFrame, seeds: DataFrame, per_class: int, max_terms: int
-) -> dict[str, list[str]]:
+def _mine_lexicons(docs: DataFrame, seeds: DataFrame, per_class: int) -> dict[str, list[str]]:
     """Lexicons of the marking terms that are among the two strongest of several toxic seeds.
 
     A harmless word that merely occurs beside stronger terms is thereby explained away.
@@ -148,7 +157,7 @@ def _mine_lexicons(
     sample = labelled_sample(docs, seeds, readable("text"), per_class)
     examples = sample.select("value", F.col("label").cast("double")).toDF("text", "chance")
     examples = materialize(one_per_wording(examples))
-    terms = marking_terms(examples, max_terms)
+    terms = marking_terms(examples)
 
     def terms_used(texts: pa.Array) -> pa.Array:
         owners, places, _ = find_terms(texts, terms).uses()
@@ -163,7 +172,9 @@ def _mine_lexicons(
 
 def _weigh_votes(ballots: DataFrame, voters: Voters) -> tuple[LabelModel, DataFrame]:
     """The label model, and each document's ``doc_id`` with its stratum as ``label``."""
-    tally = ballots.groupBy("votes", "label").count().toArrow()
+    tally = ballots.groupBy("votes", "label").count().limit(MAX_VOTE_SETS + 1).toArrow()
+    if len(tally) > MAX_VOTE_SETS:
+        raise InputError(f"The voters combine in over {MAX_VOTE_SETS} ways. Merge some of them.")
     tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes, known = tally["votes"].to_numpy(), tally["label"].cast(pa.float64()).to_numpy()
     model = fit_label_model(voters.unpack(votes), tally["count"].to_numpy(), known)
@@ -182,7 +193,7 @@ def _weigh_votes(ballots: DataFrame, voters: Voters) -> tuple[LabelModel, DataFr
     return model, ballots.join(chances, "votes").select("doc_id", stratum.alias("label"))
 
 
-def _fit_logistic(sample: DataFrame, features: TermFeatures) -> tuple[np.ndarray, float]:
+def _fit_logistic(sample: DataFrame, features: TextFeatures) -> tuple[np.ndarray, float]:
     """Weights of at least 0 and a bias for soft labels, by accelerated projected descent."""
     entries = map_texts("text", features.as_lists, "array<struct<feature: bigint, value: double>>")
     table = sample.select("label", "rank", "weight", "chance", entries.alias("entries")).toArrow()

@@ -40,8 +40,8 @@ PATTERNS = {
 
 # The share of a text's words that must be listed for the "dense" voter to fire.
 DENSE_SHARE = 0.005
-# Patterns of votes are counted in one table, which this keeps to about a million rows at worst.
-MAX_VOTERS = 20
+# A text's votes are the bits of one positive 64-bit number.
+MAX_VOTERS = 63
 
 
 class Voters:
@@ -54,6 +54,15 @@ class Voters:
         self.terms = sorted({term for terms in lexicons.values() for term in terms})
         self._members = [np.isin(self.terms, list(terms)) for terms in lexicons.values()]
         self._patterns = list(patterns.values())
+        self.pattern_voters = slice(len(lexicons), len(lexicons) + len(patterns))
+
+    def pattern_matches(self, texts: pa.Array) -> np.ndarray:
+        """How often each pattern, one per column, matches in each text."""
+        matches = np.zeros((len(texts), len(self._patterns)), np.int64)
+        for column, pattern in enumerate(self._patterns):
+            matched = pc.indices_nonzero(pc.match_substring_regex(texts, pattern))
+            matches[matched, column] = pc.count_substring_regex(texts.take(matched), pattern)
+        return matches
 
     def vote(self, texts: pa.Array) -> np.ndarray:
         """Per text, the set of voters that fire. Bit ``j`` stands for ``names[j]``."""
@@ -61,7 +70,7 @@ class Voters:
         listed = hits.count(np.ones(len(self.terms), bool))
         votes = [
             *(hits.count(members) > 0 for members in self._members),
-            *(pc.match_substring_regex(texts, pattern) for pattern in self._patterns),
+            *(self.pattern_matches(texts) > 0).T,
             listed > 1,
             listed > DENSE_SHARE * hits.words_per_text,
         ]

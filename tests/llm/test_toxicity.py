@@ -1,12 +1,17 @@
 """Weak supervision. The abusive texts, and the slurs in them, are made up for these tests."""
 
+import math
 import random
+import re
+from fnmatch import fnmatchcase
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from graincast.llm.label_model import fit_label_model
+from graincast.llm.terms import marking_terms
 from graincast.llm.toxicity import fit_toxicity_classifier
 from graincast.llm.voters import LEXICONS, PATTERNS, Voters
 from graincast.sources.literals import literal_table
@@ -55,6 +60,52 @@ def test_without_labels_the_classifier_outgrows_its_voters(spark, rng):
     assert "zgruxa" in set(classifier.features.terms) - set(classifier.voters.terms)
 
 
+def test_abuse_that_only_patterns_mark_is_learned(spark, rng):
+    def masked_or_shouted(count):
+        words = [word for word in corpus.prose(rng, 9 * count).split() if word.isalpha()]
+        shouts = [f"{a} {b}!!".upper() for a, b in pairwise(words) if min(len(a), len(b)) > 2]
+        return [f"{word[0]}**{word[-3:]}" for word in words[:count]] + shouts[:count]
+
+    def decoyed(rows):
+        return [(n, f"{' '.join('abdefijklmnoprstuv')} {text}") for n, text in rows]
+
+    docs = corpus.documents(spark, decoyed(examples(rng, 500, masked_or_shouted(500))))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic")
+    classifier = fit_toxicity_classifier(docs, labels)
+    assert accuracy(spark, classifier, decoyed(examples(rng, 500, masked_or_shouted(500)))) >= 0.99
+
+
+def test_a_pattern_unseen_in_training_counts_like_the_listed_terms(spark, seeded):
+    docs = corpus.documents(spark, [(1, "Nobody likes you. Drop dead. I will find you.")])
+    assert seeded.drop_toxic(docs).isEmpty()
+
+
+def test_every_marking_term_is_kept_however_many_there_are(spark):
+    slurs = [f"{number:04}" for number in range(2500)]
+    rows = [(" ".join(slurs), 1.0), ("fine " * 10, 0.0)] * 12
+    rows += [(" ".join(f"w{number:04}" for number in range(2500)), 0.0)] * 40
+    terms = marking_terms(literal_table(spark, rows, "text string, chance double"))
+    assert set(slurs) <= set(terms)
+
+
+def test_scores_equal_counting_each_term_and_pattern_by_hand(spark, seeded, rng):
+    terms, listed = seeded.features.terms, len(seeded.voters.terms)
+
+    def score(text):
+        words = re.findall("[a-z0-9]+", text.lower())
+        fitting = ([n for n, term in enumerate(terms) if fnmatchcase(word, term)] for word in words)
+        uses = np.bincount([own[0] for own in fitting if own], minlength=len(terms))
+        matches = np.array([len(re.findall(pattern, text)) for pattern in PATTERNS.values()])
+        pooled = uses[:listed].sum() + matches @ seeded.features.is_trusted
+        rates = np.sqrt(np.r_[uses, matches, pooled] * 100 / (len(words) + 100))
+        margin = seeded.bias + seeded.weights @ np.r_[rates, matches > 0, pooled > 1]
+        return 1 / (1 + math.exp(-margin))
+
+    rows = examples(rng, 100, [*LISTED, *INVENTED, "f**k", "GO AWAY!!"])
+    scored = corpus.documents(spark, rows).select("doc_id", seeded.score())
+    assert_same_rows(scored, [(doc_id, score(text)) for doc_id, text in rows])
+
+
 def test_odd_rows_stay_and_abuse_far_into_a_text_is_found(spark, seeded, rng):
     clean = corpus.odd_rows(rng)
     abusive = (1, " ".join([corpus.prose(rng, 30_000), *INVENTED * 150]))
