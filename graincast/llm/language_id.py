@@ -51,25 +51,23 @@ LONGEST_NGRAM = 3
 FEATURE_BITS = 12
 FEATURES = 2**FEATURE_BITS
 
+_OVERHANG = LONGEST_NGRAM - 1
+_BYTES_AT_ONCE = 2**18
 # Knuth's multiplicative hashing constant: 2**32 divided by the golden ratio.
 _HASH_MULTIPLIER = np.uint32(2654435761)
 
 
 def ngram_features(texts: pa.Array) -> np.ndarray:
     """Per text, the square roots of its n-gram frequencies, which form a vector of length 1."""
-    padded = pc.binary_join_element_wise(" ", plain_words(texts), " " * (LONGEST_NGRAM - 1), "")
+    padded = pc.binary_join_element_wise(" ", plain_words(texts), " " * _OVERHANG, "")
     content, offsets = utf8_bytes(padded)
-    positions = len(content) - (LONGEST_NGRAM - 1)
-    hashed = np.empty((LONGEST_NGRAM, positions), np.uint16)
-    ngrams = np.zeros(positions, np.uint32)
-    for extra in range(LONGEST_NGRAM):
-        ngrams = ngrams << 8 | content[extra : extra + positions]
-        hashed[extra] = ngrams * _HASH_MULTIPLIER >> 32 - FEATURE_BITS
-
-    counts = np.empty((len(texts), FEATURES), np.float32)
-    for row, (start, stop) in enumerate(pairwise(offsets)):
-        own = hashed[:, start : stop - (LONGEST_NGRAM - 1)]
-        counts[row] = np.bincount(own.ravel(), minlength=FEATURES)
+    counts = np.zeros((len(texts), FEATURES), np.float32)
+    for first in range(0, len(content) - _OVERHANG, _BYTES_AT_ONCE):
+        hashed = _hash_ngrams(content[first : first + _BYTES_AT_ONCE + _OVERHANG])
+        for row, (start, stop) in enumerate(pairwise((offsets - first).tolist())):
+            own = hashed[:, max(start, 0) : max(stop - _OVERHANG, 0)]
+            if own.size:
+                counts[row] += np.bincount(own.ravel(), minlength=FEATURES)
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
 
 
@@ -161,6 +159,9 @@ def fit_language_identifier(
     A machine sees at most ``sample_per_class`` documents a side, chosen by a hash of ``doc_id``,
     and a family's side is shared evenly by its languages. Rows with a null id or language, or
     without a letter, teach nothing, and a repeated id counts once. The table may be empty.
+
+    Raises:
+        InputError: If there are more than ``training.MAX_CLASSES`` languages.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample = labelled_sample(docs, labels, _training_features(), sample_per_class)
@@ -185,6 +186,17 @@ def fit_language_identifier(
     return LanguageIdentifier(between, {name: next_tournament(relatives[name]) for name in names})
 
 
+def _hash_ngrams(content: np.ndarray) -> np.ndarray:
+    """The feature of the n-gram of each length, by row, from every byte but the last few on."""
+    positions = len(content) - _OVERHANG
+    hashed = np.empty((LONGEST_NGRAM, positions), np.uint16)
+    ngrams = np.zeros(positions, np.uint32)
+    for extra in range(LONGEST_NGRAM):
+        ngrams = ngrams << 8 | content[extra : extra + positions]
+        hashed[extra] = ngrams * _HASH_MULTIPLIER >> 32 - FEATURE_BITS
+    return hashed
+
+
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
 
