@@ -34,6 +34,7 @@ from graincast.llm.frames import array_literal, broadcast_if_few
 from graincast.sources.scratch import materialize
 
 _PAIRS_AT_ONCE = 2**20
+_COPIES_PER_TASK = 2**24
 # Shuffling and sorting one copy of a fingerprint costs about as much as this many comparisons.
 _COMPARISONS_PER_COPY = 100
 
@@ -123,14 +124,18 @@ def link_fingerprints(
     ``fingerprints`` should be a stored table. ``blocks``, by default :func:`cheapest_blocks`, and
     ``tile_size`` change the cost but not what is connected.
     """
-    blocks = blocks or cheapest_blocks(max_distance, fingerprints.count())
-    fingerprint = F.col("fingerprint")
+    count, fingerprint = fingerprints.count(), F.col("fingerprint")
+    cover = cover_bits(max_distance, blocks or cheapest_blocks(max_distance, count))
     ways, parts = [], []
-    for block in cover_bits(max_distance, blocks):
+    for block in cover:
         word, coset = fingerprint.bitwiseAND(_mask(block.checks())), block.syndrome(fingerprint)
         parts.append(F.struct(word.alias("word"), (coset + len(ways)).alias("coset")))
         ways += block.ways_to_anchors()
-    words = fingerprints.select("fingerprint", F.inline(F.array(*parts)))
+    # A few bytes of input become many copies, so tasks are sized by what they will write.
+    tasks = math.ceil(count * sum(block.copies for block in cover) / _COPIES_PER_TASK)
+    tasks = max(tasks, fingerprints.sparkSession.sparkContext.defaultParallelism)
+    spread = fingerprints.repartition(tasks, "fingerprint")
+    words = spread.select("fingerprint", F.inline(F.array(*parts)))
 
     def to_anchors(rows: DataFrame, payload: str) -> DataFrame:
         flips = F.posexplode(array_literal(ways, "array<bigint>")[F.col("coset")])
