@@ -3,8 +3,6 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder with
 the labels and the benchmark. Its result is written to the cluster's shared folder and read back, so
 no stage is ever computed twice and a lost executor costs only the tasks that it was running.
-
-The operators' docstrings say what becomes of nulls, repeats, long texts and empty tables.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from graincast.llm.decontamination import drop_contaminated
 from graincast.llm.mixing import mix_sources, repetition_rates
 from graincast.llm.near_dedup import SimHash, drop_near_copies
 from graincast.llm.queries import SHARDS, TOXIC_FROM, read_table, toxicity_classifier
-from graincast.llm.sharding import shard_documents, text_shape, write_shards
+from graincast.llm.sharding import shard_in_order, write_shards
 from graincast.session import start_session
 from graincast.sources.filesystem import Location, join_path
 from graincast.sources.publishing import is_published, publish_table
@@ -27,29 +25,49 @@ from graincast.sources.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier learned from the folder rejects. Null and empty texts stay."""
+    """Drop what the classifier learned from the folder rejects.
+
+    Long texts are scored whole, null and empty ones stay, and repeated rows fare alike. All columns
+    pass unchanged, whatever their names or nulls, and an empty table stays empty.
+    """
     return toxicity_classifier(spark, sf_dir).drop_toxic(docs, TOXIC_FROM)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group. Texts without words are one group."""
+    """Keep one row of each group: that with the smallest id, and a null id only if all are null.
+
+    Long texts are read whole, those without words are one group, and a repeated row stays once. All
+    columns pass unchanged, whatever their names or nulls, and an empty table stays empty.
+    """
     return drop_near_copies(docs, SimHash(shingle_words=4, max_distance=4))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the benchmark. Null and empty texts stay."""
+    """Drop the documents that quote an item of the benchmark, however short it is.
+
+    Long texts are searched whole, null and empty ones stay, and repeated rows fare alike. All
+    columns pass unchanged, whatever their names or nulls, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh each source, null included, by the root of its bytes. Repeats are identical rows."""
+    """Weigh each source, null included, by the root of its bytes, and shuffle all copies.
+
+    Copies are identical rows, and repeated rows get equally many. Null, empty and long texts pass
+    whole, as do all other columns, whatever their names. An empty table stays empty.
+    """
     packed = docs.select("doc_id", "text", "source", F.struct("*").alias("whole"))
     return mix_sources(packed, repetition_rates(docs)).select("whole.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's shard and slot. Shards ignore the source, so each holds the whole mixture."""
-    return shard_documents(docs, text_shape(), shards=SHARDS)
+    """Cut the shuffled order into shards of equal bytes, so that each holds the whole mixture.
+
+    Every row gets a slot of its own, also a repeated one or one whose text is null, empty or long.
+    Columns named ``shard`` and ``slot`` are replaced and all others stay. No rows give no shards.
+    """
+    return shard_in_order(docs, shards=SHARDS)
 
 
 STAGES = [
