@@ -113,7 +113,8 @@ def mine_hard_negatives(
 
 def _quantise(embeddings: DataFrame, is_anchor: Column, scale: float) -> DataFrame:
     """One row per usable id, with its label, integer ``vector`` and ``squared_norm``."""
-    given = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>"), is_anchor)
+    vector = F.col("embedding").cast("array<double>")
+    given = embeddings.select("vec_id", "label", vector, is_anchor)
     is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     usable = given.toDF("vec_id", "label", "vector", "is_anchor").where(is_finite)
     integers = F.transform("vector", lambda x: F.floor(x * scale)).alias("vector")
@@ -182,9 +183,9 @@ def _as_points(anchors: pa.Table, candidates: pa.Table) -> list[Points]:
     lengths = [pc.list_value_length(side["vector"]).to_numpy() for side in sides]
     width = max(side.max(initial=0) for side in lengths)
     points = []
-    for side, own_lengths in zip(sides, lengths, strict=True):
+    for side, own in zip(sides, lengths, strict=True):
         vectors = np.zeros((len(side), width), np.int64)
-        vectors[np.arange(width) < own_lengths[:, None]] = pc.list_flatten(side["vector"]).to_numpy()
+        vectors[np.arange(width) < own[:, None]] = pc.list_flatten(side["vector"]).to_numpy()
         points.append(Points(vectors, pc.index_in(side["label"], labels).fill_null(-1).to_numpy()))
     return points
 

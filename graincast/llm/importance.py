@@ -123,7 +123,7 @@ class Draw:
 def fit_importance_model(
     docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams()
 ) -> ImportanceModel:
-    """Compare every ``text`` of both tables. Each bucket counts one more, so either may be empty."""
+    """Compare every ``text`` of both tables. Buckets count from 1, so either may be empty."""
     have, want = features.count(docs), features.count(target)
     all_have, all_want = (float(counts.total() + features.buckets) for counts in (have, want))
     ratios = (

@@ -96,7 +96,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     ``shuffle_key``, which replace any of the same name. It is sorted by that key across partitions.
 
     Texts pass through whole, also null, empty and long ones. Rows with the same id draw the same
-    count, rows without an id draw by their text, and an empty table gives an empty mixture.
+    count and keys, so their copies tie and lie side by side. Rows without an id draw by their text,
+    and an empty table gives an empty mixture.
     """
     source, rate, run = (spare_name(docs, stem) for stem in ("source", "rate", "run"))
     wanted = materialize(rates.where("rate > 0").select("source", "rate").toDF(source, rate))

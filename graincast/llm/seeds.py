@@ -75,7 +75,7 @@ class Winnower:
     def extend(
         self, cells: np.ndarray, owners: np.ndarray, leads: np.ndarray, contexts: pa.Array
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Which windows of each context repeat one of a smaller owner in its cell, and which do not.
+        """The windows of each context that a smaller owner in its cell has too, and the others.
 
         Context ``i`` has ``leads[i]`` words before its seed. In both results, column ``j`` is the
         window that starts ``reach - j`` words before the seed, if the context has it.

@@ -17,8 +17,9 @@ from tests.support.tables import assert_same_rows
 
 
 def mined(spark, rows, mining=Mining(), schema="vec_id bigint, embedding array<double>, label int"):
-    table = with_clashing_columns(literal_table(spark, rows, schema).withColumn("own", F.col("label")))
-    table = table.withColumns({"label": F.col("own"), "vector": F.lit(0), "block": F.lit(0)})
+    table = literal_table(spark, rows, schema).withColumn("own", F.col("label"))
+    more = {"label": F.col("own"), "vector": F.lit(0), "block": F.lit(0)}
+    table = with_clashing_columns(table).withColumns(more)
     return mine_hard_negatives(table, F.col("vec_id").cast("long") % 5 == 0, mining)
 
 
@@ -86,7 +87,8 @@ def test_ties_zero_and_negative_scores_and_odd_rows(spark, rng):
     rows = [(n, coarse(), rng.choice([0, 0, 0, 1, n // 4])) for n in range(120)]
     broken = [None, [1.0, None], [math.nan], [math.inf, 0.0], [-math.inf]]
     rows += [(200 + 5 * n, vector, 0) for n, vector in enumerate(broken)]
-    rows += [(300, coarse(), None), (None, coarse(), 1), rows[5], (10, coarse(), 0), (305, [1.0], 99)]
+    rows += [(300, coarse(), None), (None, coarse(), 1)]
+    rows += [rows[5], (10, coarse(), 0), (305, [1.0], 99)]
     assert_same_rows(mined(spark, rows, Mining(block_values=9)), triplets_by_brute_force(rows))
 
 

@@ -6,6 +6,7 @@ from itertools import count
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from graincast.errors import InputError
@@ -63,6 +64,26 @@ def test_the_mixture_has_the_shares_and_one_order_on_any_partitions(sources, con
     assert mix_sources(sources.repartition(4), rates).collect() == rows
 
 
+def test_copies_and_their_order_equal_drawing_them_one_by_one(spark):
+    def draw(*numbers):
+        code = 42
+        for number in (np.int32(0), *numbers):
+            code = xxhash.xxh64_intdigest(number.tobytes(), code)
+        return (code >> 11) / 2**53
+
+    rates = {"thin": 0.4, "thick": 3.0, "tiny": 150.0}
+    rows = [(n, "text", "en", "thin" if n % 3 else "thick") for n in range(200)]
+    rows += [(-1, "text", "en", "tiny"), rows[3]]
+    expected = sorted(
+        (draw(np.int64(doc_id), np.int64(copy_no)), doc_id, copy_no)
+        for doc_id, *_, source in rows
+        for copy_no in range(quantile_by_summing(rates[source], draw(np.int64(doc_id))))
+    )
+    table = literal_table(spark, rates.items(), "source string, rate double")
+    mixed = mix_sources(corpus.documents(spark, rows), table)
+    assert mixed.select("shuffle_key", "doc_id", "copy_no").collect() == expected
+
+
 def test_odd_rows_pass_through_whole(spark, rng):
     rows = corpus.odd_rows(rng)
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))

@@ -50,6 +50,24 @@ def test_statistics_of_a_worked_text():
     assert not any(values[0] for values in found.values())
 
 
+def test_the_histograms_find_the_split_that_trying_every_one_finds():
+    chance = np.random.default_rng(4)
+    for _ in range(20):
+        rows, labels = chance.integers(8, size=(400, 4)), chance.integers(2, size=400)
+        weights = chance.uniform(0.5, 1.5, 400)
+        forest = fit_forest(rows.astype(float), labels, weights, Boosting(trees=1, depth=1))
+        start, masses = 1 / (1 + np.exp(-forest.base_margin)), weights / weights.mean()
+        slopes, curvatures = masses * (start - labels), masses * start * (1 - start)
+        gains = {
+            (feature, value + 0.5): sum(
+                slopes[side].sum() ** 2 / (curvatures[side].sum() + 1)
+                for side in (rows[:, feature] <= value, rows[:, feature] > value)
+            )
+            for feature, value in np.ndindex(4, 7)
+        }
+        assert (forest.features[0, 0], forest.thresholds[0, 0]) == max(gains, key=gains.get)
+
+
 def test_flat_trees_learn_an_interaction_and_agree_with_walking_them():
     rows = np.random.default_rng(0).random((3000, 3))
     labels = ((rows[:, 0] > 0.3) ^ (rows[:, 1] > 0.6)).astype(int)

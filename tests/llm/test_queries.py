@@ -1,12 +1,14 @@
 """The corpus queries on the sample folder, against their SQL or their held-out rows."""
 
 import zlib
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from graincast.llm import queries, statements
 from tests.llm.test_importance import ranks_by_brute_force
-from tests.support.tables import assert_same_rows
+from tests.support.tables import Tables, assert_same_rows
 
 
 def remainder(doc_id, folds):
@@ -18,10 +20,11 @@ def remainder(doc_id, folds):
     [
         (queries.url_verdicts, statements.URL_VERDICTS_SQL),
         (queries.exact_copy_groups, statements.EXACT_COPY_GROUPS_SQL),
+        (queries.conversation_digests, statements.CONVERSATION_DIGESTS_SQL),
         (queries.repeated_passages, statements.REPEATED_PASSAGES_SQL),
         (queries.training_triplets, statements.TRAINING_TRIPLETS_SQL),
     ],
-    ids=["urls", "copies", "passages", "triplets"],
+    ids=["urls", "copies", "chats", "passages", "triplets"],
 )
 def test_a_query_equals_its_statement(spark, sample, run, sql):
     assert_same_rows(run(spark, sample.folder), sample.sql(sql))
@@ -39,13 +42,27 @@ def test_verbatim_quotations_are_the_leaks_at_distance_zero(spark, sample):
     assert_same_rows(found.where("contaminated").select("doc_id"), sample.sql(sql))
 
 
-def test_held_out_languages(spark, sample):
+def test_held_out_languages_are_predicted_and_never_read(spark, sample, tmp_path):
     truth = dict(sample.sql("SELECT doc_id, lang FROM documents"))
     rows = queries.document_languages(spark, sample.folder).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: remainder(n, 4) == 2 for n in truth}
     right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert sum(right) >= 0.95 * len(right)
 
+    misleading = F.expr("IF(crc32(string(doc_id)) % 4 = 2, 'xx', lang)")
+    docs = queries.read_table(spark, sample.folder, "documents").withColumn("lang", misleading)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(queries.document_languages(spark, str(tmp_path)), rows)
+
+
+def test_held_out_toxic_texts_are_found_with_few_false_alarms(spark, sample):
+    larger = Tables(sample.path.parent / "sf0.1")
+    toxic = dict(larger.sql("SELECT doc_id, toxic FROM labels"))
+    rows = queries.toxicity_scores(spark, larger.folder).where("held_out").collect()
+    outcomes = Counter((toxic.get(row.doc_id), row.predicted) for row in rows)
+    assert outcomes[1, 1] > 50
+    assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[1, 1] >= 19 * outcomes[0, 1]
+
 
 @pytest.mark.parametrize(
     ("run", "label", "folds", "fold"),

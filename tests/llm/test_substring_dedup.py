@@ -110,7 +110,8 @@ def test_a_repeat_is_maximal_and_the_rest_stays_as_written(spark, rng):
     found = find_repeats(documents(spark, rows)).select("row.doc_id", "start", "length")
     assert_same_rows(found, [(2, 1, 130), (5, 0, 50)])
     expected = dict(rows) | {2: f" Één\n\ntwo  {short} {word}2", 5: "end"}
-    assert dict(remove_repeats(documents(spark, rows)).select("doc_id", "text").collect()) == expected
+    cut = remove_repeats(documents(spark, rows))
+    assert dict(cut.select("doc_id", "text").collect()) == expected
 
 
 def test_odd_rows_and_a_very_long_copy(spark, rng):
