@@ -131,7 +131,7 @@ def typed_records(records: DataFrame) -> DataFrame:
 def rejects(records: DataFrame) -> DataFrame:
     """One row per rejected file, and per faulty record of a loaded file, with the reason.
 
-    A valid record whose quoted lines look like records is loaded, and listed as ``suspect_quoting``.
+    A valid record whose quoted lines look like records loads, and is listed as ``suspect_quoting``.
     """
     files = records.where("status != 'loaded' AND coalesce(record_no, 1) = 1")
     flagged = records.where("status = 'loaded' AND flagged IS NOT NULL")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,9 +80,8 @@ def run_forecast(
         NotEnoughDataError: If there is no proxy row, training row or week left to forecast.
     """
     feeds, template = _open_inputs(spark, proxy, target, counties, template, settings)
-    submission = feeds.with_checked_history(
-        lambda history: _fit_and_fill(history, template, settings), output_dir, settings.strict_dates
-    )
+    work = partial(_fit_and_fill, template=template, settings=settings)
+    submission = feeds.with_checked_history(work, output_dir, settings.strict_dates)
     return _publish(submission, output_dir, settings)
 
 

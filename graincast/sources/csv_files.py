@@ -230,7 +230,7 @@ class CsvFiles:
 
     @cached_property
     def _records(self) -> list[tuple[Row, DataFrame]]:
-        """Each layout with its records. The usual one is all the rest, so its files need no list."""
+        """Each layout with its records. The usual one is all the rest, and needs no file list."""
         usual = max(self._layouts, key=lambda layout: layout.n_files)
         paths = {}
         if len(self._layouts) > 1:

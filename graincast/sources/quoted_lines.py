@@ -25,7 +25,7 @@ _OUTSIDE, _INSIDE = 0, 1
 
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Turn lines, as ``_metadata``, ``_position`` and ``record``, into data records of that form."""
+    """Turn lines, as ``_metadata``, ``_position`` and ``record``, into data records alike."""
     traced = materialize(_trace_splits(lines))
     placed = traced.join(materialize(_chain_splits(traced)), _SPLIT)
     starts, ends, ended = (F.col(name)[F.col("reading")] for name in ("starts", "ends", "ended"))
