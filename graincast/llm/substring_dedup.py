@@ -97,7 +97,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
         "text": F.coalesce(shortened, "text"),
         "repeats": F.coalesce(listed, F.array().cast(_SPANS)),
     }
-    return docs.join(lists, row_key() == F.col(key), "left").withColumns(changes).drop(key, listed)
+    joined = docs.join(_as_lookup(lists), row_key() == F.col(key), "left")
+    return joined.withColumns(changes).drop(key, listed)
 
 
 def word_digest(text: Column | str = "text") -> Column:
@@ -148,7 +149,7 @@ def _with_shared_anchors(passages: DataFrame, winnower: Winnower, tile_size: int
     lists = met.where("is_shared").groupBy("passage")
     lists = materialize(lists.agg(F.collect_set(F.array("anchor", "tiles")).alias("shared")))
     touched = keyed.join(broadcast_if_few(lists.select("passage")), "passage", "left_semi")
-    return touched.join(lists, "passage").drop("passage")
+    return touched.join(_as_lookup(lists), "passage").drop("passage")
 
 
 def _cut_seeds(passages: DataFrame, winnower: Winnower) -> DataFrame:
@@ -182,7 +183,7 @@ def _cut_seeds(passages: DataFrame, winnower: Winnower) -> DataFrame:
 
 
 def _extend(seeds: DataFrame, winnower: Winnower) -> DataFrame:
-    """Runs of windows, as ``starts`` and ``length``: repeats, and unsettled ones with a ``text``."""
+    """Runs of windows, as ``starts`` and ``length``: repeats, or unsettled with a ``text``."""
 
     def runs_of(windows: np.ndarray, rows: pa.RecordBatch, contexts: pa.Array) -> pa.RecordBatch:
         steps = np.diff(windows.astype(np.int8), prepend=0, append=0)
@@ -239,5 +240,10 @@ def _cut(text: bytes, repeats: list[dict[str, int]]) -> bytes:
     return b"".join([*kept, text[resume:]])
 
 
+def _as_lookup(lists: DataFrame) -> DataFrame:
+    """Lists grow with the corpus and are never broadcast. Hashing them spares sorting the texts."""
+    return lists.hint("shuffle_hash")
+
+
 def _schema(kept: DataFrame, added: str) -> StructType:
     return StructType([*kept.schema, *StructType.fromDDL(added)])
