@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graincast.llm.batches import map_texts
+from graincast.llm.batches import as_bytes, map_texts
 from graincast.llm.digest_index import DigestIndex
 from graincast.llm.frames import broadcast_if_few, join_on_key, keep_one_per_group, look_up, row_key
 from graincast.sources.scratch import materialize, materialize_measured
@@ -80,10 +80,10 @@ def _find_groups(docs: DataFrame, index: DigestIndex | None) -> tuple[DataFrame,
 
 
 def _sha256() -> Column:
-    """Arrow lower-cases A to Z alone several times as fast as Spark's ``translate`` does."""
+    """In Arrow, because Spark's ``translate`` makes the same three times as slow."""
 
     def digest(texts: pa.Array) -> pa.Array:
-        contents = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
+        contents = as_bytes(pc.ascii_lower(texts))
         return pa.array([hashlib.sha256(content).digest() for content in contents], pa.binary())
 
     return map_texts("text", digest, "binary")

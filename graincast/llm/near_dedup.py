@@ -6,8 +6,9 @@ merged before any is replicated, so a huge group of copies costs as much as one
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graincast.llm.anchors import link_fingerprints
-from graincast.llm.batches import map_texts
+from graincast.llm.batches import as_bytes, map_texts, word_runs
 from graincast.llm.components import component_roots
 from graincast.llm.frames import keep_one_per_group, look_up, row_key
 from graincast.sources.scratch import materialize
@@ -46,11 +47,9 @@ class SimHash:
 
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
         majorities = np.zeros((len(texts), 64), bool)
-        for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
-            words = text.lower().split()
-            width = min(self.shingle_words, len(words))
-            runs = zip(*(islice(words, skip, None) for skip in range(width)), strict=False)
-            hashes = map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(self.seed))
+        for row, text in enumerate(as_bytes(texts)):
+            shingles = map(b" ".join, chain.from_iterable(self._shingles(text.lower())))
+            hashes = map(xxhash.xxh64_intdigest, shingles, repeat(self.seed))
             ones, total = np.zeros(64, np.int64), 0
             while len(part := np.fromiter(islice(hashes, _HASHES_AT_ONCE), "<u8")):
                 bits = np.unpackbits(part.view(np.uint8)).reshape(-1, 64)
@@ -59,6 +58,14 @@ class SimHash:
             majorities[row] = 2 * ones > total
         return pa.array(np.packbits(majorities).view("<i8"))
 
+    def _shingles(self, text: bytes) -> Iterator[Iterable[Sequence[bytes]]]:
+        """A text's shingles, a bounded number of words at a time."""
+        width, first, words = self.shingle_words, 0, []
+        for first, _, words in word_runs(text, overlap=width - 1):
+            yield zip(*(islice(words, skip, None) for skip in range(width)), strict=False)
+        if 0 < first + len(words) < width:
+            yield [words]
+
 
 def mark_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """For each row: doc_id, ``fingerprint`` in 16 hex digits, component_id and component_size.
