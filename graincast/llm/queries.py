@@ -19,7 +19,7 @@ from graincast.llm.mixing import mix_sources, repetition_rates
 from graincast.llm.near_dedup import mark_near_copies
 from graincast.llm.quality import fit_quality_classifier
 from graincast.llm.sharding import record_size, shard_documents, text_shape
-from graincast.llm.substring_dedup import remove_repeats, word_digest
+from graincast.llm.substring_dedup import remove_repeats, with_word_digest
 from graincast.llm.toxicity import ToxicityClassifier, fit_toxicity_classifier
 from graincast.llm.training import in_fold
 from graincast.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
@@ -134,11 +134,11 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the runs of 50 words that an earlier one has too."""
     cut = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     n_removed = F.aggregate("repeats.length", F.lit(0).cast("long"), lambda total, n: total + n)
-    return cut.select("doc_id", "repeats", word_digest().alias("kept")).select(
+    return with_word_digest(cut).select(
         "doc_id",
-        (F.col("kept.n_words") + n_removed).alias("n_words"),
+        (F.col("n_words") + n_removed).alias("n_words"),
         n_removed.alias("n_removed"),
-        F.col("kept.sha256").alias("kept_sha256"),
+        F.col("words_sha256").alias("kept_sha256"),
     )
 
 

@@ -15,17 +15,16 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graincast.llm.batches import as_bytes, map_texts, readable, slices, whole_cells, word_runs
-from graincast.llm.frames import broadcast_if_few, look_up, row_key, spare_name
+from graincast.llm.batches import as_bytes, readable, slices, whole_cells
+from graincast.llm.frames import broadcast_if_few, look_up, row_key, spare_name, text_bytes
 from graincast.llm.seeds import Winnower
 from graincast.operators.tables import stack
 from graincast.sources.scratch import materialize, materialize_measured
@@ -101,20 +100,16 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     return joined.withColumns(changes).drop(key, listed)
 
 
-def word_digest(text: Column | str = "text") -> Column:
-    """A text's ``n_words``, and the ``sha256`` in hex of its words joined by single spaces."""
-
-    def digest(content: bytes) -> dict:
-        n_words, hasher = 0, sha256()
-        for _, _, words in word_runs(content):
-            hasher.update(b" " * bool(n_words and words) + b" ".join(words))
-            n_words += len(words)
-        return {"n_words": n_words, "sha256": hasher.hexdigest()}
-
-    def digests(texts: pa.Array) -> pa.Array:
-        return pa.array([digest(content) for content in as_bytes(texts)])
-
-    return map_texts(text, digests, "struct<n_words: bigint, sha256: string>")
+def with_word_digest(docs: DataFrame) -> DataFrame:
+    """Add each text's ``n_words``, and the hex ``words_sha256`` of them joined by single spaces."""
+    joined = spare_name(docs, "words")
+    respaced = F.trim(F.regexp_replace(readable("text"), r"[\t-\r]\s*+| \s++", " "))
+    n_spaces = text_bytes(joined) - text_bytes(F.replace(joined, F.lit(" ")))
+    digest = {
+        "n_words": n_spaces + (F.col(joined) != "").cast("int"),
+        "words_sha256": F.sha2(joined, 256),
+    }
+    return docs.withColumn(joined, respaced).withColumns(digest).drop(joined)
 
 
 def _with_shared_anchors(passages: DataFrame, winnower: Winnower, tile_size: int) -> DataFrame:

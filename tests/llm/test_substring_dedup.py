@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from graincast.llm import substring_dedup
 from graincast.llm.seeds import Winnower
-from graincast.llm.substring_dedup import RepeatSearch, find_repeats, remove_repeats, word_digest
+from graincast.llm.substring_dedup import (
+    RepeatSearch,
+    find_repeats,
+    remove_repeats,
+    with_word_digest,
+)
 from tests.llm.corpus import (
     documents,
     keeps_clashing_columns,
@@ -132,6 +137,6 @@ def test_clashing_columns_null_texts_and_an_empty_table(spark, rng):
 
 def test_a_digest_ignores_the_kind_of_white_space_at_any_length(spark, rng):
     rows = [*odd_rows(rng), (1, "a" + " " * 400_000 + "b\n")]
-    found = documents(spark, rows).select(word_digest().alias("digest")).select("digest.*")
+    found = with_word_digest(documents(spark, rows)).select("n_words", "words_sha256")
     words = [words_of(text) for _, text in rows]
     assert_same_rows(found, [(len(some), sha256(b" ".join(some)).hexdigest()) for some in words])
