@@ -43,7 +43,7 @@ class RepeatSearch:
 
     min_words: int = 50
     seed_words: int = 16
-    tile_size: int = 4096
+    tile_size: int = 1024
 
     def __post_init__(self) -> None:
         if min(self.min_words, self.seed_words) < 1 or self.tile_size < 2:
