@@ -25,6 +25,7 @@ ARCHIVES = (".zip", ".xz", ".7z", ".rar", ".tar", ".tar.gz", ".tgz", ".gzip", ".
 # The kinds of file in a folder. A packed file is named as CSV, but cannot be read as it is.
 CSV, PACKED, PARQUET, OTHER = "csv", "packed", "parquet", "other"
 
+_PARQUET_MARK = b"PAR1"
 _CSV_GLOB = f"*.[cC][sS][vV]{{,{','.join(COMPRESSIONS)}}}"
 _CSV_NAME = rf"\.(?i:csv)({'|'.join(map(re.escape, COMPRESSIONS))})?$"
 _PACKED_NAME = rf"(?i)\.csv({'|'.join(map(re.escape, COMPRESSIONS + ARCHIVES))})$"
@@ -54,7 +55,7 @@ def file_inventory(spark: SparkSession, path: PathLike) -> DataFrame:
 def refuse_packed_files(spark: SparkSession, path: PathLike) -> None:
     """Raise :class:`InputError` if records would be missed because their file is packed."""
     if packed := file_inventory(spark, path).where(F.col("kind") == PACKED).first():
-        raise InputError(f"{packed.file} must be unpacked, or end in one of {COMPRESSIONS}.")
+        raise _packed_error(packed.file)
 
 
 def holds_csv(spark: SparkSession, path: PathLike) -> bool:
@@ -66,8 +67,10 @@ def holds_csv(spark: SparkSession, path: PathLike) -> bool:
     name = os.fspath(path).rstrip("/")
     if re.search(_CSV_NAME, name) or re.search(_PACKED_NAME, name):
         return True
-    if name.endswith(".parquet") or _names_files(spark, path):
+    if name.endswith(".parquet"):
         return False
+    if _names_files(spark, path):
+        return not Location(spark, path).first_match_starts_with(_PARQUET_MARK)
     examples = dict(file_inventory(spark, path).groupBy("kind").agg(F.min("file")).collect())
     if CSV in examples and PARQUET in examples:
         raise InputError(f"{path} mixes two formats: {examples[CSV]} and {examples[PARQUET]}.")
@@ -87,20 +90,29 @@ class EmptyFileWatch:
         """The empty files that no earlier call gave, with the fields of Spark's ``_metadata``.
 
         The file system is asked only about names that are new since then.
+
+        Raises:
+            InputError: If a packed file has landed meanwhile.
         """
         found = []
         for uri in sorted(set(listed_files(self._list())) - self._known):
-            file = Location.of_uri(self._spark, uri)
-            n_bytes, millis = file.size_and_time()
-            if not n_bytes:
-                found.append((str(file), file.name, millis))
+            if re.search(_CSV_NAME, uri):
+                file = Location.of_uri(self._spark, uri)
+                n_bytes, millis = file.size_and_time()
+                if not n_bytes:
+                    found.append((str(file), file.name, millis))
+            elif re.search(_PACKED_NAME, uri):
+                raise _packed_error(uri)
             self._known.add(uri)
         files = literal_table(self._spark, found, "file_path string, file_name string, ms bigint")
         return files.withColumn("file_modification_time", F.timestamp_millis("ms")).drop("ms")
 
     def _list(self) -> DataFrame:
-        options = csv_file_options(self._spark, self._folder)
-        return self._spark.read.load(self._folder, "binaryFile", **options)
+        return self._spark.read.load(self._folder, "binaryFile", recursiveFileLookup=True)
+
+
+def _packed_error(file: str) -> InputError:
+    return InputError(f"{file} must be unpacked, or end in one of {COMPRESSIONS}.")
 
 
 def _names_files(spark: SparkSession, path: PathLike) -> bool:

@@ -76,6 +76,12 @@ class Location:
         matches = self.file_system.globStatus(self.hadoop_path)
         return bool(matches) and matches[0].isFile() and not (self / "*").count_matches()
 
+    def first_match_starts_with(self, mark: bytes) -> bool:
+        """Whether the first file that matches this path, as a glob pattern, begins so."""
+        first = self.file_system.globStatus(self.hadoop_path)[0].getPath()
+        with closing(self.file_system.open(first)) as stream:
+            return bytes(stream.readNBytes(len(mark))) == mark
+
     def size_and_time(self) -> tuple[int, int]:
         """The bytes of this file, and when it last changed, in milliseconds of Unix time."""
         status = self.file_system.getFileStatus(self.hadoop_path)

@@ -4,6 +4,7 @@ import bz2
 import gzip
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from graincast.errors import InputError
@@ -98,7 +99,7 @@ def test_zstandard_files_are_read(spark, tmp_path):
 
 def test_a_file_named_outright_is_read_whatever_it_is_called(spark, inbox):
     assert prices(read_csv(spark, inbox / "a.csv.bak")) == [10]
-    assert prices(read_csv(spark, inbox / "*.bak")) == [10]
+    assert prices(read_feed(spark, inbox / "*.bak")) == [10]
     assert prices(read_csv(spark, inbox / "a.csv*")) == [1]
     assert prices(read_feed(spark, inbox / "*.csv")) == [1, 5]
 
@@ -107,6 +108,8 @@ def test_a_feed_is_csv_or_parquet_but_not_both(spark, tmp_path):
     nested = write_files(tmp_path / "feed", {"2025/01/a.csv": price_file(7), **CLUTTER})
     read_feed(spark, nested).write.partitionBy("county").parquet(str(tmp_path / "table"))
     assert prices(read_feed(spark, tmp_path / "table")) == [7]
+    pq.write_table(read_feed(spark, nested).toArrow(), tmp_path / "000000_0")
+    assert prices(read_feed(spark, tmp_path / "000000_0")) == [7]
     with pytest.raises(InputError, match="mixes two formats"):
         read_feed(spark, tmp_path)
 
@@ -161,3 +164,6 @@ def test_the_watch_for_empty_files_asks_only_about_new_names(spark, inbox, monke
     assert [row.file_name for row in watch.take_new().collect()] == ["none.csv"]
     assert watch.take_new().isEmpty()
     assert asked == ["50% é.csv", "full.csv", "none.csv"]
+    write_files(inbox, {"2026/late.csv.xz": b"packed"})
+    with pytest.raises(InputError, match="late.csv.xz must be unpacked"):
+        watch.take_new()
