@@ -19,7 +19,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from graincast.models.linear import PriceModel
 from graincast.models.scaling import (

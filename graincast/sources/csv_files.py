@@ -8,6 +8,7 @@ tasks as its size calls for. The others go through :mod:`graincast.sources.quote
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
@@ -28,6 +29,8 @@ from graincast.sources.publishing import publish_table
 from graincast.sources.quoted_lines import join_quoted_lines
 from graincast.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 REJECT_SCHEMA = "file string, record_no bigint, reason string, record string"
 # Each distinct header is a scan of its own in the plan.
 MAX_HEADERS = 1000
@@ -69,6 +72,8 @@ def read_csv(
             f"Record {fault.record_no} of {fault.file} has {fault.reason.replace('_', ' ')}: "
             f"{fault.record[:200]!r}. The stack job sets such records aside."
         )
+    if file := files.suspect_file():
+        logger.warning("%s has records inside a quoted field. Did two stray quotes pair up?", file)
     rows = with_dates(files.rows(defaults), date_columns)
     return with_inferred_types(rows) if infer_types else rows
 
@@ -179,6 +184,15 @@ class CsvFiles:
             parts.append(faulty.selectExpr("file", record_no, "reason", "record"))
         return stack(*parts)
 
+    def suspect_file(self) -> str | None:
+        """Some file in which the lines of a quoted field look like records, if there is one."""
+        for layout, records in self._records:
+            is_suspect = csv_text.may_hide_records(F.col("record"), F.lit(len(layout.header)))
+            files = records.where(is_suspect).select("_metadata.file_path")
+            if layout.spans_lines and (found := files.first()):
+                return found.file_path
+        return None
+
     def report(self) -> DataFrame:
         """Account for every ``file`` at the path, also for those whose ``kind`` is not read.
 

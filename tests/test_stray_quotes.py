@@ -106,6 +106,14 @@ def test_strays_that_pair_up_are_valid_csv_but_do_not_go_unnoticed(spark, inbox,
     assert_same_rows(spark.read.parquet(str(tmp_path / "bad")).drop("file"), [STRAY])
 
 
+def test_reading_a_file_whose_strays_pair_up_logs_a_warning(spark, inbox, caplog):
+    folder = inbox(file_with_remarks('"5 inch', '6"'), file_with_remarks('"a,b\nc"', ""))
+    read_csv(spark, folder / "1.csv")
+    assert "stray" not in caplog.text
+    read_csv(spark, folder / "0.csv")
+    assert "0.csv has records inside a quoted field" in caplog.text
+
+
 def test_a_quoted_field_too_long_for_a_task_is_never_gathered(spark, inbox, configure, monkeypatch):
     configure({"spark.sql.files.maxPartitionBytes": "8000"})
     monkeypatch.setattr(quoted_lines, "MAX_OPEN_BYTES", 10_000)
