@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from graincast.errors import GraincastError
+from graincast.functions.text import INFER
 from graincast.operators.cleaning import FEEDS
 from graincast.operators.series import Calendar
 from graincast.plans.exploration import run_feed_profile, run_neighbours
@@ -52,6 +53,8 @@ _PATH_HELP = {
     "data_dir": "the folder of input tables",
     "output_dir": "the job's own output folder",
 }
+_PATTERNS = {"nargs": "+", "default": (), "metavar": "PATTERN"}
+_PATTERN_HELP = f"if dates are not ISO: Spark patterns or the word {INFER}, tried in order"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -116,13 +119,14 @@ def build_parser() -> argparse.ArgumentParser:
     neighbours = command("neighbours", _neighbours, "proxy", _feed_options)
     neighbours.add_argument("--centroids", default=COUNTY_CENTROIDS, help="default: Kenya's")
 
-    ingest = command("ingest", _ingest, "output_dir")
+    ingest = command("ingest", _ingest, "output_dir", _date_options)
     ingest.add_argument("deliveries", help="a table of deliveries or, with --feed, a CSV folder")
     ingest.add_argument("--feed", choices=FEEDS, help="the feed that the folder's files belong to")
 
     stack = command("stack", _stack, "folder output_dir")
     stack.add_argument("--infer-types", action="store_true", help="give columns their values' type")
-    stack.add_argument("--date-columns", nargs="+", default=(), help="columns of ISO dates")
+    stack.add_argument("--date-columns", nargs="+", default=(), help="columns of dates")
+    stack.add_argument("--date-format", **_PATTERNS, help=_PATTERN_HELP)
     stack.add_argument("--single-line", action="store_true", help="no field has a line break")
 
     query = command("query", _query, "data_dir")
@@ -143,14 +147,17 @@ def _feed_options(parser: argparse.ArgumentParser) -> None:
     counties.add_argument("--county-table", help="a table with one row per county")
     parser.add_argument("--commodity", default=WHITE_MAIZE, help="default: %(default)s")
     parser.add_argument("--release-commodity", default=WHITE_MAIZE, help="what the releases price")
-    patterns = {"nargs": "+", "default": (), "metavar": "PATTERN"}
-    parser.add_argument("--date-format", **patterns, help="Spark patterns, if dates are not ISO")
-    for feed in FEEDS:
-        parser.add_argument(f"--{feed}-date-format", **patterns, help=f"for the {feed} feed alone")
+    _date_options(parser)
     parser.add_argument("--plausible-dates", type=date.fromisoformat, nargs=2, metavar="DAY")
     parser.add_argument("--no-strip", action="store_true", help="take county names as written")
 
 
+def _date_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--date-format", **_PATTERNS, help=_PATTERN_HELP)
+    for feed in FEEDS:
+        parser.add_argument(f"--{feed}-date-format", **_PATTERNS, help=f"for the {feed} feed alone")
+
+
 def _penalty_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--alpha", type=float, default=DEFAULT_PENALTY.alpha)
     parser.add_argument("--l1-ratio", type=float, default=DEFAULT_PENALTY.l1_ratio)
@@ -174,12 +181,18 @@ def _inputs(args: argparse.Namespace) -> dict[str, object]:
     return inputs
 
 
+def _date_formats(args: argparse.Namespace) -> dict[str, tuple[str, ...]]:
+    return {
+        "proxy_date_formats": tuple(args.proxy_date_format or args.date_format),
+        "target_date_formats": tuple(args.target_date_format or args.date_format),
+    }
+
+
 def _rules(args: argparse.Namespace) -> FeedRules:
     return FeedRules(
         commodity=args.commodity,
         strip_counties=not args.no_strip,
-        proxy_date_formats=tuple(args.proxy_date_format or args.date_format),
-        target_date_formats=tuple(args.target_date_format or args.date_format),
+        **_date_formats(args),
         plausible_dates=args.plausible_dates and tuple(args.plausible_dates),
         release_commodity=args.release_commodity,
     )
@@ -269,16 +282,18 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load newly delivered CSV price files into a typed table."""
     source = args.deliveries
     deliveries = read_delivery_folder(spark, source, args.feed) if args.feed else source
-    return run_ingest(spark, deliveries=deliveries, **_inputs(args)).records
+    rules = FeedRules(**_date_formats(args))
+    return run_ingest(spark, deliveries=deliveries, **_inputs(args), rules=rules).records
 
 
 def _stack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stack CSV files into one table by header name, setting faulty records aside."""
+    formats = dict.fromkeys(args.date_columns, args.date_format)
     return run_stack_folder(
         spark,
         **_inputs(args),
         infer_types=args.infer_types,
-        date_columns=args.date_columns,
+        date_columns=formats if args.date_format else args.date_columns,
         multi_line=not args.single_line,
     )
 

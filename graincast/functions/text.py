@@ -14,6 +14,9 @@ WHITE_SPACE = (
     "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Among date formats, this word stands for those that the texts themselves prove.
+INFER = "infer"
+
 # Spark's casts accept far more ("45216" as a year, "40d" as a number), so shapes are checked first.
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
@@ -47,6 +50,8 @@ def read_timestamp(text: Column, formats: str | Sequence[str] = ()) -> Column:
         return F.when(text.rlike(_ISO_DATE), text.try_cast("timestamp_ntz"))
     if not isinstance(formats, str):
         return F.coalesce(*(read_timestamp(text, pattern) for pattern in formats))
+    if formats == INFER:
+        raise ValueError("This step cannot look at all its dates first, so state their formats.")
     pattern = F.lit(formats)
     fits = text.rlike(_shape_of(formats)) & F.try_to_timestamp(text, pattern).isNotNull()
     return F.when(fits, F.to_timestamp_ntz(text, pattern))
@@ -74,6 +79,8 @@ def _shape_of(pattern: str) -> str:
             return r"(?!0000)\d{4}"
         if token[0] in ("yy", "MM", "dd", "HH", "mm", "ss"):
             return r"\d\d"
+        if token[0] in ("M", "d", "H", "h"):
+            return r"\d\d?"
         if token[1]:
             return ".+"
         return {"[": "(?:", "]": ")?"}.get(token[0]) or re.escape(token[0].strip("'") or "'")

@@ -7,12 +7,14 @@ quotes, which reach further back and explain the target.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graincast.functions.text import contains_pattern, read_day, read_number, read_timestamp, strip
 from graincast.functions.weeks import week_of
+from graincast.operators.date_formats import infer_formats
 from graincast.operators.tables import flag_listed, stack_tagged
 from graincast.settings import DEFAULT_RULES, FeedRules
 
@@ -26,6 +28,27 @@ def stack_feeds(**feeds: DataFrame) -> DataFrame:
     return stack_tagged("feed", feeds)
 
 
+def rules_for(raw: DataFrame, rules: FeedRules) -> FeedRules:
+    """The rules, with the date formats that each feed's own rows prove in place of ``infer``."""
+    if not rules.infers_dates:
+        return rules
+
+    def proven(feed: str, formats: tuple[str, ...]) -> tuple[str, ...]:
+        own = raw.where(F.col("feed") == feed)
+        return infer_formats(own, F.col("price_date"), f"the {feed} feed", formats)
+
+    return replace(
+        rules,
+        proxy_date_formats=proven(PROXY, rules.proxy_date_formats),
+        target_date_formats=proven(TARGET, rules.target_date_formats),
+    )
+
+
+def observed_at(rules: FeedRules = DEFAULT_RULES) -> Column:
+    """A raw row's time by the formats of its feed, or null if it is unreadable."""
+    return _read_date(read_timestamp, rules).alias("observed_at")
+
+
 def is_commodity(rules: FeedRules = DEFAULT_RULES) -> Column:
     """Whether a raw row is of the wanted commodity."""
     return contains_pattern(F.col("commodity_classification"), rules.commodity)
@@ -81,8 +104,7 @@ def parse_keeping_undated(raw: DataFrame, rules: FeedRules = DEFAULT_RULES) -> D
 def clean_rows(raw: DataFrame, counties: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
     """The typed rows of the wanted commodity and counties. Those without a date are ``undated``."""
     rows = keep_requested(parse_keeping_undated(raw, rules).where(is_commodity(rules)), counties)
-    observed_at = _read_date(read_timestamp, rules).alias("observed_at")
-    return rows.select("feed", "county", observed_at, "week_start", "price", "undated")
+    return rows.select("feed", "county", observed_at(rules), "week_start", "price", "undated")
 
 
 def undated_rows(groups: DataFrame) -> DataFrame:

@@ -22,8 +22,10 @@ from graincast.functions.csv_text import (
     unquote,
 )
 from graincast.functions.text import read_number, read_timestamp
-from graincast.operators.cleaning import TARGET
+from graincast.operators.cleaning import PROXY, TARGET, observed_at
+from graincast.operators.date_formats import DateSurvey
 from graincast.operators.tables import flag_listed, stack
+from graincast.settings import DEFAULT_RULES, FeedRules
 from graincast.sources.scratch import materialize
 
 FILE_KEY = ["feed", "file_name"]
@@ -115,31 +117,54 @@ def is_loaded() -> Column:
     return F.expr("status = 'loaded' AND record_no IS NOT NULL AND fault IS NULL")
 
 
-def typed_records(records: DataFrame) -> DataFrame:
-    """The loaded rows of :func:`split_records`, with their date and price read."""
+def stored_records(deliveries: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
+    """Store the rows of :func:`split_records`, adding ``observed_at`` if ``rules`` infer dates.
+
+    A file's own dates alone show whether its day or its month comes first, so it reads alike in any
+    batch. What it leaves open goes to the formats that are stated after ``infer``.
+    """
+    records = materialize(split_records(deliveries))
+    if not rules.infers_dates:
+        return records
+    survey = DateSurvey(records.where(is_loaded()), F.col("price_date"), F.col("file_id"))
+    is_quote = F.col("feed").eqNullSafe(PROXY)
+    return stack(
+        survey.read(records.where(is_quote), "observed_at", rules.proxy_date_formats),
+        survey.read(records.where(~is_quote), "observed_at", rules.target_date_formats),
+    )
+
+
+def typed_records(records: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
+    """The loaded records, with their price read, and their date by the formats of their feed."""
     return records.where(is_loaded()).select(
         "file_id",
         "record_no",
         "feed",
         "county",
         "commodity_classification",
-        read_timestamp(F.col("price_date")).alias("observed_at"),
+        "observed_at" if rules.infers_dates else observed_at(rules),
         read_number(F.col("wholesale")).alias("price"),
     )
 
 
-def rejects(records: DataFrame) -> DataFrame:
+def rejects(records: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
     """One row per rejected file, and per faulty record of a loaded file, with the reason.
 
     A valid record whose quoted lines look like records loads, and is listed as ``suspect_quoting``.
+    If :func:`stored_records` inferred the dates, a text that it left is listed as ``unread_date``.
     """
     files = records.where("status != 'loaded' AND coalesce(record_no, 1) = 1")
     flagged = records.where("status = 'loaded' AND flagged IS NOT NULL")
     source, reason = ["file_id", *FILE_KEY], "coalesce(fault, 'suspect_quoting') AS reason"
-    return stack(
+    listed = stack(
         files.selectExpr(*source, "status AS reason", "missing_columns AS detail"),
         flagged.selectExpr(*source, "record_no", reason, "flagged AS detail"),
     )
+    if not rules.infers_dates:
+        return listed
+    unread = records.where(is_loaded()).where("observed_at IS NULL AND price_date != ''")
+    finding = "record_no", "'unread_date' AS reason", "price_date AS detail"
+    return stack(listed, unread.selectExpr(*source, *finding))
 
 
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graincast.operators.agreement import comparison_band, county_profiles
-from graincast.operators.cleaning import FEEDS, PROXY, keep_requested, parse_rows, stack_feeds
+from graincast.operators.cleaning import (
+    FEEDS,
+    PROXY,
+    keep_requested,
+    parse_rows,
+    rules_for,
+    stack_feeds,
+)
 from graincast.operators.neighbours import N_NEIGHBOURS, nearest_wide
 from graincast.operators.ordering import number_rows
 from graincast.operators.tables import stack_tagged
@@ -76,7 +83,8 @@ def quoted_centroids(
     centroids: DataFrame, proxy: DataFrame, counties: DataFrame, rules: FeedRules = DEFAULT_RULES
 ) -> DataFrame:
     """A scratch table of the centroids of the requested counties that have a dated proxy row."""
-    quotes = parse_rows(stack_feeds(proxy=proxy), rules)
+    raw = stack_feeds(proxy=proxy)
+    quotes = parse_rows(raw, rules_for(raw, rules))
     dated_rows = quotes.groupBy("county").agg(F.count("week_start").alias("n"))
     quoted = keep_requested(dated_rows.where("n > 0"), counties)
     return materialize(keep_requested(centroids, quoted))

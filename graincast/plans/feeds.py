@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from graincast.errors import InputError
-from graincast.operators.cleaning import PROXY, TARGET, stack_feeds, undated_rows
+from graincast.operators.cleaning import PROXY, TARGET, rules_for, stack_feeds, undated_rows
 from graincast.operators.history import History
 from graincast.operators.weekly import paired_totals, totals_and_undated
 from graincast.session import Result, run_concurrently
@@ -38,14 +38,15 @@ class Feeds:
         counties: Counties,
         rules: FeedRules = DEFAULT_RULES,
     ) -> Feeds:
-        """Open the inputs and check their columns, without reading their rows."""
+        """Open the inputs and check their columns. Rows are read only to infer date formats."""
         quotes, trades, requested = run_concurrently(
             spark,
             lambda: read_feed(spark, proxy, PROXY),
             lambda: read_feed(spark, target, TARGET),
             lambda: read_counties(spark, counties),
         )
-        return cls(stack_feeds(proxy=quotes, target=trades), requested, rules)
+        raw = stack_feeds(proxy=quotes, target=trades)
+        return cls(raw, requested, rules_for(raw, rules))
 
     def stored_totals(self) -> DataFrame:
         """Scan the feeds once into a scratch table of paired weekly totals."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graincast.errors import NotEnoughDataError
 from graincast.models.forecaster import Forecaster
-from graincast.operators.cleaning import TARGET, keep_requested, stack_feeds
+from graincast.operators.cleaning import TARGET, keep_requested, rules_for, stack_feeds
 from graincast.operators.history import STARTER, History
 from graincast.operators.releases import conform_releases
 from graincast.operators.submission import append_template_tail, fill_template, last_known_prices
@@ -173,13 +173,13 @@ def run_last_price(
     template = read_template(spark, template)
     counties = read_counties(spark, counties)
     trades = stack_feeds(target=read_feed(spark, target, TARGET))
-    released = conform_releases(read_releases(spark, releases), settings.rules)
-    released = keep_requested(released, counties)
+    rules = rules_for(trades, settings.rules)
+    released = keep_requested(conform_releases(read_releases(spark, releases), rules), counties)
     if settings.strict_dates:
-        history = Feeds(trades, counties, settings.rules).checked_history(output_dir, strict=True)
+        history = Feeds(trades, counties, rules).checked_history(output_dir, strict=True)
         traded = unpair(history.totals)
     else:
-        traded = weekly_prices(trades, counties, settings.rules)
+        traded = weekly_prices(trades, counties, rules)
     forecast = last_known_prices(traded, released, require_monday(release_week), settings.weeks)
     return _publish(fill_template(template, forecast), output_dir, settings)
 

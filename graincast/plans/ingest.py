@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +13,14 @@ from graincast.operators.price_files import (
     REJECT_SCHEMA,
     latest_deliveries,
     rejects,
-    split_records,
     stack_deliveries,
+    stored_records,
     typed_records,
 )
 from graincast.operators.tables import stack
 from graincast.session import run_concurrently
-from graincast.sources.csv_files import CsvFiles, with_dates, with_inferred_types
+from graincast.settings import DEFAULT_RULES, FeedRules
+from graincast.sources.csv_files import CsvFiles, DateColumns, with_inferred_types
 from graincast.sources.filesystem import PathLike, join_path
 from graincast.sources.inputs import Source, read_deliveries, require_path
 from graincast.sources.publishing import publish_table
@@ -40,12 +40,19 @@ class Ingested(NamedTuple):
         return rows.withColumnsRenamed({"observed_at": "price_date", "price": "wholesale"})
 
 
-def run_ingest(spark: SparkSession, *, deliveries: Source, output_dir: PathLike) -> Ingested:
+def run_ingest(
+    spark: SparkSession,
+    *,
+    deliveries: Source,
+    output_dir: PathLike,
+    rules: FeedRules = DEFAULT_RULES,
+) -> Ingested:
     """Load the deliveries that no earlier run has seen, setting bad files and records aside.
 
     A run is finished once its deliveries are in the ledger. Until then its records are not read,
     and the next run writes the same batch again, so no file is loaded twice. To load a folder of
-    files, pass :func:`graincast.sources.inputs.read_delivery_folder`.
+    files, pass :func:`graincast.sources.inputs.read_delivery_folder`. Of ``rules``, only the date
+    formats matter.
     """
     deliveries = read_deliveries(spark, deliveries)
     ledger = BatchTable(spark, join_path(output_dir, "ledger"), DELIVERY_SCHEMA)
@@ -56,11 +63,11 @@ def run_ingest(spark: SparkSession, *, deliveries: Source, output_dir: PathLike)
     unseen = deliveries.join(seen, "file_id", "left_anti")
     if not unseen.isEmpty():
         batch = ledger.count_batches()
-        parsed = materialize(split_records(_of_latest(unseen, stack(seen, unseen))))
+        parsed = stored_records(_of_latest(unseen, stack(seen, unseen)), rules)
         run_concurrently(
             spark,
-            lambda: records.write(typed_records(parsed), batch),
-            lambda: quarantine.write(rejects(parsed), batch),
+            lambda: records.write(typed_records(parsed, rules), batch),
+            lambda: quarantine.write(rejects(parsed, rules), batch),
         )
         ledger.write(unseen, batch)
     return Ingested(_of_latest(records.read(), ledger.read()), quarantine.read())
@@ -85,7 +92,7 @@ def run_stack_folder(
     folder: PathLike,
     output_dir: PathLike,
     infer_types: bool = False,
-    date_columns: Sequence[str] = (),
+    date_columns: DateColumns = (),
     multi_line: bool = True,
 ) -> DataFrame:
     """Publish the CSV files under a folder as the table ``stacked``, with every column found.
@@ -95,7 +102,7 @@ def run_stack_folder(
     """
     require_path(spark, folder, "CSV folder")
     files = CsvFiles(spark, folder, match_case=True, multi_line=multi_line)
-    rows = with_dates(files.rows(), date_columns)
+    rows = files.dated_rows(date_columns)
     rows = with_inferred_types(rows) if infer_types else rows
     run_concurrently(
         spark,

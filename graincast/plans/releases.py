@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graincast.operators.cleaning import TARGET, keep_requested, stack_feeds
+from graincast.operators.cleaning import TARGET, keep_requested, rules_for, stack_feeds
 from graincast.operators.releases import conform_releases, unusable_releases
 from graincast.operators.submission import score_submission, validate_submission
 from graincast.operators.weekly import COUNTY_WEEK, weekly_prices
@@ -75,7 +75,7 @@ def run_release_upsert(
         chosen = choose(F.col("offer"), F.col(side))
         table.upsert(paired.where(~chosen.eqNullSafe(F.col(side))).withColumn(side, chosen))
 
-    traded = weekly_prices(trades, counties, rules)
+    traded = weekly_prices(trades, counties, rules_for(trades, rules))
     merge(traded.select(*COUNTY_WEEK, "price"), "traded", F.coalesce)
     merge(released.select(*COUNTY_WEEK, "published_at", "price"), "released", F.greatest)
     action = F.when(F.isnull("released"), "kept").when(F.isnull("traded"), "inserted")

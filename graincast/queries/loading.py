@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graincast.operators import cleaning, weekly
+from graincast.operators.date_formats import DateSurvey
 from graincast.operators.price_files import audit_deliveries, infer_column_types
 from graincast.operators.releases import audit_releases
 from graincast.operators.tables import stack
@@ -56,6 +57,13 @@ def feed_date_formats(
     return cleaning.date_readings(DataFolder(spark, data_dir).raw, rules)
 
 
+def infer_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways in which each feed writes its dates, and the day order that they prove."""
+    survey = DateSurvey(DataFolder(spark, data_dir).raw, F.col("price_date"), F.col("feed"))
+    layouts = survey.layouts.join(survey.orders.select("source", "day_order"), "source", "left")
+    return layouts.withColumnRenamed("source", "feed")
+
+
 def clean_price_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

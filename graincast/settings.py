@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from graincast.functions.text import INFER
+
 WHITE_MAIZE = "White_Maize"
 
 # ISO weeks 48 and 49 of 2025, the two weeks that the published forecast covers.
@@ -26,6 +28,7 @@ class FeedRules:
         commodity: Text or regular expression that the commodity must contain, case included.
         strip_counties: Whether white space around a county name is ignored.
         proxy_date_formats: Spark datetime patterns, tried in order. Without any, dates are ISO.
+            The word ``infer`` stands for those that the feed proves, which costs one more scan.
         target_date_formats: The same for the target feed.
         plausible_dates: First and last acceptable day. A date outside counts as malformed, which
             keeps one mistyped year from stretching the calendar of every county.
@@ -40,6 +43,11 @@ class FeedRules:
     plausible_dates: tuple[date, date] | None = None
     release_commodity: str = WHITE_MAIZE
 
+    @property
+    def infers_dates(self) -> bool:
+        """Whether the date formats of some feed are yet to be inferred."""
+        return INFER in (*self.proxy_date_formats, *self.target_date_formats)
+
 
 @dataclass(frozen=True)
 class Penalty:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from graincast.errors import InputError
 from graincast.functions import csv_text
-from graincast.functions.text import read_timestamp
+from graincast.functions.text import INFER, read_timestamp
+from graincast.operators.date_formats import DateSurvey
 from graincast.operators.ordering import number_rows
 from graincast.operators.tables import stack
 from graincast.sources.csv_folders import csv_file_options, file_inventory, refuse_packed_files
@@ -35,6 +36,9 @@ REJECT_SCHEMA = "file string, record_no bigint, reason string, record string"
 # Each distinct header is a scan of its own in the plan.
 MAX_HEADERS = 1000
 
+DateColumns = Iterable[str] | Mapping[str, str | Sequence[str]]
+
+_FILE = "_csv_file"
 _NO_CHARACTER = chr(0xFFFF)
 _LAYOUT = ["header", "spans_lines", "has_faults"]
 
@@ -42,7 +46,7 @@ _LAYOUT = ["header", "spans_lines", "has_faults"]
 def read_csv(
     spark: SparkSession,
     path: PathLike,
-    date_columns: Iterable[str] | Mapping[str, str | Sequence[str]] = (),
+    date_columns: DateColumns = (),
     infer_types: bool = False,
     defaults: Mapping[str, Column] | None = None,
     quarantine: PathLike | None = None,
@@ -54,15 +58,16 @@ def read_csv(
         spark: The session to read with.
         path: A file, folder or glob pattern. See :mod:`graincast.sources.csv_folders`.
         date_columns: Text columns to read as timestamps: ISO ones, or by the formats that their
-            names are mapped to. A text that does not fit is null.
+            names are mapped to, ``infer`` among them. See :meth:`CsvFiles.dated_rows`.
         infer_types: Whether the other columns get the type of their values instead of staying text.
         defaults: See :meth:`CsvFiles.rows`.
         quarantine: Where to publish :meth:`CsvFiles.rejects`, so that all other records load.
         multi_line: See :class:`CsvFiles`.
 
     Raises:
-        InputError: If there is no header or no such date column, if a file is packed, or if
-            there is no ``quarantine`` for a record with too many fields or a broken quote.
+        InputError: If there is no header or no such date column, if a file is packed, if there
+            is no ``quarantine`` for a record with too many fields or a broken quote, or if a file's
+            inferred dates could be read in two ways.
     """
     files = CsvFiles(spark, path, multi_line=multi_line)
     if quarantine is not None:
@@ -74,23 +79,10 @@ def read_csv(
         )
     if file := files.suspect_file():
         logger.warning("%s has records inside a quoted field. Did two stray quotes pair up?", file)
-    rows = with_dates(files.rows(defaults), date_columns)
+    rows = files.dated_rows(date_columns, defaults)
     return with_inferred_types(rows) if infer_types else rows
 
 
-def with_dates(
-    rows: DataFrame, date_columns: Iterable[str] | Mapping[str, str | Sequence[str]]
-) -> DataFrame:
-    """Read text columns, named in any case, as timestamps. See :func:`read_csv`."""
-    formats = date_columns if isinstance(date_columns, Mapping) else dict.fromkeys(date_columns, ())
-    spellings = {name.lower(): name for name in rows.columns}
-    if missing := [name for name in formats if name.lower() not in spellings]:
-        raise InputError(f"The date columns {missing} are not among {rows.columns}.")
-    return rows.withColumns(
-        {spellings[name.lower()]: read_timestamp(_column(name), formats[name]) for name in formats}
-    )
-
-
 def with_inferred_types(rows: DataFrame) -> DataFrame:
     """Give each text column the narrowest type that fits all its values, missing ones as nulls."""
     texts = {name: _column(name) for name, kind in rows.dtypes if kind == "string"}
@@ -164,6 +156,31 @@ class CsvFiles:
             parts.append(records.select(*(value.alias(name) for name, value in values.items())))
         return stack(*parts)
 
+    def dated_rows(
+        self, date_columns: DateColumns, defaults: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """:meth:`rows`, with some columns, named in any case, as timestamps: null if none fits.
+
+        Under the format ``infer``, each file's own dates show whether its day or its month comes
+        first. A file that proves neither follows the others if they agree, or else the formats that
+        are stated after ``infer``. See :mod:`graincast.operators.date_formats`.
+        """
+        formats = _formats_by_column(date_columns)
+        origin = {_FILE: F.col("_metadata.file_path")} if INFER in chain(*formats.values()) else {}
+        rows = self.rows({**(defaults or {}), **origin})
+        spellings = {name.lower(): name for name in rows.columns if name not in origin}
+        if missing := [name for name in formats if name.lower() not in spellings]:
+            raise InputError(f"The date columns {missing} are not among {[*spellings.values()]}.")
+        for name, own in formats.items():
+            text, spelling = _column(name), spellings[name.lower()]
+            if INFER in own:
+                survey = DateSurvey(rows, text, F.col(_FILE), pooled=True)
+                survey.require_proof(own)
+                rows = survey.read(rows, spelling, own)
+            else:
+                rows = rows.withColumn(spelling, read_timestamp(text, own))
+        return rows.drop(*origin)
+
     def rejects(self) -> DataFrame:
         """The records with too many fields or broken quoting, numbered from 1 in their file."""
         parts = [literal_table(self._spark, [], REJECT_SCHEMA)]
@@ -279,6 +296,11 @@ class CsvFiles:
         return names
 
 
+def _formats_by_column(date_columns: DateColumns) -> dict[str, Sequence[str]]:
+    given = date_columns if isinstance(date_columns, Mapping) else dict.fromkeys(date_columns, ())
+    return {name: [own] if isinstance(own, str) else own for name, own in given.items()}
+
+
 def _may_have_faults(layout: Row) -> bool:
     return layout.spans_lines or layout.has_faults
 
