@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from graincast.operators.price_files import (
     REJECT_SCHEMA,
     is_loaded,
     rejects,
-    split_records,
+    stored_records,
 )
 from graincast.operators.tables import stack
 from graincast.operators.weekly import FEED_COUNTY_WEEK, WEEKLY_PRICE_SCHEMA, weekly_means
@@ -86,15 +87,15 @@ def start_file_ingest(
     def load(landed: DataFrame, batch: int) -> None:
         if unstreamed:
             landed = stack(landed, not_superseded(unstreamed(), batch))
-        records = materialize(split_records(landed))
+        records = stored_records(landed, rules)
         newest = records.groupBy(*FILE_KEY).agg(F.max(delivery).alias("newest"))
         latest, _ = run_concurrently(
             spark,
             lambda: materialize(not_superseded(newest.select(*FILE_KEY, "newest.*"), batch)),
-            lambda: quarantine.write(rejects(records), batch),
+            lambda: quarantine.write(rejects(records, rules), batch),
         )
 
-        counting = parse_rows(records.where(is_loaded()).join(latest, "file_id", "semi"), rules)
+        counting = _parse(records.where(is_loaded()).join(latest, "file_id", "semi"), rules)
         fresh = weekly_means(counting, [*FILE_KEY, "county"], F.sum("price").alias("price_sum"))
         stale = files.read(matching=latest.select(*FILE_KEY)).select(*FILE_KEY, F.inline("weeks"))
         changed = shares.upsert(_add_up(stack(keep_requested(fresh, counties), stale), _SHARE_KEY))
@@ -111,6 +112,14 @@ def start_file_ingest(
     return LiveTable(lambda: weekly.read().where("n_rows > 0"), (query,))
 
 
+def _parse(records: DataFrame, rules: FeedRules) -> DataFrame:
+    """Parse records as feed rows. Dates that were inferred file by file go in as ISO text."""
+    if not rules.infers_dates:
+        return parse_rows(records, rules)
+    as_iso = records.withColumn("price_date", F.col("observed_at").cast("date").cast("string"))
+    return parse_rows(as_iso, replace(rules, proxy_date_formats=(), target_date_formats=()))
+
+
 def _add_up(shares: DataFrame, key: list[str]) -> DataFrame:
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in _SHARE_TOTALS)
     return shares.groupBy(*key).agg(*totals)
