@@ -17,15 +17,36 @@ import numpy as np
 TREE_ANCHORS = 1024
 # Bounds are floating-point numbers. This much slack outweighs their rounding for any 64-bit score.
 _SLACK = 1 + 1e-6
+_GATHERED_BYTES = 2**18
 
 
 class Points(NamedTuple):
-    """Integer ``vectors``, one per row, and a number for the label of each."""
+    """Whole-numbered ``vectors``, one per row, and a number for the label of each."""
 
     vectors: np.ndarray
     labels: np.ndarray
 
 
+def exact_type(*vectors: np.ndarray) -> type:
+    """The fastest number type in which no inner product of these integer rows is ever rounded.
+
+    No partial sum, in whatever order, exceeds the largest squared norm.
+    """
+    largest = max(_squared_norms(rows).max(initial=0) for rows in vectors)
+    return np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
+
+
+def merge_windows(windows: np.ndarray) -> list[list[int]]:
+    """The fewest windows, rising, that hold the same whole scores as these."""
+    merged = []
+    for low, high in sorted(window for window in windows.tolist() if window[0] <= window[1]):
+        if merged and low <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], high)
+        else:
+            merged.append([low, high])
+    return merged
+
+
 def spanning_tree(vectors: np.ndarray) -> list[list[int]]:
     """Each row's children in a minimum spanning tree from row 0 (Prim), largest subtree first."""
     gram = vectors.astype(float) @ vectors.T.astype(float)
@@ -55,7 +76,7 @@ def score_near_windows(
     ``windows[a]`` has a row of lowest and highest score for each window of anchor ``a``. Every
     candidate of another label whose score lies in one of them is rescored.
     """
-    norms = np.linalg.norm(candidates.vectors, axis=1) * _SLACK
+    norms = np.sqrt(_squared_norms(candidates.vectors)) * _SLACK
     for root in range(0, len(windows), TREE_ANCHORS):
         children = spanning_tree(anchors.vectors[root : root + TREE_ANCHORS])
         # The root hangs from the origin, where all scores are 0. A largest subtree is left until
@@ -64,11 +85,25 @@ def score_near_windows(
         while waiting:
             node, parent_vector, lows, highs = waiting.pop()
             anchor = root + node
-            vector, (floors, ceilings) = anchors.vectors[anchor], windows[anchor].T[:, :, None]
-            drift = np.linalg.norm(vector - parent_vector) * norms
+            vector = anchors.vectors[anchor]
+            drift = np.linalg.norm((vector - parent_vector).astype(float)) * norms
             lows, highs = lows - drift, highs + drift
-            overlaps = ((lows <= ceilings) & (floors <= highs) & (floors <= ceilings)).any(axis=0)
+            overlaps = np.zeros(len(norms), bool)
+            for floor, ceiling in merge_windows(windows[anchor]):
+                overlaps |= (lows <= ceiling) & (floor <= highs)
             places = np.flatnonzero(overlaps & (candidates.labels != anchors.labels[anchor]))
-            lows[places] = highs[places] = scores = candidates.vectors[places] @ vector
+            lows[places] = highs[places] = scores = _rescore(candidates.vectors, places, vector)
             yield anchor, places, scores
             waiting += [(child, vector, lows, highs) for child in children[node]]
+
+
+def _squared_norms(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors, dtype=float)
+
+
+def _rescore(vectors: np.ndarray, places: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """The scores of some rows, gathered a few at a time so that they stay in the cache."""
+    scores, step = np.empty(len(places), np.int64), _GATHERED_BYTES // (anchor.nbytes + 1) + 1
+    for start in range(0, len(places), step):
+        scores[start : start + step] = vectors.take(places[start : start + step], axis=0) @ anchor
+    return scores

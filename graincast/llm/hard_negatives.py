@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from graincast.errors import InputError
-from graincast.llm.anchor_tree import Points, score_near_windows
+from graincast.llm.anchor_tree import Points, exact_type, score_near_windows
 from graincast.sources.scratch import materialize, materialize_measured
 
 # No score exceeds the largest squared norm, which must therefore fit in 64 bits.
@@ -148,7 +148,8 @@ def _tile_positives(anchors: pa.Table, candidates: pa.Table, mining: Mining) ->
         places = np.flatnonzero(offered.labels == label)
         vectors = offered.vectors[places]
         for anchor in np.flatnonzero(askers.labels == label):
-            scores, is_other = vectors @ askers.vectors[anchor], places != own_places[anchor]
+            scores = (vectors @ askers.vectors[anchor]).astype(np.int64)
+            is_other = places != own_places[anchor]
             found += [(anchor, *hit) for hit in _best(places, scores, is_other, mining.positives)]
     anchor, place, score = np.array(found, np.int64).reshape(-1, 3).T
     columns = [anchors["vec_id"].take(anchor), candidates["vec_id"].take(place), score]
@@ -168,6 +169,8 @@ def _tile_negatives(anchors: pa.Table, candidates: pa.Table, mining: Mining) ->
 
     found = []
     for anchor, places, scores in score_near_windows(askers, windows, offered):
+        near = np.flatnonzero(scores >= windows[anchor].min())
+        places, scores = places[near], scores[near]
         for pair, (low, high) in enumerate(windows[anchor], start=firsts[anchor]):
             hits = _best(places, scores, (low <= scores) & (scores <= high), mining.negatives)
             found += [(anchor, pair, *hit) for hit in hits]
@@ -187,7 +190,8 @@ def _as_points(anchors: pa.Table, candidates: pa.Table) -> list[Points]:
         vectors = np.zeros((len(side), width), np.int64)
         vectors[np.arange(width) < own[:, None]] = pc.list_flatten(side["vector"]).to_numpy()
         points.append(Points(vectors, pc.index_in(side["label"], labels).fill_null(-1).to_numpy()))
-    return points
+    kind = exact_type(*(side.vectors for side in points))
+    return [side._replace(vectors=side.vectors.astype(kind)) for side in points]
 
 
 def _best(places: np.ndarray, scores: np.ndarray, allowed: np.ndarray, count: int) -> list:

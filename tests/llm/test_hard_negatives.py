@@ -5,11 +5,19 @@ from operator import mul
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from graincast.errors import InputError
 from graincast.llm import anchor_tree
-from graincast.llm.anchor_tree import Points, score_near_windows, spanning_tree
+from graincast.llm.anchor_tree import (
+    Points,
+    exact_type,
+    merge_windows,
+    score_near_windows,
+    spanning_tree,
+)
 from graincast.llm.hard_negatives import Mining, mine_hard_negatives
 from graincast.sources.literals import literal_table
 from tests.llm.corpus import plan_of, with_clashing_columns
@@ -71,6 +79,32 @@ def test_bounds_skip_most_of_clustered_candidates_and_none_in_a_window(monkeypat
     assert sum(rescored) < 0.25 * exact.size
 
 
+@given(st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9))))
+def test_merged_windows_hold_the_same_scores_and_lie_apart(windows):
+    def scores_in(some):
+        return [score for low, high in some for score in range(low, high + 1)]
+
+    merged = merge_windows(np.array(windows))
+    assert scores_in(merged) == sorted(set(scores_in(windows)))
+    assert all(high + 1 not in scores_in(merged) for _, high in merged)
+
+
+@pytest.mark.parametrize(
+    ("largest", "kind"),
+    [(362, np.float32), (600, np.float64), (2**23 - 1, np.float64), (2**24, np.int64)],
+)
+def test_scores_stay_exact_at_the_limits_of_each_number_type(largest, kind):
+    vectors = largest - np.random.default_rng(3).integers(2, size=(3000, 64))
+    exact, labels = vectors[:40] @ vectors.T, np.arange(3000)
+    assert exact_type(vectors) is kind
+    points = Points(vectors.astype(kind), labels)
+    windows = [np.array([[own[-1], own[-1]]]) for own in exact]
+    anchors = Points(points.vectors[:40], labels[:40])
+    for anchor, places, scores in score_near_windows(anchors, windows, points):
+        assert set(np.flatnonzero(exact[anchor] == exact[anchor, -1])) - {anchor} <= set(places)
+        assert scores.tolist() == exact[anchor, places].tolist()
+
+
 @pytest.mark.parametrize("block_values", [2**21, 100])
 def test_triplets_equal_brute_force_in_any_tiles(spark, rng, block_values):
     rows = [(n, [rng.gauss(0, 0.3) for _ in range(6)], rng.randrange(4)) for n in range(-50, 250)]
