@@ -15,6 +15,8 @@ from graincast.functions.text import read_number
 # The texts that stand for a missing value where types are inferred.
 MISSING_MARKERS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 VALUE_COUNTS = ("n_values", "n_missing", "n_numeric", "n_whole", "n_boolean")
+# What bytes that are not UTF-8 turn into when they are read.
+UNDECODED = "\N{REPLACEMENT CHARACTER}"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _ALL_THE_REST = 2**31 - 2
@@ -50,6 +52,12 @@ def has_broken_quote(record: Column) -> Column:
     return record.contains('"') & ~record.rlike(rf"\A{_SOUND_RECORD}\z")
 
 
+def text_fault(record: Column, file_has_bad_bytes: Column) -> Column:
+    """``bad_encoding`` or ``broken_quoting``, as a ``when`` that further faults may extend."""
+    is_garbled = file_has_bad_bytes & F.make_valid_utf8(record).contains(UNDECODED)
+    return F.when(is_garbled, "bad_encoding").when(has_broken_quote(record), "broken_quoting")
+
+
 def may_hide_records(record: Column, n_fields: Column) -> Column:
     """Whether a record has several lines, each of which has the commas of a whole record.
 

@@ -13,12 +13,12 @@ from graincast.functions.csv_text import (
     VALUE_COUNTS,
     count_values,
     data_records,
-    has_broken_quote,
     header_names,
     header_record,
     inferred_type,
     may_hide_records,
     split_fields,
+    text_fault,
     unquote,
 )
 from graincast.functions.text import read_number, read_timestamp
@@ -68,8 +68,9 @@ def split_records(deliveries: DataFrame) -> DataFrame:
 
     Besides the delivery's other columns, a row has its file's ``status`` (``empty``,
     ``missing_columns`` or ``loaded``) and ``missing_columns``, and its values as the columns of a
-    raw feed. Its ``fault`` is ``broken_quoting``, or ``ragged`` if it has another number of fields
-    than the header. A faulty record, and one that may hide others, has its text as ``flagged``.
+    raw feed. Its ``fault`` is ``bad_encoding``, ``broken_quoting``, or ``ragged`` if it has another
+    number of fields than the header. A faulty record, and one that may hide others, has its text as
+    ``flagged``.
     """
     price_header = F.when(F.col("feed") == TARGET, TARGET_PRICE_HEADER)
     required = {
@@ -88,12 +89,12 @@ def split_records(deliveries: DataFrame) -> DataFrame:
         .withColumn("header", split_fields(F.col("header")))
         .withColumns({**places, "n_fields": F.size("header")})
         .withColumn("missing_columns", F.concat_ws(",", *missing))
-        .withColumn("status", status)
+        .withColumns({"status": status, "has_bad_bytes": ~F.is_valid_utf8("csv_text")})
     )
 
     after_header = data_records(F.col("csv_text"))
     record, n_fields = F.col("record"), F.col("n_fields")
-    broken = F.when(has_broken_quote(record), "broken_quoting")
+    broken = text_fault(record, F.col("has_bad_bytes"))
     fault = broken.when(F.size("fields") != n_fields, "ragged")
     is_flagged = F.isnotnull("fault") | may_hide_records(record, n_fields)
     return (
@@ -170,7 +171,7 @@ def rejects(records: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per delivery: whether it is loaded, which columns it lacks and how many records are bad.
 
-    A record with broken quoting has no definite number of fields, so it counts as ragged.
+    A record with broken quoting or encoding has no definite fields, so it counts as ragged.
     """
     bad_date = read_timestamp(F.col("price_date")).isNull()
     bad_price = read_number(F.col("wholesale")).isNull()
@@ -241,10 +242,11 @@ def _aligned_records(deliveries: DataFrame) -> DataFrame:
     """Each record's ``fields`` beside its ``header``. A header alone has a null ``record_no``."""
     text = F.col("csv_text")
     headed = deliveries.withColumn("header", header_record(text)).where("header != ''")
-    records = headed.withColumn("header", header_names(F.col("header"))).select(
-        "file_id", "feed", "header", F.posexplode_outer(data_records(text)).alias("at", "record")
+    of_file = {"header": header_names(F.col("header")), "has_bad_bytes": ~F.is_valid_utf8(text)}
+    records = headed.withColumns(of_file).select(
+        "file_id", "feed", *of_file, F.posexplode_outer(data_records(text)).alias("at", "record")
     )
-    broken = F.when(has_broken_quote(F.col("record")), "broken_quoting")
+    broken = text_fault(F.col("record"), F.col("has_bad_bytes"))
     reason = broken.when(F.size("fields") > F.size("header"), "too_many_fields")
     split = records.withColumn("fields", split_fields(F.col("record")))
     return split.withColumns({"record_no": F.col("at") + 1, "reason": reason})

@@ -78,7 +78,7 @@ def run_stack_deliveries(
 ) -> DataFrame:
     """The raw records of all deliveries, aligned by header name.
 
-    Those with too many fields or broken quoting are published as ``quarantine/records`` instead.
+    Those with surplus fields, bad quotes or bad bytes go to ``quarantine/records`` instead.
     """
     records = materialize(stack_deliveries(read_deliveries(spark, deliveries)))
     faulty = records.where("reason IS NOT NULL").select("file_id", "record_no", "reason", "detail")
@@ -97,7 +97,7 @@ def run_stack_folder(
 ) -> DataFrame:
     """Publish the CSV files under a folder as the table ``stacked``, with every column found.
 
-    Records with too many fields or broken quoting are published as ``quarantine/records`` instead.
+    Records with surplus fields, bad quotes or bad bytes go to ``quarantine/records`` instead.
     The table ``files`` says of every file whether it was read, and what became of its records.
     """
     require_path(spark, folder, "CSV folder")

@@ -40,7 +40,7 @@ DateColumns = Iterable[str] | Mapping[str, str | Sequence[str]]
 
 _FILE = "_csv_file"
 _NO_CHARACTER = chr(0xFFFF)
-_LAYOUT = ["header", "spans_lines", "has_faults"]
+_LAYOUT = ["header", "spans_lines", "has_faults", "has_bad_bytes"]
 
 
 def read_csv(
@@ -51,6 +51,7 @@ def read_csv(
     defaults: Mapping[str, Column] | None = None,
     quarantine: PathLike | None = None,
     multi_line: bool = True,
+    required: Iterable[str | Sequence[str]] = (),
 ) -> DataFrame:
     """Read a CSV file, or stack several by header name in any order and case.
 
@@ -63,13 +64,15 @@ def read_csv(
         defaults: See :meth:`CsvFiles.rows`.
         quarantine: Where to publish :meth:`CsvFiles.rejects`, so that all other records load.
         multi_line: See :class:`CsvFiles`.
+        required: See :meth:`CsvFiles.require`.
 
     Raises:
-        InputError: If there is no header or no such date column, if a file is packed, if there
-            is no ``quarantine`` for a record with too many fields or a broken quote, or if a file's
-            inferred dates could be read in two ways.
+        InputError: If there is no header or no such date column, if a file is packed, lacks a
+            required column or has inferred dates that could be read in two ways, or if there is no
+            ``quarantine`` for a faulty record.
     """
     files = CsvFiles(spark, path, multi_line=multi_line)
+    files.require(required)
     if quarantine is not None:
         publish_table(files.rejects(), quarantine)
     elif fault := files.rejects().orderBy("file", "record_no").first():
@@ -132,6 +135,20 @@ class CsvFiles:
         # The first pass lists the folder last, so no file that lands meanwhile is read unchecked.
         self._all_lines = spark.read.text(path, **chosen)
 
+    def require(self, columns: Iterable[str | Sequence[str]]) -> None:
+        """Check that every file has these columns, in any case: names, or lists of spellings.
+
+        Raises:
+            InputError: If one lacks any, whose values would otherwise all be null.
+        """
+        wanted = [[names] if isinstance(names, str) else names for names in columns]
+        for layout in self._layouts:
+            found = {name.lower() for name in layout.header}
+            if missing := [names[0] for names in wanted if found.isdisjoint(map(str.lower, names))]:
+                raise InputError(
+                    f"{layout.first_file} must have the columns {missing}; found {layout.header}."
+                )
+
     def rows(self, defaults: Mapping[str, Column] | None = None) -> DataFrame:
         """The sound records as text, under every column that any file has.
 
@@ -182,7 +199,7 @@ class CsvFiles:
         return rows.drop(*origin)
 
     def rejects(self) -> DataFrame:
-        """The records with too many fields or broken quoting, numbered from 1 in their file."""
+        """The records with surplus fields, bad quotes or bad bytes, numbered from 1 per file."""
         parts = [literal_table(self._spark, [], REJECT_SCHEMA)]
         for layout, records in self._records:
             fault = _fault(layout)
@@ -237,14 +254,16 @@ class CsvFiles:
         lines = self._all_lines.where(csv_text.has_text(line))
         placed = lines.select("_metadata.file_path", position_in_file(), line)
         files = placed.groupBy("file_path").agg(
-            csv_text.header_names(F.min_by(line, "_position")).alias("header"),
+            csv_text.header_names(F.make_valid_utf8(F.min_by(line, "_position"))).alias("header"),
             F.some(csv_text.has_broken_quote(line)).alias("has_loose_quote"),
             F.some(line.contains(_NO_CHARACTER)).alias("has_separator"),
             F.max(F.size(csv_text.split_fields(line))).alias("widest"),
+            F.some(~F.is_valid_utf8(line)).alias("has_bad_bytes"),
         )
         spans_lines = f"has_separator OR has_loose_quote AND {self._multi_line} AS spans_lines"
         has_faults = "NOT spans_lines AND (has_loose_quote OR widest > size(header)) AS has_faults"
-        return materialize(files.selectExpr("file_path", "header", spans_lines, has_faults))
+        findings = spans_lines, has_faults, "has_bad_bytes"
+        return materialize(files.selectExpr("file_path", "header", *findings))
 
     @cached_property
     def _layouts(self) -> list[Row]:
@@ -257,6 +276,10 @@ class CsvFiles:
             raise InputError(f"There is no CSV header at {self._path}. Are its files named *.csv?")
         if len(layouts) > MAX_HEADERS:
             raise InputError(f"The files at {self._path} have over {MAX_HEADERS} headers.")
+        for layout in layouts:
+            names = "".join(layout.header)
+            if "\0" in names or layout.has_bad_bytes and csv_text.UNDECODED in names:
+                raise InputError(f"The header of {layout.first_file} is not UTF-8 text.")
         return layouts
 
     @cached_property
@@ -302,11 +325,11 @@ def _formats_by_column(date_columns: DateColumns) -> dict[str, Sequence[str]]:
 
 
 def _may_have_faults(layout: Row) -> bool:
-    return layout.spans_lines or layout.has_faults
+    return layout.spans_lines or layout.has_faults or layout.has_bad_bytes
 
 
 def _fault(layout: Row) -> Column:
-    broken = F.when(csv_text.has_broken_quote(F.col("record")), "broken_quoting")
+    broken = csv_text.text_fault(F.col("record"), F.lit(layout.has_bad_bytes))
     return broken.when(F.size("fields") > len(layout.header), "too_many_fields")
 
 

@@ -68,26 +68,24 @@ def schema_of(columns: Mapping[str, str]) -> str:
 
 def read_feed(spark: SparkSession, source: Source, name: str = "price") -> DataFrame:
     """A raw price feed. Its values stay text until they are cleaned."""
-    what = f"{name} feed"
-    return require_columns(_open(spark, source, what), FEED_COLUMNS, what)
+    return _read(spark, source, FEED_COLUMNS, f"{name} feed")
 
 
 def read_releases(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly releases. Files without ``published_at`` count as published when last changed."""
-    what = "weekly releases"
     changed_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    rows = _open(spark, source, what, published_at=changed_at)
-    return require_columns(rows, RELEASE_COLUMNS, what)
+    return _read(spark, source, RELEASE_COLUMNS, "weekly releases", published_at=changed_at)
 
 
 def read_submission(spark: SparkSession, source: Source) -> DataFrame:
     """A published forecast."""
-    return require_columns(_open(spark, source, "submission"), SUBMISSION_COLUMNS, "submission")
+    return _read(spark, source, SUBMISSION_COLUMNS, "submission")
 
 
 def read_template(spark: SparkSession, source: Source) -> DataFrame:
     """The submission template. Without ``row_order``, rows are ordered as they are stored."""
-    rows = _open(spark, source, "template", row_order=F.struct("_metadata.file_path", "_position"))
+    as_stored = F.struct("_metadata.file_path", "_position")
+    rows = _open(spark, source, SUBMISSION_COLUMNS, "template", row_order=as_stored)
     if not _has_column(rows, "row_order"):
         rows = rows.withColumn("row_order", F.monotonically_increasing_id())
     return require_columns(rows, {**SUBMISSION_COLUMNS, "row_order": _order_type(rows)}, "template")
@@ -97,8 +95,7 @@ def read_counties(spark: SparkSession, source: Source | Sequence[str]) -> DataFr
     """The counties to work on: a list of names, or a table with one row per county."""
     if not isinstance(source, Source):
         return literal_table(spark, [(name,) for name in dict.fromkeys(source)], "county string")
-    what = "county list"
-    return require_columns(_open(spark, source, what), {"county": "string"}, what).select("county")
+    return _read(spark, source, {"county": "string"}, "county list").select("county")
 
 
 def read_centroids(
@@ -107,12 +104,12 @@ def read_centroids(
     """One point per county: a table, or literal (county, latitude, longitude) rows."""
     if not isinstance(source, Source):
         return literal_table(spark, source, schema_of(CENTROID_COLUMNS))
-    return require_columns(_open(spark, source, "centroids"), CENTROID_COLUMNS, "centroids")
+    return _read(spark, source, CENTROID_COLUMNS, "centroids")
 
 
 def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """A table of delivered price files, one row per delivery."""
-    return require_columns(_open(spark, source, "deliveries"), DELIVERY_COLUMNS, "deliveries")
+    return _read(spark, source, DELIVERY_COLUMNS, "deliveries")
 
 
 def read_delivery_folder(
@@ -192,14 +189,27 @@ def _as_deliveries(files: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def _open(spark: SparkSession, source: Source, what: str, **defaults: Column) -> DataFrame:
-    """Open a source. ``defaults`` stand in for the columns that its files do not have."""
+def _read(
+    spark: SparkSession, source: Source, columns: Mapping[str, str], what: str, **defaults: Column
+) -> DataFrame:
+    return require_columns(_open(spark, source, columns, what, **defaults), columns, what)
+
+
+def _spellings(name: str) -> list[str]:
+    return [name, *(header for header in CSV_HEADERS if CSV_HEADERS[header] == name)]
+
+
+def _open(
+    spark: SparkSession, source: Source, columns: Mapping[str, str], what: str, **defaults: Column
+) -> DataFrame:
+    """Open a source. Each CSV file must have the ``columns`` for which no ``defaults`` stand in."""
     if isinstance(source, DataFrame):
         return source
     path = os.fspath(source)
     require_path(spark, path, what)
     if holds_csv(spark, path):
-        return read_csv(spark, path, defaults=defaults)
+        required = [_spellings(name) for name in columns if name not in defaults]
+        return read_csv(spark, path, defaults=defaults, required=required)
     rows = spark.read.parquet(path)
     absent = {name: value for name, value in defaults.items() if not _has_column(rows, name)}
     if not absent:
