@@ -27,6 +27,8 @@ def position_masks(pattern: str) -> dict[str, int]:
 
 def myers_distance(pattern: str, text: str) -> int:
     """The least edit distance between a non-empty ``pattern`` and any substring of ``text``."""
+    if pattern in text:
+        return 0
     masks = position_masks(pattern)
     return min(_last_row((masks.get(character, 0) for character in text), len(pattern)))
 

@@ -4,6 +4,7 @@ An item that may differ by ``k`` edits is cut into ``k + 1`` pieces, of which a
 unchanged. The same argument holds for runs of pieces (Navarro and Baeza-Yates 1999): some group of
 about four has fewer edits than pieces, and in it some unchanged piece has a partner with one edit
 at most. Most hits are chance, and these two tests reject them an array at a time, losing nothing.
+Before the edits of a group or an item are counted, enough of its short blocks must be in place.
 
 The arrays hold one byte per character. Where two characters share a byte, a hit too many survives,
 and the last test, on the item and the text themselves, rejects it.
@@ -25,6 +26,7 @@ KEY_CHARS = 16
 GROUP_PIECES = 4
 
 _PLACES_AT_ONCE, _HITS_AT_ONCE, _BYTES_AT_ONCE = 2**18, 2**17, 2**19
+_STRETCHES_AT_ONCE = 2**12
 _MARGIN = 2 * WORD_BITS
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 # The multipliers of the SplitMix64 generator.
@@ -133,7 +135,9 @@ class PieceMatcher:
         places, pieces = hits
         shifts, slacks = places - self._start[pieces], self._group_slack[pieces]
         groups = self._group_start[pieces], self._group_length[pieces]
-        fitting = self._distances(coded, *groups, shifts - slacks, 2 * slacks) <= slacks
+        groups = np.array([*groups, shifts - slacks, 2 * slacks])
+        fitting = np.flatnonzero(self._lost_blocks(coded, groups, size=2) <= slacks)
+        fitting = fitting[self._distances(coded, *groups[:, fitting]) <= slacks[fitting]]
 
         rows = np.searchsorted(coded.edges, places[fitting], "right") - 1
         items = self._item[pieces[fitting]]
@@ -149,9 +153,29 @@ class PieceMatcher:
         starts = firsts[owners] + numbers * WORD_BITS
         lengths = np.minimum(ends[owners] - starts, WORD_BITS)
         shifts = coded.edges[rows] + origins - firsts - budgets
-        edits = self._distances(coded, starts, lengths, shifts[owners], 3 * budgets[owners])
+        stretches = np.array([starts, lengths, shifts[owners], 3 * budgets[owners]])
+        edits = self._lost_blocks(coded, stretches, size=4)
+        is_open = (np.bincount(owners, edits, len(items)) <= budgets)[owners]
+        edits[is_open] = self._distances(coded, *stretches[:, is_open])
         return found[:, np.bincount(owners, edits, len(items)) <= budgets].T.tolist()
 
+    def _lost_blocks(self, coded: _Coded, stretches: np.ndarray, size: int) -> np.ndarray:
+        """A cheap lower bound of :meth:`_distances`: the blocks that stand at none of the shifts.
+
+        Blocks are ``size`` characters and do not overlap, so each lost one took an edit of its own.
+        """
+        lost, block = np.empty(stretches.shape[1], np.int64), f"<u{size}"
+        by_leeway = np.argsort(stretches[3], kind="stable")
+        for part in np.array_split(by_leeway, len(lost) // _STRETCHES_AT_ONCE + 1):
+            starts, lengths, shifts, leeways = stretches[:, part]
+            width = max(lengths.max(initial=0) // size, 1) * size
+            blocks = self._coded.rows(starts, width).view(block)
+            is_lost = np.arange(size, width + 1, size) <= lengths[:, None]
+            for shift in range(leeways.max(initial=0) + 1):
+                is_lost &= blocks != coded.rows(starts + shifts + shift, width).view(block)
+            lost[part] = is_lost.sum(axis=1)
+        return lost
+
     def _distances(self, coded: _Coded, *stretches: np.ndarray) -> np.ndarray:
         """The least edit distance of each stretch of an item to the text that it may stand in.
 
