@@ -44,6 +44,16 @@ WEEK_46 = date(2025, 11, 10)
             "run_rolling_refresh",
             {"release_weeks": [WEEK_46, date(2025, 12, 29)], "rerun": [WEEK_46]},
         ),
+        (
+            "stack --folder f --output-dir o --date-columns Date --date-format infer d/M/yyyy",
+            "run_stack_folder",
+            {"date_columns": {"Date": ["infer", "d/M/yyyy"]}},
+        ),
+        (
+            "ingest d --output-dir o --target-date-format infer",
+            "run_ingest",
+            {"rules": FeedRules(target_date_formats=("infer",))},
+        ),
         ("score --submission s --releases r --weeks 2025-46", "run_scoring", {"weeks": [WEEK_46]}),
         (
             f"profile {FEEDS} --no-strip --plausible-dates 2025-11-10 2025-11-10",
