@@ -1,8 +1,8 @@
 """Joining the lines of CSV records that have line breaks inside quotes, in any number of tasks.
 
 A quote joins lines only if it goes on to close properly. Otherwise it is a stray, and its line is
-a faulty record of its own. Each split of a file is read both as if it began outside and inside
-quotes, and one row per split then settles which reading is true and what becomes of its last quote.
+a faulty record of its own. Each block of lines is read both as if it began outside and inside
+quotes, and one row per block then settles which reading is true and what becomes of its last quote.
 """
 
 from __future__ import annotations
@@ -18,16 +18,25 @@ from graincast.sources.scratch import materialize
 
 # A quote that is still open this far beyond its own split is a stray: no task could hold its field.
 MAX_OPEN_BYTES = 2**27
+# As many rows as a window keeps in memory. Windows over a whole split spill until the heap is full.
+BLOCK_LINES = 4096
 
-_SPLIT = ["file", "split"]
-# The two readings of a split, by where it begins with respect to quotes.
+_BLOCK = ["file", "split", "block"]
+# The two readings of a block, by where it begins with respect to quotes.
 _OUTSIDE, _INSIDE = 0, 1
 
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Turn lines, as ``_metadata``, ``_position`` and ``record``, into data records alike."""
-    traced = materialize(_trace_splits(lines))
-    placed = traced.join(materialize(_chain_splits(traced)), _SPLIT)
+    records = join_into_records(lines, csv_text.has_text(F.col("record")))
+    records = records.where("_position != header_at").select(*lines.columns)
+    return records.withColumn("record", F.rtrim("record", F.lit("\r")))
+
+
+def join_into_records(lines: DataFrame, has_text: Column) -> DataFrame:
+    """All records of such lines, headers too. Outside quotes, a line counts if it ``has_text``."""
+    traced = materialize(_trace_blocks(lines.withColumn("has_text", has_text)))
+    placed = traced.join(materialize(_chain_blocks(traced)), _BLOCK)
     starts, ends, ended = (F.col(name)[F.col("reading")] for name in ("starts", "ends", "ended"))
     is_whole = (starts & ends) | ended.eqNullSafe(F.col("stray_no"))
 
@@ -38,23 +47,21 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
         F.min("_position").alias("_position"),
         F.array_join(parts["record"], "\n").alias("record"),
     )
-    records = stack(placed.where(is_whole & F.col("has_text")), joined)
-    records = records.where("_position != header_at").select(*lines.columns)
-    return records.withColumn("record", F.rtrim("record", F.lit("\r")))
+    return stack(placed.where(is_whole & F.col("has_text")), joined)
 
 
-def _trace_splits(lines: DataFrame) -> DataFrame:
-    """Follow the quotes within each split, and count the records that ``ended`` before a line.
+def _trace_blocks(lines: DataFrame) -> DataFrame:
+    """Follow the quotes within each block, and count the records that ``ended`` before a line.
 
     A line's ``verdict`` on a quote that is open before it is true if it closes it, false if it
-    proves it a stray, and otherwise null. A quote without a verdict in its split is taken to close.
+    proves it a stray, and otherwise null. A quote without a verdict in its block is taken to close.
     """
-    line, in_order = F.col("record"), Window.partitionBy(*_SPLIT).orderBy("_position")
+    line, in_order = F.col("record"), Window.partitionBy(*_BLOCK).orderBy("_position")
     marked = lines.withColumns(
         {
             "file": F.col("_metadata.file_path"),
             "split": F.col("_metadata.file_block_start"),
-            "has_text": csv_text.has_text(line),
+            "block": F.expr(f"_position.line DIV {BLOCK_LINES}"),
             "verdict": F.when(~csv_text.stays_in_quote(line), csv_text.closes_quote(line)),
         }
     )
@@ -67,14 +74,14 @@ def _trace_splits(lines: DataFrame) -> DataFrame:
     return _follow_quotes(marked, in_order).withColumn("ended", ended)
 
 
-def _chain_splits(traced: DataFrame) -> DataFrame:
-    """Each split's true ``reading``, its first record's number and the place of its file's header.
+def _chain_blocks(traced: DataFrame) -> DataFrame:
+    """Each block's true ``reading``, its first record's number and the place of its file's header.
 
     If its last quote turns out a stray, ``stray_no`` is the number of records that ended before.
     """
     ends = F.col("ends")
     placed_verdict = F.when(F.isnotnull("verdict"), F.struct("_position", "split", "verdict"))
-    splits = traced.groupBy(*_SPLIT).agg(
+    blocks = traced.groupBy(*_BLOCK).agg(
         F.max_by(~ends[_OUTSIDE], "_position.line").alias("opens"),
         F.max_by(ends[_INSIDE], "_position.line").alias("closes"),
         _per_reading(lambda reading: F.count_if(ends[reading])).alias("n_records"),
@@ -83,15 +90,15 @@ def _chain_splits(traced: DataFrame) -> DataFrame:
         F.max(F.col("split") + F.col("_metadata.file_block_length")).alias("split_end"),
     )
     in_file = Window.partitionBy("file")
-    in_order = in_file.orderBy("split")
+    in_order = in_file.orderBy("split", "block")
     will_close = F.expr(f"(ahead.verdict AND ahead.split - split_end < {MAX_OPEN_BYTES}) IS TRUE")
-    judged = splits.withColumn("ahead", _next_known("first_verdict", in_order)).withColumns(
+    judged = blocks.withColumn("ahead", _next_known("first_verdict", in_order)).withColumns(
         {"opens": F.col("opens") & will_close, "closes": F.col("closes") | ~will_close}
     )
     true_reading = F.when(F.col("starts")[_OUTSIDE], _OUTSIDE).otherwise(_INSIDE)
     n_records = F.col("n_records")[true_reading]
     return _follow_quotes(judged, in_order).select(
-        *_SPLIT,
+        *_BLOCK,
         true_reading.alias("reading"),
         (F.sum(n_records).over(in_order) - n_records).alias("first_no"),
         F.when(~will_close, n_records).alias("stray_no"),
@@ -100,7 +107,7 @@ def _chain_splits(traced: DataFrame) -> DataFrame:
 
 
 def _follow_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Per reading, whether each line or split ``starts`` and ``ends`` outside quotes.
+    """Per reading, whether each line or block ``starts`` and ``ends`` outside quotes.
 
     A piece ``opens`` if it leads from outside quotes to inside, and ``closes`` if the other way.
     """

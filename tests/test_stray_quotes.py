@@ -44,9 +44,12 @@ def sort_out(texts):
     return rows, rejects
 
 
-@pytest.mark.parametrize("split_bytes", ["40", "1000000"])
-def test_garbled_files_are_cut_as_one_reader_would_cut_them(spark, inbox, configure, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "block_lines"), [("40", 4096), ("300", 3), ("1m", 4096)])
+def test_garbled_files_are_cut_as_one_reader_would_cut_them(
+    spark, inbox, configure, monkeypatch, split_bytes, block_lines
+):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    monkeypatch.setattr(quoted_lines, "BLOCK_LINES", block_lines)
     rng = random.Random(5)
     texts = [garbled_file(rng, 200) for _ in range(12)]
     files, (rows, rejects) = CsvFiles(spark, inbox(*texts)), sort_out(texts)
