@@ -1,4 +1,4 @@
-"""Turning delivered CSV files, held as one text value each, into records.
+"""Turning delivered CSV files into records.
 
 Every file has its own header and column order, and its records must be numbered and their fields
 counted. Spark's CSV reader offers none of this, so the text is cut up by regular expressions.
@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from graincast.functions.csv_text import (
     VALUE_COUNTS,
     count_values,
-    data_records,
     header_names,
-    header_record,
     inferred_type,
     may_hide_records,
     split_fields,
@@ -26,6 +24,7 @@ from graincast.operators.cleaning import PROXY, TARGET, observed_at
 from graincast.operators.date_formats import DateSurvey
 from graincast.operators.tables import flag_listed, stack
 from graincast.settings import DEFAULT_RULES, FeedRules
+from graincast.sources.delivered_records import FILE_BYTES, FILE_URI, delivered_records
 from graincast.sources.scratch import materialize
 
 FILE_KEY = ["feed", "file_name"]
@@ -78,31 +77,31 @@ def split_records(deliveries: DataFrame) -> DataFrame:
         "wholesale": price_header.otherwise(PROXY_PRICE_HEADER),
     }
     places = {f"{name}_at": _place_in_header(header) for name, header in required.items()}
-    missing = (F.when(F.col(f"{name}_at") < 0, header) for name, header in required.items())
+    missing = [F.when(F.col(f"{name}_at") < 0, header) for name, header in required.items()]
     status = (
         F.when(F.col("header") == F.array(F.lit("")), "empty")
         .when(F.col("missing_columns") != "", "missing_columns")
         .otherwise("loaded")
     )
-    files = (
-        deliveries.withColumn("header", header_record(F.col("csv_text")))
-        .withColumn("header", split_fields(F.col("header")))
-        .withColumns({**places, "n_fields": F.size("header")})
-        .withColumn("missing_columns", F.concat_ws(",", *missing))
-        .withColumns({"status": status, "has_bad_bytes": ~F.is_valid_utf8("csv_text")})
-    )
 
-    after_header = data_records(F.col("csv_text"))
+    def describe(files: DataFrame) -> DataFrame:
+        return (
+            files.withColumn("header", split_fields(F.col("header")))
+            .withColumns({**places, "n_fields": F.size("header")})
+            .withColumn("missing_columns", F.concat_ws(",", *missing))
+            .withColumn("status", status)
+        )
+
     record, n_fields = F.col("record"), F.col("n_fields")
     broken = text_fault(record, F.col("has_bad_bytes"))
     fault = broken.when(F.size("fields") != n_fields, "ragged")
     is_flagged = F.isnotnull("fault") | may_hide_records(record, n_fields)
     return (
-        files.select("*", F.posexplode_outer(after_header).alias("place", "record"))
+        delivered_records(deliveries, describe)
         .withColumn("fields", split_fields(record))
         .withColumns({"fault": fault, **{name: F.get("fields", f"{name}_at") for name in required}})
         .select(
-            *deliveries.drop("csv_text").columns,
+            *deliveries.drop("csv_text", FILE_URI, FILE_BYTES).columns,
             "status",
             "missing_columns",
             (F.col("place") + 1).alias("record_no"),
@@ -240,16 +239,17 @@ def infer_column_types(deliveries: DataFrame) -> DataFrame:
 
 def _aligned_records(deliveries: DataFrame) -> DataFrame:
     """Each record's ``fields`` beside its ``header``. A header alone has a null ``record_no``."""
-    text = F.col("csv_text")
-    headed = deliveries.withColumn("header", header_record(text)).where("header != ''")
-    of_file = {"header": header_names(F.col("header")), "has_bad_bytes": ~F.is_valid_utf8(text)}
-    records = headed.withColumns(of_file).select(
-        "file_id", "feed", *of_file, F.posexplode_outer(data_records(text)).alias("at", "record")
-    )
+
+    def describe(files: DataFrame) -> DataFrame:
+        return files.where("header != ''").withColumn("header", header_names(F.col("header")))
+
+    needed = {"file_id", "feed", "csv_text", FILE_URI, FILE_BYTES}
+    files = deliveries.select(*(name for name in deliveries.columns if name in needed))
+    records = delivered_records(files, describe)
     broken = text_fault(F.col("record"), F.col("has_bad_bytes"))
     reason = broken.when(F.size("fields") > F.size("header"), "too_many_fields")
     split = records.withColumn("fields", split_fields(F.col("record")))
-    return split.withColumns({"record_no": F.col("at") + 1, "reason": reason})
+    return split.withColumns({"record_no": F.col("place") + 1, "reason": reason})
 
 
 def _place_in_header(name: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -18,6 +19,11 @@ def join_path(folder: PathLike, *names: str) -> str:
     return "/".join([os.fspath(folder).rstrip("/"), *names])
 
 
+def exact_pattern(uri: str) -> str:
+    """The glob pattern that matches just the file of a percent-encoded URI, whatever its name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def listed_files(rows: DataFrame) -> list[str]:
     """The URIs of ``rows.inputFiles()``, fetched from the JVM at once rather than one by one."""
     uris = getattr(rows.sparkSession._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles())

@@ -21,6 +21,7 @@ from graincast.sources.csv_folders import (
     holds_csv,
     refuse_packed_files,
 )
+from graincast.sources.delivered_records import FILE_BYTES, FILE_URI
 from graincast.sources.filesystem import Location, PathLike
 from graincast.sources.literals import literal_table
 
@@ -60,6 +61,8 @@ CSV_HEADERS = {
     "avgpriceperkg": "avg_price_per_kg",
 }
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def schema_of(columns: Mapping[str, str]) -> str:
     """The DDL schema of a mapping from column names to types."""
@@ -120,12 +123,15 @@ def read_delivery_folder(
     A file that lands again in another subfolder is a new delivery of that name. So is one that is
     changed in place, except in a stream. A stream cannot carry files of zero bytes, so its reader
     must add :func:`empty_deliveries`.
+
+    No file is opened, so ``csv_text`` is null. See :mod:`graincast.sources.delivered_records`.
     """
     require_path(spark, folder, "delivery folder")
     refuse_packed_files(spark, folder)
     reader = spark.readStream if as_stream else spark.read
-    files = reader.text(os.fspath(folder), wholetext=True, **csv_file_options(spark, folder))
-    deliveries = _as_deliveries(files.select("_metadata.*", "value"), feed)
+    chosen = csv_file_options(spark, folder)
+    files = reader.load(os.fspath(folder), "binaryFile", _BINARY_FILE_SCHEMA, **chosen)
+    deliveries = _as_deliveries(files.select("_metadata.*"), feed, text=None)
     if as_stream:
         return deliveries
     return deliveries.union(empty_deliveries(EmptyFileWatch(spark, folder), feed))
@@ -133,7 +139,7 @@ def read_delivery_folder(
 
 def empty_deliveries(watch: EmptyFileWatch, feed: str) -> DataFrame:
     """The files of zero bytes that are new to a folder's ``watch``, as deliveries."""
-    return _as_deliveries(watch.take_new().withColumn("value", F.lit("")), feed)
+    return _as_deliveries(watch.take_new().withColumn("file_size", F.lit(0)), feed, text="")
 
 
 def require_columns(rows: DataFrame, columns: Mapping[str, str], what: str) -> DataFrame:
@@ -179,13 +185,15 @@ def _order_type(template: DataFrame) -> str:
     return "bigint" if kind == "string" else kind
 
 
-def _as_deliveries(files: DataFrame, feed: str) -> DataFrame:
+def _as_deliveries(files: DataFrame, feed: str, text: str | None) -> DataFrame:
     return files.select(
         F.xxhash64("file_path", "file_modification_time").alias("file_id"),
         F.lit(feed).alias("feed"),
         "file_name",
-        F.col("value").alias("csv_text"),
+        F.lit(text).cast("string").alias("csv_text"),
         F.col("file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("file_path").alias(FILE_URI),
+        F.col("file_size").alias(FILE_BYTES),
     )
 
 
