@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graincast.llm.batches import as_bytes, map_texts, readable, slices, word_runs
-from graincast.llm.frames import broadcast_if_few, join_on_key, row_key, spare_name
+from graincast.llm.frames import broadcast_if_few, row_key, spare_name
 from graincast.operators.ordering import exact_quantiles, number_rows
 from graincast.operators.tables import stack
 from graincast.sources.scratch import materialize, materialize_measured
@@ -162,10 +162,18 @@ def rank_by_importance(docs: DataFrame, model: ImportanceModel, draw: Draw = Dra
 
 
 def resample(docs: DataFrame, model: ImportanceModel, draw: Draw = Draw()) -> DataFrame:
-    """The rows that :func:`rank_by_importance` draws, unchanged but for the added ``rank``."""
-    key, rank = spare_name(docs, "row"), spare_name(docs, "rank")
+    """The rows that :func:`rank_by_importance` draws, in order of their added ``rank``.
+
+    No row is drawn twice. Rows that are equal in id and text are ranked by a hash of their other
+    columns. Only a column named ``rank`` is replaced, and an empty table gives no rows.
+    """
     ranked = rank_by_importance(docs, model, draw).where("rank IS NOT NULL")
-    ranks = broadcast_if_few(materialize(ranked.select("row", "rank").toDF(key, rank)))
-    drawn = join_on_key(docs, row_key(), ranks.select(key), "left_semi")
-    placed = drawn.dropDuplicates(["doc_id", "text"]).join(ranks, row_key() == F.col(key))
-    return placed.withColumn("rank", F.col(rank)).drop(key, rank)
+    spans = ranked.groupBy("row").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+    spans, (n_drawn,) = materialize_measured(spans, F.max("last"))
+    packed = docs.select(row_key().alias("row"), F.struct("*").alias("whole"))
+    contenders = materialize(packed.join(broadcast_if_few(spans), "row").select("first", "whole"))
+
+    rank = spare_name(docs, "rank")
+    numbered = number_rows(contenders, ["first", F.xxhash64(F.to_json("whole"))], rank)
+    drawn = numbered.where(F.col(rank) <= (n_drawn or 0)).select("whole.*", rank)
+    return drawn.withColumn("rank", F.col(rank)).drop(rank)

@@ -105,6 +105,18 @@ def test_the_drawn_rows_resemble_the_target_and_keep_their_columns(spark, rng):
     assert keeps_clashing_columns(drawn.withColumn("rank", drawn["weight"]))
 
 
+@pytest.mark.parametrize("percent", [0, 45, 100])
+def test_rows_equal_in_id_and_text_are_each_drawn_at_most_once(spark, rng, percent):
+    texts = {doc_id: prose(rng, 25) for doc_id in (1, 2, 3, 4, None)}
+    rows = [(doc_id, texts[doc_id], "en", source) for doc_id in texts for source in "abcd"]
+    docs = documents(spark, rows).repartition(3)
+    drawn = resample(docs, fit_importance_model(docs, docs.limit(0)), Draw(percent)).collect()
+    expected = ranks_by_brute_force([row[:2] for row in rows], [], percent)
+    in_order = sorted((rank, doc_id) for doc_id, *_, rank in expected if rank)
+    assert [(row.rank, row.doc_id) for row in drawn] == in_order
+    assert len({row[:4] for row in drawn} & set(rows)) == len(drawn)
+
+
 def test_an_empty_corpus_gives_no_rows_and_bad_settings_are_refused(spark):
     assert ranked(spark, [], ["a target"]).isEmpty()
     for make in (lambda: Draw(101), lambda: HashedNgrams(max_words=0)):
