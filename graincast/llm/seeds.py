@@ -8,7 +8,8 @@ are its *context*.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from hashlib import sha256
@@ -72,6 +73,22 @@ class Winnower:
             stops = starts + windows + self.window_words - 1
             yield Seeds(first, words, grams[places], places, starts, stops)
 
+    def contexts(
+        self, text: bytes, offsets: Sequence[int], tiles: Mapping[int, int]
+    ) -> Iterator[tuple[int, int, int, bytes, list[int]]]:
+        """The anchor, tiles, lead, context and starts of each seed whose anchor is in ``tiles``.
+
+        The text stands in its document at each of the word ``offsets``. Equal contexts are merged
+        only within a run of words, so a long text takes no more memory than a short one.
+        """
+        for first, words, *columns in self.seeds(text):
+            found = defaultdict(list)
+            for anchor, place, start, stop in np.column_stack(columns).tolist():
+                if anchor in tiles:
+                    seed = anchor, tiles[anchor], place - start, b" ".join(words[start:stop])
+                    found[seed] += [offset + first + start for offset in offsets]
+            yield from ((*seed, starts) for seed, starts in found.items())
+
     def extend(
         self, cells: np.ndarray, owners: np.ndarray, leads: np.ndarray, contexts: pa.Array
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -12,9 +12,9 @@ more. The result is that of comparing every window with every other.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graincast.llm.batches import as_bytes, readable, slices, whole_cells
+from graincast.llm.batches import as_bytes, readable, slices, whole_cells, word_offsets
 from graincast.llm.frames import broadcast_if_few, look_up, row_key, spare_name, text_bytes
 from graincast.llm.seeds import Winnower
 from graincast.operators.tables import stack
 from graincast.sources.scratch import materialize, materialize_measured
 
+_SEEDS_PER_BATCH = 8192
 _SPANS = "array<struct<start: int, length: int>>"
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -148,27 +148,18 @@ def _with_shared_anchors(passages: DataFrame, winnower: Winnower, tile_size: int
 
 
 def _cut_seeds(passages: DataFrame, winnower: Winnower) -> DataFrame:
-    """Each shared seed's ``context``, with all ``starts`` that it has in its document."""
-
-    def of_passage(text: bytes, offsets: list[int], tiles: dict[int, int]) -> Iterator[tuple]:
-        found = defaultdict(list)
-        for first, words, *columns in winnower.seeds(text):
-            for anchor, place, start, stop in np.column_stack(columns).tolist():
-                if anchor in tiles:
-                    seed = anchor, tiles[anchor], place - start, b" ".join(words[start:stop])
-                    found[seed] += [offset + first + start for offset in offsets]
-        return ((*seed, starts) for seed, starts in found.items())
+    """Each shared seed's ``context``, with the ``starts`` that it has in its document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[run] for batch in batches for run in slices(batch["text"])):
             offsets, shared = rows["starts"].to_pylist(), rows["shared"].to_pylist()
-            seeds = [
+            seeds = (
                 (place, *seed)
                 for place, text in enumerate(as_bytes(rows["text"]))
-                for seed in of_passage(text, offsets[place], dict(shared[place]))
-            ]
-            if seeds:
-                places, *numbers, contexts, starts = map(pa.array, zip(*seeds, strict=True))
+                for seed in winnower.contexts(text, offsets[place], dict(shared[place]))
+            )
+            while some := list(islice(seeds, _SEEDS_PER_BATCH)):
+                places, *numbers, contexts, starts = map(pa.array, zip(*some, strict=True))
                 columns = [rows["row"].take(places), *numbers, contexts.cast(pa.string()), starts]
                 yield pa.record_batch(columns, schema.names)
 
@@ -226,13 +217,9 @@ def _merge_overlaps(matches: DataFrame) -> DataFrame:
 
 
 def _cut(text: bytes, repeats: list[dict[str, int]]) -> bytes:
-    is_space = np.r_[True, _IS_SPACE[np.frombuffer(text, np.uint8)]]
-    word_starts = np.r_[np.flatnonzero(is_space[:-1] > is_space[1:]), len(text)]
-    kept, resume = [], 0
-    for repeat in repeats:
-        kept.append(text[resume : word_starts[repeat["start"]]])
-        resume = word_starts[repeat["start"] + repeat["length"]]
-    return b"".join([*kept, text[resume:]])
+    spans = [(repeat["start"], repeat["start"] + repeat["length"]) for repeat in repeats]
+    edges = [0, *word_offsets(text, np.ravel(spans)).tolist(), len(text)]
+    return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2], strict=True))
 
 
 def _as_lookup(lists: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
 """Repeated passages, against a dictionary of every window. All texts are made up."""
 
+import re
+import tracemalloc
 from hashlib import sha256
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from graincast.llm import substring_dedup
+from graincast.llm import batches, substring_dedup
 from graincast.llm.seeds import Winnower
 from graincast.llm.substring_dedup import (
     RepeatSearch,
@@ -72,6 +77,33 @@ def test_equal_windows_have_the_same_seed_wherever_they_stand(rng):
         assert len(around) < 85
 
 
+@given(st.text("aÉ \t\n\x0b\x1c\x85"), st.integers(1, 9), st.lists(st.integers(0, 12)))
+def test_word_offsets_are_those_of_the_whole_text(text, run_bytes, numbers):
+    content, numbers = text.encode(), np.array(sorted(numbers), int)
+    starts = [word.start() for word in re.finditer(rb"\S+", content)] + [len(content)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(batches, "RUN_BYTES", run_bytes)
+        found = batches.word_offsets(content, numbers)
+    assert found.tolist() == np.take(starts, numbers, mode="clip").tolist()
+
+
+def test_a_long_copy_is_cut_up_in_bounded_memory(rng):
+    text, winnower = " ".join([prose(rng, 50_000)] * 20).encode(), Winnower(50, 16)
+    tiles = {anchor: 1 for seeds in winnower.seeds(text) for anchor in seeds.anchors.tolist()}
+    tracemalloc.start()
+    n_bytes = sum(len(context) for *_, context, _ in winnower.contexts(text, [0], tiles))
+    batches.word_offsets(text, np.array([0, 999_999]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_bytes > 3 * len(text) and peak < 2**24
+
+
+def test_a_periodic_text_of_many_runs_in_a_crowd_loses_no_repeat(spark):
+    rows = [(doc_id, "a b c " * 30) for doc_id in range(10)]
+    rows += [(-1, "a b c " * 50_000), (99, "x " + "b c a " * 50_000 + "y")]
+    assert_equals_brute_force(spark, rows, RepeatSearch(tile_size=8))
+
+
 def test_edits_that_only_later_copies_share_are_repeats_too(spark, rng):
     texts = [prose(rng, 400) for _ in range(4)]
     for _ in range(60):
