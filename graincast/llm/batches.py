@@ -18,7 +18,6 @@ SLICE_ROWS = 512
 RUN_BYTES = 2**17
 
 _SPACE = re.compile(rb"\s")
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
@@ -80,20 +79,6 @@ def word_runs(text: bytes, overlap: int = 0) -> Iterator[tuple[int, int, list[by
         yield first, len(carried), words
 
 
-def word_offsets(text: bytes, numbers: np.ndarray) -> np.ndarray:
-    """The byte at which the word of each rising number starts; past the last word, the end."""
-    content, first = np.frombuffer(text, np.uint8), 0
-    offsets = np.full(len(numbers), len(text))
-    for start in range(0, len(text), RUN_BYTES):
-        follows_space = not start or _IS_SPACE[content[start - 1]]
-        is_space = np.r_[follows_space, _IS_SPACE[content[start : start + RUN_BYTES]]]
-        starts = start + np.flatnonzero(is_space[:-1] > is_space[1:])
-        here = slice(*np.searchsorted(numbers, [first, first + len(starts)]))
-        offsets[here] = starts[numbers[here] - first]
-        first += len(starts)
-    return offsets
-
-
 def readable(text: Column | str) -> Column:
     """The text as valid UTF-8. Null is empty, and a broken byte is the replacement character."""
     column = F.col(text) if isinstance(text, str) else text
