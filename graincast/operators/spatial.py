@@ -17,6 +17,11 @@ from graincast.operators.tables import stack
 from graincast.operators.weekly import COUNTY_WEEK
 from graincast.sources.filesystem import join_path
 from graincast.sources.scratch import materialize, scratch_folder
+from graincast.sources.sizing import spread_by
+
+# As many weeks as a bigint has bits.
+_BLOCK_WEEKS = 64
+_COUNTY_BLOCK = ["county", "block"]
 
 
 def fill_from_neighbours(prices: DataFrame, nearest: DataFrame, counties: DataFrame) -> DataFrame:
@@ -53,27 +58,81 @@ def neighbour_features(prices: DataFrame, nearest: DataFrame, counties: DataFram
 def spread_prices(prices: DataFrame, nearest: DataFrame) -> DataFrame:
     """Pass each week's prices from neighbour to neighbour until no further gap can be closed.
 
-    ``fill_round`` is the number of links that a price travelled from its ``origin_county``. Each
-    hop offers only the prices that the previous one delivered, to the gaps that wait for them, and
-    writes only its new fills. The plan stays the same size however many hops it takes.
+    ``fill_round`` is the number of links that a price travelled from its ``origin_county``. The
+    hops only work out whose price goes where, for a block of weeks at a time, and the prices are
+    fetched once at the end. Each hop offers only the weeks that the previous one delivered, to the
+    blocks that still have gaps. The plan stays the same size however many hops it takes.
     """
-    folder = scratch_folder(prices.sparkSession)
-    prices = keep_requested(prices, nearest)
-    observed = arrived = _observed(prices)
-    donors = F.posexplode(F.array(*nearest.drop("county").columns)).alias("rank", "donor")
-    waiting = _gaps(prices, nearest.select("county"), nearest).select(*COUNTY_WEEK, donors)
-    waiting = materialize(waiting.where("donor IS NOT NULL"))
-
-    reader, filled = prices.sparkSession.read.schema(observed.schema), observed.limit(0)
-    offer = F.struct("proxy_price", "origin_county", F.expr("fill_round + 1 AS fill_round"))
+    spark = prices.sparkSession
+    observed = _observed(keep_requested(prices, nearest))
+    blocks = materialize(_priced_blocks(observed))
+    arrived = blocks.selectExpr(*_COUNTY_BLOCK, "county AS origin_county", "weeks")
+    waiting, folder = _missing_weeks(blocks, nearest), scratch_folder(spark)
     for hop in count(1):
-        offers = waiting.join(arrived.withColumnRenamed("county", "donor"), ["donor", "week_start"])
-        best = offers.groupBy(*COUNTY_WEEK).agg(F.min_by(offer, "rank").alias("best"))
-        path = join_path(folder, f"hop-{hop}")
-        best.join(filled, COUNTY_WEEK, "anti").select(*COUNTY_WEEK, "best.*").write.parquet(path)
-        arrived, filled = reader.parquet(path), reader.parquet(join_path(folder, "hop-*"))
+        state = _take_offers(waiting, arrived).withColumn("fill_round", F.lit(hop))
+        path, reader = join_path(folder, f"hop-{hop}"), spark.read.schema(state.schema)
+        state.write.parquet(path)
+        waiting = reader.parquet(path)
+        arrived = waiting.select(*_COUNTY_BLOCK, F.inline("taken"))
         if arrived.isEmpty():
-            return stack(observed, filled)
+            break
+
+    hops = reader.parquet(join_path(folder, "hop-*"))
+    fills = hops.select(*_COUNTY_BLOCK, "fill_round", F.inline("taken"))
+    origins = blocks.selectExpr("county AS origin_county", "block", "prices")
+    taken = F.expr("filter(prices, price -> (price.bit & weeks) != 0)")
+    # Spark's size estimates overlook arrays, so neither side may be broadcast on them.
+    filled = fills.join(origins.hint("merge"), ["origin_county", "block"])
+    return stack(observed, filled.select("*", F.inline(taken)).select(observed.columns))
+
+
+def _priced_blocks(observed: DataFrame) -> DataFrame:
+    """Per county and block of weeks: the ``prices``, and their ``weeks`` as a mask of bits."""
+    placed = observed.withColumn("week_no", F.floor(F.unix_date("week_start") / 7)).selectExpr(
+        "*",
+        f"floor(week_no / {_BLOCK_WEEKS}) AS block",
+        f"shiftleft(1L, int(pmod(week_no, {_BLOCK_WEEKS}))) AS bit",
+    )
+    return spread_by(placed, _COUNTY_BLOCK).groupBy(*_COUNTY_BLOCK).agg(
+        F.bit_or("bit").alias("weeks"),
+        F.collect_list(F.struct("bit", "week_start", "proxy_price")).alias("prices"),
+    )
+
+
+def _missing_weeks(blocks: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Per county and block: its ``donors``, and the weeks ``missing`` that some county has."""
+    # The calendar bounds the number of blocks, so this is safe to broadcast.
+    known = F.broadcast(blocks.groupBy("block").agg(F.bit_or("weeks").alias("known")))
+    donors = nearest.select("county", F.array(*nearest.drop("county").columns).alias("donors"))
+    own = donors.crossJoin(known).join(blocks.drop("prices"), _COUNTY_BLOCK, "left")
+    return own.selectExpr(*_COUNTY_BLOCK, "donors", "known & ~coalesce(weeks, 0L) AS missing")
+
+
+def _take_offers(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each block with gaps: the weeks ``taken`` from each origin, and those still ``missing``."""
+    asking = waiting.where("missing != 0").select(
+        *_COUNTY_BLOCK, "donors", "missing", F.posexplode("donors").alias("rank", "donor")
+    )
+    offering = arrived.withColumnRenamed("county", "donor").hint("merge")
+    useful = F.expr("weeks & missing")
+    offer = F.when(useful != 0, F.struct("rank", "origin_county", useful.alias("weeks")))
+    offered = (
+        asking.join(offering, ["donor", "block"], "left")
+        .groupBy(*_COUNTY_BLOCK, "missing")
+        .agg(
+            F.first("donors").alias("donors"),
+            F.collect_set(offer).alias("offers"),
+            F.bit_or("weeks").alias("on_offer"),
+        )
+    )
+    closer = "aggregate(offers, 0L, (mask, p) -> mask | IF(p.rank < o.rank, p.weeks, 0))"
+    won = f"transform(offers, o -> struct(o.origin_county, o.weeks & ~{closer} AS weeks))"
+    return offered.selectExpr(
+        *_COUNTY_BLOCK,
+        "donors",
+        "missing & ~coalesce(on_offer, 0L) AS missing",
+        f"filter({won}, fill -> fill.weeks != 0) AS taken",
+    )
 
 
 def _observed(prices: DataFrame) -> DataFrame:
