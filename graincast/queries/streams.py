@@ -26,7 +26,7 @@ def stream_weekly_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Both feeds' weekly prices as rows arrive, with late rows revising old weeks."""
-    data, run = _open(spark, data_dir, output_dir)
+    data, run = _open(spark, data_dir, output_dir, *FEEDS)
     return feeds.start_weekly_prices(_feed_stream(spark, data, *FEEDS), data.counties, run).wait()
 
 
@@ -82,9 +82,11 @@ def stream_refresh_forecast(
 
 
 def _open(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None, *feeds_in_state: str
 ) -> tuple[DataFolder, StreamRun]:
-    return DataFolder(spark, data_dir), StreamRun(output_dir or scratch_folder(spark))
+    data = DataFolder(spark, data_dir)
+    inputs = [data.path(f"{name}_prices") for name in feeds_in_state]
+    return data, StreamRun(output_dir or scratch_folder(spark), inputs=inputs)
 
 
 def _feed_stream(spark: SparkSession, data: DataFolder, *names: str) -> DataFrame:

@@ -1,12 +1,18 @@
 """Larger input makes more tasks, not larger ones, and bulk rows are not moved needlessly."""
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from graincast.operators import spatial
+from graincast.queries import streams
+from graincast.session import STATE_ON_DISK
+from graincast.sources import sizing
 from graincast.sources.literals import literal_table
 from tests.support.builders import week
 from tests.support.tables import assert_same_rows
 
+RAW_BYTES = 2600
+
 
 @pytest.fixture
 def stored(spark, monkeypatch):
@@ -35,3 +41,33 @@ def test_prices_are_passed_on_without_a_row_per_waiting_week(spark, stored):
     fills = [(county, day, *best[day], hop) for day in best for hop, county in enumerate("CD", 1)]
     assert_same_rows(result, [(*row, row[0], 0) for row in own] + fills)
     assert max(n_rows for _, n_rows in stored) <= 5 * len(links)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Make the small test tables count as large."""
+    monkeypatch.setattr(sizing, "RAW_BYTES_PER_TASK", RAW_BYTES)
+    monkeypatch.setattr(sizing, "WEEKLY_BYTES_PER_TASK", 1000)
+
+
+def assert_state_follows_backlog(spark, tables, folder, query, *feeds):
+    assert_same_rows(query(spark, tables.folder, str(folder)), tables.rows(query.__name__))
+    backlog = sum((tables.path / f"{feed}_prices.parquet").stat().st_size for feed in feeds)
+    parts = list(folder.glob("checkpoints/*/state/0/[0-9]*"))
+    assert len(parts) >= backlog / RAW_BYTES > session_partitions(spark)
+
+
+def session_partitions(spark):
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_weekly_state_is_split_by_backlog_and_kept_on_disk(
+    spark, awkward, tmp_path, small_tasks, configure
+):
+    configure(STATE_ON_DISK)
+    for setting in STATE_ON_DISK:
+        spark.conf.unset(setting)
+    query = streams.stream_weekly_prices
+    assert_state_follows_backlog(spark, awkward, tmp_path, query, "proxy", "target")
+    assert "RocksDBStateStore" in next(tmp_path.glob("checkpoints/*/offsets/0")).read_text()
+    assert not any(spark.conf.get(setting, None) for setting in STATE_ON_DISK)
