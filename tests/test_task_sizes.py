@@ -1,17 +1,22 @@
 """Larger input makes more tasks, not larger ones, and bulk rows are not moved needlessly."""
 
+import random
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from graincast.operators import spatial
 from graincast.queries import streams
 from graincast.session import STATE_ON_DISK
-from graincast.sources import sizing
+from graincast.sources import quoted_lines, sizing
+from graincast.sources.csv_files import CsvFiles
 from graincast.sources.literals import literal_table
 from tests.support.builders import week
+from tests.support.csv_records import garbled_file, sequential_records
 from tests.support.tables import assert_same_rows
 
 RAW_BYTES = 2600
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @pytest.fixture
@@ -71,3 +76,34 @@ def test_weekly_state_is_split_by_backlog_and_kept_on_disk(
     assert_state_follows_backlog(spark, awkward, tmp_path, query, "proxy", "target")
     assert "RocksDBStateStore" in next(tmp_path.glob("checkpoints/*/offsets/0")).read_text()
     assert not any(spark.conf.get(setting, None) for setting in STATE_ON_DISK)
+
+
+def write_remarks(folder, remarks):
+    lines = (f"{number},{remark}\n" for number, remark in enumerate(remarks, 1))
+    (folder / "remarks.csv").write_text("No,Remarks\n" + "".join(lines))
+
+
+def test_only_lines_at_an_edge_are_shuffled_to_be_joined(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "20000", BATCH_ROWS: "301"})
+    n_shuffled, trace = [], quoted_lines._trace_blocks
+    monkeypatch.setattr(
+        quoted_lines, "_trace_blocks", lambda rows: n_shuffled.append(rows.count()) or trace(rows)
+    )
+    remarks = ['"two\nlines"', "dry", "wet"] * 1500
+    write_remarks(tmp_path, remarks)
+    expected = [(str(number), text.strip('"')) for number, text in enumerate(remarks, 1)]
+    assert_same_rows(CsvFiles(spark, tmp_path).rows(), expected)
+    assert 0 < sum(n_shuffled) < 100
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "7"])
+def test_batch_borders_do_not_change_how_a_file_is_cut(spark, tmp_path, configure, batch_rows):
+    configure({"spark.sql.files.maxPartitionBytes": "500", BATCH_ROWS: batch_rows})
+    rng, expected = random.Random(9), []
+    for number in range(10):
+        # The corrupted text is made up for the test.
+        text = garbled_file(rng, 600)
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        records = [fields for _, fields in sequential_records(text)][1:]
+        expected += [(*fields, "", "")[:3] for fields in records if fields and len(fields) <= 3]
+    assert_same_rows(CsvFiles(spark, tmp_path).rows().fillna(""), expected)
