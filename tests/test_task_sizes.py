@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from graincast.operators import spatial
+from graincast.operators.features import seed_state
+from graincast.operators.history import PROFILES
 from graincast.queries import streams
+from graincast.queries.folder import DataFolder
 from graincast.session import STATE_ON_DISK
 from graincast.sources import quoted_lines, sizing
 from graincast.sources.csv_files import CsvFiles
@@ -107,3 +110,11 @@ def test_batch_borders_do_not_change_how_a_file_is_cut(spark, tmp_path, configur
         records = [fields for _, fields in sequential_records(text)][1:]
         expected += [(*fields, "", "")[:3] for fields in records if fields and len(fields) <= 3]
     assert_same_rows(CsvFiles(spark, tmp_path).rows().fillna(""), expected)
+
+
+@pytest.mark.parametrize("profile", PROFILES)
+def test_a_large_history_is_spread_over_more_tasks(spark, awkward, small_tasks, profile):
+    seeds = seed_state(DataFolder(spark, awkward.folder).history().panel(profile))
+    assert seeds.rdd.getNumPartitions() > session_partitions(spark)
+    own = [row for row in awkward.rows("seed_state") if row.profile == profile]
+    assert_same_rows(seeds, [(row.county, row.last_week, row.l1, row.l2, row.l3) for row in own])
