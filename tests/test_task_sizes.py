@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from graincast.models import boosted
 from graincast.operators import spatial
 from graincast.operators.features import seed_state
 from graincast.operators.history import PROFILES
@@ -118,3 +119,24 @@ def test_a_large_history_is_spread_over_more_tasks(spark, awkward, small_tasks,
     assert seeds.rdd.getNumPartitions() > session_partitions(spark)
     own = [row for row in awkward.rows("seed_state") if row.profile == profile]
     assert_same_rows(seeds, [(row.county, row.last_week, row.l1, row.l2, row.l3) for row in own])
+
+
+@pytest.fixture
+def training_parts(monkeypatch):
+    """The sizes of the parts that trees learn from, when a part should hold about 50 rows."""
+    sizes, fit = [], boosted.GBTRegressor.fit
+
+    def noting(trees, rows):
+        sizes.extend(rows.select("horizon").rdd.glom().map(len).collect())
+        return fit(trees.setMaxIter(1), rows)
+
+    monkeypatch.setattr(boosted, "TRAINING_ROWS_PER_TASK", 50)
+    monkeypatch.setattr(boosted.GBTRegressor, "fit", noting)
+    return sizes
+
+
+def test_trees_learn_from_all_rows_in_small_parts(spark, awkward, training_parts):
+    panel = DataFolder(spark, awkward.folder).main_panel()
+    boosted.boosted_forecast(panel)
+    labelled = boosted._relative_rows(panel, boosted.HORIZONS).dropna(subset=["label", "level"])
+    assert max(training_parts) < 80 < sum(training_parts) == labelled.count()
