@@ -9,6 +9,7 @@ from graincast.models import boosted
 from graincast.operators import spatial
 from graincast.operators.features import seed_state
 from graincast.operators.history import PROFILES
+from graincast.operators.panels import market_panel
 from graincast.queries import streams
 from graincast.queries.folder import DataFolder
 from graincast.session import STATE_ON_DISK
@@ -140,3 +141,9 @@ def test_trees_learn_from_all_rows_in_small_parts(spark, awkward, training_parts
     boosted.boosted_forecast(panel)
     labelled = boosted._relative_rows(panel, boosted.HORIZONS).dropna(subset=["label", "level"])
     assert max(training_parts) < 80 < sum(training_parts) == labelled.count()
+
+
+def test_many_markets_are_spread_over_more_tasks(spark, awkward, small_tasks):
+    markets = market_panel(DataFolder(spark, awkward.folder).proxy)
+    assert markets.rdd.getNumPartitions() > session_partitions(spark)
+    assert_same_rows(markets, awkward.rows("build_market_panel"))
