@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from graincast.models import boosted
+from graincast.models.alternatives import forecast_markets
 from graincast.operators import spatial
 from graincast.operators.features import seed_state
 from graincast.operators.history import PROFILES
@@ -147,3 +148,10 @@ def test_many_markets_are_spread_over_more_tasks(spark, awkward, small_tasks):
     markets = market_panel(DataFolder(spark, awkward.folder).proxy)
     assert markets.rdd.getNumPartitions() > session_partitions(spark)
     assert_same_rows(markets, awkward.rows("build_market_panel"))
+
+
+def test_market_forecasts_stay_in_the_tasks_of_their_panel(spark, awkward, small_tasks):
+    markets = market_panel(DataFolder(spark, awkward.folder).proxy)
+    forecast = forecast_markets(markets, 1.0, (0.25, 0.25, 0.25, 0.125), 26)
+    assert forecast.rdd.getNumPartitions() > session_partitions(spark)
+    assert_same_rows(forecast, awkward.rows("forecast_with_given_weights"))
