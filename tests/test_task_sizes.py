@@ -13,6 +13,7 @@ from graincast.operators.history import PROFILES
 from graincast.operators.panels import market_panel
 from graincast.queries import streams
 from graincast.queries.folder import DataFolder
+from graincast.queries.forecasts import two_week_model_comparison
 from graincast.session import STATE_ON_DISK
 from graincast.sources import quoted_lines, sizing
 from graincast.sources.csv_files import CsvFiles
@@ -155,3 +156,8 @@ def test_market_forecasts_stay_in_the_tasks_of_their_panel(spark, awkward, small
     forecast = forecast_markets(markets, 1.0, (0.25, 0.25, 0.25, 0.125), 26)
     assert forecast.rdd.getNumPartitions() > session_partitions(spark)
     assert_same_rows(forecast, awkward.rows("forecast_with_given_weights"))
+
+
+def test_compared_trees_learn_from_small_parts_too(spark, awkward, training_parts):
+    two_week_model_comparison(spark, awkward.folder)
+    assert max(training_parts) < 80 < sum(training_parts)
