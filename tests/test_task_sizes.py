@@ -161,3 +161,11 @@ def test_market_forecasts_stay_in_the_tasks_of_their_panel(spark, awkward, small
 def test_compared_trees_learn_from_small_parts_too(spark, awkward, training_parts):
     two_week_model_comparison(spark, awkward.folder)
     assert max(training_parts) < 80 < sum(training_parts)
+
+
+def test_the_first_pass_over_csv_does_not_sort_the_lines(spark, tmp_path, stored, capsys):
+    write_remarks(tmp_path, ["dry", '"a,b"'])
+    CsvFiles(spark, tmp_path).require(["Remarks"])
+    ((first_pass, _),) = stored
+    first_pass.explain()
+    assert "Sort" not in capsys.readouterr().out
