@@ -169,3 +169,13 @@ def test_the_first_pass_over_csv_does_not_sort_the_lines(spark, tmp_path, stored
     ((first_pass, _),) = stored
     first_pass.explain()
     assert "Sort" not in capsys.readouterr().out
+
+
+def test_rejects_are_numbered_without_sorting_all_records(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", None)
+    # The stray quotes are made up for the test.
+    remarks = random.Random(3).choices(['"5 inch', '"two\nlines"', "dry\n", "wet"], k=1000)
+    write_remarks(tmp_path, remarks)
+    strays = [(number,) for number, text in enumerate(remarks, 1) if text == '"5 inch']
+    assert_same_rows(CsvFiles(spark, tmp_path).rejects().select("record_no"), strays)
