@@ -179,3 +179,8 @@ def test_rejects_are_numbered_without_sorting_all_records(spark, tmp_path, confi
     write_remarks(tmp_path, remarks)
     strays = [(number,) for number, text in enumerate(remarks, 1) if text == '"5 inch']
     assert_same_rows(CsvFiles(spark, tmp_path).rejects().select("record_no"), strays)
+
+
+def test_overlap_state_is_split_by_backlog(spark, awkward, tmp_path, small_tasks):
+    query = streams.stream_feed_overlap
+    assert_state_follows_backlog(spark, awkward, tmp_path, query, "proxy", "target")
