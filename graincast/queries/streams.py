@@ -50,7 +50,7 @@ def stream_seed_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each county's forecast starting state, kept current as proxy quotes arrive."""
-    data, run = _open(spark, data_dir, output_dir)
+    data, run = _open(spark, data_dir, output_dir, PROXY)
     return feeds.start_seed_state(_feed_stream(spark, data, PROXY), data.counties, run).wait()
 
 

@@ -184,3 +184,7 @@ def test_rejects_are_numbered_without_sorting_all_records(spark, tmp_path, confi
 def test_overlap_state_is_split_by_backlog(spark, awkward, tmp_path, small_tasks):
     query = streams.stream_feed_overlap
     assert_state_follows_backlog(spark, awkward, tmp_path, query, "proxy", "target")
+
+
+def test_seed_state_is_split_by_backlog(spark, awkward, tmp_path, small_tasks):
+    assert_state_follows_backlog(spark, awkward, tmp_path, streams.stream_seed_state, "proxy")
