@@ -117,8 +117,8 @@ def test_a_job_and_its_quarantine_share_one_scan(spark, awkward, tmp_path, monke
             n_read.add(len(batch))
             yield batch
 
-    def open_counted(session, source, what, **defaults):
-        rows = open_source(session, source, what, **defaults)
+    def open_counted(session, source, columns, what, **defaults):
+        rows = open_source(session, source, columns, what, **defaults)
         is_feed_file = what.endswith("feed") and rows is not source
         return rows.mapInArrow(count_rows, rows.schema) if is_feed_file else rows
 
