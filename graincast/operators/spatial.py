@@ -67,18 +67,18 @@ def spread_prices(prices: DataFrame, nearest: DataFrame) -> DataFrame:
     observed = _observed(keep_requested(prices, nearest))
     blocks = materialize(_priced_blocks(observed))
     arrived = blocks.selectExpr(*_COUNTY_BLOCK, "county AS origin_county", "weeks")
-    waiting, folder = _missing_weeks(blocks, nearest), scratch_folder(spark)
+    waiting = gaps = materialize(_missing_weeks(blocks, nearest).where("missing != 0"))
+    folder, still_missing = scratch_folder(spark), F.expr("missing & ~coalesce(closed, 0L)")
     for hop in count(1):
-        state = _take_offers(waiting, arrived).withColumn("fill_round", F.lit(hop))
-        path, reader = join_path(folder, f"hop-{hop}"), spark.read.schema(state.schema)
-        state.write.parquet(path)
-        waiting = reader.parquet(path)
-        arrived = waiting.select(*_COUNTY_BLOCK, F.inline("taken"))
+        won = _take_offers(waiting, arrived).withColumn("fill_round", F.lit(hop))
+        path, reader = join_path(folder, f"hop-{hop}"), spark.read.schema(won.schema)
+        won.write.parquet(path)
+        arrived, fills = reader.parquet(path), reader.parquet(join_path(folder, "hop-*"))
         if arrived.isEmpty():
             break
+        closed = fills.groupBy(*_COUNTY_BLOCK).agg(F.bit_or("weeks").alias("closed"))
+        waiting = gaps.join(closed, _COUNTY_BLOCK, "left").withColumn("missing", still_missing)
 
-    hops = reader.parquet(join_path(folder, "hop-*"))
-    fills = hops.select(*_COUNTY_BLOCK, "fill_round", F.inline("taken"))
     origins = blocks.selectExpr("county AS origin_county", "block", "prices")
     taken = F.expr("filter(prices, price -> (price.bit & weeks) != 0)")
     # Spark's size estimates overlook arrays, so neither side may be broadcast on them.
@@ -109,30 +109,21 @@ def _missing_weeks(blocks: DataFrame, nearest: DataFrame) -> DataFrame:
 
 
 def _take_offers(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each block with gaps: the weeks ``taken`` from each origin, and those still ``missing``."""
+    """The ``weeks`` that each block with gaps takes from each origin, closest donor first."""
     asking = waiting.where("missing != 0").select(
-        *_COUNTY_BLOCK, "donors", "missing", F.posexplode("donors").alias("rank", "donor")
+        *_COUNTY_BLOCK, "missing", F.posexplode("donors").alias("rank", "donor")
     )
     offering = arrived.withColumnRenamed("county", "donor").hint("merge")
     useful = F.expr("weeks & missing")
     offer = F.when(useful != 0, F.struct("rank", "origin_county", useful.alias("weeks")))
     offered = (
         asking.join(offering, ["donor", "block"], "left")
-        .groupBy(*_COUNTY_BLOCK, "missing")
-        .agg(
-            F.first("donors").alias("donors"),
-            F.collect_set(offer).alias("offers"),
-            F.bit_or("weeks").alias("on_offer"),
-        )
+        .groupBy(*_COUNTY_BLOCK)
+        .agg(F.collect_set(offer).alias("offers"))
     )
     closer = "aggregate(offers, 0L, (mask, p) -> mask | IF(p.rank < o.rank, p.weeks, 0))"
     won = f"transform(offers, o -> struct(o.origin_county, o.weeks & ~{closer} AS weeks))"
-    return offered.selectExpr(
-        *_COUNTY_BLOCK,
-        "donors",
-        "missing & ~coalesce(on_offer, 0L) AS missing",
-        f"filter({won}, fill -> fill.weeks != 0) AS taken",
-    )
+    return offered.selectExpr(*_COUNTY_BLOCK, f"inline({won})").where("weeks != 0")
 
 
 def _observed(prices: DataFrame) -> DataFrame:
