@@ -163,6 +163,18 @@ def test_compared_trees_learn_from_small_parts_too(spark, awkward, training_part
     assert max(training_parts) < 80 < sum(training_parts)
 
 
+def test_compared_models_build_their_features_in_small_tasks(spark, awkward, stored, monkeypatch):
+    expected = two_week_model_comparison(spark, awkward.folder).collect()
+    n_panel_rows = next(n_rows for rows, n_rows in stored if "proxy_smooth" in rows.columns)
+    stored.clear()
+
+    monkeypatch.setattr(sizing, "PANEL_ROWS_PER_TASK", n_panel_rows // 8)
+    assert_same_rows(two_week_model_comparison(spark, awkward.folder), expected)
+    n_tasks = [rows.rdd.getNumPartitions() for rows, _ in stored if "smooth_lag1" in rows.columns]
+    assert len(n_tasks) == 3
+    assert min(n_tasks) >= 8 > session_partitions(spark)
+
+
 def test_the_first_pass_over_csv_does_not_sort_the_lines(spark, tmp_path, stored, capsys):
     write_remarks(tmp_path, ["dry", '"a,b"'])
     CsvFiles(spark, tmp_path).require(["Remarks"])
