Read only a batch's own weeks in weekly_prices_incremental

Symptom: A backfill read the weekly totals of all years several times per batch, and looked up and re-aggregated every week although few were known.
Evidence: On 0.12 GB of feeds with 9.6 million rows it read 37.2 million rows and shuffled 318 MB (355 MB read) in 34 exchanges, at 537 CPU seconds a GB.
Fix: Store the totals by year of arrival, and look up only the weeks of quarters that the table already holds; the other weeks are inserted as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1328 -> 1128 s, shuffle 3.50 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.94 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 370 -> 541 MB; at 6 GB of input CPU 5078 -> 3799 s, shuffle 21.65 -> 9.59 GB, spill 0.00 -> 0.00 GB, read 28.28 -> 17.79 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1200 -> 941 s, shuffle 3.15 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.75 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 340 -> 541 MB.

@@ -23,7 +23,12 @@ from graincast.operators.weekly import (
 )
 from graincast.settings import DEFAULT_RULES, FeedRules
 from graincast.sources.filesystem import PathLike, join_path
-from graincast.sources.scratch import materialize, scratch_scope
+from graincast.sources.scratch import (
+    materialize,
+    materialize_by,
+    materialize_measured,
+    scratch_scope,
+)
 from graincast.sources.stored_tables import BY_COUNTY, BY_QUARTER, BatchTable, KeyedTable
 
 _STORED_WEEK_SCHEMA = (
@@ -61,7 +66,7 @@ class WeeklyPriceStore:
     def merge(self, raw: DataFrame, batch: object) -> None:
         """Merge a batch of stacked raw feed rows, unless a batch of that name is already in."""
         if not self._table.has_batch(batch):
-            self._merge_weeks(self._reduce(raw), batch)
+            self._merge_weeks(materialize(self._reduce(raw)), batch)
 
     @scratch_scope()
     def backfill(self, raw: DataFrame) -> None:
@@ -72,7 +77,8 @@ class WeeklyPriceStore:
         Raises:
             InputError: If such a year now has other rows. Those must come through :meth:`merge`.
         """
-        weeks = self._reduce(raw.withColumn("year", F.year("received_at")), "year")
+        yearly = self._reduce(raw.withColumn("year", F.year("received_at")), "year")
+        weeks = materialize_by(yearly, "year")
         years = weeks.groupBy("year").agg(F.sum("n_rows"), F.max("last_received_at")).collect()
         done, pending = self._table.batches(), {}
         for year, n_rows, last in sorted(years):
@@ -92,15 +98,24 @@ class WeeklyPriceStore:
         weeks = weekly_means(
             parse_rows(raw, self._rules),
             ["feed", "county", *split_by],
-            F.lit(1).alias("n_batches"),
             F.max("received_at").alias("last_received_at"),
             F.sum("price").alias("price_sum"),
         )
-        return materialize(keep_requested(weeks.drop("price"), self._counties))
+        return keep_requested(weeks.drop("price"), self._counties)
 
     def _merge_weeks(self, weeks: DataFrame, batch: object) -> None:
-        known = self._table.read(matching=weeks.select(*FEED_COUNTY_WEEK))
-        merged = (
+        """Only weeks of a stored quarter can be known. The others go in without a shuffle."""
+        weeks = weeks.withColumn("n_batches", F.lit(1))
+        if quarters := self._table.partitions():
+            overlaps = F.expr(BY_QUARTER).isin(quarters)
+            weeks = stack(self._add_known(weeks.where(overlaps)), weeks.where(~overlaps))
+        self._table.upsert(weeks.withColumn("price", F.try_divide("price_sum", "n_priced")), batch)
+
+    def _add_known(self, weeks: DataFrame) -> DataFrame:
+        """Add the stored totals to these weeks. The lookup reads a scratch copy of just them."""
+        weeks, (quarters,) = materialize_measured(weeks, F.collect_set(F.expr(BY_QUARTER)))
+        known = self._table.read_within(quarters, matching=weeks.select(*FEED_COUNTY_WEEK))
+        return (
             stack(known, weeks)
             .groupBy(*FEED_COUNTY_WEEK)
             .agg(
@@ -109,7 +124,6 @@ class WeeklyPriceStore:
                 F.max("last_received_at").alias("last_received_at"),
             )
         )
-        self._table.upsert(merged.withColumn("price", F.try_divide("price_sum", "n_priced")), batch)
 
 
 class PanelStore:

@@ -78,6 +78,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`materialize`, but a filter on ``column`` reads only the rows that it keeps."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.mode("append").partitionBy(column).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
     """:func:`materialize`, with the values of some aggregates over all rows, taken in passing.
 

@@ -111,6 +111,10 @@ class KeyedTable:
         """Whether a write under this batch name was committed."""
         return str(batch) in self.batches()
 
+    def partitions(self) -> list[int]:
+        """The partitions that hold rows. A key that belongs in any other is new to the table."""
+        return sorted(map(int, self._latest_commit().partitions))
+
     def live_folders(self) -> list[str]:
         """The data folders in use. The table never deletes the others; its owner may."""
         return self._data_paths(self._latest_commit().partitions)
@@ -127,6 +131,12 @@ class KeyedTable:
             partitions = {part: folders for part, folders in partitions.items() if part in touched}
         return self._current_rows(partitions, matching)
 
+    def read_within(self, partitions: Sequence[int], matching: DataFrame) -> DataFrame:
+        """:meth:`read`, sparing a scan of ``matching`` where its ``partitions`` are known."""
+        stored = self._latest_commit().partitions.items()
+        touched = {part: folders for part, folders in stored if int(part) in partitions}
+        return self._current_rows(touched, matching)
+
     def replace(self, rows: DataFrame, batch: object | None = None) -> None:
         """Make ``rows``, which must be unique on the key, the whole table."""
         self._commit(self._latest_commit()._replace(partitions={}, batches=[]), rows, batch)

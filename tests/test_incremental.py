@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from graincast.errors import InputError
+from graincast.operators.tables import stack
 from graincast.plans.incremental import PanelStore, WeeklyPriceStore
 from graincast.sources.inputs import read_counties
+from graincast.sources.literals import literal_table
 from graincast.sources.stored_tables import BY_COUNTY, KeyedTable
 from tests.support.builders import fail_once, history_of, maize, raw_feeds, week
 from tests.support.tables import assert_same_rows
@@ -34,6 +36,70 @@ def test_a_backfill_goes_on_after_a_stop_and_counts_each_batch_once(spark, tmp_p
     assert_same_rows(store.read().drop("feed", "county", "last_received_at"), expected)
 
 
+def arrivals(spark, years):
+    """Stacked raw feeds of the proxy rows that were received in each year."""
+    return stack(
+        *(
+            raw_feeds(spark, rows).withColumn(
+                "received_at", F.lit(f"{year}-12-31").cast("timestamp_ntz")
+            )
+            for year, rows in years.items()
+        )
+    )
+
+
+def test_a_batch_reads_only_its_year_and_looks_up_only_stored_quarters(
+    spark, tmp_path, monkeypatch
+):
+    looked_up, n_scanned = [], []
+    current_rows, merge_weeks = KeyedTable._current_rows, WeeklyPriceStore._merge_weeks
+
+    def noting_keys(table, partitions, matching=None):
+        looked_up.extend(row.week_start for row in matching.collect())
+        return current_rows(table, partitions, matching)
+
+    def noting_scan(store, weeks, batch):
+        files = weeks.select("_metadata.file_path").distinct().collect()
+        n_scanned.append(spark.read.parquet(*(row.file_path for row in files)).count())
+        merge_weeks(store, weeks, batch)
+
+    monkeypatch.setattr(KeyedTable, "_current_rows", noting_keys)
+    monkeypatch.setattr(WeeklyPriceStore, "_merge_weeks", noting_scan)
+    years = {2025: maize("A", [10] * 50), 2026: maize("A", [20], 3) + maize("A", [30] * 40, 52)}
+    WeeklyPriceStore(spark, tmp_path, read_counties(spark, ["A"])).backfill(arrivals(spark, years))
+    assert n_scanned == [50, 41]
+    assert looked_up == [week(3)]
+
+
+def test_a_backfill_keeps_repeats_early_and_late_rows_and_drops_null_keys(spark, tmp_path):
+    lost = maize(None, [1]) + maize("Other", [1]) + [(None, "A", "White_Maize", "1")]
+    years = {
+        2024: lost,
+        2025: lost + maize("A", [10, "-"]) * 2 + maize("A", [70], 60),
+        2026: maize("A", [40, ..., 5]) + maize("A", [80, 81], 60) + maize("A", ["-"], 80),
+        2027: maize("A", [60, 7]),
+        2028: maize("A", [9], 160),
+    }
+    counties = literal_table(spark, [("A",), ("A",), (None,)], "county string")
+    store = WeeklyPriceStore(spark, tmp_path, counties)
+    store.backfill(arrivals(spark, {2024: []}))
+    store.merge(arrivals(spark, {2024: lost}), "nothing kept")
+    assert store.read().isEmpty()
+
+    store.backfill(arrivals(spark, years))
+    expected = [
+        (week(0), 30.0, 4, 4, 3, 2027),
+        (week(1), 7.0, 3, 1, 2, 2027),
+        (week(2), 5.0, 1, 1, 1, 2026),
+        (week(60), 75.0, 2, 2, 2, 2026),
+        (week(61), 81.0, 1, 1, 1, 2026),
+        (week(80), None, 1, 0, 1, 2026),
+        (week(160), 9.0, 1, 1, 1, 2028),
+    ]
+    found = store.read().withColumn("last_received_at", F.year("last_received_at"))
+    assert_same_rows(found.drop("feed", "county"), expected)
+
+
 def test_the_stored_panel_follows_late_rows_and_new_weeks(spark, tmp_path, monkeypatch):
     names = ["A", "B"]
     store = PanelStore(spark, tmp_path, read_counties(spark, names))
