Fetch neighbours' prices in one join for neighbour_price_features

Symptom: Every priced week was shuffled four times, once to find its neighbours and once per neighbour, carrying county names and unused offer fields along.
Evidence: On 0.10 GB of quotes the query wrote 259 MB of shuffle and read 330 MB, read 12.3 million rows and took 433 CPU seconds a GB.
Fix: Group prices into one map per county and month of the year, and fetch a county's own and its neighbours' maps in a single shuffled join; no broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 715 -> 684 s, shuffle 3.15 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.64 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 3361 -> 2441 s, shuffle 19.91 -> 12.63 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.89 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 754 -> 660 s, shuffle 2.69 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.60 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -1,14 +1,14 @@
 """Using the same week's prices of neighbouring counties, to fill gaps and as features.
 
-``prices`` holds ``county``, ``week_start`` and ``price``. ``nearest`` holds ``county`` and then one
-column per neighbour, closest first. Both are read repeatedly, so they should be stored tables.
+``prices`` holds one ``price`` per ``county`` and ``week_start``. ``nearest`` holds ``county`` and
+then one column per neighbour, closest first. Both are read repeatedly, so they should be stored.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graincast.operators.cleaning import keep_requested
@@ -39,11 +39,23 @@ def fill_from_neighbours(prices: DataFrame, nearest: DataFrame, counties: DataFr
 
 
 def neighbour_features(prices: DataFrame, nearest: DataFrame, counties: DataFrame) -> DataFrame:
-    """Beside each priced week of ``counties``: the neighbours' mean price and the ratio to it."""
-    own = keep_requested(prices, counties).where("price IS NOT NULL")
-    ranks = nearest.drop("county").columns
-    offered = _with_offers(own.join(nearest, "county", "left"), ranks, _observed(prices))
-    around = [F.col(f"{rank}_offer.proxy_price") for rank in ranks]
+    """Beside each priced week of ``counties``: the neighbours' mean price and the ratio to it.
+
+    Prices travel as one map per county and month of the year, so names are not repeated for every
+    week. One join fetches a county's own map and those of all its neighbours.
+    """
+    # Spark's size estimates overlook maps and exploded rows, so neither side may be broadcast.
+    offers = _priced_months(_observed(prices)).hint("merge")
+    months = (
+        _with_offers(_donor_months(nearest, counties), ["donor"], offers, "month")
+        .where("donor_offer IS NOT NULL")
+        .repartition("county")
+        .groupBy("county", "entry", "month")
+        .agg(F.map_from_entries(F.collect_list(F.struct("rank", "donor_offer"))).alias("by_rank"))
+    )
+    own, *others = (F.col("by_rank")[rank] for rank in range(len(nearest.columns)))
+    offered = months.select("*", F.explode(own).alias("week_start", "price"))
+    around = [other[F.col("week_start")] for other in others]
     n_priced = sum(price.isNotNull().cast("int") for price in around)
     mean = F.try_divide(sum(map(F.zeroifnull, around)), n_priced)
     return offered.select(
@@ -86,6 +98,30 @@ def spread_prices(prices: DataFrame, nearest: DataFrame) -> DataFrame:
     return stack(observed, filled.select("*", F.inline(taken)).select(observed.columns))
 
 
+def _priced_months(observed: DataFrame) -> DataFrame:
+    """Per county and ``month`` of the year: its ``offer``, a map from week to price."""
+    by_week = F.map_from_entries(F.collect_list(F.struct("week_start", "proxy_price")))
+    # Lists that are begun before the shuffle take more room in it than their rows.
+    placed = observed.withColumn("month", F.month("week_start")).repartition("county", "month")
+    return placed.groupBy("county", "month").agg(by_week.alias("offer"))
+
+
+def _donor_months(nearest: DataFrame, counties: DataFrame) -> DataFrame:
+    """Per requested county and ``month``: each ``donor`` by ``rank``, with itself at rank 0.
+
+    ``entry`` keeps apart the rows of a county that ``nearest`` lists more than once.
+    """
+    ranks = nearest.drop("county").columns
+    entry = F.row_number().over(Window.partitionBy("county").orderBy(*ranks))
+    located = keep_requested(nearest, counties).withColumn("entry", entry)
+    donors = F.posexplode(F.array("county", *ranks))
+    return (
+        stack(located, counties.select("county").subtract(nearest.select("county")))
+        .select("county", "entry", donors.alias("rank", "donor"))
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    )
+
+
 def _priced_blocks(observed: DataFrame) -> DataFrame:
     """Per county and block of weeks: the ``prices``, and their ``weeks`` as a mask of bits."""
     placed = observed.withColumn("week_no", F.floor(F.unix_date("week_start") / 7)).selectExpr(
@@ -139,26 +175,28 @@ def _gaps(prices: DataFrame, counties: DataFrame, nearest: DataFrame) -> DataFra
     return weeks.where("price IS NULL").select(*COUNTY_WEEK).join(nearest, "county", "left")
 
 
-def _with_offers(weeks: DataFrame, ranks: list[str], offers: DataFrame) -> DataFrame:
-    """For each neighbour column in ``ranks``, add that neighbour's offer as ``<rank>_offer``.
+def _with_offers(rows: DataFrame, ranks: list[str], offers: DataFrame, period: str) -> DataFrame:
+    """For each neighbour column in ``ranks``, add that neighbour's ``offer`` as ``<rank>_offer``.
 
-    The week is part of the join key, which spreads a county that is everyone's neighbour. A county
-    without that neighbour uses its own name as the key, because null keys would crowd together.
+    The ``period`` is part of the join key, which spreads a county that is everyone's neighbour. A
+    county without that neighbour uses its own name as the key, as null keys would crowd together.
     """
-    offer = F.struct("proxy_price", "origin_county", F.expr("fill_round + 1 AS fill_round"))
+    offers = offers.select("county", period, "offer")
     for rank in ranks:
-        side = offers.select(*COUNTY_WEEK, offer).toDF("offered_by", "offered_for", f"{rank}_offer")
+        side = offers.toDF("offered_by", "offered_for", f"{rank}_offer")
         is_match = F.expr(
             f"{rank} IS NOT NULL AND coalesce({rank}, county) = offered_by "
-            "AND week_start = offered_for"
+            f"AND {period} = offered_for"
         )
-        weeks = weeks.join(side, is_match, "left").drop("offered_by", "offered_for")
-    return weeks
+        rows = rows.join(side, is_match, "left").drop("offered_by", "offered_for")
+    return rows
 
 
-def _best_offers(gaps: DataFrame, offers: DataFrame) -> DataFrame:
+def _best_offers(gaps: DataFrame, observed: DataFrame) -> DataFrame:
     """Each gap with the offer of its closest neighbour that has one, or with nulls."""
     ranks = gaps.drop(*COUNTY_WEEK).columns
+    offer = F.struct("proxy_price", "origin_county", F.expr("fill_round + 1 AS fill_round"))
+    offers = observed.withColumn("offer", offer)
     best = F.coalesce(*(f"{rank}_offer" for rank in ranks))
-    offered = _with_offers(gaps, ranks, offers).withColumn("best", best)
+    offered = _with_offers(gaps, ranks, offers, "week_start").withColumn("best", best)
     return offered.select(*gaps.columns, "best.*")

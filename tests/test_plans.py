@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from graincast.models import pooled
 from graincast.models.forecaster import Forecaster
-from graincast.operators import cleaning, features, weekly
+from graincast.operators import cleaning, features, spatial, weekly
 from graincast.operators.releases import conform_releases
 from graincast.queries import jobs, loading
 from graincast.queries.folder import DataFolder
 from graincast.sources import inputs, scratch
+from graincast.sources.literals import literal_table
 from graincast.sources.stored_tables import BY_QUARTER, KeyedTable
 from tests.support.builders import week
 from tests.support.tables import assert_same_rows
@@ -85,6 +86,17 @@ def test_the_panel_and_all_its_features_take_one_shuffle(history, explain, many_
     assert not [name for name in operators if "Join" in name]
 
 
+@pytest.mark.parametrize("n_neighbours", [1, 3])
+def test_neighbour_prices_are_read_and_joined_once(spark, explain, n_neighbours):
+    schema = "county string, week_start date, price double"
+    prices = scratch.materialize(literal_table(spark, [("A", week(0), 1.0)], schema))
+    counties = inputs.read_counties(spark, ["A"])
+    nearest = counties.withColumns({f"nearest_{n + 1}": F.lit("B") for n in range(n_neighbours)})
+    _, text = explain(spatial.neighbour_features(prices, nearest, counties))
+    assert len(re.findall(r"ReadSchema: .*price", text)) == 1
+    assert re.findall(r"\) (\w+Join)\n.*\nRight keys.*offered_by", text) == ["SortMergeJoin"]
+
+
 def test_adding_releases_does_not_shuffle_the_other_weeks(data, history, explain, many_partitions):
     operators, _ = explain(history.with_releases(conform_releases(data.releases)).totals)
     assert operators[0] == "Union"
