@@ -1,6 +1,7 @@
 """Larger input makes more tasks, not larger ones, and bulk rows are not moved needlessly."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -18,12 +19,18 @@ from graincast.session import STATE_ON_DISK
 from graincast.sources import quoted_lines, sizing
 from graincast.sources.csv_files import CsvFiles
 from graincast.sources.literals import literal_table
-from tests.support.builders import week
+from graincast.sources.scratch import materialize
+from tests.support.builders import RAW_SCHEMA, maize, week
 from tests.support.csv_records import garbled_file, sequential_records
 from tests.support.tables import assert_same_rows
 
 RAW_BYTES = 2600
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+SMALL_TASK_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "2k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.shuffle.partitions": "64",
+}
 
 
 @pytest.fixture
@@ -151,6 +158,47 @@ def test_many_markets_are_spread_over_more_tasks(spark, awkward, small_tasks):
     assert_same_rows(markets, awkward.rows("build_market_panel"))
 
 
+def market_shuffles(proxy, capsys):
+    """The columns that each shuffle of the market panel moves, first one first."""
+    market_panel(proxy).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    return [re.findall(r"(\w+)#", columns) for columns in shuffles]
+
+
+def test_market_quotes_are_added_up_before_they_are_shuffled(spark, awkward, small_tasks, capsys):
+    sums, means = market_shuffles(DataFolder(spark, awkward.folder).proxy, capsys)
+    assert "sum" in sums and "price" not in sums
+    assert means == ["county", "market", "week_start", "price"]
+
+
+@pytest.mark.parametrize("too_large", [None, *SMALL_TASK_SETTINGS])
+def test_market_quotes_are_spread_if_a_task_would_sum_too_many(
+    spark, awkward, small_tasks, configure, monkeypatch, capsys, too_large
+):
+    monkeypatch.setattr(sizing, "SUMMED_BYTES_PER_TASK", RAW_BYTES)
+    configure({name: value for name, value in SMALL_TASK_SETTINGS.items() if name != too_large})
+    proxy = DataFolder(spark, awkward.folder).proxy
+    assert ("price" in market_shuffles(proxy, capsys)[0]) == bool(too_large)
+    assert_same_rows(market_panel(proxy), awkward.rows("build_market_panel"))
+
+
+def test_market_sums_count_repeats_and_skip_null_keys(spark, small_tasks):
+    quotes = [(*row, "m") for row in maize("A", [10, "-", ..., 6]) * 2 + maize("A", [40])]
+    quotes += [(*row, "m") for row in maize(None, [1]) + maize("", [1])]
+    quotes += [(*maize("A", [1])[0], None), (None, "A", "White_Maize", "1", "m")]
+    quotes += [(str(week(0)), "B", "White_Maize", None, "m"), (str(week(0)), "A", None, "1", "m")]
+    proxy = materialize(literal_table(spark, quotes, f"{RAW_SCHEMA}, market string"))
+    expected = [
+        ("A", "m", week(0), 20.0, 20.0, 20.0, 20.0),
+        ("A", "m", week(1), None, 20.0, 20.0, 20.0),
+        ("A", "m", week(2), None, 20.0, 46 / 3, 20.0),
+        ("A", "m", week(3), 6.0, 6.0, 13.0, 46 / 3),
+        ("B", "m", week(0), None, None, None, None),
+    ]
+    assert_same_rows(market_panel(proxy), expected)
+    assert market_panel(materialize(proxy.limit(0))).isEmpty()
+
+
 def test_market_forecasts_stay_in_the_tasks_of_their_panel(spark, awkward, small_tasks):
     markets = market_panel(DataFolder(spark, awkward.folder).proxy)
     forecast = forecast_markets(markets, 1.0, (0.25, 0.25, 0.25, 0.125), 26)
